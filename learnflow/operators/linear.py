@@ -1,0 +1,94 @@
+"""Solving sparse, diagonally dominant linear systems with joins.
+
+A system is given as terms. Summed over the terms of each ``node``, its equation reads::
+
+    sum(diagonal) * value[node] = sum(constant) + sum(weight * value[source])
+
+Every node needs a term that has the node itself as ``source``, if only with weight 0.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from learnflow.operators.links import Links
+from learnflow.storage.workspace import checkpointed
+
+STEPS_PER_CYCLE = 10
+MAX_CYCLES = 500
+
+
+class Cycle(NamedTuple):
+    """The outcome of ``improve``: new values, and how far off the old and the new ones are."""
+
+    values: DataFrame
+    first_residual: float
+    residual: float
+
+
+def term(
+    node: Column | str,
+    source: Column | str,
+    weight: Column | float = 0,
+    constant: Column | float = 0,
+    diagonal: Column | float = 0,
+) -> Column:
+    """One term as a struct."""
+    ends = {"node": node, "source": source}
+    numbers = {"weight": weight, "constant": constant, "diagonal": diagonal}
+    return F.struct(
+        *[(F.col(end) if isinstance(end, str) else end).alias(name) for name, end in ends.items()],
+        *[F.lit(number).cast("double").alias(name) for name, number in numbers.items()],
+    )
+
+
+def solve(terms: Links, tolerance: float = 1e-11) -> DataFrame:
+    """The ``value`` of each ``node``, once a step moves the values by less than ``tolerance``."""
+    values = terms.rows.select("node", F.lit(0.0).alias("value")).distinct()
+    for _ in range(MAX_CYCLES):
+        values, _, residual = improve(terms, values)
+        if residual <= tolerance:
+            return values
+    raise ArithmeticError(f"no solution within {MAX_CYCLES} cycles; the residual is {residual}")
+
+
+def improve(terms: Links, values: DataFrame, steps: int = STEPS_PER_CYCLE) -> Cycle:
+    """Take a few Jacobi steps in one job, then leap to where they are heading.
+
+    The leap is reduced rank extrapolation: the mix of the steps whose changes cancel best. It
+    keeps nearly closed loops from needing millions of steps, and only the inner products of the
+    changes leave the executors. Residuals are relative to the size of the values.
+    """
+    state = values.select("node", F.col("value").alias("x0"))
+    for step in range(steps):
+        kept = [F.expr(f"max(if(node = source, x{i}, NULL)) AS x{i}") for i in range(step + 1)]
+        moved = F.expr(f"sum(constant + weight * x{step}) / sum(diagonal) AS x{step + 1}")
+        state = terms.send(state).groupBy("node").agg(*kept, moved)
+    state = checkpointed(state)
+
+    upper = np.triu_indices(steps)
+    sums = [f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))" for i, j in zip(*upper, strict=True)]
+    size, *products = state.selectExpr(f"sum(x{steps} * x{steps})", *sums).first()
+    if not size or not products[-1]:
+        return Cycle(state.selectExpr("node", f"x{steps} AS value"), 0.0, 0.0)
+    gram = np.zeros((steps, steps))
+    gram[upper] = gram.T[upper] = products
+    mix, remainder = _best_mix(gram)
+    value = " + ".join(f"{share:.17e}D * x{i + 1}" for i, share in enumerate(mix))
+    first_residual, residual = np.sqrt(np.array([gram[0, 0], remainder]) / size)
+    return Cycle(state.selectExpr("node", f"{value} AS value"), first_residual, residual)
+
+
+def _best_mix(gram: np.ndarray) -> tuple[np.ndarray, float]:
+    """Shares that add up to 1 and minimise the squared length of the mixed change, and that length.
+
+    The small ridge covers the rounding errors in ``gram``, so the length is never understated.
+    """
+    scale = 1 / np.sqrt(np.diag(gram))
+    scaled = gram * np.outer(scale, scale) + 1e-14 * np.eye(len(gram))
+    weights = np.linalg.solve(scaled, scale) * scale
+    return weights / weights.sum(), abs(1 / weights.sum())

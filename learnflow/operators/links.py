@@ -1,0 +1,31 @@
+"""Sending values along the links of a graph, step after step."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from learnflow.operators.joins import measured_bytes
+from learnflow.storage.workspace import checkpointed
+
+# Up to this size, scheduling a shuffle takes longer than the step itself.
+TINY_GRAPH_BYTES = 4 * 1024 * 1024
+
+
+class Links:
+    """Checkpointed rows that lead from a ``source`` to a ``node``, ready for repeated joins.
+
+    A step is ``send`` followed by a grouping on ``node``. State must travel over a link from each
+    node to itself: read once per step, it lets many steps be chained into one Spark job.
+    """
+
+    def __init__(self, rows: DataFrame, tiny_bytes: int = TINY_GRAPH_BYTES) -> None:
+        self.rows = checkpointed(rows)
+        self._is_tiny = measured_bytes(self.rows) <= tiny_bytes
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """Every link with the state of its source; ``state`` has one row per ``node``."""
+        sent = state.withColumnRenamed("node", "source")
+        if self._is_tiny:
+            return sent.coalesce(1).join(F.broadcast(self.rows), "source")
+        return sent.hint("shuffle_hash").join(self.rows, "source")
