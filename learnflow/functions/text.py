@@ -33,7 +33,7 @@ def is_blank(line: Column) -> Column:
 
 
 def parse_json_line(line: Column, keys: Iterable[str]) -> Column:
-    """Parse a line for ``is_json_object`` and ``json_field``, keeping only ``keys``.
+    """Parse a line for ``json_object``, keeping only ``keys``.
 
     ``from_json`` stops after the first value and would accept two lines glued together. So the
     line is parsed as the head of a two-element array, which anything left over would break.
@@ -43,20 +43,14 @@ def parse_json_line(line: Column, keys: Iterable[str]) -> Column:
     return F.from_json(enclosed, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """Whether the parsed line was exactly one JSON object."""
-    items = parsed["items"]
-    return (
-        parsed["broken"].isNull()
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1).isNull()
-        & (F.size(items) == 2)
-    )
-
+def json_object(parsed: Column) -> Column:
+    """The top-level values of a parsed line that is exactly one JSON object, else null.
 
-def json_field(parsed: Column, key: str) -> Column:
-    """A top-level value as text: a string's content, else its JSON, and ``''`` for none or null."""
-    return F.coalesce(F.get(parsed["items"], 0)[key], F.lit(""))
+    Every value is text: a string's content or another value's JSON, and null if absent or null.
+    """
+    items = parsed["items"]
+    is_whole = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    return F.when(is_whole, F.get(items, 0))
 
 
 def strip_numbering(text: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 DAY_FORMAT = "yyyyMMdd"
 
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Counting from year 1 keeps every difference positive, so cutting off fractions rounds down.
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -35,12 +36,12 @@ def device_time(text: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return (time - F.expr(_YEAR_ONE)).cast("bigint") - _SECONDS_TO_EPOCH
+    return slot_number(time, 1) - _SECONDS_TO_EPOCH
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (seconds_between(F.expr(_EPOCH), time) * 1_000_000).cast("bigint")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def with_zone(time: Column) -> Column:
@@ -50,7 +51,7 @@ def with_zone(time: Column) -> Column:
 
 def without_zone(timestamp: Column) -> Column:
     """The UTC time of a ``timestamp``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(timestamp)
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(timestamp)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -60,7 +61,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def slot_number(time: Column, seconds: int) -> Column:
     """The running number of the slot of ``seconds`` that holds a time."""
-    return F.call_function("div", (time - F.expr(_YEAR_ONE)).cast("bigint"), F.lit(seconds))
+    return F.call_function("div", time - F.expr(_YEAR_ONE), F.expr(f"INTERVAL {seconds} SECONDS"))
 
 
 def slot_start(time: Column, seconds: int) -> Column:

@@ -1,83 +1,74 @@
 """Learners and questions rated on one scale: a Rasch model with a standard normal prior.
 
-An attempt is a contest that the learner wins with probability ``logistic(a - b)``. The fit has as
-many unknowns as there are learners and questions, so they stay in a DataFrame throughout.
+A learner of ability ``a`` solves a question of difficulty ``b`` with probability
+``logistic(a - b)``. There are as many unknowns as learners and questions, so they stay in a
+DataFrame throughout.
 """
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import logistic
+from learnflow.operators.fixed_point import fixed_point
 from learnflow.operators.joins import stacked
-from learnflow.operators.linear import improve, term
-from learnflow.operators.links import Links
+from learnflow.operators.reuse import cached
 from learnflow.schemas import QUESTION
 from learnflow.sources.tables import read_attempts
-from learnflow.storage.workspace import checkpointed
+from learnflow.storage.workspace import materialised
 
-TOLERANCE = 1e-8
-MAX_NEWTON_STEPS = 200
+TOLERANCE = 1e-7
 
 # Learners keep their 32-bit userid as their node; questions are numbered above that.
-_FIRST_QUESTION_NODE = 2**32
+_FIRST_QUESTION = 2**32
+_MAX_BROADCAST_QUESTIONS = 2_000_000
 
 
 def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``strength`` of every learner and question; higher means abler or harder."""
     totals = [F.sum(name).alias(name) for name in ("n_attempts", "n_correct")]
-    pairs = checkpointed(
+    pairs = materialised(
         read_attempts(spark, data_dir)
-        .groupBy("userid", F.concat_ws(":", *QUESTION).alias("item"))
+        .groupBy(F.col("userid").alias("learner"), F.concat_ws(":", *QUESTION).alias("item"))
         .agg(F.count("*").alias("n_attempts"), F.count_if("is_correct").alias("n_correct"))
     )
-    number = F.monotonically_increasing_id() + _FIRST_QUESTION_NODE
-    questions = pairs.groupBy("item").agg(*totals).withColumn("node", number)
-    learners = pairs.groupBy(F.col("userid").alias("node")).agg(*totals)
-    learners = learners.withColumn("item", F.col("node").cast("string"))
-    nodes = checkpointed(stacked("kind", {"learner": learners, "question": questions}))
+    number = F.monotonically_increasing_id() + _FIRST_QUESTION
+    questions = materialised(pairs.groupBy("item").agg(*totals).withColumn("node", number))
+    learners = pairs.groupBy(F.col("learner").alias("node")).agg(*totals)
+    learners = materialised(learners.withColumn("item", F.col("node").cast("string")))
+    nodes = stacked("kind", {"learner": learners, "question": questions})
 
-    question_nodes = nodes.where("kind = 'question'").select("item", F.col("node").alias("question"))
-    contests = checkpointed(pairs.join(question_nodes, "item").drop("item"))
-    values = _fit(contests, nodes.select("node"))
+    # A learner has one row per question tried, however often, so none can crowd a partition.
+    numbered = pairs.join(questions.selectExpr("item", "node AS question"), "item")
+    with cached(numbered.drop("item").repartition("learner")) as results:
+        sweep = partial(_sweep, results, questions.count() <= _MAX_BROADCAST_QUESTIONS)
+        values = fixed_point(nodes.selectExpr("node", "0D AS value"), sweep, TOLERANCE)
     return nodes.join(values, "node").select(
         "kind", "item", "n_attempts", "n_correct", F.exp("value").alias("strength")
     )
 
 
-def _fit(contests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Newton's method, with a bound on each move that tightens whenever a step does not help."""
-    values = nodes.withColumn("value", F.lit(0.0))
-    max_move, previous = 4.0, math.inf
-    for _ in range(MAX_NEWTON_STEPS):
-        target, gradient, residual = improve(Links(_newton_terms(contests, values)), values)
-        # What is left after a step: the linear solve's remainder and a term of second order.
-        if residual + gradient**2 <= TOLERANCE:
-            return target
-        max_move, previous = max_move if gradient < previous else max_move / 2, gradient
-        value = F.col("value")
-        bounded = F.least(F.greatest("target", value - max_move), value + max_move)
-        both = values.join(target.withColumnRenamed("value", "target"), "node")
-        values = checkpointed(both.select("node", bounded.alias("value")))
-    raise ArithmeticError(f"the fit did not converge within {MAX_NEWTON_STEPS} steps")
+def _sweep(results: DataFrame, few_questions: bool, values: DataFrame) -> DataFrame:
+    """Improve all abilities, then all difficulties. With few questions ``results`` never moves."""
+    # Shifting all values alike changes no probability, and the prior is best at a mean of 0.
+    mean = values.agg(F.avg("value")).first()[0]
+    values = values.select("node", F.col("value") - F.lit(mean))
+    abilities = values.where(f"node < {_FIRST_QUESTION}").toDF("learner", "a")
+    difficulties = values.where(f"node >= {_FIRST_QUESTION}").toDF("question", "b")
+    faced = results.join(F.broadcast(difficulties) if few_questions else difficulties, "question")
+    learners = _newton_step(faced.join(abilities.hint("shuffle_hash"), "learner"), "learner", "a", 1)
+    abilities = learners.selectExpr("node AS learner", "value AS a")
+    faced = faced.join(abilities.hint("shuffle_hash"), "learner")
+    return learners.union(_newton_step(faced, "question", "b", -1))
 
 
-def _newton_terms(contests: DataFrame, values: DataFrame) -> DataFrame:
-    """The weighted least-squares system whose solution is the next Newton iterate."""
-    lead = F.col("ability") - F.col("difficulty")
-    expected = F.col("n_attempts") * logistic(lead)
-    weight = expected * logistic(-lead)
-    pull = F.col("n_correct") - expected + weight * lead
-    both_sides = F.array(
-        term("userid", "question", weight, constant=pull, diagonal=weight),
-        term("question", "userid", weight, constant=-pull, diagonal=weight),
-    )
-    evidence = (
-        contests.join(values.toDF("userid", "ability"), "userid")
-        .join(values.toDF("question", "difficulty"), "question")
-        .select(F.inline(both_sides))
-    )
-    return evidence.union(values.select(F.inline(F.array(term("node", "node", diagonal=1)))))
+def _newton_step(results: DataFrame, node: str, value: str, sign: int) -> DataFrame:
+    """One side's next values with the other side fixed; a move of at most 1 cannot overshoot far."""
+    chance = "1 / (1 + exp(b - a))"
+    slope = f"{sign} * sum(n_correct - n_attempts * {chance}) - {value}"
+    curvature = f"1 + sum(n_attempts * {chance} * (1 - {chance}))"
+    moved = f"{value} + greatest(least(({slope}) / ({curvature}), 1), -1)"
+    stepped = results.groupBy(node, value).agg(F.expr(moved), F.expr(curvature))
+    return stepped.drop(value).toDF("node", "value", "weight")

@@ -17,7 +17,7 @@ from learnflow.operators.running import sum_before
 from learnflow.schemas import LEARNER_POINT, POINT
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import checkpointed, job_folder
+from learnflow.storage.workspace import materialised, job_folder
 
 DEFAULT_CUTOFF = "2024-03-18"
 PLACES = 5
@@ -40,7 +40,7 @@ def point_recommendations(
     The quality table counts the learners who later tried one, for the model and for popularity.
     """
     earlier = F.when(training.arrived_before(cutoff), F.col("arrived_at"))
-    pairs = checkpointed(
+    pairs = materialised(
         read_attempts(spark, data_dir)
         .groupBy(*LEARNER_POINT)
         .agg(F.min(earlier).alias("first_at"), F.max(earlier).alias("last_at"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learnflow.functions.times import day_of
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import checkpointed, job_folder
+from learnflow.storage.workspace import materialised, job_folder
 
 SEGMENT_COUNT = 5
 
@@ -32,7 +32,7 @@ SEGMENTS = Table(
 
 def learner_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put every learner in one of five segments, and write each one's size and mean profile."""
-    learners = checkpointed(
+    learners = materialised(
         read_attempts(spark, data_dir)
         .groupBy("userid")
         .agg(

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.operators import parsing
-from learnflow.operators.joins import broadcast_if_small
 from learnflow.operators.reuse import cached
 from learnflow.operators.sequences import answer_sequences
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import checkpointed, job_folder
+from learnflow.storage.workspace import materialised, job_folder
 
 # Where each course's parameters start, and what they are shrunk toward while it has few answers.
 PRIOR = {"p_initial": 0.4, "p_learn": 0.05, "p_guess": 0.3, "p_slip": 0.2}
@@ -81,10 +80,10 @@ def possible_splits(timed_attempts: DataFrame, part_size: int = _SPLITS_PER_PART
 def fit_parameters(splits: DataFrame) -> DataFrame:
     """The parameters of each course, improved until the likelihood all but stops rising."""
     start = {name: F.lit(value) for name, value in PRIOR.items()}
-    parameters = checkpointed(splits.select("courseid").distinct().withColumns(start))
+    parameters = materialised(splits.select("courseid").distinct().withColumns(start))
     previous = float("-inf")
     for _ in range(MAX_ITERATIONS):
-        parameters = checkpointed(_best_parameters(_expectations(splits, parameters)))
+        parameters = materialised(_best_parameters(_expectations(splits, parameters)))
         fit = parameters.agg(F.sum("log_likelihood") / F.sum("n_attempts")).first()[0]
         if fit is None or fit - previous < MIN_GAIN_PER_ANSWER:
             break
@@ -118,7 +117,7 @@ def _expectations(splits: DataFrame, parameters: DataFrame) -> DataFrame:
         }
     )
     likelihood = sum(log_chance(name, *counts) for name, counts in _hits_and_tries().items())
-    courses = broadcast_if_small(parameters.select("courseid", *PRIOR))
+    courses = parameters.select("courseid", *PRIOR)
     weighed = described.join(courses, "courseid").withColumn("log_likelihood", likelihood)
     return _pooled(_pooled(weighed, "part"))
 

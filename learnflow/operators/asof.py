@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from learnflow.operators.joins import broadcast_if_small
 from learnflow.operators.running import earlier_rows
-from learnflow.storage.workspace import checkpointed
+from learnflow.storage.workspace import materialised
 
 # With microseconds in ``at``, a slot lasts about 18 minutes.
 SLOT_BITS = 30
@@ -34,7 +34,7 @@ def asof_join(
     """
     slot = [*key, "_slot"]
     distinct_events = events.groupBy(*key, "at").agg(F.max("match").alias("match"))
-    timeline = checkpointed(
+    timeline = materialised(
         rows.withColumn("_asks", F.lit(True))
         .unionByName(distinct_events, allowMissingColumns=True)
         .withColumn("_slot", F.shiftright("at", slot_bits))

@@ -1,44 +1,91 @@
-"""Breadth-first search and connected components over integer node ids."""
+"""Linear systems, breadth-first search and connected components over integer node ids."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.operators.links import TINY_GRAPH_BYTES, Links
-from learnflow.storage.workspace import checkpointed
+from learnflow.operators.fixed_point import fixed_point
+from learnflow.operators.joins import measured_bytes
+from learnflow.operators.reuse import shared
+from learnflow.storage.workspace import materialised
 
-_LEVELS_PER_JOB = 8
+# Up to this size, scheduling a shuffle takes longer than a whole step over the links.
+TINY_GRAPH_BYTES = 4 * 1024 * 1024
+
+_STEPS_PER_JOB = 12
+
+
+class _Links:
+    """Rows that lead from a ``source`` to a ``node``, ready to be joined step after step.
+
+    Every node must link to itself. Its own state then reaches it like any other, so a step reads
+    the state once and many steps can be chained into one Spark job.
+    """
+
+    def __init__(self, rows: DataFrame, tiny_bytes: int) -> None:
+        self.rows = materialised(rows)
+        self._is_tiny = measured_bytes(self.rows) <= tiny_bytes
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """Every link with the row that ``state`` has for its ``source``."""
+        if self._is_tiny:
+            return state.coalesce(1).join(F.broadcast(self.rows), "source")
+        return shared(state).hint("shuffle_hash").join(self.rows, "source")
+
+
+def solve_linear(
+    nodes: DataFrame, links: DataFrame, tolerance: float, tiny_bytes: int = TINY_GRAPH_BYTES
+) -> DataFrame:
+    """The ``value`` of each ``node`` in a sparse, diagonally dominant system, by Jacobi steps.
+
+    ``nodes`` gives ``node``, ``diagonal`` and ``constant``, and ``links`` the rest of::
+
+        diagonal * value[node] = constant + sum(weight * value[source])
+
+    A source that is no node counts as 0, and so, exactly, does a node that no constant reaches.
+    """
+    own_links = nodes.select("node", F.col("node").alias("source"), "diagonal", "constant")
+    terms = own_links.unionByName(links, allowMissingColumns=True).fillna(0)
+    graph = _Links(terms, tiny_bytes)
+    target = F.col("node").alias("source")
+    next_value = F.expr("sum(constant + weight * value) / sum(diagonal) AS value")
+
+    def steps(values: DataFrame) -> DataFrame:
+        state = values.toDF("source", "value")
+        for _ in range(_STEPS_PER_JOB):
+            state = graph.send(state).groupBy(target).agg(next_value)
+        return state.selectExpr("source AS node", "value", "1 AS weight")
+
+    start = graph.rows.where("diagonal > 0").selectExpr("node", "constant / diagonal AS value")
+    return fixed_point(start, steps, tolerance)
 
 
 def breadth_first(links: DataFrame, start: int, tiny_bytes: int = TINY_GRAPH_BYTES) -> DataFrame:
-    """The ``depth`` of each ``node`` reachable from ``start`` over links from ``source`` to it.
+    """The ``depth`` of each ``node`` that links from ``source`` to ``node`` reach from ``start``.
 
     ``via`` is the smallest node one level up that links to it, and null for ``start``.
     """
-    node, source, depth = F.col("node"), F.col("source"), F.col("depth")
-    with_loops = links.select(F.stack(F.lit(3), source, node, source, source, node, node))
-    graph = Links(with_loops.toDF("source", "node").distinct(), tiny_bytes)
+    node, source = F.col("node"), F.col("source")
+    with_own = links.select(F.stack(F.lit(3), source, node, source, source, node, node))
+    graph = _Links(with_own.toDF("source", "node").distinct(), tiny_bytes)
     is_own = source == node
-    state = graph.rows.where(is_own & (node == start)).select(
-        node, F.lit(0).alias("depth"), F.lit(None).alias("via"), F.lit(True).alias("is_new")
-    )
-    is_known = F.bool_or(is_own)
+    was_reached = F.bool_or(is_own)
+    via = F.when(was_reached, F.min(F.when(is_own, F.col("via")))).otherwise(F.min(source))
+    depth = F.min(F.col("depth") + (~is_own).cast("int"))
+    next_state = depth.alias("depth"), via.alias("via"), (~was_reached).alias("is_new")
+    is_offer, target = is_own | F.col("is_new"), node.alias("source")
+
+    state = graph.rows.where(is_own & (node == start))
+    state = state.selectExpr("source", "0 AS depth", "NULL AS via", "true AS is_new")
     while True:
-        for _ in range(_LEVELS_PER_JOB):
-            offers = graph.send(state).where(is_own | F.col("is_new"))
-            state = offers.groupBy(node).agg(
-                F.min(depth + (~is_own).cast("int")).alias("depth"),
-                F.when(is_known, F.min(F.when(is_own, F.col("via"))))
-                .otherwise(F.min(source))
-                .alias("via"),
-                (~is_known).alias("is_new"),
-            )
-        state = checkpointed(state)
+        for _ in range(_STEPS_PER_JOB):
+            state = graph.send(state).where(is_offer).groupBy(target).agg(*next_state)
+        state = materialised(state)
         if state.where("is_new").isEmpty():
-            return state.drop("is_new")
+            return state.select(source.alias("node"), "depth", "via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,12 +99,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     mergers: list[DataFrame] = []
     for seed in count():
         ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges = checkpointed(ordered.distinct())
+        edges = materialised(ordered.distinct())
         if edges.isEmpty():
             break
-        lower = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), end.alias("id")) for end in (a, b)])
-        ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("lower"))
-        mergers.append(checkpointed(ends.groupBy("node").agg(F.min("lower")["id"].alias("name"))))
+        lower = F.least(_by_hash(a, seed), _by_hash(b, seed)).alias("lower")
+        ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower)
+        mergers.append(materialised(ends.groupBy("node").agg(F.min("lower")["id"].alias("name"))))
         for end in ("a", "b"):
             renamed = edges.join(mergers[-1].withColumnRenamed("node", end), end)
             edges = renamed.drop(end).withColumnRenamed("name", end)
@@ -67,3 +114,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = merger.join(labels.withColumnRenamed("node", "name"), "name", "left")
         labels = joined.select("node", F.coalesce("component", "name").alias("component"))
     return labels
+
+
+def _by_hash(node: Column, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), node.alias("id"))

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.operators.joins import broadcast_if_small
+from learnflow.functions.lookups import lookup_in
 from learnflow.schemas import OFFSET_KEY
 
+# The next offset to read, by partition.
+Positions = Mapping[int, int]
+
 
-def positions_of(offsets: DataFrame, group: str, topic: str) -> DataFrame:
-    """The stored ``until_offset`` per ``partition_id`` of one group on one topic."""
+def positions_of(offsets: DataFrame, group: str, topic: str) -> Positions:
+    """The stored positions of one group on one topic; there is at most one per partition."""
     own = offsets.where((F.col("groupid") == group) & (F.col("topic") == topic))
-    return own.select("partition_id", "until_offset")
+    return dict(own.select("partition_id", "until_offset").collect())
 
 
-def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
+def unread(records: DataFrame, positions: Positions) -> DataFrame:
     """The records at or above their partition's position; all of a partition that has none."""
-    marks = broadcast_if_small(positions.withColumnRenamed("partition_id", "marked_partition"))
-    already_read = (F.col("partition_id") == F.col("marked_partition")) & (
-        F.col("msg_offset") < F.col("until_offset")
-    )
-    return records.join(marks, already_read, "left_anti")
+    if not positions:
+        return records
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    is_unread = F.coalesce(offset >= lookup_in(positions, partition), F.lit(True))
+    # A looser test, but one that Parquet can use to skip row groups that were read long ago.
+    first_without = next(number for number in count() if number not in positions)
+    may_be_unread = (offset >= min(positions.values())) | ~partition.between(0, first_without - 1)
+    return records.where(may_be_unread & is_unread)
 
 
 def offsets_after(records: DataFrame, group: str, topic: str) -> DataFrame:

@@ -8,20 +8,21 @@ can feed several outputs. All of them work on streams too, and none shuffles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.functions.text import (
     is_blank,
-    is_json_object,
-    json_field,
+    json_object,
     parse_json_line,
     strict_integer,
     tab_fields,
 )
 from learnflow.functions.times import device_time
-from learnflow.operators.reuse import with_computed
+from learnflow.operators.reuse import computed_once
 from learnflow.schemas import (
     EXERCISE_FIELDS,
     LEARNER_POINT,
@@ -42,21 +43,13 @@ BAD_TIMES = "bad_times"
 
 _YEAR_2100_MILLIS = 4_102_444_800_000
 
+# The columns that each step of a parser adds. They are built once, not for every micro-batch.
+_Steps = list[list[Column]]
+
 
 def check_exercises(records: DataFrame) -> DataFrame:
     """Parse ``msg_value`` as an exercise answer: six fields, the first three of them integers."""
-    fields = F.col("_fields")
-    text = {name: F.get(fields, place) for place, name in enumerate(EXERCISE_FIELDS)}
-    split = with_computed(records, _fields=tab_fields(F.col("msg_value")))
-    typed = with_computed(split, **{name: strict_integer(text[name]) for name in LEARNER_POINT})
-    wrong_arity = fields.isNull() | (F.size(fields) != len(EXERCISE_FIELDS))
-    return typed.withColumns(
-        {
-            **{name: value for name, value in text.items() if name not in LEARNER_POINT},
-            "is_correct": text["istrue"] == "1",
-            "reason": F.when(wrong_arity, ARITY).when(_any_null(*LEARNER_POINT), BAD_INT),
-        }
-    ).drop("_fields")
+    return _parsed(records, _exercise_steps())
 
 
 def check_pages(records: DataFrame, line: str = "msg_value") -> DataFrame:
@@ -65,39 +58,12 @@ def check_pages(records: DataFrame, line: str = "msg_value") -> DataFrame:
     The page ids come as numbers and, as they were sent, in ``<name>_text``. ``userid`` is the
     value of ``uid`` for visitors who are signed in, else null.
     """
-    parsed = F.col("_json")
-    text = {name: json_field(parsed, name) for name in PAGE_FIELDS}
-    objects = with_computed(records, _json=parse_json_line(F.col(line), PAGE_FIELDS))
-    typed = with_computed(objects, **{name: strict_integer(text[name]) for name in ROUTE})
-    return typed.withColumns(
-        {
-            **{name: text[name] for name in VISITOR_FIELDS},
-            **{f"{name}_text": text[name] for name in ROUTE},
-            "userid": strict_integer(text["uid"]),
-            "reason": _json_fault(F.col(line), parsed).when(_any_null(*ROUTE), BAD_INT),
-        }
-    ).drop("_json")
+    return _parsed(records, _page_steps(line))
 
 
 def check_plays(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse a video line: one JSON object describing a stretch played forwards in real time."""
-    parsed = F.col("_json")
-    numbers = {
-        key.lower(): strict_integer(json_field(parsed, key), fits)
-        for key, fits in VIDEO_FIELDS.items()
-        if fits != "string"
-    }
-    objects = with_computed(lines, _json=parse_json_line(F.col(line), VIDEO_FIELDS))
-    ps, pe, ts, te = (F.col(name) for name in ("ps", "pe", "ts", "te"))
-    reason = (
-        _json_fault(F.col(line), parsed)
-        .when(_any_null(*numbers), BAD_INT)
-        .when(~ps.between(0, pe), BAD_POSITIONS)
-        .when(~ts.between(0, te) | (te >= _YEAR_2100_MILLIS), BAD_TIMES)
-    )
-    columns = {name: F.col(name).cast("int") for name in ("speed", "ps", "pe")}
-    columns |= {"sourcetype": json_field(parsed, "sourceType"), "reason": reason}
-    return with_computed(objects, **numbers).withColumns(columns).drop("_json")
+    return _parsed(lines, _video_steps(line))
 
 
 def slimmed(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -134,7 +100,7 @@ def page_rejects(checked_pages: DataFrame) -> DataFrame:
 
 def timed(attempts: DataFrame) -> DataFrame:
     """The attempts whose device clock shows a real time, with that time as ``answered_at``."""
-    dated = with_computed(attempts, answered_at=device_time(F.col("createtime")))
+    dated = attempts.select("*", computed_once(answered_at=device_time(F.col("createtime"))))
     return dated.where(F.col("answered_at").isNotNull())
 
 
@@ -143,10 +109,80 @@ def signed_in(views: DataFrame) -> DataFrame:
     return views.where(F.col("userid").isNotNull())
 
 
-def _json_fault(line: Column, parsed: Column) -> Column:
-    fault = F.when(is_blank(line), BLANK).otherwise(MALFORMED_JSON)
-    return F.when(~is_json_object(parsed), fault)
+def _parsed(rows: DataFrame, steps: _Steps) -> DataFrame:
+    for columns in steps:
+        rows = rows.select("*", *columns)
+    return rows.drop("_json", "_fields")
+
+
+@cache
+def _exercise_steps() -> _Steps:
+    fields = F.col("_fields")
+    text = {name: F.get(fields, place) for place, name in enumerate(EXERCISE_FIELDS)}
+    wrong_arity = fields.isNull() | (F.size(fields) != len(EXERCISE_FIELDS))
+    return [
+        [computed_once(_fields=tab_fields(F.col("msg_value")))],
+        [computed_once(**{name: strict_integer(text[name]) for name in LEARNER_POINT})],
+        [
+            *[text[name].alias(name) for name in EXERCISE_FIELDS if name not in LEARNER_POINT],
+            (text["istrue"] == "1").alias("is_correct"),
+            F.when(wrong_arity, ARITY).when(_any_null(LEARNER_POINT), BAD_INT).alias("reason"),
+        ],
+    ]
+
+
+@cache
+def _page_steps(line: str) -> _Steps:
+    fields = F.col("_fields")
+    return [
+        *_json_steps(line, PAGE_FIELDS),
+        [computed_once(**{name: strict_integer(fields[name]) for name in ROUTE})],
+        [
+            *[_json_text(name).alias(name) for name in VISITOR_FIELDS],
+            *[_json_text(name).alias(f"{name}_text") for name in ROUTE],
+            strict_integer(fields["uid"]).alias("userid"),
+            _json_fault(line).when(_any_null(ROUTE), BAD_INT).alias("reason"),
+        ],
+    ]
+
+
+@cache
+def _video_steps(line: str) -> _Steps:
+    numbers = {
+        key.lower(): strict_integer(F.col("_fields")[key], fits)
+        for key, fits in VIDEO_FIELDS.items()
+        if fits != "string"
+    }
+    numbers |= {name: numbers[name].cast("int") for name in ("speed", "ps", "pe")}
+    ps, pe, ts, te = (F.col(name) for name in ("ps", "pe", "ts", "te"))
+    reason = (
+        _json_fault(line)
+        .when(_any_null(list(numbers)), BAD_INT)
+        .when(~ps.between(0, pe), BAD_POSITIONS)
+        .when(~ts.between(0, te) | (te >= _YEAR_2100_MILLIS), BAD_TIMES)
+    )
+    return [
+        *_json_steps(line, list(VIDEO_FIELDS)),
+        [computed_once(**numbers)],
+        [_json_text("sourceType").alias("sourcetype"), reason.alias("reason")],
+    ]
+
+
+def _json_steps(line: str, keys: Sequence[str]) -> _Steps:
+    return [
+        [computed_once(_json=parse_json_line(F.col(line), keys))],
+        [computed_once(_fields=json_object(F.col("_json")))],
+    ]
+
+
+def _json_text(key: str) -> Column:
+    return F.coalesce(F.col("_fields")[key], F.lit(""))
+
+
+def _json_fault(line: str) -> Column:
+    fault = F.when(is_blank(F.col(line)), BLANK).otherwise(MALFORMED_JSON)
+    return F.when(F.isnull("_fields"), fault)
 
 
-def _any_null(first: str, *others: str) -> Column:
-    return F.isnull(first) | _any_null(*others) if others else F.isnull(first)
+def _any_null(names: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, names))

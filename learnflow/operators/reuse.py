@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, however often later steps refer to them."""
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+def computed_once(**columns: Column) -> Column:
+    """Columns to ``select`` that are evaluated once per row, however often they are used later."""
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
 def shared(aggregated: DataFrame) -> DataFrame:

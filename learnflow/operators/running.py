@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnflow.functions.rates import or_zero
 from learnflow.operators.reuse import cached, shared
-from learnflow.storage.workspace import checkpointed
+from learnflow.storage.workspace import materialised
 
 
 def sum_before(
@@ -22,7 +22,7 @@ def sum_before(
 ) -> DataFrame:
     """Add ``<column>_before`` and ``<column>_total``: sums over a key's earlier and all rows.
 
-    ``rows`` is read twice, so it should be checkpointed or end in a shuffle, which is then reused.
+    ``rows`` is read twice, so it should be materialised or end in a shuffle, which is then reused.
     """
     return _scan(rows, key, order, chunk, columns, F.sum, lambda a, b: or_zero(a) + or_zero(b))
 
@@ -37,11 +37,11 @@ def max_before(
 def evenly_chunked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``chunk`` for orders that offer none: ranges of about equal size, from a sample.
 
-    The result is checkpointed, so that every reader and every retry sees the same ranges.
+    The result is materialised, so that every reader and every retry sees the same ranges.
     """
     with cached(rows):
         ranges = rows.repartitionByRange(*key, *order)
-        return checkpointed(ranges.withColumn("chunk", F.spark_partition_id()))
+        return materialised(ranges.withColumn("chunk", F.spark_partition_id()))
 
 
 def earlier_rows(partition: Sequence[str], *order: Column | str) -> WindowSpec:

@@ -9,7 +9,7 @@ from learnflow.operators import parsing
 from learnflow.operators.graphs import connected_components
 from learnflow.operators.joins import skew_join
 from learnflow.sources.tables import read_views
-from learnflow.storage.workspace import checkpointed
+from learnflow.storage.workspace import materialised
 
 
 def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +20,13 @@ def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     device = F.nullif("device_id", F.lit("")).alias("device")
     uses = parsing.signed_in(read_views(spark, data_dir)).select("userid", device)
-    uses = checkpointed(uses.distinct())
+    uses = materialised(uses.distinct())
     anchors = uses.dropna().groupBy("device").agg(F.min("userid").alias("anchor"))
     links = skew_join(uses, anchors, ["device"], "inner").select("userid", "anchor").toDF("a", "b")
     components = connected_components(links).withColumnRenamed("node", "userid")
 
     # A device is counted with its anchor, and so once per cluster.
-    accounts = checkpointed(
+    accounts = materialised(
         anchors.withColumnRenamed("anchor", "userid")
         .unionByName(uses.select("userid"), allowMissingColumns=True)
         .groupBy("userid")

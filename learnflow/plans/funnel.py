@@ -12,7 +12,7 @@ from learnflow.operators.funnel import COURSE_PAGE, FUNNEL, HOME_PAGE, ORDER_PAG
 from learnflow.operators.reuse import shared
 from learnflow.operators.sessions import merge_sessions, session_fragments
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC
-from learnflow.sources.tables import read_jumps, read_range_index, read_table
+from learnflow.sources.tables import read_jumps, read_log, read_range_index
 from learnflow.state.offsets import backlog
 from learnflow.state.pages import update_pages
 from learnflow.state.tables import OFFSETS, PAGES, resume_from
@@ -32,7 +32,7 @@ def funnel_jump_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_count_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the unread jumps to the stored page table, refresh its rates, and return it."""
     store = resume_from(spark, job_folder(spark, "page_counts", output), data_dir, PAGES, OFFSETS)
-    records = read_table(spark, data_dir, "page_log")
+    records = read_log(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
         update_pages(change, parsing.accepted(parsing.check_pages(unread)))
     return store.read(PAGES)

@@ -14,8 +14,8 @@ from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC, POSITION
 from learnflow.sources.tables import (
     read_attempts,
     read_located_views,
+    read_log,
     read_range_index,
-    read_table,
     read_views,
 )
 from learnflow.state.offsets import backlog
@@ -104,7 +104,7 @@ def _catch_up_provinces(
     """The province tables before and after the unread views are added."""
     store = resume_from(spark, job_folder(spark, "provinces", output), data_dir, PROVINCES, OFFSETS)
     before = store.snapshot()
-    records = read_table(spark, data_dir, "page_log")
+    records = read_log(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
         views = parsing.views_of(parsing.check_pages(unread))
         update_provinces(change, views, read_range_index(spark, data_dir))

@@ -20,7 +20,14 @@ from learnflow.schemas import (
     VIDEO_FIELDS,
     VISITOR_FIELDS,
 )
-from learnflow.sources.tables import read_attempts, read_plays, read_table, read_views
+from learnflow.sources.tables import (
+    read_attempts,
+    read_checked_exercises,
+    read_checked_pages,
+    read_checked_plays,
+    read_plays,
+    read_views,
+)
 from learnflow.state.tables import EXERCISE_QUARANTINE, PAGE_QUARANTINE
 from learnflow.storage.store import Store, Table
 from learnflow.storage.workspace import job_folder
@@ -39,7 +46,7 @@ def qz_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qz_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the exercise records that are no attempt, and return the quarantine table."""
-    rejects = parsing.exercise_rejects(_checked_exercises(spark, data_dir))
+    rejects = parsing.exercise_rejects(read_checked_exercises(spark, data_dir))
     return _quarantine(rejects, EXERCISE_QUARANTINE, output)
 
 
@@ -51,7 +58,7 @@ def page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the page records that are no jump, and return the quarantine table."""
-    rejects = parsing.page_rejects(_checked_pages(spark, data_dir))
+    rejects = parsing.page_rejects(read_checked_pages(spark, data_dir))
     return _quarantine(rejects, PAGE_QUARANTINE, output)
 
 
@@ -66,7 +73,7 @@ def learn_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Lines have no position, so equal lines of one file share a row that counts them.
     """
-    checked = parsing.check_plays(read_table(spark, data_dir, "course_learn_log"))
+    checked = read_checked_plays(spark, data_dir)
     lines = parsing.rejected(checked).groupBy("file_name", "line", "reason")
     return _quarantine(lines.agg(F.count("*").alias("n_copies")), VIDEO_QUARANTINE, output)
 
@@ -75,8 +82,8 @@ def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and arrival day, how many records were usable and why the others were not."""
     outcome = (day_of("arrived_at").alias("dt"), F.coalesce("reason", F.lit("ok")).alias("outcome"))
     topics = {
-        EXERCISE_TOPIC: _checked_exercises(spark, data_dir).select(*outcome),
-        PAGE_TOPIC: _checked_pages(spark, data_dir).select(*outcome),
+        EXERCISE_TOPIC: read_checked_exercises(spark, data_dir).select(*outcome),
+        PAGE_TOPIC: read_checked_pages(spark, data_dir).select(*outcome),
     }
     outcomes = stacked("topic", topics).groupBy("topic", "dt", "outcome")
     counts = outcomes.agg(F.count("*").alias("n_records"))
@@ -120,14 +127,6 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checked_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_exercises(read_table(spark, data_dir, "qz_log"))
-
-
-def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_pages(read_table(spark, data_dir, "page_log"))
-
-
 def _quarantine(rejects: DataFrame, table: Table, output: str | None) -> DataFrame:
     """Upsert by key, so that a rerun over the same records adds no copies."""
     spark = rejects.sparkSession

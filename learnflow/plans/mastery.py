@@ -15,7 +15,7 @@ from learnflow.operators.mastery import (
     rates,
 )
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
-from learnflow.sources.tables import read_attempts, read_table
+from learnflow.sources.tables import read_attempts, read_log, read_table
 from learnflow.state.mastery import update_history, update_mastery
 from learnflow.state.offsets import backlog
 from learnflow.state.tables import DETAIL, HISTORY, OFFSETS, resume_from
@@ -49,7 +49,7 @@ def question_history_upsert(
     """Merge the unread attempts into the stored question lists, and return that table."""
     folder = job_folder(spark, "question_history", output)
     store = resume_from(spark, folder, data_dir, HISTORY, OFFSETS)
-    records = read_table(spark, data_dir, "qz_log")
+    records = read_log(spark, data_dir, "qz_log")
     with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
         update_history(change, parsing.accepted(parsing.check_exercises(unread)), run_time)
     return store.read(HISTORY).drop("exact_ids")
@@ -68,7 +68,7 @@ def mastery_detail_upsert(
     """
     folder = job_folder(spark, "mastery_detail", output)
     store = resume_from(spark, folder, data_dir, HISTORY, DETAIL, OFFSETS)
-    records = read_table(spark, data_dir, "qz_log")
+    records = read_log(spark, data_dir, "qz_log")
     with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
         attempts = parsing.accepted(parsing.check_exercises(unread))
         update_mastery(change, attempts, run_time, questions_per_point)

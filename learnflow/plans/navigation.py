@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import or_zero
 from learnflow.operators.funnel import HOME_PAGE, ORDER_PAGE, route_counts
-from learnflow.operators.graphs import breadth_first
-from learnflow.operators.linear import solve, term
-from learnflow.operators.links import Links
+from learnflow.operators.graphs import breadth_first, solve_linear
 from learnflow.schemas import ROUTE
 from learnflow.sources.tables import read_jumps
-from learnflow.storage.workspace import checkpointed
+from learnflow.storage.workspace import materialised
 
 DAMPING = 0.85
 
@@ -31,27 +28,15 @@ def page_transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
     """Weighted PageRank: the share of time that a visitor following the links spends on each page.
 
-    Random restarts add the same to every page, so they are set to 1 and the scores scaled
-    afterwards. The unknown is a page's score per unit of outgoing weight, which spares dividing
-    every link by its page's total.
+    Random restarts add the same to every page, so they are set to 1 and the scores scaled after.
     """
-    page, target = F.col("page_id"), F.col("next_page_id")
-    weight = F.when((page > 0) & (target > 0), F.col("num"))
-    moves = checkpointed(_transitions(spark, data_dir).withColumn("weight", weight))
-    pages = (
-        moves.select(F.stack(F.lit(2), page, "weight", target).alias("node", "weight"))
-        .where(F.col("node") > 0)
-        .groupBy("node")
-        .agg(F.coalesce(F.sum("weight"), F.lit(1)).alias("outgoing"))
-    )
-    restarts = pages.select(term("node", "node", constant=1, diagonal=F.col("outgoing")))
-    links = moves.dropna().select(term(target, page, weight=damping * F.col("weight")))
-    values = solve(Links(restarts.union(links).toDF("term").select("term.*")))
-    scores = values.join(pages, "node").select(
-        F.col("node").alias("page_id"), (F.col("value") * F.col("outgoing")).alias("score")
-    )
-    total = scores.agg(F.sum("score")).first()[0]
-    return scores.withColumn("score", F.col("score") / F.lit(total))
+    moves = materialised(_transitions(spark, data_dir).toDF("source", "node", "num"))
+    share = F.col("num") / F.sum("num").over(Window.partitionBy("source"))
+    links = moves.where("source > 0 AND node > 0").withColumn("weight", damping * share).drop("num")
+    pages = _pages_in(moves, "source", "node").selectExpr("node", "1 AS diagonal", "1 AS constant")
+    scores = solve_linear(pages, links, tolerance=1e-8)
+    total = scores.agg(F.sum("value")).scalar()
+    return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
 
 
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,34 +45,37 @@ def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame
     It is the mean of that chance over where the page leads. Staying on a page changes nothing, so
     such moves are left out of the mean.
     """
-    page, target, num = F.col("page_id"), F.col("next_page_id"), F.col("num")
-    moves = checkpointed(_transitions(spark, data_dir).where(page > 0))
-    goes_on = (page != target) & (page != ORDER_PAGE)
-    pages = moves.groupBy(page).agg(
-        F.sum(num).alias("n_jumps"), F.coalesce(F.sum(F.when(goes_on, num)), F.lit(1)).alias("onward")
+    node, weight = F.col("node"), F.col("weight")
+    moves = _transitions(spark, data_dir).toDF("node", "source", "weight")
+    moves = materialised(moves.where(node > 0))
+    goes_on = (node != F.col("source")) & (node != ORDER_PAGE)
+    pages = moves.groupBy(node).agg(
+        F.sum(weight).alias("n_jumps"),
+        F.coalesce(F.sum(F.when(goes_on, weight)), F.lit(1)).alias("diagonal"),
+        (node == ORDER_PAGE).cast("int").alias("constant"),
     )
-    is_goal = (page == ORDER_PAGE).cast("int")
-    own = pages.select(term(page, page, constant=is_goal, diagonal=F.col("onward")))
-    links = moves.where(goes_on).select(term(page, target, weight=num))
-    values = solve(Links(own.union(links).toDF("term").select("term.*")))
-    chance = F.greatest(F.least("value", F.lit(1.0)), is_goal)
-    return pages.join(values, page == F.col("node")).select(page, "n_jumps", chance.alias("p_order"))
+    chances = solve_linear(pages, moves.where(goes_on), tolerance=1e-11)
+    chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0)).alias("p_order")
+    return pages.join(chances, "node").select(node.alias("page_id"), "n_jumps", chance)
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest clicks from the home page to each page, and the page that they come through."""
-    routes = checkpointed(route_counts(read_jumps(spark, data_dir)))
+    routes = materialised(route_counts(read_jumps(spark, data_dir)))
     previous, page, following = ROUTE
-    links = routes.select(F.stack(F.lit(2), previous, page, page, following).alias("source", "node"))
+    links = routes.select(F.stack(F.lit(2), previous, page, page, following)).toDF("source", "node")
     reached = breadth_first(links.where("source > 0 AND node > 0"), HOME_PAGE)
-    pages = routes.select(F.explode(F.array(*ROUTE)).alias("node")).where("node > 0").distinct()
-    return pages.join(reached, "node", "left").select(
+    return _pages_in(routes, *ROUTE).join(reached, "node", "left").select(
         F.col("node").alias("page_id"),
         F.when(F.col("node") == HOME_PAGE, 0).otherwise(F.col("depth")).alias("depth"),
         F.col("via").alias("via_page_id"),
     )
 
 
+def _pages_in(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(F.explode(F.array(*columns)).alias("node")).where("node > 0").distinct()
+
+
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = read_jumps(spark, data_dir).groupBy("page_id", "next_page_id")
     return moves.agg(F.count("*").alias("num"))

@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.functions.lookups import lookup_in
 from learnflow.functions.times import instant, wall_clock, without_zone
+from learnflow.operators.offsets import Positions, unread
 from learnflow.schemas import INPUT_TABLES, RECORD, TOPIC_TABLES
-from learnflow.sources.tables import table_path
+from learnflow.sources.tables import spread_if_small, table_path
 from learnflow.storage.files import Files, unique_name
 
 TOPIC_PARTITIONS = 10
@@ -29,8 +29,6 @@ PRODUCER_BATCHING = {"batch.size": "16384", "linger.ms": "10", "buffer.memory":
 _EARLIEST = -2
 _UNCAPPED_BYTES_PER_CORE = 256 * 1024 * 1024
 
-Positions = Mapping[int, int]
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -94,9 +92,7 @@ class FolderTopic:
     ) -> DataFrame:
         """Records from ``start`` on, about ``batch_cap`` per partition in a micro-batch."""
         files = batch_cap and max(1, batch_cap * self.partitions // self.records_per_file)
-        records = stream_parquet(spark, self.path, RECORD, files)
-        first_unread = lookup_in(start or {}, F.col("partition_id"))
-        return records.where(first_unread.isNull() | (F.col("msg_offset") >= first_unread))
+        return unread(stream_parquet(spark, self.path, RECORD, files), start or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
@@ -170,4 +166,4 @@ def stream_parquet(
         reader = reader.option("maxBytesPerTrigger", cores * _UNCAPPED_BYTES_PER_CORE)
     # The source takes a single file only when it is named by a pattern.
     folder, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
+    return spread_if_small(reader.parquet(posixpath.join(folder, f"{{{name}}}")), path)

@@ -7,16 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from learnflow.operators.offsets import advance, offsets_after, positions_of, unread
+from learnflow.operators.offsets import Positions, advance, offsets_after, positions_of, unread
 from learnflow.state.tables import OFFSETS
 from learnflow.storage.store import Snapshot, Store, Transaction
 
 
-def stored_positions(tables: Snapshot, group: str, topic: str) -> dict[int, int]:
+def stored_positions(tables: Snapshot, group: str, topic: str) -> Positions:
     """The next offset that a group reads in each partition it has a row for."""
-    if not tables.has(OFFSETS):
-        return {}
-    return dict(positions_of(tables.read(OFFSETS), group, topic).collect())
+    return positions_of(tables.read(OFFSETS), group, topic)
 
 
 def store_offsets(change: Transaction, reached: DataFrame) -> None:
@@ -34,6 +32,6 @@ def backlog(
     again finds nothing unread and changes nothing.
     """
     with store.transaction() as change:
-        batch = unread(records, positions_of(change.read(OFFSETS), group, topic))
+        batch = unread(records, stored_positions(change, group, topic))
         yield change, batch
-        store_offsets(change, offsets_after(records, group, topic))
+        store_offsets(change, offsets_after(batch, group, topic))

@@ -66,6 +66,10 @@ class Files:
         """Delete a file or folder. Callers pass only what they have made in this run."""
         self._system.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Like ``remove``, once the application ends."""
+        self._system.deleteOnExit(self._path(path))
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 

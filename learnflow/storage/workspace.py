@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnflow.storage.files import unique_name
+from learnflow.storage.files import Files, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -18,9 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="learnflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="learnflow-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -31,7 +35,26 @@ def job_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
     return f"{shared_folder(spark)}/{job}-{unique_name()}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialised(rows: DataFrame) -> DataFrame:
+    """Compute rows now into a new table in the shared folder, which cuts their lineage.
+
+    Unlike ``checkpoint()``, a table tells the planner its true size; estimates that are carried
+    through a loop of joins grow without bound. The table is deleted when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = job_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    files, cleanup = Files(spark, folder), _cleanup.get()
+    if cleanup is None:
+        files.remove_at_exit(folder)
+    else:
+        cleanup.callback(files.remove, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Delete what the block has materialised when it ends, as a job that never exits must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

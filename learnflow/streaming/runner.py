@@ -22,7 +22,7 @@ from learnflow.sources.topics import Topic
 from learnflow.state.offsets import store_offsets, stored_positions
 from learnflow.storage.files import Files, unique_name
 from learnflow.storage.store import BatchId, Store, Table, Transaction, WriteListener
-from learnflow.storage.workspace import job_folder
+from learnflow.storage.workspace import job_folder, short_lived_intermediates
 
 BATCH_SECONDS = 3
 RATE_CAP = 100
@@ -134,7 +134,7 @@ class StreamJob:
                 rows.write.format("noop").mode("append").save()
                 return
             try:
-                with self.store.transaction(batch) as change:
+                with short_lived_intermediates(), self.store.transaction(batch) as change:
                     self._update(change, rows)
             except Exception as failure:
                 self._failure = failure
