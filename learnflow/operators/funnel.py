@@ -16,28 +16,32 @@ def route_counts(jumps: DataFrame) -> DataFrame:
     return jumps.groupBy(*ROUTE).agg(F.count("*").alias("num"))
 
 
-def page_totals(jumps: DataFrame) -> DataFrame:
-    """The row that each page would be inserted with: its jumps and its smallest neighbours."""
-    pages = route_counts(jumps).groupBy("page_id").agg(
-        F.min(F.struct("last_page_id", "next_page_id")).alias("neighbours"),
-        F.sum("num").alias("num"),
+def page_totals(jumps: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each page's jumps, on top of its ``stored`` row, of which nothing but ``num`` changes.
+
+    A new page takes its numerically smallest pair of neighbours.
+    """
+    # Two 32-bit ids in one number sort like the pair, and keep the aggregation hash-based.
+    pair = f"last_page_id * {2**32} + (next_page_id + {2**31})"
+    counts = jumps.groupBy("page_id").agg(F.expr(f"min({pair}) AS pair"), F.count("*").alias("num"))
+    fresh = counts.selectExpr(
+        "page_id",
+        "shiftright(pair, 32) AS last_page_id",
+        f"pmod(pair, {2**32}) - {2**31} AS next_page_id",
+        "num",
+        f"if(page_id = {HOME_PAGE}, '100%', NULL) AS jump_rate",
     )
-    opening_rate = F.when(F.col("page_id") == HOME_PAGE, "100%")
-    return pages.select("page_id", "neighbours.*", "num", opening_rate.alias("jump_rate"))
-
-
-def merge_page_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's totals to the stored ones; a stored page changes nothing but ``num``."""
+    if stored is None:
+        return fresh
 
     def side(pages: DataFrame, name: str) -> DataFrame:
-        kept = F.struct("last_page_id", "next_page_id", "jump_rate")
-        return pages.select("page_id", kept.alias(name), F.col("num").alias(f"{name}_num"))
+        kept = f"struct(last_page_id, next_page_id, jump_rate) AS {name}"
+        return pages.selectExpr("page_id", kept, f"num AS {name}_num")
 
-    both = side(stored, "stored").join(side(batch, "batch"), "page_id", "full")
-    merged = both.withColumns(
-        {"kept": F.coalesce("stored", "batch"), "num": or_zero("stored_num") + or_zero("batch_num")}
-    )
-    return merged.select("page_id", "kept.*", "num")
+    both = side(stored, "stored").join(side(fresh, "fresh"), "page_id", "full")
+    num = (or_zero("stored_num") + or_zero("fresh_num")).alias("num")
+    kept = both.withColumn("kept", F.coalesce("stored", "fresh"))
+    return kept.select("page_id", "kept.last_page_id", "kept.next_page_id", num, "kept.jump_rate")
 
 
 def with_jump_rates(pages: DataFrame) -> DataFrame:

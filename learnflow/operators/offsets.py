@@ -34,12 +34,13 @@ def unread(records: DataFrame, positions: Positions) -> DataFrame:
 
 
 def offsets_after(records: DataFrame, group: str, topic: str) -> DataFrame:
-    """The offset rows of a group that has read ``records``: one past each partition's last."""
-    ends = records.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("until_offset"))
-    return ends.select(F.lit(group).alias("groupid"), F.lit(topic).alias("topic"), "*")
+    """For each record, the offset row of a group that has read up to it."""
+    until = (F.col("msg_offset") + 1).alias("until_offset")
+    reader = F.lit(group).alias("groupid"), F.lit(topic).alias("topic")
+    return records.select(*reader, "partition_id", until)
 
 
 def advance(offsets: DataFrame, reached: DataFrame) -> DataFrame:
-    """Merge newly reached offsets into the stored ones; no offset moves backwards."""
+    """The furthest of the stored and newly reached offsets, so that none moves backwards."""
     both = offsets.unionByName(reached)
     return both.groupBy(*OFFSET_KEY).agg(F.max("until_offset").alias("until_offset"))

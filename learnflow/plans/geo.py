@@ -59,8 +59,8 @@ def province_top3(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def unlocated_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of 256 addresses that send views and that the dictionary does not cover."""
-    views = geo.with_address(read_views(spark, data_dir)).where(F.isnotnull("address"))
-    unknown = geo.unlocated(views, read_range_index(spark, data_dir, fields=()))
+    views = read_located_views(spark, data_dir, fields=())
+    unknown = views.where("address IS NOT NULL AND NOT is_located")
     addresses = unknown.groupBy("address").agg(F.count("*").alias("n_views"))
     return addresses.groupBy(block_label(F.col("address")).alias("block")).agg(
         F.sum("n_views").alias("n_views"), F.count("*").alias("n_addresses")

@@ -1,10 +1,14 @@
-"""The Spark session that the command line jobs run in."""
+"""Creating a Spark session, and running work in it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +32,16 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, since a small one leaves most cores idle.
+
+    Waits for all of them, then returns their results in order or raises the first one's error.
+    """
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [action.result() for action in running]

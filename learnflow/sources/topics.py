@@ -159,11 +159,10 @@ def stream_parquet(
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _UNCAPPED_BYTES_PER_CORE)
     # The source takes a single file only when it is named by a pattern.
     folder, name = posixpath.split(path.rstrip("/"))
-    return spread_if_small(reader.parquet(posixpath.join(folder, f"{{{name}}}")), path)
+    pattern = posixpath.join(folder, f"{{{name}}}")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    batch_bytes = spark.sparkContext.defaultParallelism * _UNCAPPED_BYTES_PER_CORE
+    return spread_if_small(reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern), path)

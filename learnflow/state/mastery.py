@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from learnflow.operators import mastery
 from learnflow.operators.reuse import cached
 from learnflow.schemas import LEARNER_POINT
+from learnflow.session import concurrently
 from learnflow.state.tables import DETAIL, HISTORY
-from learnflow.storage.store import Snapshot, Transaction
+from learnflow.storage.store import Snapshot, Table, Transaction
 
 
 def update_history(change: Transaction, attempts: DataFrame, now: str) -> None:
     """Add the questions of ``attempts`` to each learner's list."""
     with cached(mastery.batch_totals(attempts)) as totals:
-        change.upsert(HISTORY, mastery.history_rows(_with_history(change, totals), now))
+        merged = mastery.with_history(totals, _stored(change, HISTORY, totals))
+        change.upsert(HISTORY, mastery.history_rows(merged, now))
 
 
 def update_mastery(
@@ -26,12 +28,18 @@ def update_mastery(
     """Add ``attempts`` to history and detail. Only the keys that they touch are written."""
     with (
         cached(mastery.batch_totals(attempts)) as totals,
-        cached(_with_history(change, totals)) as merged,
+        cached(mastery.with_history(totals, _stored(change, HISTORY, totals))) as merged,
     ):
-        change.upsert(HISTORY, mastery.history_rows(merged, now))
-        stored = change.lookup(DETAIL, totals.select(*LEARNER_POINT))
-        change.upsert(DETAIL, mastery.detail_rows(merged, stored, now, questions_per_point))
+
+        def write_history() -> None:
+            change.upsert(HISTORY, mastery.history_rows(merged, now))
+
+        def write_detail() -> None:
+            stored = _stored(change, DETAIL, totals)
+            change.upsert(DETAIL, mastery.detail_rows(merged, stored, now, questions_per_point))
+
+        concurrently(change.spark, write_history, write_detail)
 
 
-def _with_history(tables: Snapshot, totals: DataFrame) -> DataFrame:
-    return mastery.with_history(totals, tables.lookup(HISTORY, totals.select(*LEARNER_POINT)))
+def _stored(tables: Snapshot, table: Table, totals: DataFrame) -> DataFrame:
+    return tables.covering(table, totals.select(*LEARNER_POINT))

@@ -15,12 +15,12 @@ from learnflow.storage.store import Transaction
 
 def update_pages(change: Transaction, jumps: DataFrame) -> None:
     """Add ``jumps`` to the page totals and refresh the funnel rates, also if there are none."""
-    merged = funnel.merge_page_totals(change.read(PAGES), funnel.page_totals(jumps))
+    merged = funnel.page_totals(jumps, change.read(PAGES))
     change.replace(PAGES, funnel.with_jump_rates(merged))
 
 
 def update_provinces(change: Transaction, views: DataFrame, range_index: DataFrame) -> None:
     """Add ``views`` to the province totals, and replace the ranking by that of the new totals."""
-    batch = geo.province_totals(geo.locate(views, range_index))
-    change.replace(PROVINCES, geo.merge_province_totals(change.read(PROVINCES), batch))
+    located = geo.locate(views, range_index)
+    change.replace(PROVINCES, geo.merge_province_totals(change.read(PROVINCES), located))
     change.replace(TOP_PROVINCES, geo.top_provinces(change.read(PROVINCES)))

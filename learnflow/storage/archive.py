@@ -65,7 +65,8 @@ class Archive:
         """Add rows of ``dt`` and ``line``. ``note`` is kept until this object's next append."""
         if self._last_append:
             self._files.remove(self._last_append)
-        change = self._decide(self._draft(lines), "_appends", note)
+        # Few files per day instead of one per task and day; a large day is still split.
+        change = self._decide(self._draft(lines.hint("rebalance", "dt")), "_appends", note)
         self._move_in(change)
         self._last_append = change
 
@@ -105,7 +106,7 @@ class Archive:
         self._finish_compaction(self._decide(draft, "_compactions", replaced))
 
     def _draft(self, lines: DataFrame) -> str:
-        draft = f"{self.folder}/_drafts/{unique_name()}"
+        draft = self._files.new_path(f"{self.folder}/_drafts")
         write_lines(lines, draft, partition_by=["dt"], compression="snappy")
         return draft
 

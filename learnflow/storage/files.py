@@ -23,11 +23,21 @@ def unique_name() -> str:
 
 
 class Files:
-    """The Hadoop file system that holds ``root``, with the session's credentials."""
+    """The Hadoop file system that holds ``root``, with the session's credentials.
+
+    It deletes only what it has itself named with ``new_path`` or written with ``write_json``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def new_path(self, parent: str, prefix: str = "") -> str:
+        """A path in ``parent`` that nobody else uses."""
+        path = f"{parent}/{prefix}{unique_name()}"
+        self._own.add(path)
+        return path
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -51,23 +61,25 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [entry.name for entry in self.entries(folder)]
 
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
             raise FileExistsError(target)
-        self.make_folder(posixpath.dirname(target))
+        self._system.mkdirs(self._path(posixpath.dirname(target)))
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+        if source in self._own:
+            self._own.remove(source)
+            self._own.add(target)
 
     def remove(self, path: str) -> None:
-        """Delete a file or folder. Callers pass only what they have made in this run."""
+        """Delete a file or folder of this object's own making; any other path is refused."""
+        self._disown(path)
         self._system.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:
         """Like ``remove``, once the application ends."""
+        self._disown(path)
         self._system.deleteOnExit(self._path(path))
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
@@ -82,10 +94,15 @@ class Files:
 
     def write_json(self, path: str, value: Any) -> None:
         """Create a file that appears complete or not at all."""
-        draft = f"{posixpath.dirname(path)}/_{unique_name()}"
+        draft = self.new_path(posixpath.dirname(path), prefix="_")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
         self.move(draft, path)
+
+    def _disown(self, path: str) -> None:
+        if path not in self._own:
+            raise PermissionError(f"{path} was not made by this run")
+        self._own.remove(path)

@@ -17,16 +17,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from learnflow.operators.joins import broadcast_if_small
 from learnflow.operators.ranking import top_per_group
-from learnflow.storage.files import Files, unique_name
+from learnflow.storage.files import Files
 
 MAX_LAYERS = 8
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 _DELETED = "_deleted"
+_MAX_LISTED_KEYS = 5000
 
 WriteListener = Callable[[str], None]
 
@@ -83,12 +84,18 @@ class Snapshot:
         """
         layers = self.layers.get(table.name, [])
         rows = self._scan(table, layers)
-        if sum(layer.size for layer in layers) > SMALL_TABLE_BYTES:
-            rows = rows.where(_within_range(wanted, wanted.columns[0]))
+        if not self._is_small(table):
+            rows = rows.where(_may_match(wanted, wanted.columns[0]))
             wanted = broadcast_if_small(wanted.distinct())
         rows = rows.join(wanted, wanted.columns, "left_semi")
-        rows = _newest(rows, table) if len(layers) > 1 else rows
-        return rows.where(F.isnull(_DELETED)).select(*table.schema.names)
+        return _live(_newest(rows, table) if len(layers) > 1 else rows, table)
+
+    def covering(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least the rows of ``lookup``, for a join; a small table is cheaper to read whole."""
+        return self.read(table) if self._is_small(table) else self.lookup(table, wanted)
+
+    def _is_small(self, table: Table) -> bool:
+        return sum(layer.size for layer in self.layers.get(table.name, [])) <= SMALL_TABLE_BYTES
 
     def _merged(self, table: Table, layers: list[Layer]) -> DataFrame:
         """Apply the later layers to the first, usually by far the largest, with one anti join."""
@@ -97,7 +104,7 @@ class Snapshot:
             changes = self._scan(table, layers[1:])
             unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
             rows = unchanged.unionByName(_newest(changes, table) if len(layers) > 2 else changes)
-        return rows.where(F.isnull(_DELETED)).select(*table.schema.names)
+        return _live(rows, table)
 
     def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         ddl = f"{table.ddl}, {_DELETED} boolean"
@@ -121,6 +128,7 @@ class Transaction(Snapshot):
         super().__init__(start.spark, start.folder, dict(start.layers))
         self.batch = batch
         self.written: list[str] = []
+        self._last_write: dict[str, Layer] = {}
         self._files = files
         self._on_write = on_write
 
@@ -131,23 +139,31 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._set(table, [self._write(table, _conform(rows, table))])
+        self._add(table, [], _conform(rows, table))
 
-    def upsert(
-        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """Insert or update ``rows``, one per key, and delete the other keys of ``replacing``.
-
-        Returns the rows as written, so that a next step need not compute them again.
-        """
+    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Insert or update ``rows``, one per key, and delete the other keys of ``replacing``."""
         changes = _conform(rows, table)
         if replacing is not None and self.has(table):
             deletions = replacing.select(*table.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        layer = self._write(table, changes)
-        layers = [*self.layers.get(table.name, []), layer]
-        self._set(table, self._folded(table, layers) if len(layers) > MAX_LAYERS else layers)
-        return self._merged(table, [layer])
+        self._add(table, self.layers.get(table.name, []), changes.sortWithinPartitions(*table.key))
+
+    def has_written(self, table: Table) -> bool:
+        return table.name in self._last_write
+
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of this transaction's latest write to a table, read back from its files."""
+        return self._merged(table, [self._last_write[table.name]])
+
+    def _add(self, table: Table, earlier: list[Layer], rows: DataFrame) -> None:
+        self._last_write[table.name] = self._write(table, rows)
+        layers = [*earlier, self._last_write[table.name]]
+        if len(layers) > MAX_LAYERS:
+            layers = self._folded(table, layers)
+        self.layers[table.name] = layers
+        if self._on_write:
+            self._on_write(table.name)
 
     def _folded(self, table: Table, layers: list[Layer]) -> list[Layer]:
         """Rewrite the newest layers as one, sparing older ones that outweigh them twice over."""
@@ -162,17 +178,13 @@ class Transaction(Snapshot):
         return [*layers[:keep], self._write(table, ordered)]
 
     def _write(self, table: Table, rows: DataFrame) -> Layer:
-        path = f"{table.name}/{unique_name()}"
+        path = self._files.new_path(f"{self.folder}/{table.name}")
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.folder}/{path}")
-        self.written.append(path)
-        return Layer(path, self._files.size(f"{self.folder}/{path}"))
-
-    def _set(self, table: Table, layers: list[Layer]) -> None:
-        self.layers[table.name] = layers
-        if self._on_write:
-            self._on_write(table.name)
+        rows.write.partitionBy(*table.partition_by).parquet(path)
+        layer = Layer(path.removeprefix(f"{self.folder}/"), self._files.size(path))
+        self.written.append(layer.path)
+        return layer
 
 
 class Store:
@@ -264,7 +276,12 @@ def _paths(snapshot: Snapshot) -> set[str]:
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+    casts = [f"`{f.name}`::{f.dataType.simpleString()} AS `{f.name}`" for f in table.schema]
+    return rows.selectExpr(*casts)
+
+
+def _live(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.where(f"{_DELETED} IS NULL").selectExpr(*table.schema.names)
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
@@ -273,7 +290,12 @@ def _newest(rows: DataFrame, table: Table) -> DataFrame:
     return top_per_group(rows, table.key, order, 1).drop("place")
 
 
-def _within_range(rows: DataFrame, column: str) -> Column:
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    kind = rows.schema[column].dataType
+def _may_match(wanted: DataFrame, column: str) -> Column:
+    """A test that lets Parquet skip pages: the ids themselves if they are few, else their range."""
+    kind = wanted.schema[column].dataType
+    if isinstance(kind, IntegralType):
+        ids = wanted.select(column).distinct().take(_MAX_LISTED_KEYS + 1)
+        if 0 < len(ids) <= _MAX_LISTED_KEYS:
+            return F.expr(f"{column} IN ({', '.join(str(row[0]) for row in ids)})")
+    low, high = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind))

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from learnflow.storage.files import Files, unique_name
 
@@ -42,9 +43,10 @@ def materialised(rows: DataFrame) -> DataFrame:
     through a loop of joins grow without bound. The table is deleted when the application ends.
     """
     spark = rows.sparkSession
-    folder = job_folder(spark, "intermediate")
+    parent = shared_folder(spark)
+    files, cleanup = Files(spark, parent), _cleanup.get()
+    folder = files.new_path(parent, prefix="intermediate-")
     rows.write.parquet(folder)
-    files, cleanup = Files(spark, folder), _cleanup.get()
     if cleanup is None:
         files.remove_at_exit(folder)
     else:
@@ -52,6 +54,16 @@ def materialised(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialised_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like ``materialised``, along with SQL aggregates that are taken while the rows are written.
+
+    This saves a loop the second pass that would tell it whether to go on.
+    """
+    seen = Observation()
+    table = materialised(rows.observe(seen, F.expr(f"struct({', '.join(aggregates)}) AS figures")))
+    return table, list(seen.get["figures"])
+
+
 @contextmanager
 def short_lived_intermediates() -> Iterator[None]:
     """Delete what the block has materialised when it ends, as a job that never exits must."""

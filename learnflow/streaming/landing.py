@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.functions.times import instant
-from learnflow.operators.offsets import offsets_after
 from learnflow.schemas import LANDING_GROUP, POSITION, TOPIC_TABLES
 from learnflow.sources.topics import Topic, table_topic
-from learnflow.state.offsets import store_offsets
 from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.archive import Archive, archive_lines, read_archives
-from learnflow.storage.store import BatchId, Store, Transaction
+from learnflow.storage.store import BatchId, Transaction
 from learnflow.storage.workspace import job_folder
 from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, consume
 
@@ -33,28 +31,20 @@ def start_landing(
     the job's clock shows when it lands.
     """
     archive = Archive(spark, base, topic.name)
-    _account_for_landed(archive, Store(spark, settings.folder))
+    # A batch that landed just before a crash is delivered again, and must only store its offsets.
+    landed = {BatchId(*note) for note in archive.finish_appends() if note}
 
     def prepare(records: DataFrame) -> DataFrame:
         return records.select(*POSITION, "arrived_at", "msg_value")
 
     def update(change: Transaction, records: DataFrame) -> None:
-        filed_at = F.col("arrived_at") if by_arrival else instant(settings.clock())
-        reached = offsets_after(records, group, topic.name).collect()
-        archive.append(archive_lines(records, filed_at), {"batch": change.batch, "until": reached})
+        if change.batch not in landed:
+            filed_at = F.col("arrived_at") if by_arrival else instant(settings.clock())
+            archive.append(archive_lines(records, filed_at), note=change.batch)
 
     return consume(spark, topic, group, settings, prepare, update)
 
 
-def _account_for_landed(archive: Archive, store: Store) -> None:
-    """Store the offsets of a batch that landed just before a crash, so it does not land twice."""
-    for note in filter(None, archive.finish_appends()):
-        batch = BatchId(*note["batch"])
-        if not store.has_applied(batch):
-            with store.transaction(batch) as change:
-                store_offsets(change, store.spark.createDataFrame(note["until"], OFFSETS.ddl))
-
-
 def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive what the landing group has not read of both topics, and read the archive back."""
     folder = job_folder(spark, "landing", output)

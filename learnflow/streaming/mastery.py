@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from learnflow.operators import parsing
 from learnflow.operators.mastery import FIGURES, QUESTIONS_PER_POINT
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
+from learnflow.session import concurrently
 from learnflow.sources.topics import Topic, table_topic
 from learnflow.state.mastery import update_mastery
 from learnflow.state.tables import DETAIL, EXERCISE_QUARANTINE, HISTORY, OFFSETS, resume_from
@@ -30,8 +31,12 @@ def start_mastery(
         return parsing.slimmed(parsing.check_exercises(records), needed)
 
     def update(change: Transaction, checked: DataFrame) -> None:
-        change.upsert(EXERCISE_QUARANTINE, parsing.exercise_rejects(checked))
-        update_mastery(change, parsing.accepted(checked), settings.clock(), questions_per_point)
+        attempts, now = parsing.accepted(checked), settings.clock()
+        concurrently(
+            spark,
+            lambda: change.upsert(EXERCISE_QUARANTINE, parsing.exercise_rejects(checked)),
+            lambda: update_mastery(change, attempts, now, questions_per_point),
+        )
 
     return consume(spark, topic, group, settings, prepare, update)
 

@@ -49,7 +49,8 @@ def start_milestones(
             stored = change.lookup(EARLIEST_QUESTIONS, sightings.select(*LEARNER_POINT))
             questions = first_seen(sightings.unionByName(stored.drop("place")))
             ranked = top_per_group(questions, LEARNER_POINT, ["seen_at", "questionid"], max(counts))
-            written = change.upsert(EARLIEST_QUESTIONS, ranked)
+            change.upsert(EARLIEST_QUESTIONS, ranked)
+        written = change.last_written(EARLIEST_QUESTIONS)
         reached = written.withColumnsRenamed({"place": "milestone", "seen_at": "reached_at"})
         change.upsert(MILESTONES, reached.where(F.col("milestone").isin(*counts)))
 

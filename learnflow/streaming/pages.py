@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from learnflow.operators import geo, parsing
 from learnflow.operators.joins import stacked
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC, ROUTE
+from learnflow.session import concurrently
 from learnflow.sources.tables import read_table
 from learnflow.sources.topics import Topic, table_topic
 from learnflow.state.pages import update_pages, update_provinces
@@ -39,8 +40,11 @@ def start_pages(
         return parsing.slimmed(parsing.check_pages(records), ("ip", *ROUTE))
 
     def update(change: Transaction, checked: DataFrame) -> None:
-        change.upsert(PAGE_QUARANTINE, parsing.page_rejects(checked))
-        update_pages(change, parsing.accepted(checked))
+        concurrently(
+            spark,
+            lambda: change.upsert(PAGE_QUARANTINE, parsing.page_rejects(checked)),
+            lambda: update_pages(change, parsing.accepted(checked)),
+        )
         update_provinces(change, parsing.views_of(checked), range_index)
 
     return consume(spark, topic, group, settings, prepare, update)

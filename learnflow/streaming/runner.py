@@ -6,7 +6,9 @@ store commits that number together with the batch's writes, and a batch it alrea
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -18,7 +20,9 @@ from learnflow.functions.times import wall_clock
 from learnflow.operators.offsets import offsets_after
 from learnflow.operators.reuse import cached
 from learnflow.session import session_defaults
+from learnflow.sources.database import Database
 from learnflow.sources.topics import Topic
+from learnflow.state.mirror import mirror_batch
 from learnflow.state.offsets import store_offsets, stored_positions
 from learnflow.storage.files import Files, unique_name
 from learnflow.storage.store import BatchId, Store, Table, Transaction, WriteListener
@@ -38,6 +42,8 @@ _STATE_ON_DISK = {
 
 BatchUpdate = Callable[[Transaction, DataFrame], None]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -52,6 +58,7 @@ class JobSettings:
         checkpoint: Where Spark keeps its progress; by default inside ``folder``.
         clock: Gives the time that is stamped on updated rows.
         on_write: Told the name of each table that a batch has written.
+        database: A SQL database whose tables a consumer group's job keeps current too.
     """
 
     folder: str
@@ -61,6 +68,7 @@ class JobSettings:
     checkpoint: str | None = None
     clock: Callable[[], str] = wall_clock
     on_write: WriteListener | None = None
+    database: Database | None = None
 
     @property
     def batch_cap(self) -> int | None:
@@ -133,12 +141,15 @@ class StreamJob:
                 # Stateful operators still have to see the rows to bring their own state forward.
                 rows.write.format("noop").mode("append").save()
                 return
+            started = time.monotonic()
             try:
                 with short_lived_intermediates(), self.store.transaction(batch) as change:
                     self._update(change, rows)
             except Exception as failure:
                 self._failure = failure
                 raise
+            seconds = time.monotonic() - started
+            _log.info("committed batch %d to %s in %.1f s", number, self.store.folder, seconds)
 
 
 def upsert_changes(aggregated: DataFrame, table: Table, settings: JobSettings) -> StreamJob:
@@ -173,6 +184,8 @@ def consume(
         with cached(prepare(records)) as rows:
             update(change, rows)
             store_offsets(change, offsets_after(rows, group, topic.name))
+        if settings.database:
+            mirror_batch(change, settings.database, group)
 
     start = dict(_decided_once(spark, settings, "start", stored))
     records = topic.stream(spark, start, settings.batch_cap)

@@ -37,9 +37,10 @@ def start_tail(records: DataFrame, settings: JobSettings, console_rows: int = 0)
             stored = change.lookup(TAIL, batch.select("batch_start")).drop("place")
             candidates = batch.unionByName(stored)
             first = top_per_group(candidates, ["batch_start"], POSITION, SHOWN_PER_SLOT)
-            written = change.upsert(TAIL, first)
+            change.upsert(TAIL, first)
         if console_rows:
-            written.orderBy(F.desc("batch_start"), "place").show(console_rows, truncate=False)
+            newest_first = change.last_written(TAIL).orderBy(F.desc("batch_start"), "place")
+            newest_first.show(console_rows, truncate=False)
 
     slot = slot_start(F.col("arrived_at"), BATCH_SECONDS).alias("batch_start")
     return StreamJob(records.select(slot, *POSITION, "msg_value"), update, settings)

@@ -39,13 +39,13 @@ def _add_plays(change: Transaction, plays: DataFrame) -> None:
     with cached(plays), cached(change.lookup(COVERED_PIECES, viewings)) as covered:
         played = plays.select(*_VIEWING, F.col("ps").alias("start"), F.col("pe").alias("end"))
         merged = disjoint_pieces(played.unionByName(covered.drop("reach")), _VIEWING)
-        pieces = change.upsert(COVERED_PIECES, merged, replacing=covered)
+        change.upsert(COVERED_PIECES, merged, replacing=covered)
 
-        ends = plays.select(*_VIEWING, F.col("pe").alias("furthest_s"), F.col("te").alias("last_te"))
+        ends = plays.selectExpr(*_VIEWING, "pe AS furthest_s", "te AS last_te")
         stored_ends = change.lookup(PROGRESS, viewings).select(*ends.columns)
         progress = (
             ends.unionByName(stored_ends)
-            .unionByName(pieces, allowMissingColumns=True)
+            .unionByName(change.last_written(COVERED_PIECES), allowMissingColumns=True)
             .groupBy(*_VIEWING)
             .agg(
                 or_zero(F.sum(F.col("end") - F.col("start"))).alias("covered_s"),
