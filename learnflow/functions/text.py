@@ -24,7 +24,9 @@ def strict_integer(text: Column, fits: str = "int") -> Column:
 
 def tab_fields(line: Column) -> Column:
     """The TAB-separated fields of a line; trailing TABs add no fields."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t")
+    # Trimming walks through the whole line, and few lines need it.
+    trimmed = F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+    return F.split(trimmed, "\t")
 
 
 def is_blank(line: Column) -> Column:

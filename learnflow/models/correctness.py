@@ -7,16 +7,18 @@ simply adds nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.functions.rates import logit, or_zero
 from learnflow.models import training
-from learnflow.operators.reuse import cached
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS, POINT, POSITION, QUESTION
+from learnflow.session import concurrently
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Snapshot, Store, Table, Transaction
-from learnflow.storage.workspace import job_folder
+from learnflow.storage.workspace import job_folder, materialised
 
 DEFAULT_CUTOFF = "2024-03-25"
 
@@ -42,14 +44,28 @@ PREDICTIONS = Table(
 
 
 def train(change: Transaction, attempts: DataFrame) -> None:
-    """Save the track records and the regression learned from ``attempts``."""
-    with cached(attempts.select("userid", *QUESTION, "is_correct")) as answers:
-        for table in TRACK_RECORDS:
-            counts = F.count("*").alias("tried"), F.count_if("is_correct").alias("solved")
-            change.replace(table, answers.groupBy(*table.key).agg(*counts))
-        examples = _with_features(answers, change, leave_own_out=True)
-        features = [table.name for table in TRACK_RECORDS]
-        training.fit_logistic(change, examples, features, "is_correct", penalty=1e-3)
+    """Save the track records and the regression learned from ``attempts``.
+
+    The regression sees every attempt, but as a count per combination of features rounded to one
+    decimal, so its passes do not grow with the log.
+    """
+    n_examples = F.col("n_examples")
+    equal_answers = attempts.groupBy("userid", *QUESTION, "is_correct")
+    answers = materialised(equal_answers.agg(F.count("*").alias("n_examples")))
+
+    def save_record(table: Table) -> None:
+        tried = F.sum(n_examples).alias("tried")
+        solved = F.sum(n_examples * F.col("is_correct").cast("int")).alias("solved")
+        change.replace(table, answers.groupBy(*table.key).agg(tried, solved))
+
+    concurrently(change.spark, *[partial(save_record, table) for table in TRACK_RECORDS])
+    features = [table.name for table in TRACK_RECORDS]
+    examples = (
+        _with_features(answers, change, leave_own_out=True)
+        .groupBy("is_correct", *[(F.rint(F.col(name) * 10) / 10).alias(name) for name in features])
+        .agg(F.sum(n_examples).alias("n_examples"))
+    )
+    training.fit_logistic(change, examples, features, "is_correct", penalty=1e-3)
 
 
 def predict(model: Snapshot, attempts: DataFrame) -> DataFrame:

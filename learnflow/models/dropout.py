@@ -38,7 +38,8 @@ def dropout_risk_model(
     store = Store(spark, job_folder(spark, "dropout_risk", output))
     with cached(_learner_days(spark, data_dir)) as days, store.transaction() as change:
         known = days.where(F.col("dt") < today)
-        examples = _learners_as_of(known, today - timedelta(days=HORIZON_DAYS))
+        learners = _learners_as_of(known, today - timedelta(days=HORIZON_DAYS))
+        examples = learners.withColumn("n_examples", F.lit(1))
         training.fit_logistic(change, examples, _FEATURES, "dropped", penalty=0.01)
 
         # Rounding hides the noise of floating-point sums, whose order changes from run to run.
@@ -56,7 +57,7 @@ def dropout_risk_model(
 
 def _learner_days(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_attempts(spark, data_dir).select("userid", "arrived_at", "is_correct")
-    views = parsing.signed_in(read_views(spark, data_dir)).select("userid", "arrived_at")
+    views = parsing.signed_in(read_views(spark, data_dir, ["uid"])).select("userid", "arrived_at")
     return (
         attempts.unionByName(views, allowMissingColumns=True)
         .groupBy("userid", day_of("arrived_at").alias("dt"))

@@ -17,7 +17,7 @@ from learnflow.operators.running import sum_before
 from learnflow.schemas import LEARNER_POINT, POINT
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import materialised, job_folder
+from learnflow.storage.workspace import job_folder, materialised
 
 DEFAULT_CUTOFF = "2024-03-18"
 PLACES = 5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learnflow.functions.times import day_of
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import materialised, job_folder
+from learnflow.storage.workspace import job_folder, materialised
 
 SEGMENT_COUNT = 5
 

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.operators import parsing
-from learnflow.operators.reuse import cached
+from learnflow.operators.ranking import top_per_group
 from learnflow.operators.sequences import answer_sequences
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import materialised, job_folder
+from learnflow.storage.workspace import job_folder, materialised, materialised_with
 
 # Where each course's parameters start, and what they are shrunk toward while it has few answers.
 PRIOR = {"p_initial": 0.4, "p_learn": 0.05, "p_guess": 0.3, "p_slip": 0.2}
@@ -44,36 +44,32 @@ KNOWLEDGE = Table(
     LEARNER_POINT,
 )
 
-_SPLITS_PER_PART = 2**16
+_BAND_WIDTH = 512
 _SEQUENCE = (*LEARNER_POINT, "n_attempts", "n_correct")
 _EXPECTED = ("knew_at_start", "learned", "unknowing", "guessed")
 
 
 def knowledge_tracing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each learner knows each point now, and will get its next question right."""
-    splits = possible_splits(parsing.timed(read_attempts(spark, data_dir)))
+    splits = materialised(possible_splits(parsing.timed(read_attempts(spark, data_dir))))
     store = Store(spark, job_folder(spark, "knowledge_tracing", output))
-    with cached(splits), store.transaction() as change:
+    with store.transaction() as change:
         change.replace(COURSE_PARAMETERS, fit_parameters(splits))
         change.replace(KNOWLEDGE, trace(splits, change.read(COURSE_PARAMETERS)))
     return store.read(KNOWLEDGE)
 
 
-def possible_splits(timed_attempts: DataFrame, part_size: int = _SPLITS_PER_PART) -> DataFrame:
+def possible_splits(timed_attempts: DataFrame) -> DataFrame:
     """One row per split: ``unknowing`` answers came before knowing, ``guessed`` of them right."""
     before = F.struct(
         F.col("answers_before").alias("unknowing"), F.col("correct_before").alias("guessed")
     )
     never = F.struct(F.col("n_attempts").alias("unknowing"), F.col("n_correct").alias("guessed"))
     own_splits = F.when(F.col("answers_before") == 0, F.array(before, never))
-    part = [*LEARNER_POINT, "part"]
     return (
         answer_sequences(timed_attempts)
         .withColumnsRenamed({"answers_total": "n_attempts", "correct_total": "n_correct"})
         .select(*_SEQUENCE, F.inline(own_splits.otherwise(F.array(before))))
-        .withColumn("part", F.floor(F.col("unknowing") / part_size))
-        .repartition(*part)
-        .sortWithinPartitions(*part)
     )
 
 
@@ -83,8 +79,8 @@ def fit_parameters(splits: DataFrame) -> DataFrame:
     parameters = materialised(splits.select("courseid").distinct().withColumns(start))
     previous = float("-inf")
     for _ in range(MAX_ITERATIONS):
-        parameters = materialised(_best_parameters(_expectations(splits, parameters)))
-        fit = parameters.agg(F.sum("log_likelihood") / F.sum("n_attempts")).first()[0]
+        improved = _best_parameters(_expectations(splits, parameters))
+        parameters, (fit,) = materialised_with(improved, "sum(log_likelihood) / sum(n_attempts)")
         if fit is None or fit - previous < MIN_GAIN_PER_ANSWER:
             break
         previous = fit
@@ -104,11 +100,45 @@ def trace(splits: DataFrame, parameters: DataFrame) -> DataFrame:
 
 
 def _expectations(splits: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Per sequence its log-likelihood, and the mean of each split figure given its answers."""
+    """Per sequence its log-likelihood, and the mean of each split figure given its answers.
+
+    The likelihoods of a long sequence are too small for a double. They are added up within bands
+    of log-likelihood, relative to the band's ``floor``. Whatever lies below a sequence's two
+    highest bands is smaller than the rounding of their sum.
+    """
+    log_likelihood, floor, weight = F.col("log_likelihood"), F.col("floor"), F.col("weight")
+    bands = (
+        _with_log_likelihood(splits, parameters)
+        .withColumn("floor", F.floor(log_likelihood / _BAND_WIDTH) * _BAND_WIDTH)
+        .withColumn("weight", F.exp(log_likelihood - floor))
+        .groupBy(*_SEQUENCE, "floor")
+        .agg(
+            F.sum(weight).alias("weight"),
+            *[F.sum(weight * F.col(name)).alias(name) for name in _EXPECTED],
+        )
+    )
+    highest = top_per_group(bands, _SEQUENCE, [floor.desc()], 2)
+    scale = F.exp(floor - F.max(floor).over(Window.partitionBy(*_SEQUENCE)))
+
+    def total(name: str) -> Column:
+        return F.sum(F.col("scale") * F.col(name))
+
+    return (
+        highest.withColumn("scale", scale)
+        .groupBy(*_SEQUENCE)
+        .agg(
+            (F.max(floor) + F.log(total("weight"))).alias("log_likelihood"),
+            *[(total(name) / total("weight")).alias(name) for name in _EXPECTED],
+        )
+    )
 
-    def log_chance(name: str, hits: Column, tries: Column) -> Column:
-        return hits * F.log(name) + (tries - hits) * F.log1p(-F.col(name))
 
+def _with_log_likelihood(splits: DataFrame, parameters: DataFrame) -> DataFrame:
+    courses = parameters.select(
+        "courseid",
+        *[F.log(name).alias(f"{name}_hit") for name in PRIOR],
+        *[F.log1p(-F.col(name)).alias(f"{name}_miss") for name in PRIOR],
+    )
     unknowing = F.col("unknowing")
     described = splits.withColumns(
         {
@@ -116,21 +146,11 @@ def _expectations(splits: DataFrame, parameters: DataFrame) -> DataFrame:
             "learned": ((unknowing > 0) & (unknowing < F.col("n_attempts"))).cast("int"),
         }
     )
-    likelihood = sum(log_chance(name, *counts) for name, counts in _hits_and_tries().items())
-    courses = parameters.select("courseid", *PRIOR)
-    weighed = described.join(courses, "courseid").withColumn("log_likelihood", likelihood)
-    return _pooled(_pooled(weighed, "part"))
-
-
-def _pooled(rows: DataFrame, *within: str) -> DataFrame:
-    """Add up likelihoods per sequence, or per part of one, and average the figures by them."""
-    best = F.max("log_likelihood").over(Window.partitionBy(*LEARNER_POINT, *within))
-    scaled = rows.withColumn("weight", F.exp(F.col("log_likelihood") - best))
-    weight = F.col("weight")
-    return scaled.groupBy(*_SEQUENCE, *within).agg(
-        (F.max("log_likelihood") + F.log(F.sum(weight))).alias("log_likelihood"),
-        *[(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in _EXPECTED],
+    log_likelihood = sum(
+        hits * F.col(f"{name}_hit") + (tries - hits) * F.col(f"{name}_miss")
+        for name, (hits, tries) in _hits_and_tries().items()
     )
+    return described.join(courses, "courseid").withColumn("log_likelihood", log_likelihood)
 
 
 def _best_parameters(sequences: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import logistic
+from learnflow.functions.rates import logistic, or_zero
 from learnflow.functions.times import instant
 from learnflow.operators.reuse import cached
 from learnflow.operators.running import sum_before
@@ -32,16 +32,18 @@ def arrived_before(cutoff: str) -> Column:
 def fit_logistic(
     change: Transaction, examples: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> None:
-    """Fit a logistic regression and save its coefficients; only a base rate if no label differs."""
-    vectors = examples.select(
-        array_to_vector(F.array(*[F.col(name).cast("double") for name in features])).alias("x"),
-        F.col(label).cast("double").alias("y"),
-    )
-    with cached(vectors):
-        total, positive = vectors.agg(F.count("*"), F.count_if(F.col("y") > 0)).first()
+    """Fit a logistic regression and save its coefficients; only a base rate if no label differs.
+
+    Each row of ``examples`` stands for ``n_examples`` equal ones.
+    """
+    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
+    labelled = vector.alias("features"), F.col(label).cast("double").alias("label"), "n_examples"
+    with cached(examples.select(*labelled)) as vectors:
+        sums = F.sum("n_examples"), F.sum(F.col("n_examples") * F.col("label"))
+        total, positive = vectors.agg(*map(or_zero, sums)).first()
         weights = {_INTERCEPT: math.log((positive + 1) / (total - positive + 1))}
         if 0 < positive < total:
-            model = LogisticRegression(featuresCol="x", labelCol="y", regParam=penalty).fit(vectors)
+            model = LogisticRegression(weightCol="n_examples", regParam=penalty).fit(vectors)
             weights = dict(zip(features, model.coefficients, strict=True))
             weights[_INTERCEPT] = model.intercept
     figures = [F.lit(float(weight)).alias(name) for name, weight in weights.items()]

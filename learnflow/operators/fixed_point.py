@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from learnflow.storage.workspace import materialised
+from learnflow.storage.workspace import materialised_with
 
 MAX_ITERATIONS = 1000
 
@@ -26,38 +26,36 @@ def fixed_point(
     Each iteration continues from the mix of its last results whose changes cancel best (Anderson
     acceleration; Walker and Ni, 2011). That turns thousands of steps on a badly conditioned problem
     into dozens, and only the inner products of the changes leave the executors.
+
+    Raises:
+        ArithmeticError: If the values have not settled after ``MAX_ITERATIONS``.
     """
-    state, earlier, previous_length = start, range(0), math.inf
+    state, remembered, previous_length = start, 0, math.inf
     for _ in range(MAX_ITERATIONS):
         stepped = step(state.select("node", "value")).withColumnRenamed("value", "result")
-        state = materialised(stepped.join(state, "node").selectExpr("*", "result - value AS change"))
-        largest, products = _inner_products(state, ["change", *(f"change - c{i}" for i in earlier)])
+        changed = stepped.join(state, "node").selectExpr("*", "result - value AS change")
+        state, largest, products = _stored_and_measured(changed, remembered)
         if largest <= tolerance:
             return state.selectExpr("node", "result AS value")
         if products[0, 0] >= previous_length:
-            earlier, products = range(0), products[:1, :1]
+            # The mix made things worse, so what is remembered no longer describes this region.
+            remembered, products = 0, products[:1, :1]
         previous_length = products[0, 0]
-        mix = (f" - {share:.17e}D * (result - r{i})" for i, share in enumerate(_shares(products)))
-        kept = earlier[: _REMEMBERED_STEPS - 1]
-        state = state.selectExpr(
-            "node",
-            f"result{''.join(mix)} AS value",
-            "result AS r0",
-            "change AS c0",
-            *(f"{kind}{i} AS {kind}{i + 1}" for i in kept for kind in "rc"),
-        )
-        earlier = range(len(kept) + 1)
+        remembered = min(remembered + 1, _REMEMBERED_STEPS)
+        state = _mixed(state, _shares(products), remembered)
     raise ArithmeticError(f"values still move by {largest} after {MAX_ITERATIONS} iterations")
 
 
-def _inner_products(state: DataFrame, vectors: list[str]) -> tuple[float, np.ndarray]:
-    """The largest change, and the weighted inner products of some expressions."""
+def _stored_and_measured(state: DataFrame, remembered: int) -> tuple[DataFrame, float, np.ndarray]:
+    """The state materialised, its largest change, and the inner products that the mix needs."""
+    vectors = ["change", *(f"(change - change_{age})" for age in range(remembered))]
     upper = np.triu_indices(len(vectors))
-    sums = [f"sum(weight * ({vectors[i]}) * ({vectors[j]}))" for i, j in zip(*upper, strict=True)]
-    largest, *totals = state.selectExpr("max(abs(change) / greatest(abs(result), 1))", *sums).first()
+    sums = [f"sum(weight * {vectors[i]} * {vectors[j]})" for i, j in zip(*upper, strict=True)]
+    largest_change = "coalesce(max(abs(change) / greatest(abs(result), 1)), 0)"
+    state, (largest, *totals) = materialised_with(state, largest_change, *sums)
     products = np.zeros((len(vectors), len(vectors)))
     products[upper] = products.T[upper] = totals
-    return largest or 0.0, products
+    return state, largest, products
 
 
 def _shares(products: np.ndarray) -> np.ndarray:
@@ -67,3 +65,16 @@ def _shares(products: np.ndarray) -> np.ndarray:
     scale = 1 / np.sqrt(np.maximum(np.diag(products)[1:], np.finfo(float).tiny))
     scaled = products[1:, 1:] * scale[:, None] * scale
     return np.linalg.lstsq(scaled, products[0, 1:] * scale, rcond=1e-12)[0] * scale
+
+
+def _mixed(state: DataFrame, shares: np.ndarray, remembered: int) -> DataFrame:
+    """The next ``value``, along with the last results and changes, numbered by their age."""
+    mix = (f" - {share:.17e}D * (result - result_{age})" for age, share in enumerate(shares))
+    return state.selectExpr(
+        "node",
+        f"result{''.join(mix)} AS value",
+        "result AS result_0",
+        "change AS change_0",
+        *(f"result_{age - 1} AS result_{age}" for age in range(1, remembered)),
+        *(f"change_{age - 1} AS change_{age}" for age in range(1, remembered)),
+    )

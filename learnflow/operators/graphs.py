@@ -1,120 +1,121 @@
-"""Linear systems, breadth-first search and connected components over integer node ids."""
+"""Linear systems and shortest paths over a graph with integer node ids.
+
+A Spark job per step along the links would take hundreds of jobs. Instead the nodes are hashed into
+blocks of a fixed size. A task solves its block completely, Spark carries the results across the
+links between blocks, and the two alternate until nothing changes. No task sees more than one
+block, and what flows into a much-linked node is added up before it gets there.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.operators.fixed_point import fixed_point
-from learnflow.operators.joins import measured_bytes
-from learnflow.operators.reuse import shared
-from learnflow.storage.workspace import materialised
-
-# Up to this size, scheduling a shuffle takes longer than a whole step over the links.
-TINY_GRAPH_BYTES = 4 * 1024 * 1024
-
-_STEPS_PER_JOB = 12
-
+from learnflow.storage.workspace import materialised, materialised_with
 
-class _Links:
-    """Rows that lead from a ``source`` to a ``node``, ready to be joined step after step.
+# The dense matrix of such a block takes 32 MB.
+NODES_PER_BLOCK = 2000
 
-    Every node must link to itself. Its own state then reaches it like any other, so a step reads
-    the state once and many steps can be chained into one Spark job.
-    """
-
-    def __init__(self, rows: DataFrame, tiny_bytes: int) -> None:
-        self.rows = materialised(rows)
-        self._is_tiny = measured_bytes(self.rows) <= tiny_bytes
-
-    def send(self, state: DataFrame) -> DataFrame:
-        """Every link with the row that ``state`` has for its ``source``."""
-        if self._is_tiny:
-            return state.coalesce(1).join(F.broadcast(self.rows), "source")
-        return shared(state).hint("shuffle_hash").join(self.rows, "source")
+# Maps what is given for a block's nodes, and the weights of the links into each, to their values.
+_Solver = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def solve_linear(
-    nodes: DataFrame, links: DataFrame, tolerance: float, tiny_bytes: int = TINY_GRAPH_BYTES
+    nodes: DataFrame, links: DataFrame, tolerance: float, nodes_per_block: int = NODES_PER_BLOCK
 ) -> DataFrame:
-    """The ``value`` of each ``node`` in a sparse, diagonally dominant system, by Jacobi steps.
-
-    ``nodes`` gives ``node``, ``diagonal`` and ``constant``, and ``links`` the rest of::
+    """The least ``value`` of each ``node`` with ``value = given + sum(weight * value[source])``.
 
-        diagonal * value[node] = constant + sum(weight * value[source])
-
-    A source that is no node counts as 0, and so, exactly, does a node that no constant reaches.
+    ``nodes`` has ``node`` and ``given``; ``links`` has a ``weight`` per ``source`` and ``node``.
+    The weights must be those of a walk that ends sooner or later wherever something is given. A
+    source that is no node counts as 0, and so, exactly, does a node that nothing given reaches.
     """
-    own_links = nodes.select("node", F.col("node").alias("source"), "diagonal", "constant")
-    terms = own_links.unionByName(links, allowMissingColumns=True).fillna(0)
-    graph = _Links(terms, tiny_bytes)
-    target = F.col("node").alias("source")
-    next_value = F.expr("sum(constant + weight * value) / sum(diagonal) AS value")
-
-    def steps(values: DataFrame) -> DataFrame:
-        state = values.toDF("source", "value")
-        for _ in range(_STEPS_PER_JOB):
-            state = graph.send(state).groupBy(target).agg(next_value)
-        return state.selectExpr("source AS node", "value", "1 AS weight")
 
-    start = graph.rows.where("diagonal > 0").selectExpr("node", "constant / diagonal AS value")
-    return fixed_point(start, steps, tolerance)
+    def solve(given: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        # A closed loop that nothing reaches would make the matrix singular.
+        reached = frontier = given != 0
+        while frontier.any():
+            frontier = weights[:, frontier].any(axis=1) & ~reached
+            reached = reached | frontier
+        matrix = np.eye(reached.sum()) - weights[np.ix_(reached, reached)]
+        values = np.zeros(len(given))
+        values[reached] = np.linalg.solve(matrix, given[reached])
+        return values
 
+    def step(values: DataFrame) -> DataFrame:
+        inflow = graph.carried_over(values).selectExpr("node", "weight * value AS given")
+        given = graph.nodes.union(inflow).groupBy("node").agg(F.sum("given").alias("given"))
+        return graph.solved(given, solve).withColumn("weight", F.lit(1))
 
-def breadth_first(links: DataFrame, start: int, tiny_bytes: int = TINY_GRAPH_BYTES) -> DataFrame:
-    """The ``depth`` of each ``node`` that links from ``source`` to ``node`` reach from ``start``.
+    graph = _BlockedGraph(nodes, links, nodes_per_block)
+    values = materialised(graph.solved(graph.nodes, solve))
+    return values if graph.blocks == 1 else fixed_point(values, step, tolerance)
 
-    ``via`` is the smallest node one level up that links to it, and null for ``start``.
-    """
-    node, source = F.col("node"), F.col("source")
-    with_own = links.select(F.stack(F.lit(3), source, node, source, source, node, node))
-    graph = _Links(with_own.toDF("source", "node").distinct(), tiny_bytes)
-    is_own = source == node
-    was_reached = F.bool_or(is_own)
-    via = F.when(was_reached, F.min(F.when(is_own, F.col("via")))).otherwise(F.min(source))
-    depth = F.min(F.col("depth") + (~is_own).cast("int"))
-    next_state = depth.alias("depth"), via.alias("via"), (~was_reached).alias("is_new")
-    is_offer, target = is_own | F.col("is_new"), node.alias("source")
-
-    state = graph.rows.where(is_own & (node == start))
-    state = state.selectExpr("source", "0 AS depth", "NULL AS via", "true AS is_new")
-    while True:
-        for _ in range(_STEPS_PER_JOB):
-            state = graph.send(state).where(is_offer).groupBy(target).agg(*next_state)
-        state = materialised(state)
-        if state.where("is_new").isEmpty():
-            return state.select(source.alias("node"), "depth", "via")
 
+def distances(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
+    """The ``depth`` of each ``node``: the fewest links from one that ``is_start``, else null.
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` that rows of ``a`` and ``b`` link to another.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of
-    the neighbour, or its own, with the smallest hash, and nodes of one name merge. The graph
-    shrinks by a constant factor each time, so even a long chain needs logarithmically many passes.
+    ``links`` has one row for each ``source`` that leads to a ``node``.
     """
-    a, b = F.col("a"), F.col("b")
-    mergers: list[DataFrame] = []
-    for seed in count():
-        ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges = materialised(ordered.distinct())
-        if edges.isEmpty():
-            break
-        lower = F.least(_by_hash(a, seed), _by_hash(b, seed)).alias("lower")
-        ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower)
-        mergers.append(materialised(ends.groupBy("node").agg(F.min("lower")["id"].alias("name"))))
-        for end in ("a", "b"):
-            renamed = edges.join(mergers[-1].withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("name", end)
-
-    labels = edges.toDF("node", "component")
-    for merger in reversed(mergers):
-        joined = merger.join(labels.withColumnRenamed("node", "name"), "name", "left")
-        labels = joined.select("node", F.coalesce("component", "name").alias("component"))
-    return labels
-
-
-def _by_hash(node: Column, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), node.alias("id"))
+
+    def search(given: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        depth, frontier = given, np.isfinite(given)
+        while frontier.any():
+            offered = np.where(weights[:, frontier] > 0, depth[frontier] + 1, np.inf).min(axis=1)
+            depth, frontier = np.minimum(depth, offered), offered < depth
+        return depth
+
+    starts = nodes.select("node", F.when(F.col("is_start"), 0).otherwise(math.inf).alias("given"))
+    graph = _BlockedGraph(starts, links.withColumn("weight", F.lit(1)), nodes_per_block)
+    depth = "try_cast(value AS INT)"
+    given, earlier = graph.nodes, None
+    while True:
+        searched = graph.solved(given, search)
+        values, progress = materialised_with(searched, f"count({depth})", f"sum({depth})")
+        if graph.blocks == 1 or progress == earlier:
+            return values.selectExpr("node", f"{depth} AS depth")
+        offers = graph.carried_over(values).selectExpr("node", "value + 1")
+        given = values.union(offers).groupBy("node").agg(F.min("value").alias("given"))
+        earlier = progress
+
+
+class _BlockedGraph:
+    """Nodes and links, stored once and cut into blocks."""
+
+    def __init__(self, nodes: DataFrame, links: DataFrame, nodes_per_block: int) -> None:
+        nodes = nodes.selectExpr("bigint(node) AS node", "double(given) AS given")
+        self.nodes, (n_nodes,) = materialised_with(nodes, "count(*)")
+        self.blocks = max(1, math.ceil(n_nodes / nodes_per_block))
+        links = links.selectExpr("bigint(node)", "bigint(source)", "double(weight)")
+        links = links.join(self.nodes.selectExpr("node AS source"), "source", "left_semi")
+        self._links = materialised(links) if self.blocks > 1 else links
+        self._is_inner = self._block("node") == self._block("source")
+
+    def carried_over(self, values: DataFrame) -> DataFrame:
+        """The links between two blocks, each with the ``value`` of its source."""
+        return self._links.where(~self._is_inner).join(values.toDF("source", "value"), "source")
+
+    def solved(self, given: DataFrame, solver: _Solver) -> DataFrame:
+        """The ``value`` of each node when its block is solved alone, from what is ``given``."""
+
+        def solve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
+            nodes = nodes.sort_by("node")
+            ids = nodes["node"].to_numpy()
+            into, out_of = (ids.searchsorted(links[end].to_numpy()) for end in ("node", "source"))
+            weights = np.zeros((len(ids), len(ids)))
+            weights[into, out_of] = links["weight"].to_numpy()
+            return pa.table({"node": ids, "value": solver(nodes["given"].to_numpy(), weights)})
+
+        nodes, links = (
+            rows.withColumn("block", self._block("node")).groupBy("block")
+            for rows in (given, self._links.where(self._is_inner))
+        )
+        return nodes.cogroup(links).applyInArrow(solve_block, "node bigint, value double")
+
+    def _block(self, end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(self.blocks))

@@ -1,8 +1,11 @@
 """Turning raw log lines into typed events.
 
 Each ``check_*`` function keeps every row and adds the parsed fields and a ``reason``, which is
-null for a usable line. The other functions pick events or rejects from checked rows, so one parse
-can feed several outputs. All of them work on streams too, and none shuffles.
+null for a usable line, so one parse can feed both the figures and the quarantine. Each ``parse_*``
+function keeps only the usable rows. All of them work on streams too, and none shuffles.
+
+Parsing JSON is the largest cost of every job on the page log, and Spark cannot see which keys a
+job goes on to use. The page parsers therefore take the ``fields`` to read.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from learnflow.schemas import (
     POSITION,
     ROUTE,
     VIDEO_FIELDS,
-    VISITOR_FIELDS,
 )
 
 # Why a line is rejected.
@@ -47,18 +49,19 @@ _YEAR_2100_MILLIS = 4_102_444_800_000
 _Steps = list[list[Column]]
 
 
-def check_exercises(records: DataFrame) -> DataFrame:
-    """Parse ``msg_value`` as an exercise answer: six fields, the first three of them integers."""
-    return _parsed(records, _exercise_steps())
+def check_exercises(records: DataFrame, line: str = "msg_value") -> DataFrame:
+    """Parse an exercise answer: six TAB-separated fields, the first three of them integers."""
+    return _parsed(records, _exercise_steps(line))
 
 
-def check_pages(records: DataFrame, line: str = "msg_value") -> DataFrame:
+def check_pages(
+    records: DataFrame, fields: Sequence[str] = (), line: str = "msg_value"
+) -> DataFrame:
     """Parse a page line: one JSON object whose three page ids are integers.
 
-    The page ids come as numbers and, as they were sent, in ``<name>_text``. ``userid`` is the
-    value of ``uid`` for visitors who are signed in, else null.
+    The page ids come as numbers, and the visitor's ``fields`` as in ``parse_views``.
     """
-    return _parsed(records, _page_steps(line))
+    return _parsed(records, _page_steps(line, texts=tuple(fields), integers=ROUTE))
 
 
 def check_plays(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -66,25 +69,42 @@ def check_plays(lines: DataFrame, line: str = "line") -> DataFrame:
     return _parsed(lines, _video_steps(line))
 
 
-def slimmed(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Checked records cut down for caching: ``fields``, and the raw line only if it is rejected."""
-    rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-    return checked.select(*POSITION, *fields, "reason", rejected_value)
+def parse_attempts(records: DataFrame, line: str = "msg_value") -> DataFrame:
+    """The usable exercise answers. Only an ``istrue`` of exactly ``1`` makes one ``is_correct``."""
+    return accepted(check_exercises(records, line))
+
+
+def parse_views(records: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:
+    """The page records that hold a JSON object, with ``fields`` as text, empty if absent.
+
+    With ``uid`` comes ``userid``: its value for a visitor who is signed in, else null.
+    """
+    return accepted(_parsed(records, _page_steps("msg_value", texts=tuple(fields), integers=())))
+
+
+def parse_jumps(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The views whose previous, current and next page are known."""
+    return accepted(check_pages(records, fields))
+
+
+def parse_plays(lines: DataFrame, line: str = "line") -> DataFrame:
+    """The valid stretches of video played, with the JSON keys as lower-case columns."""
+    return accepted(check_plays(lines, line))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The usable rows: attempts among exercises, jumps among pages, plays among video lines."""
-    return checked.where(F.col("reason").isNull())
+    return checked.where("reason IS NULL")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rows that are not usable, each with its ``reason``."""
-    return checked.where(F.col("reason").isNotNull())
+    return checked.where("reason IS NOT NULL")
 
 
 def views_of(checked_pages: DataFrame) -> DataFrame:
     """The page records that hold a JSON object, whatever their page ids."""
-    return checked_pages.where(F.coalesce("reason", F.lit(BAD_INT)) == BAD_INT)
+    return checked_pages.where(f"reason IS NULL OR reason = '{BAD_INT}'")
 
 
 def exercise_rejects(checked_exercises: DataFrame) -> DataFrame:
@@ -98,15 +118,21 @@ def page_rejects(checked_pages: DataFrame) -> DataFrame:
     return rejected(checked_pages).select(*POSITION, "reason", "msg_value", still_a_view)
 
 
+def slimmed(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Checked records cut down for caching: ``fields``, and the raw line only if it is rejected."""
+    rejected_value = "if(reason IS NULL, NULL, msg_value) AS msg_value"
+    return checked.selectExpr(*POSITION, *fields, "reason", rejected_value)
+
+
 def timed(attempts: DataFrame) -> DataFrame:
     """The attempts whose device clock shows a real time, with that time as ``answered_at``."""
     dated = attempts.select("*", computed_once(answered_at=device_time(F.col("createtime"))))
-    return dated.where(F.col("answered_at").isNotNull())
+    return dated.where("answered_at IS NOT NULL")
 
 
 def signed_in(views: DataFrame) -> DataFrame:
     """The views that belong to a known learner."""
-    return views.where(F.col("userid").isNotNull())
+    return views.where("userid IS NOT NULL")
 
 
 def _parsed(rows: DataFrame, steps: _Steps) -> DataFrame:
@@ -116,12 +142,12 @@ def _parsed(rows: DataFrame, steps: _Steps) -> DataFrame:
 
 
 @cache
-def _exercise_steps() -> _Steps:
+def _exercise_steps(line: str) -> _Steps:
     fields = F.col("_fields")
     text = {name: F.get(fields, place) for place, name in enumerate(EXERCISE_FIELDS)}
     wrong_arity = fields.isNull() | (F.size(fields) != len(EXERCISE_FIELDS))
     return [
-        [computed_once(_fields=tab_fields(F.col("msg_value")))],
+        [computed_once(_fields=tab_fields(F.col(line)))],
         [computed_once(**{name: strict_integer(text[name]) for name in LEARNER_POINT})],
         [
             *[text[name].alias(name) for name in EXERCISE_FIELDS if name not in LEARNER_POINT],
@@ -132,17 +158,16 @@ def _exercise_steps() -> _Steps:
 
 
 @cache
-def _page_steps(line: str) -> _Steps:
+def _page_steps(line: str, texts: tuple[str, ...], integers: tuple[str, ...]) -> _Steps:
     fields = F.col("_fields")
+    numbers = {name: strict_integer(fields[name]) for name in integers}
+    if "uid" in texts:
+        numbers["userid"] = strict_integer(fields["uid"])
+    reason = _json_fault(line).when(_any_null(integers), BAD_INT)
     return [
-        *_json_steps(line, PAGE_FIELDS),
-        [computed_once(**{name: strict_integer(fields[name]) for name in ROUTE})],
-        [
-            *[_json_text(name).alias(name) for name in VISITOR_FIELDS],
-            *[_json_text(name).alias(f"{name}_text") for name in ROUTE],
-            strict_integer(fields["uid"]).alias("userid"),
-            _json_fault(line).when(_any_null(ROUTE), BAD_INT).alias("reason"),
-        ],
+        *_json_steps(line, [*texts, *integers]),
+        [computed_once(**numbers)] if numbers else [],
+        [*[_json_text(name).alias(name) for name in texts], reason.alias("reason")],
     ]
 
 
@@ -185,4 +210,4 @@ def _json_fault(line: str) -> Column:
 
 
 def _any_null(names: Sequence[str]) -> Column:
-    return reduce(or_, map(F.isnull, names))
+    return reduce(or_, map(F.isnull, names), F.lit(False))

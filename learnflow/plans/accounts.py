@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.operators import parsing
-from learnflow.operators.graphs import connected_components
+from learnflow.operators.components import connected_components
 from learnflow.operators.joins import skew_join
 from learnflow.sources.tables import read_views
 from learnflow.storage.workspace import materialised
@@ -19,8 +19,8 @@ def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     connects the same accounts as all pairs would, with one link per account and device.
     """
     device = F.nullif("device_id", F.lit("")).alias("device")
-    uses = parsing.signed_in(read_views(spark, data_dir)).select("userid", device)
-    uses = materialised(uses.distinct())
+    views = parsing.signed_in(read_views(spark, data_dir, ["uid", "device_id"]))
+    uses = materialised(views.select("userid", device).distinct())
     anchors = uses.dropna().groupBy("device").agg(F.min("userid").alias("anchor"))
     links = skew_join(uses, anchors, ["device"], "inner").select("userid", "anchor").toDF("a", "b")
     components = connected_components(links).withColumnRenamed("node", "userid")

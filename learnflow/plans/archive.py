@@ -51,7 +51,7 @@ def reprocess_pages(
 
     Returns those days' counts with each page's running total over the range.
     """
-    checked = parsing.check_pages(archive.read(first_day, last_day), "line")
+    checked = parsing.check_pages(archive.read(first_day, last_day), line="line")
     is_jump = F.isnull("reason")
     page, bad_line = F.when(is_jump, F.col("page_id")), F.when(~is_jump, F.col("line"))
     outcomes = checked.groupBy("dt", page.alias("page_id"), bad_line.alias("line"), "reason")

@@ -75,7 +75,7 @@ def learner_daily_activity(
     played = (day_of_millis(F.col("ts")).alias("dt"), (F.col("te") - F.col("ts")).alias("ms"))
     kinds = {
         "attempts": read_attempts(spark, data_dir).select(*arrival, "is_correct"),
-        "views": parsing.signed_in(read_views(spark, data_dir)).select(*arrival),
+        "views": parsing.signed_in(read_views(spark, data_dir, ["uid"])).select(*arrival),
         "plays": read_plays(spark, data_dir).select("userid", *played),
     }
     activity = (

@@ -34,13 +34,13 @@ def page_count_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     store = resume_from(spark, job_folder(spark, "page_counts", output), data_dir, PAGES, OFFSETS)
     records = read_log(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
-        update_pages(change, parsing.accepted(parsing.check_pages(unread)))
+        update_pages(change, parsing.parse_jumps(unread))
     return store.read(PAGES)
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by day, province and app, with every subtotal; null stands for all values."""
-    jumps = read_jumps(spark, data_dir).where(F.col("page_id").isin(*FUNNEL))
+    jumps = read_jumps(spark, data_dir, ["ip", "app_id"]).where(F.col("page_id").isin(*FUNNEL))
     # Counting first lets the cube copy segments eight times instead of jumps.
     segments = (
         geo.locate(jumps, read_range_index(spark, data_dir))
@@ -73,7 +73,7 @@ def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     home, course, order = F.col("home_at"), F.col("course_at"), F.col("order_at")
     steps = shared(
-        parsing.signed_in(read_jumps(spark, data_dir))
+        parsing.signed_in(read_jumps(spark, data_dir, ["uid"]))
         .where(F.col("page_id").isin(*FUNNEL))
         .groupBy(day_of("arrived_at").alias("dt"), "userid", time_on(COURSE_PAGE).alias("course_at"))
         .agg(F.min(time_on(HOME_PAGE)).alias("home_at"), F.max(time_on(ORDER_PAGE)).alias("order_at"))
@@ -103,7 +103,7 @@ def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounces, length and conversion of visits, by the page on which they began."""
-    sessions = merge_sessions(session_fragments(read_jumps(spark, data_dir)))
+    sessions = merge_sessions(session_fragments(read_jumps(spark, data_dir, ["device_id"])))
     seconds = seconds_between(F.col("first.arrived_at"), F.col("last.arrived_at"))
     return sessions.groupBy(F.col("first.page_id").alias("entry_page_id")).agg(
         F.count("*").alias("n_sessions"),

@@ -11,13 +11,7 @@ from learnflow.functions.times import epoch_micros
 from learnflow.operators import geo, parsing
 from learnflow.operators.asof import asof_join
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC, POSITION
-from learnflow.sources.tables import (
-    read_attempts,
-    read_located_views,
-    read_log,
-    read_range_index,
-    read_views,
-)
+from learnflow.sources.tables import read_attempts, read_located_views, read_log, read_range_index
 from learnflow.state.offsets import backlog
 from learnflow.state.pages import update_provinces
 from learnflow.state.tables import OFFSETS, PROVINCES, TOP_PROVINCES, resume_from
@@ -29,8 +23,9 @@ _PLACES = ("country", "province", "city")
 
 def view_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the country, province, city and carrier of its address."""
-    fields = (*_PLACES, "isp")
-    return read_located_views(spark, data_dir, fields).select(*POSITION, "ip", "address", *fields)
+    places = (*_PLACES, "isp")
+    views = read_located_views(spark, data_dir, places=places)
+    return views.select(*POSITION, "ip", "address", *places)
 
 
 def province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +54,7 @@ def province_top3(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def unlocated_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of 256 addresses that send views and that the dictionary does not cover."""
-    views = read_located_views(spark, data_dir, fields=())
+    views = read_located_views(spark, data_dir, places=())
     unknown = views.where("address IS NOT NULL AND NOT is_located")
     addresses = unknown.groupBy("address").agg(F.count("*").alias("n_views"))
     return addresses.groupBy(block_label(F.col("address")).alias("block")).agg(
@@ -72,7 +67,7 @@ def geo_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     device = F.nullif("device_id", F.lit("")).alias("device")
     # Counting first lets the roll-up copy visitors instead of views.
     visitors = (
-        read_located_views(spark, data_dir, _PLACES)
+        read_located_views(spark, data_dir, ["uid", "device_id"], _PLACES)
         .groupBy(*_PLACES, device, "userid")
         .agg(F.count("*").alias("n_views"))
     )
@@ -88,8 +83,8 @@ def attempt_province_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     at = epoch_micros(F.col("arrived_at")).alias("at")
     view = F.struct("arrived_at", *POSITION, "province", "app_id").alias("match")
     attempts = read_attempts(spark, data_dir).select(*POSITION, "userid", at)
-    views = parsing.signed_in(read_located_views(spark, data_dir)).select("userid", at, view)
-    return asof_join(attempts, views, ["userid"]).select(
+    views = parsing.signed_in(read_located_views(spark, data_dir, ["uid", "app_id"]))
+    return asof_join(attempts, views.select("userid", at, view), ["userid"]).select(
         *POSITION,
         "userid",
         F.col("match.arrived_at").alias("viewed_at"),
@@ -106,6 +101,6 @@ def _catch_up_provinces(
     before = store.snapshot()
     records = read_log(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
-        views = parsing.views_of(parsing.check_pages(unread))
+        views = parsing.parse_views(unread, ["ip"])
         update_provinces(change, views, read_range_index(spark, data_dir))
     return before, store.snapshot()

@@ -14,23 +14,15 @@ from learnflow.operators.running import sum_before
 from learnflow.schemas import (
     EXERCISE_FIELDS,
     EXERCISE_TOPIC,
+    PAGE_FIELDS,
     PAGE_TOPIC,
+    PLAY_COLUMNS,
     POSITION,
-    ROUTE,
-    VIDEO_FIELDS,
-    VISITOR_FIELDS,
-)
-from learnflow.sources.tables import (
-    read_attempts,
-    read_checked_exercises,
-    read_checked_pages,
-    read_checked_plays,
-    read_plays,
-    read_views,
 )
+from learnflow.sources.tables import read_attempts, read_log, read_views
 from learnflow.state.tables import EXERCISE_QUARANTINE, PAGE_QUARANTINE
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import job_folder
+from learnflow.storage.workspace import job_folder, materialised
 
 VIDEO_QUARANTINE = Table(
     "video_quarantine",
@@ -46,26 +38,27 @@ def qz_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qz_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the exercise records that are no attempt, and return the quarantine table."""
-    rejects = parsing.exercise_rejects(read_checked_exercises(spark, data_dir))
+    rejects = parsing.exercise_rejects(_checked_exercises(spark, data_dir))
     return _quarantine(rejects, EXERCISE_QUARANTINE, output)
 
 
 def page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page record that holds a JSON object, with its seven fields as text."""
-    page_ids = [F.col(f"{name}_text").alias(name) for name in ROUTE]
-    return read_views(spark, data_dir).select(*POSITION, *VISITOR_FIELDS, *page_ids)
+    return read_views(spark, data_dir, PAGE_FIELDS).select(*POSITION, *PAGE_FIELDS)
 
 
 def page_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the page records that are no jump, and return the quarantine table."""
-    rejects = parsing.page_rejects(read_checked_pages(spark, data_dir))
+    rejects = parsing.page_rejects(_checked_pages(spark, data_dir))
     return _quarantine(rejects, PAGE_QUARANTINE, output)
 
 
 def learn_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every valid video line as a typed play; the other lines are quarantined."""
-    learn_rejects(spark, data_dir, output)
-    return read_plays(spark, data_dir).select(*[key.lower() for key in VIDEO_FIELDS])
+    columns = (*PLAY_COLUMNS, "file_name", "reason", "if(reason IS NULL, NULL, line) AS line")
+    checked = materialised(_checked_plays(spark, data_dir).selectExpr(*columns))
+    _quarantine_video_lines(checked, output)
+    return parsing.accepted(checked).select(*PLAY_COLUMNS)
 
 
 def learn_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,17 +66,15 @@ def learn_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Lines have no position, so equal lines of one file share a row that counts them.
     """
-    checked = read_checked_plays(spark, data_dir)
-    lines = parsing.rejected(checked).groupBy("file_name", "line", "reason")
-    return _quarantine(lines.agg(F.count("*").alias("n_copies")), VIDEO_QUARANTINE, output)
+    return _quarantine_video_lines(_checked_plays(spark, data_dir), output)
 
 
 def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and arrival day, how many records were usable and why the others were not."""
     outcome = (day_of("arrived_at").alias("dt"), F.coalesce("reason", F.lit("ok")).alias("outcome"))
     topics = {
-        EXERCISE_TOPIC: read_checked_exercises(spark, data_dir).select(*outcome),
-        PAGE_TOPIC: read_checked_pages(spark, data_dir).select(*outcome),
+        EXERCISE_TOPIC: _checked_exercises(spark, data_dir).select(*outcome),
+        PAGE_TOPIC: _checked_pages(spark, data_dir).select(*outcome),
     }
     outcomes = stacked("topic", topics).groupBy("topic", "dt", "outcome")
     counts = outcomes.agg(F.count("*").alias("n_records"))
@@ -127,6 +118,23 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checked_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.check_exercises(read_log(spark, data_dir, "qz_log"))
+
+
+def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.check_pages(read_log(spark, data_dir, "page_log"))
+
+
+def _checked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.check_plays(read_log(spark, data_dir, "course_learn_log"))
+
+
+def _quarantine_video_lines(checked: DataFrame, output: str | None) -> DataFrame:
+    lines = parsing.rejected(checked).groupBy("file_name", "line", "reason")
+    return _quarantine(lines.agg(F.count("*").alias("n_copies")), VIDEO_QUARANTINE, output)
+
+
 def _quarantine(rejects: DataFrame, table: Table, output: str | None) -> DataFrame:
     """Upsert by key, so that a rerun over the same records adds no copies."""
     spark = rejects.sparkSession

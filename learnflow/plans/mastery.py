@@ -51,7 +51,7 @@ def question_history_upsert(
     store = resume_from(spark, folder, data_dir, HISTORY, OFFSETS)
     records = read_log(spark, data_dir, "qz_log")
     with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
-        update_history(change, parsing.accepted(parsing.check_exercises(unread)), run_time)
+        update_history(change, parsing.parse_attempts(unread), run_time)
     return store.read(HISTORY).drop("exact_ids")
 
 
@@ -70,7 +70,7 @@ def mastery_detail_upsert(
     store = resume_from(spark, folder, data_dir, HISTORY, DETAIL, OFFSETS)
     records = read_log(spark, data_dir, "qz_log")
     with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
-        attempts = parsing.accepted(parsing.check_exercises(unread))
+        attempts = parsing.parse_attempts(unread)
         update_mastery(change, attempts, run_time, questions_per_point)
     return store.read(DETAIL)
 

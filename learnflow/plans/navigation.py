@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnflow.operators.funnel import HOME_PAGE, ORDER_PAGE, route_counts
-from learnflow.operators.graphs import breadth_first, solve_linear
+from learnflow.operators.funnel import HOME_PAGE, ORDER_PAGE
+from learnflow.operators.graphs import distances, solve_linear
 from learnflow.schemas import ROUTE
 from learnflow.sources.tables import read_jumps
 from learnflow.storage.workspace import materialised
 
 DAMPING = 0.85
 
+_TOLERANCE = 1e-11
+
 
 def page_transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the visitors of each page go next, commonest first; next page 0 is leaving."""
-    page = Window.partitionBy("page_id")
+    """Where the visitors of each page go next, to see which links work and where people leave.
+
+    One row per page and next page, 0 standing for leaving, with its ``share`` of the page's jumps
+    and its ``place`` among them. The windows run over counts, at most one per page of the site.
+    """
+    commonest_first = Window.partitionBy("page_id").orderBy(F.desc("num"), "next_page_id")
     return _transitions(spark, data_dir).withColumns(
-        {
-            "share": F.col("num") / F.sum("num").over(page),
-            "place": F.row_number().over(page.orderBy(F.desc("num"), "next_page_id")),
-        }
+        {"share": _share_of("page_id"), "place": F.row_number().over(commonest_first)}
     )
 
 
 def page_importance(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
-    """Weighted PageRank: the share of time that a visitor following the links spends on each page.
+    """Score pages by the share of time that a visitor following the observed links spends there.
 
-    Random restarts add the same to every page, so they are set to 1 and the scores scaled after.
+    This is PageRank with links weighted by their jumps; the scores add up to 1. Random restarts
+    add the same to every page, so they are set to 1 and the scores are scaled afterwards.
     """
     moves = materialised(_transitions(spark, data_dir).toDF("source", "node", "num"))
-    share = F.col("num") / F.sum("num").over(Window.partitionBy("source"))
-    links = moves.where("source > 0 AND node > 0").withColumn("weight", damping * share).drop("num")
-    pages = _pages_in(moves, "source", "node").selectExpr("node", "1 AS diagonal", "1 AS constant")
-    scores = solve_linear(pages, links, tolerance=1e-8)
+    links = moves.where("source > 0 AND node > 0").withColumn("weight", damping * _share_of("source"))
+    scores = solve_linear(_pages_in(moves).withColumn("given", F.lit(1)), links, _TOLERANCE)
     total = scores.agg(F.sum("value")).scalar()
     return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
 
@@ -42,40 +44,49 @@ def page_importance(spark: SparkSession, data_dir: str, damping: float = DAMPING
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, the chance that its visitor reaches the order page before leaving.
 
-    It is the mean of that chance over where the page leads. Staying on a page changes nothing, so
-    such moves are left out of the mean.
+    ``p_order`` is 1 on the order page, and elsewhere the mean of that chance over where the page's
+    jumps lead. It is exactly 0 where no chain of moves gets there.
     """
-    node, weight = F.col("node"), F.col("weight")
-    moves = _transitions(spark, data_dir).toDF("node", "source", "weight")
-    moves = materialised(moves.where(node > 0))
-    goes_on = (node != F.col("source")) & (node != ORDER_PAGE)
-    pages = moves.groupBy(node).agg(
-        F.sum(weight).alias("n_jumps"),
-        F.coalesce(F.sum(F.when(goes_on, weight)), F.lit(1)).alias("diagonal"),
-        (node == ORDER_PAGE).cast("int").alias("constant"),
-    )
-    chances = solve_linear(pages, moves.where(goes_on), tolerance=1e-11)
+    node = F.col("node")
+    moves = materialised(_transitions(spark, data_dir).toDF("node", "source", "num").where(node > 0))
+    pages = moves.groupBy(node).agg(F.sum("num").alias("n_jumps"))
+    # Staying on a page changes no chance, and leaving such moves out speeds up the solver.
+    onward = moves.where((node != F.col("source")) & (node != ORDER_PAGE))
+    links = onward.withColumn("weight", _share_of("node"))
+    chances = solve_linear(pages.withColumn("given", node == ORDER_PAGE), links, _TOLERANCE)
     chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0)).alias("p_order")
     return pages.join(chances, "node").select(node.alias("page_id"), "n_jumps", chance)
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest clicks from the home page to each page, and the page that they come through."""
-    routes = materialised(route_counts(read_jumps(spark, data_dir)))
+    """The fewest clicks from the home page to each page, to find pages that are buried.
+
+    ``depth`` is null for a page that cannot be reached. ``via_page_id`` is the smallest page one
+    click nearer that links to it.
+    """
     previous, page, following = ROUTE
-    links = routes.select(F.stack(F.lit(2), previous, page, page, following)).toDF("source", "node")
-    reached = breadth_first(links.where("source > 0 AND node > 0"), HOME_PAGE)
-    return _pages_in(routes, *ROUTE).join(reached, "node", "left").select(
-        F.col("node").alias("page_id"),
-        F.when(F.col("node") == HOME_PAGE, 0).otherwise(F.col("depth")).alias("depth"),
-        F.col("via").alias("via_page_id"),
+    both_moves = F.stack(F.lit(2), previous, page, page, following).alias("source", "node")
+    moves = materialised(read_jumps(spark, data_dir).select(both_moves).distinct())
+    links = moves.where("source > 0 AND node > 0")
+    depths = distances(_pages_in(moves).withColumn("is_start", F.col("node") == HOME_PAGE), links)
+    nearest = (
+        links.where(F.col("node") != HOME_PAGE)
+        .join(depths.toDF("source", "depth").dropna(), "source")
+        .groupBy("node")
+        .agg(F.min_by("source", F.struct("depth", "source")).alias("via_page_id"))
     )
-
-
-def _pages_in(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(F.explode(F.array(*columns)).alias("node")).where("node > 0").distinct()
+    return depths.join(nearest, "node", "left").withColumnRenamed("node", "page_id")
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = read_jumps(spark, data_dir).groupBy("page_id", "next_page_id")
     return moves.agg(F.count("*").alias("num"))
+
+
+def _share_of(page: str) -> Column:
+    return F.col("num") / F.sum("num").over(Window.partitionBy(page))
+
+
+def _pages_in(moves: DataFrame) -> DataFrame:
+    ends = moves.select(F.explode(F.array("source", "node")).alias("node"))
+    return ends.where("node > 0").distinct()

@@ -62,7 +62,7 @@ def point_mastery_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mastery_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mastery per course and home province, the known province a learner browses from most."""
-    views = parsing.signed_in(read_located_views(spark, data_dir))
+    views = parsing.signed_in(read_located_views(spark, data_dir, ["uid"]))
     visits = (
         views.where(F.col("province") != UNKNOWN_PLACE)
         .groupBy("userid", "province")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from learnflow.operators.intervals import CHUNK_BITS, disjoint_pieces
 from learnflow.operators.running import sum_before
-from learnflow.schemas import VIDEO_FIELDS
+from learnflow.schemas import PLAY_COLUMNS
 from learnflow.sources.tables import read_plays
 
 
 def video_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers and watching time per chapter and kind of device; a resent play counts once."""
-    plays = read_plays(spark, data_dir).select(*[key.lower() for key in VIDEO_FIELDS]).distinct()
+    plays = read_plays(spark, data_dir).select(*PLAY_COLUMNS).distinct()
     return plays.groupBy("edutypeid", "subjectid", "cwareid", "chapterid", "sourcetype").agg(
         F.count("*").alias("n_plays"),
         F.count_distinct("userid").alias("n_viewers"),

@@ -32,6 +32,7 @@ VIDEO_FIELDS = {
     "ps": "int",
     "pe": "int",
 }
+PLAY_COLUMNS = tuple(key.lower() for key in VIDEO_FIELDS)
 
 # Columns that identify things.
 POSITION = ("partition_id", "msg_offset")

@@ -51,50 +51,39 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def read_checked_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exercise record, parsed or with the reason why it cannot be."""
-    return parsing.check_exercises(read_log(spark, data_dir, "qz_log"))
-
-
-def read_checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page record, parsed or with the reason why it cannot be."""
-    return parsing.check_pages(read_log(spark, data_dir, "page_log"))
-
-
-def read_checked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video line, parsed or with the reason why it cannot be."""
-    return parsing.check_plays(read_log(spark, data_dir, "course_learn_log"))
-
-
 def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable exercise answer."""
-    return parsing.accepted(read_checked_exercises(spark, data_dir))
+    return parsing.parse_attempts(read_log(spark, data_dir, "qz_log"))
 
 
-def read_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page view, whatever its page ids."""
-    return parsing.views_of(read_checked_pages(spark, data_dir))
+def read_views(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+    """Every page view, whatever its page ids, with the named fields of its line as text."""
+    return parsing.parse_views(read_log(spark, data_dir, "page_log"), fields)
 
 
-def read_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page view whose previous, current and next page are known."""
-    return parsing.accepted(read_checked_pages(spark, data_dir))
+def read_jumps(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Every page view whose three page ids are known, with those ids and the named fields."""
+    return parsing.parse_jumps(read_log(spark, data_dir, "page_log"), fields)
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid stretch of video played."""
-    return parsing.accepted(read_checked_plays(spark, data_dir))
+    return parsing.parse_plays(read_log(spark, data_dir, "course_learn_log"))
 
 
 def read_range_index(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("province",)
+    spark: SparkSession, data_dir: str, places: Sequence[str] = ("province",)
 ) -> DataFrame:
     """The address dictionary, ready for lookups of the named region fields."""
-    return geo.index_ranges(read_table(spark, data_dir, "ip_range"), fields)
+    return geo.index_ranges(read_table(spark, data_dir, "ip_range"), places)
 
 
 def read_located_views(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("province",)
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = (),
+    places: Sequence[str] = ("province",),
 ) -> DataFrame:
-    """Every page view with the named region fields of its address."""
-    return geo.locate(read_views(spark, data_dir), read_range_index(spark, data_dir, fields))
+    """Every page view with its ``ip``, the named fields, and the ``places`` of its address."""
+    views = read_views(spark, data_dir, ["ip", *fields])
+    return geo.locate(views, read_range_index(spark, data_dir, places))

@@ -228,11 +228,13 @@ class Store:
     def transaction(self, batch: BatchId | None = None) -> Iterator[Transaction]:
         """Commit the block's writes if it ends without an error, noting the batch they are from."""
         change = Transaction(self.snapshot(), batch, self._files, self._on_write)
-        commit_file = _commit_file(self._version + 1)
+        version = self._version + 1
+        commit_file = _commit_file(version)
         batches = self._commit["batches"] | ({batch.stream: batch.number} if batch else {})
         yield change
         commit = {"tables": change.layers, "batches": batches}
         self._files.write_json(f"{self.folder}/{commit_file}", commit)
+        self._version, self._commit = version, commit
         self._release({commit_file, *change.written}, {commit_file} | _paths(change))
 
     def unused_folders(self) -> list[str]:

@@ -26,7 +26,7 @@ def start_deduplicated_mastery(
     Every attempt is offered twice: whole, and as just its question. What passes deduplication is
     each new answer and each new question. A copy may come at any time, so nothing is forgotten.
     """
-    attempts = parsing.accepted(parsing.check_exercises(exercises))
+    attempts = parsing.parse_attempts(exercises)
     whole_and_bare = F.array(F.struct("istrue", "createtime", "is_correct"), F.lit(None))
     offered = attempts.select(*LEARNER_POINT, "questionid", F.inline(whole_and_bare))
     counts = (

@@ -27,7 +27,7 @@ def start_hourly_activity(exercises: DataFrame, settings: JobSettings) -> Stream
     push it past everyone else's answers.
     """
     hour = HOURLY_ACTIVITY.key
-    attempts = parsing.timed(parsing.accepted(parsing.check_exercises(exercises)))
+    attempts = parsing.timed(parsing.parse_attempts(exercises))
     attempts = attempts.withColumn("hour_start", slot_start(F.col("answered_at"), 3600))
     newcomers = first_sightings(attempts.select(*hour, "userid"))
     activity = (

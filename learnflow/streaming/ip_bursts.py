@@ -36,14 +36,13 @@ def start_ip_bursts(
     def bounded(stream: DataFrame) -> DataFrame:
         return stream.withWatermark("minute", max_lateness) if max_lateness else stream
 
-    views = (
-        parsing.views_of(parsing.check_pages(pages))
-        .where(F.col("ip") != "")
-        .withColumn("minute", with_zone(slot_start(F.col("arrived_at"), 60)))
-    )
-    devices = views.where(F.col("device_id") != "").select("ip", "minute", "device_id")
+    def views(field: str) -> DataFrame:
+        addressed = parsing.parse_views(pages, ["ip", field]).where(F.col("ip") != "")
+        return addressed.withColumn("minute", with_zone(slot_start(F.col("arrived_at"), 60)))
+
+    devices = views("device_id").where(F.col("device_id") != "").select("ip", "minute", "device_id")
     minutes = (
-        bounded(views.select("ip", "minute", "userid"))
+        bounded(views("uid").select("ip", "minute", "userid"))
         .unionByName(bounded(thinned(devices)).dropDuplicates(), allowMissingColumns=True)
         .groupBy("ip", "minute")
         .agg(

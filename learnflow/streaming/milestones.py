@@ -43,7 +43,7 @@ def start_milestones(
         return questions.agg(F.min("seen_at").alias("seen_at"))
 
     def update(change: Transaction, records: DataFrame) -> None:
-        attempts = parsing.accepted(parsing.check_exercises(records))
+        attempts = parsing.parse_attempts(records)
         seen_at = F.col("arrived_at").alias("seen_at")
         with cached(attempts.select(*LEARNER_POINT, "questionid", seen_at)) as sightings:
             stored = change.lookup(EARLIEST_QUESTIONS, sightings.select(*LEARNER_POINT))

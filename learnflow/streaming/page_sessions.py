@@ -34,7 +34,7 @@ def start_page_sessions(
     """Start the job on a stream of page records."""
 
     def update(change: Transaction, records: DataFrame) -> None:
-        jumps = parsing.accepted(parsing.check_pages(records))
+        jumps = parsing.parse_jumps(records, ["device_id"])
         with (
             cached(session_fragments(jumps, gap)) as fragments,
             cached(_sessions_within_reach(change, fragments, gap)) as touched,

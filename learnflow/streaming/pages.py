@@ -37,7 +37,7 @@ def start_pages(
     range_index = geo.index_ranges(ip_ranges)
 
     def prepare(records: DataFrame) -> DataFrame:
-        return parsing.slimmed(parsing.check_pages(records), ("ip", *ROUTE))
+        return parsing.slimmed(parsing.check_pages(records, ["ip"]), ("ip", *ROUTE))
 
     def update(change: Transaction, checked: DataFrame) -> None:
         concurrently(

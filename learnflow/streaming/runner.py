@@ -31,8 +31,12 @@ from learnflow.storage.workspace import job_folder, short_lived_intermediates
 BATCH_SECONDS = 3
 RATE_CAP = 100
 
-# State that grows with the number of learners belongs on disk, not on the executors' heaps.
-_STATE_ON_DISK = {
+# A stream runs with these settings unless the session has its own.
+_STREAM_DEFAULTS = {
+    # A batch is cached only for seconds, and a small one should not be written as many files.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State that grows with the number of learners belongs on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -111,7 +115,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{settings.batch_seconds} seconds")
-        with session_defaults(spark, _STATE_ON_DISK):
+        with session_defaults(spark, _STREAM_DEFAULTS):
             self.query = writer.start(checkpointLocation=f"{settings.checkpoint_folder}/spark")
 
     def wait(self) -> Store:

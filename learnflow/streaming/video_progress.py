@@ -30,7 +30,7 @@ COVERED_PIECES = Table(
 
 def start_video_progress(lines: DataFrame, settings: JobSettings, line: str = "line") -> StreamJob:
     """Start the job on a stream that has video log lines in the column ``line``."""
-    plays = parsing.accepted(parsing.check_plays(lines, line))
+    plays = parsing.parse_plays(lines, line)
     return StreamJob(plays.select(*_VIEWING, "ps", "pe", "te"), _add_plays, settings)
 
 

@@ -43,9 +43,9 @@ def start_view_to_attempt(
     pages: DataFrame, exercises: DataFrame, settings: JobSettings
 ) -> StreamJob:
     """Start the job on a stream of page records and one of exercise records."""
-    jumps = parsing.signed_in(parsing.accepted(parsing.check_pages(pages)))
+    jumps = parsing.signed_in(parsing.parse_jumps(pages, ["uid"]))
     views = jumps.where(F.col("page_id") == COURSE_PAGE).select("userid", "arrived_at", *POSITION)
-    attempts = parsing.accepted(parsing.check_exercises(exercises)).select("userid", "arrived_at")
+    attempts = parsing.parse_attempts(exercises).select("userid", "arrived_at")
     events = stacked("kind", {"view": views, "attempt": attempts})
     slot = slot_number(F.col("arrived_at"), int(REACH.total_seconds()))
     return StreamJob(events.withColumn("slot", slot), _match_batch, settings)
