@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import or_zero, percent_text
+from learnflow.functions.rates import or_zero, percent_text, ratio_or_zero
 from learnflow.schemas import ROUTE
 
 HOME_PAGE, COURSE_PAGE, ORDER_PAGE = FUNNEL = (1, 2, 3)
@@ -16,6 +16,19 @@ def route_counts(jumps: DataFrame) -> DataFrame:
     return jumps.groupBy(*ROUTE).agg(F.count("*").alias("num"))
 
 
+def step_counts() -> list[Column]:
+    """Aggregates that count the jumps on each funnel page as ``num1`` to ``num3``."""
+    return [F.count_if(F.col("page_id") == page).alias(f"num{page}") for page in FUNNEL]
+
+
+def step_rates() -> dict[str, Column]:
+    """``rate2`` and ``rate3``: each step's count over that of the step before, or else 0."""
+    return {
+        f"rate{page}": ratio_or_zero(F.col(f"num{page}"), F.col(f"num{page - 1}"))
+        for page in (COURSE_PAGE, ORDER_PAGE)
+    }
+
+
 def page_totals(jumps: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Each page's jumps, on top of its ``stored`` row, of which nothing but ``num`` changes.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.operators.running import max_before
+from learnflow.operators.running import max_before, sum_before
 
 # At most this many bits' worth of distinct starts are sorted together.
 CHUNK_BITS = 20
@@ -29,6 +29,24 @@ def disjoint_pieces(
     )
 
 
+def overlap_steps(
+    intervals: DataFrame, key: Sequence[str], chunk_bits: int = CHUNK_BITS
+) -> DataFrame:
+    """How many of a key's intervals are ``open`` from each position ``at`` on.
+
+    There is one row for each position at which that number moves, by ``change``.
+    """
+    edges = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step")
+    changes = (
+        intervals.select(*key, edges)
+        .groupBy(*key, "at")
+        .agg(F.sum("step").alias("change"))
+        .where(F.col("change") != 0)
+    )
+    summed = sum_before(changes, key, ["at"], F.shiftright("at", chunk_bits), "change")
+    return summed.selectExpr(*key, "at", "change_before + change AS open", "change")
+
+
 def missing_runs(
     rows: DataFrame, key: Sequence[str], column: str, chunk_bits: int = CHUNK_BITS
 ) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import or_zero, ratio_or_zero
-from learnflow.functions.times import day_of, seconds_between, slot_number
+from learnflow.functions.rates import or_zero
+from learnflow.functions.times import day_of, slot_number
 from learnflow.operators import funnel, geo, parsing
 from learnflow.operators.funnel import COURSE_PAGE, FUNNEL, HOME_PAGE, ORDER_PAGE
 from learnflow.operators.reuse import shared
-from learnflow.operators.sessions import merge_sessions, session_fragments
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC
 from learnflow.sources.tables import read_jumps, read_log, read_range_index
 from learnflow.state.offsets import backlog
@@ -45,17 +44,12 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = (
         geo.locate(jumps, read_range_index(spark, data_dir))
         .groupBy(day_of("arrived_at").alias("dt"), "province", "app_id")
-        .agg(*[F.count_if(F.col("page_id") == page).alias(f"num{page}") for page in FUNNEL])
+        .agg(*funnel.step_counts())
     )
     totals = segments.cube("dt", "province", "app_id").agg(
         *[F.sum(f"num{page}").alias(f"num{page}") for page in FUNNEL]
     )
-    return totals.withColumns(
-        {
-            f"rate{page}": ratio_or_zero(F.col(f"num{page}"), F.col(f"num{page - 1}"))
-            for page in (COURSE_PAGE, ORDER_PAGE)
-        }
-    )
+    return totals.withColumns(funnel.step_rates())
 
 
 def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +93,3 @@ def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_step1"), F.count_if(F.col("last_course_at") > home).alias("n_step2")
     )
     return started.join(completed, "dt", "left").withColumn("n_step3", or_zero("n_step3"))
-
-
-def entry_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces, length and conversion of visits, by the page on which they began."""
-    sessions = merge_sessions(session_fragments(read_jumps(spark, data_dir, ["device_id"])))
-    seconds = seconds_between(F.col("first.arrived_at"), F.col("last.arrived_at"))
-    return sessions.groupBy(F.col("first.page_id").alias("entry_page_id")).agg(
-        F.count("*").alias("n_sessions"),
-        F.count_if(F.col("n_jumps") == 1).alias("n_bounces"),
-        F.count_if("converted").alias("n_converted"),
-        F.avg("n_jumps").alias("mean_jumps"),
-        (F.sum(seconds).cast("double") / F.count("*")).alias("mean_seconds"),
-    )

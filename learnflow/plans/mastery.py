@@ -10,9 +10,12 @@ from learnflow.operators import parsing
 from learnflow.operators.mastery import (
     FIGURES,
     QUESTIONS_PER_POINT,
+    batch_totals,
+    history_rows,
     listed_questions,
     mastery_figures,
     rates,
+    with_history,
 )
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
 from learnflow.sources.tables import read_attempts, read_log, read_table
@@ -43,6 +46,22 @@ def mastery_backfill(
     return store.read(DETAIL).drop("updatetime")
 
 
+def question_history_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write a new history table from the whole exercise log, ignoring what is stored.
+
+    It is the other half of ``mastery_backfill``: per learner and point, the different questions
+    tried, sorted and joined by commas, and the smallest ``createtime``.
+    """
+    totals = batch_totals(read_attempts(spark, data_dir))
+    store = Store(spark, job_folder(spark, "mastery_backfill", output))
+    with store.transaction() as change:
+        merged = with_history(totals, change.read(HISTORY).limit(0))
+        change.replace(HISTORY, history_rows(merged, DEFAULT_RUN_TIME))
+    return store.read(HISTORY).select(*LEARNER_POINT, "questionids", "createtime")
+
+
 def question_history_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Committing and inspecting the positions of consumer groups. No job here reads a log line."""
+"""Committing and inspecting the positions of consumer groups. No job here parses a log line."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions.rates import or_zero
+from learnflow.functions.times import slot_start
 from learnflow.operators.intervals import missing_runs
 from learnflow.operators.joins import broadcast_if_small
 from learnflow.operators.offsets import offsets_after
@@ -24,6 +25,7 @@ from learnflow.sources.tables import read_records, read_table
 from learnflow.state.offsets import store_offsets
 from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.workspace import job_folder
+from learnflow.streaming.runner import BATCH_SECONDS
 
 # Which consumer group reads which topic.
 READERS = (
@@ -90,3 +92,27 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets missing from each topic partition, to trace lost records."""
     gaps = missing_runs(read_records(spark, data_dir), _PARTITION, "msg_offset")
     return gaps.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+
+
+def partition_load(
+    spark: SparkSession, data_dir: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
+    """How evenly each topic's traffic is spread over its partitions, for choosing a rate cap.
+
+    Per partition its records, bytes and ``share`` of the topic, and the most records that arrived
+    within one batch interval. A cap below that peak makes the partition fall behind.
+    """
+    batch_start = slot_start(F.col("arrived_at"), batch_seconds).alias("batch_start")
+    batches = (
+        read_records(spark, data_dir)
+        .groupBy(*_PARTITION, batch_start)
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length("msg_value")).alias("bytes"))
+    )
+    partitions = batches.groupBy(_PARTITION).agg(
+        F.sum("records").alias("n_records"),
+        or_zero(F.sum("bytes")).alias("n_bytes"),
+        F.max("records").alias("peak_records"),
+        F.min_by("batch_start", F.struct(-F.col("records"), "batch_start")).alias("peak_start"),
+    )
+    topic_total = F.sum("n_records").over(Window.partitionBy("topic"))
+    return partitions.withColumn("share", F.col("n_records") / topic_total)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.operators.intervals import CHUNK_BITS, disjoint_pieces
-from learnflow.operators.running import sum_before
+from learnflow.operators.intervals import disjoint_pieces, overlap_steps
 from learnflow.schemas import PLAY_COLUMNS
 from learnflow.sources.tables import read_plays
 
@@ -23,19 +22,26 @@ def video_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most learners who watched each courseware at once, and when that first happened.
+    """The most learners who watched each courseware at once, for planning streaming capacity.
 
-    A learner's plays are cut to disjoint pieces. The audience is then the running sum of one up
-    where a piece starts and one down where it ends.
+    ``peak_ts`` is when that first happened. A play runs up to but not including ``te``, and a
+    learner counts once however many of their plays overlap.
     """
     plays = read_plays(spark, data_dir).withColumnsRenamed({"ts": "start", "te": "end"})
-    pieces = disjoint_pieces(plays, ["cwareid", "userid"])
-    edges = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step")
-    steps = pieces.select("cwareid", edges).groupBy("cwareid", "at")
-    changes = steps.agg(F.sum("step").alias("change"))
-    audience = sum_before(changes, ["cwareid"], ["at"], F.shiftright("at", CHUNK_BITS), "change")
-    viewers = F.col("change_before") + F.col("change")
+    audience = overlap_steps(disjoint_pieces(plays, ["cwareid", "userid"]), ["cwareid"])
     return audience.groupBy("cwareid").agg(
-        F.max(viewers).alias("peak_viewers"),
-        F.min_by("at", F.struct(-viewers, "at")).alias("peak_ts"),
+        F.max("open").alias("peak_viewers"),
+        F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_ts"),
     )
+
+
+def video_audience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many learners have seen each part of a video, to show authors where it loses them.
+
+    One row for each position ``from_s`` at which ``n_viewers`` moves, by ``change``. A learner who
+    watched a part several times counts once.
+    """
+    video = ["cwareid", "videoid"]
+    plays = read_plays(spark, data_dir).withColumnsRenamed({"ps": "start", "pe": "end"})
+    audience = overlap_steps(disjoint_pieces(plays, [*video, "userid"]), video)
+    return audience.withColumnsRenamed({"at": "from_s", "open": "n_viewers"})

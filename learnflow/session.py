@@ -11,14 +11,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Jobs build the same plans anew for each micro-batch. So they skip recording the Python call site
+# of every column, which costs several JVM round trips, and keep all their generated code compiled.
+_SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master, memory and parallelism are left to ``spark-submit``."""
-    # Recording the Python call site of every column costs several JVM round trips, which adds up
-    # in jobs that build their plans anew for each micro-batch.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(f"learnflow {app_name}")
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -61,13 +61,34 @@ class BatchId(NamedTuple):
     number: int
 
 
+class Commit(NamedTuple):
+    """A store's tables and their layers by name, and the last batch applied of each stream."""
+
+    tables: dict[str, Table]
+    layers: dict[str, list[Layer]]
+    batches: dict[str, int]
+
+    def to_json(self) -> dict:
+        return self._asdict() | {"tables": [astuple(table) for table in self.tables.values()]}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> Commit:
+        tables = {
+            name: Table(name, ddl, tuple(key), tuple(partition_by))
+            for name, ddl, key, partition_by in stored["tables"]
+        }
+        layers = {name: [Layer(*layer) for layer in stored["layers"][name]] for name in tables}
+        return cls(tables, layers, stored["batches"])
+
+
 class Snapshot:
     """The tables of a store as of one commit."""
 
-    def __init__(self, spark: SparkSession, folder: str, layers: dict[str, list[Layer]]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, commit: Commit) -> None:
         self.spark = spark
         self.folder = folder
-        self.layers = layers
+        self.tables = dict(commit.tables)
+        self.layers = dict(commit.layers)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or adopted."""
@@ -122,19 +143,18 @@ class Snapshot:
 class Transaction(Snapshot):
     """Writes that others see only after the commit; its own reads see them at once."""
 
-    def __init__(
-        self, start: Snapshot, batch: BatchId | None, files: Files, on_write: WriteListener | None
-    ) -> None:
-        super().__init__(start.spark, start.folder, dict(start.layers))
+    def __init__(self, store: Store, start: Commit, batch: BatchId | None, files: Files) -> None:
+        super().__init__(store.spark, store.folder, start)
         self.batch = batch
         self.written: list[str] = []
         self._last_write: dict[str, Layer] = {}
         self._files = files
-        self._on_write = on_write
+        self._on_write = store.on_write
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, which are read in place and never changed."""
         files = Files(self.spark, path)
+        self.tables[table.name] = table
         self.layers[table.name] = [Layer(files.absolute(path), files.size(path), adopted=True)]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -150,6 +170,7 @@ class Transaction(Snapshot):
         self._add(table, self.layers.get(table.name, []), changes.sortWithinPartitions(*table.key))
 
     def has_written(self, table: Table) -> bool:
+        """Whether this transaction has written to the table."""
         return table.name in self._last_write
 
     def last_written(self, table: Table) -> DataFrame:
@@ -161,6 +182,7 @@ class Transaction(Snapshot):
         layers = [*earlier, self._last_write[table.name]]
         if len(layers) > MAX_LAYERS:
             layers = self._folded(table, layers)
+        self.tables[table.name] = table
         self.layers[table.name] = layers
         if self._on_write:
             self._on_write(table.name)
@@ -203,37 +225,41 @@ class Store:
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.on_write = on_write
         self._files = Files(spark, folder)
-        self._on_write = on_write
         self._keep_seconds = keep_seconds
         self._version = 0
-        self._commit: dict = {"tables": {}, "batches": {}}
+        self._commit = Commit({}, {}, {})
         self._own_in_use: set[str] = set()
         self._own_superseded: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
-        tables = self._latest()["tables"]
-        layers = {name: [Layer(*layer) for layer in listed] for name, listed in tables.items()}
-        return Snapshot(self.spark, self.folder, layers)
+        return Snapshot(self.spark, self.folder, self._latest())
 
     def read(self, table: Table) -> DataFrame:
+        """The rows of one table as of the latest commit."""
         return self.snapshot().read(table)
 
     def has_applied(self, batch: BatchId) -> bool:
         """Whether a batch is already part of the tables."""
-        return batch.number <= self._latest()["batches"].get(batch.stream, -1)
+        return batch.number <= self._latest().batches.get(batch.stream, -1)
 
     @contextmanager
     def transaction(self, batch: BatchId | None = None) -> Iterator[Transaction]:
-        """Commit the block's writes if it ends without an error, noting the batch they are from."""
-        change = Transaction(self.snapshot(), batch, self._files, self._on_write)
+        """Commit the block's writes if it ends without an error, noting the batch they are from.
+
+        Raises:
+            FileExistsError: If another writer has committed in the meantime.
+        """
+        start = self._latest()
         version = self._version + 1
-        commit_file = _commit_file(version)
-        batches = self._commit["batches"] | ({batch.stream: batch.number} if batch else {})
+        change = Transaction(self, start, batch, self._files)
         yield change
-        commit = {"tables": change.layers, "batches": batches}
-        self._files.write_json(f"{self.folder}/{commit_file}", commit)
+        applied = {batch.stream: batch.number} if batch else {}
+        commit = Commit(change.tables, change.layers, start.batches | applied)
+        commit_file = _commit_file(version)
+        self._files.write_json(f"{self.folder}/{commit_file}", commit.to_json())
         self._version, self._commit = version, commit
         self._release({commit_file, *change.written}, {commit_file} | _paths(change))
 
