@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "_end_of_log_line"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,10 +39,10 @@ def parse_json_line(line: Column, keys: Iterable[str]) -> Column:
     """Parse a line for ``json_object``, keeping only ``keys``.
 
     ``from_json`` stops after the first value and would accept two lines glued together. So the
-    line is parsed as the head of a two-element array, which anything left over would break.
+    line is parsed inside an array, where an end mark must be the very next element.
     """
-    fields = ", ".join(f"`{key}`: string" for key in keys)
-    enclosed = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
+    fields = ", ".join(f"`{key}`: string" for key in [*keys, _END_MARK])
+    enclosed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     return F.from_json(enclosed, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
 
 
@@ -51,7 +52,7 @@ def json_object(parsed: Column) -> Column:
     Every value is text: a string's content or another value's JSON, and null if absent or null.
     """
     items = parsed["items"]
-    is_whole = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    is_whole = parsed["broken"].isNull() & F.get(items, 1)[_END_MARK].isNotNull()
     return F.when(is_whole, F.get(items, 0))
 
 

@@ -1,74 +1,120 @@
 """Learners and questions rated on one scale: a Rasch model with a standard normal prior.
 
 A learner of ability ``a`` solves a question of difficulty ``b`` with probability
-``logistic(a - b)``. There are as many unknowns as learners and questions, so they stay in a
-DataFrame throughout.
+``logistic(a - b)``. Given the difficulties, each ability follows from that learner's own results.
+So only the difficulties are searched for, and every pass works out the abilities anew, for one
+block of learners at a time. A learner has one row per question tried, however often, so not even a
+shared account can crowd its block.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.operators.fixed_point import fixed_point
 from learnflow.operators.joins import stacked
+from learnflow.operators.minimise import minimise
 from learnflow.operators.reuse import cached
 from learnflow.schemas import QUESTION
 from learnflow.sources.tables import read_attempts
-from learnflow.storage.workspace import materialised
+from learnflow.storage.workspace import materialised, materialised_with
 
-TOLERANCE = 1e-7
+# Thanks to the prior, no value is further from its optimum than the gradient's largest part.
+TOLERANCE = 1e-6
+RESULTS_PER_BLOCK = 100_000
 
-# Learners keep their 32-bit userid as their node; questions are numbered above that.
-_FIRST_QUESTION = 2**32
-_MAX_BROADCAST_QUESTIONS = 2_000_000
+_TASKS_PER_CORE = 2
+_MAX_NEWTON_STEPS = 200
+_COUNTS = ("n_attempts", "n_correct")
+_FIGURES = ("loss", "gradient", "curvature")
 
 
-def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``strength`` of every learner and question; higher means abler or harder."""
-    totals = [F.sum(name).alias(name) for name in ("n_attempts", "n_correct")]
-    pairs = materialised(
+def ability_difficulty_fit(
+    spark: SparkSession, data_dir: str, results_per_block: int = RESULTS_PER_BLOCK
+) -> DataFrame:
+    """Rate every learner and question, so that results on easy and hard questions compare.
+
+    One row per ``kind`` and ``item``: a userid, or a question's ids joined by colons. ``strength``
+    is e to the ability or difficulty, so higher means abler or harder. The prior keeps it finite
+    when all answers are right or wrong.
+    """
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    pairs, (n_pairs,) = materialised_with(
         read_attempts(spark, data_dir)
-        .groupBy(F.col("userid").alias("learner"), F.concat_ws(":", *QUESTION).alias("item"))
-        .agg(F.count("*").alias("n_attempts"), F.count_if("is_correct").alias("n_correct"))
-    )
-    number = F.monotonically_increasing_id() + _FIRST_QUESTION
-    questions = materialised(pairs.groupBy("item").agg(*totals).withColumn("node", number))
-    learners = pairs.groupBy(F.col("learner").alias("node")).agg(*totals)
-    learners = materialised(learners.withColumn("item", F.col("node").cast("string")))
-    nodes = stacked("kind", {"learner": learners, "question": questions})
-
-    # A learner has one row per question tried, however often, so none can crowd a partition.
-    numbered = pairs.join(questions.selectExpr("item", "node AS question"), "item")
-    with cached(numbered.drop("item").repartition("learner")) as results:
-        sweep = partial(_sweep, results, questions.count() <= _MAX_BROADCAST_QUESTIONS)
-        values = fixed_point(nodes.selectExpr("node", "0D AS value"), sweep, TOLERANCE)
-    return nodes.join(values, "node").select(
-        "kind", "item", "n_attempts", "n_correct", F.exp("value").alias("strength")
+        .groupBy("userid", F.concat_ws(":", *QUESTION).alias("item"))
+        .agg(F.count("*").alias("n_attempts"), F.count_if("is_correct").alias("n_correct")),
+        "count(*)",
     )
+    questions = pairs.groupBy("item").agg(*totals)
+    questions = materialised(questions.withColumn("node", F.monotonically_increasing_id()))
+    numbered = pairs.join(questions.select("item", "node"), "item").drop("item")
+
+    with cached(_in_blocks(numbered, math.ceil(n_pairs / results_per_block) or 1)) as results:
+
+        def evaluate(difficulties: DataFrame) -> DataFrame:
+            shares = _with_best_abilities(results, difficulties, per_learner=False)
+            return shares.groupBy("node").agg(*[F.sum(name).alias(name) for name in _FIGURES])
+
+        difficulties = minimise(questions.selectExpr("node", "0D AS value"), evaluate, TOLERANCE)
+        abilities = materialised(_with_best_abilities(results, difficulties, per_learner=True))
+
+    learners = pairs.groupBy("userid").agg(*totals).join(abilities, "userid")
+    kinds = {
+        "learner": learners.withColumn("item", F.col("userid").cast("string")),
+        "question": questions.join(difficulties, "node"),
+    }
+    return stacked("kind", kinds).select("kind", "item", *_COUNTS, F.exp("value").alias("strength"))
 
 
-def _sweep(results: DataFrame, few_questions: bool, values: DataFrame) -> DataFrame:
-    """Improve all abilities, then all difficulties. With few questions ``results`` never moves."""
-    # Shifting all values alike changes no probability, and the prior is best at a mean of 0.
-    mean = values.agg(F.avg("value")).first()[0]
-    values = values.select("node", F.col("value") - F.lit(mean))
-    abilities = values.where(f"node < {_FIRST_QUESTION}").toDF("learner", "a")
-    difficulties = values.where(f"node >= {_FIRST_QUESTION}").toDF("question", "b")
-    faced = results.join(F.broadcast(difficulties) if few_questions else difficulties, "question")
-    learners = _newton_step(faced.join(abilities.hint("shuffle_hash"), "learner"), "learner", "a", 1)
-    abilities = learners.selectExpr("node AS learner", "value AS a")
-    faced = faced.join(abilities.hint("shuffle_hash"), "learner")
-    return learners.union(_newton_step(faced, "question", "b", -1))
-
-
-def _newton_step(results: DataFrame, node: str, value: str, sign: int) -> DataFrame:
-    """One side's next values with the other side fixed; a move of at most 1 cannot overshoot far."""
-    chance = "1 / (1 + exp(b - a))"
-    slope = f"{sign} * sum(n_correct - n_attempts * {chance}) - {value}"
-    curvature = f"1 + sum(n_attempts * {chance} * (1 - {chance}))"
-    moved = f"{value} + greatest(least(({slope}) / ({curvature}), 1), -1)"
-    stepped = results.groupBy(node, value).agg(F.expr(moved), F.expr(curvature))
-    return stepped.drop(value).toDF("node", "value", "weight")
+def _in_blocks(results: DataFrame, blocks: int) -> DataFrame:
+    """Results grouped once and for all; they stay put while the difficulties can be broadcast."""
+    tasks = min(blocks, _TASKS_PER_CORE * results.sparkSession.sparkContext.defaultParallelism)
+    blocked = results.withColumn("block", F.pmod(F.hash("userid"), F.lit(blocks)))
+    return blocked.repartitionById(tasks, "block").sortWithinPartitions("block")
+
+
+def _with_best_abilities(results: DataFrame, difficulties: DataFrame, per_learner: bool) -> DataFrame:
+    """Each learner's best ``value``, or what each block then adds to its questions' figures."""
+
+    def solve_block(block: pa.Table) -> pa.Table:
+        userids, learner = np.unique(block["userid"].to_numpy(), return_inverse=True)
+        tried, right, difficulty = (block[name].to_numpy() for name in (*_COUNTS, "value"))
+        ability, move, limit = np.zeros(len(userids)), 0, 2.0
+        for _ in range(_MAX_NEWTON_STEPS):
+            odds = np.exp((ability[learner] - difficulty).clip(-700, 700))
+            success, failure = odds / (1 + odds), 1 / (1 + odds)
+            surplus = right * failure - (tried - right) * success
+            variance = tried * success * failure
+            stiffness = 1 + np.bincount(learner, variance)
+            step = (np.bincount(learner, surplus) - ability) / stiffness
+            if abs(step).max() < 1e-10:
+                break
+            # Newton steps can overshoot back and forth; each turn halves how far the next may go.
+            limit = np.where(step * move < 0, limit / 2, limit)
+            move = step.clip(-limit, limit)
+            ability += move
+        if per_learner:
+            return pa.table({"userid": userids, "value": ability})
+
+        nodes, question = np.unique(block["node"].to_numpy(), return_inverse=True)
+        prior_per_result = ability**2 / 2 / np.bincount(learner)
+        log_likelihood = right * np.log(success) + (tried - right) * np.log(failure)
+        figures = {
+            "loss": prior_per_result[learner] - log_likelihood,
+            "gradient": surplus - variance * step[learner],
+            "curvature": variance * (1 - variance / stiffness[learner]),
+        }
+        return pa.table({"node": nodes} | {k: np.bincount(question, v) for k, v in figures.items()})
+
+    blocks = results.join(difficulties, "node").groupBy("block")
+    if per_learner:
+        return blocks.applyInArrow(solve_block, "userid bigint, value double")
+    shares = blocks.applyInArrow(
+        solve_block, "node bigint, loss double, gradient double, curvature double"
+    )
+    prior = ("value * value / 2 AS loss", "value AS gradient", "1D AS curvature")
+    return shares.unionByName(difficulties.selectExpr("node", *prior))

@@ -1,8 +1,7 @@
-"""Repeating a step over a DataFrame of values until they no longer change."""
+"""Repeating a linear step over a DataFrame of values until they no longer change."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -20,8 +19,8 @@ def fixed_point(
 ) -> DataFrame:
     """The ``value`` of each ``node`` once a step moves none by more than ``tolerance``.
 
-    ``step`` maps ``node`` and ``value`` to the same and a ``weight``, which says how much an error
-    at that node matters. For values beyond 1 the tolerance is relative.
+    ``step`` maps ``node`` and ``value`` to the next values, which must be linear in them. For
+    values beyond 1 the tolerance is relative.
 
     Each iteration continues from the mix of its last results whose changes cancel best (Anderson
     acceleration; Walker and Ni, 2011). That turns thousands of steps on a badly conditioned problem
@@ -30,17 +29,13 @@ def fixed_point(
     Raises:
         ArithmeticError: If the values have not settled after ``MAX_ITERATIONS``.
     """
-    state, remembered, previous_length = start, 0, math.inf
+    state, remembered = start, 0
     for _ in range(MAX_ITERATIONS):
         stepped = step(state.select("node", "value")).withColumnRenamed("value", "result")
         changed = stepped.join(state, "node").selectExpr("*", "result - value AS change")
         state, largest, products = _stored_and_measured(changed, remembered)
         if largest <= tolerance:
             return state.selectExpr("node", "result AS value")
-        if products[0, 0] >= previous_length:
-            # The mix made things worse, so what is remembered no longer describes this region.
-            remembered, products = 0, products[:1, :1]
-        previous_length = products[0, 0]
         remembered = min(remembered + 1, _REMEMBERED_STEPS)
         state = _mixed(state, _shares(products), remembered)
     raise ArithmeticError(f"values still move by {largest} after {MAX_ITERATIONS} iterations")
@@ -50,7 +45,7 @@ def _stored_and_measured(state: DataFrame, remembered: int) -> tuple[DataFrame,
     """The state materialised, its largest change, and the inner products that the mix needs."""
     vectors = ["change", *(f"(change - change_{age})" for age in range(remembered))]
     upper = np.triu_indices(len(vectors))
-    sums = [f"sum(weight * {vectors[i]} * {vectors[j]})" for i, j in zip(*upper, strict=True)]
+    sums = [f"sum({vectors[i]} * {vectors[j]})" for i, j in zip(*upper, strict=True)]
     largest_change = "coalesce(max(abs(change) / greatest(abs(result), 1)), 0)"
     state, (largest, *totals) = materialised_with(state, largest_change, *sums)
     products = np.zeros((len(vectors), len(vectors)))

@@ -35,7 +35,7 @@ def page_totals(jumps: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     A new page takes its numerically smallest pair of neighbours.
     """
     # Two 32-bit ids in one number sort like the pair, and keep the aggregation hash-based.
-    pair = f"last_page_id * {2**32} + (next_page_id + {2**31})"
+    pair = f"shiftleft(last_page_id, 32) | (next_page_id + {2**31})"
     counts = jumps.groupBy("page_id").agg(F.expr(f"min({pair}) AS pair"), F.count("*").alias("num"))
     fresh = counts.selectExpr(
         "page_id",

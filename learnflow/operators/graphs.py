@@ -50,7 +50,7 @@ def solve_linear(
     def step(values: DataFrame) -> DataFrame:
         inflow = graph.carried_over(values).selectExpr("node", "weight * value AS given")
         given = graph.nodes.union(inflow).groupBy("node").agg(F.sum("given").alias("given"))
-        return graph.solved(given, solve).withColumn("weight", F.lit(1))
+        return graph.solved(given, solve)
 
     graph = _BlockedGraph(nodes, links, nodes_per_block)
     values = materialised(graph.solved(graph.nodes, solve))

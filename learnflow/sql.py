@@ -19,8 +19,17 @@ def load_sql(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name; estimates and models have none."""
+    return bool(_files_named(name))
+
+
+def _files_named(name: str) -> list[Path]:
+    return list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+
+
 def _with_dependencies(name: str) -> dict[str, str]:
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (path,) = _files_named(name)
     text = path.read_text(encoding="utf-8")
     parts: dict[str, str] = {}
     for listed in _USES.findall(text):

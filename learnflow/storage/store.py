@@ -281,7 +281,8 @@ class Store:
             names = self._files.names(f"{self.folder}/_commits")
             if names:
                 self._version = int(names[-1].removesuffix(".json"))
-                self._commit = self._files.read_json(f"{self.folder}/_commits/{names[-1]}")
+                stored = self._files.read_json(f"{self.folder}/_commits/{names[-1]}")
+                self._commit = Commit.from_json(stored)
         return self._commit
 
     def _release(self, written: set[str], in_use: set[str]) -> None:

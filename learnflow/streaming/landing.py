@@ -12,7 +12,7 @@ from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.archive import Archive, archive_lines, read_archives
 from learnflow.storage.store import BatchId, Transaction
 from learnflow.storage.workspace import job_folder
-from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, consume
+from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, consume, wait_for_all
 
 LANDING_RATE_CAP = 20
 
@@ -49,11 +49,11 @@ def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = Non
     """Archive what the landing group has not read of both topics, and read the archive back."""
     folder = job_folder(spark, "landing", output)
     base = f"{folder}/archive"
-    jobs = []
-    for topic in TOPIC_TABLES:
+
+    def start(topic: str) -> StreamJob:
         settings = catching_up(spark, topic, folder)
         resume_from(spark, settings.folder, data_dir, OFFSETS)
-        jobs.append(start_landing(spark, table_topic(data_dir, topic), base, settings))
-    for job in jobs:
-        job.wait()
+        return start_landing(spark, table_topic(data_dir, topic), base, settings)
+
+    wait_for_all(map(start, TOPIC_TABLES))
     return read_archives(spark, base, TOPIC_TABLES)

@@ -16,7 +16,7 @@ from learnflow.sources.text_files import read_lines
 from learnflow.sources.topics import ALL_REPLICAS, LEADER_ONLY, Topic
 from learnflow.storage.archive import read_archives
 from learnflow.streaming.landing import start_landing
-from learnflow.streaming.runner import catching_up
+from learnflow.streaming.runner import StreamJob, catching_up, wait_for_all
 
 # Who has to acknowledge the messages of each log's topic.
 ACKS = {
@@ -53,12 +53,12 @@ def land_topics(
     spark: SparkSession, topics: Sequence[Topic], base: str, folder: str, now: str
 ) -> None:
     """Archive all that is not yet landed under the day of ``now``; offsets stay in ``folder``."""
-    jobs = []
-    for topic in topics:
+
+    def start(topic: Topic) -> StreamJob:
         settings = replace(catching_up(spark, topic.name, folder), clock=lambda: now)
-        jobs.append(start_landing(spark, topic, base, settings, by_arrival=False))
-    for job in jobs:
-        job.wait()
+        return start_landing(spark, topic, base, settings, by_arrival=False)
+
+    wait_for_all(map(start, topics))
 
 
 def reconcile(spark: SparkSession, replays: Sequence[LogReplay], base: str) -> DataFrame:

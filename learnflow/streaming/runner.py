@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -156,6 +157,13 @@ class StreamJob:
             _log.info("committed batch %d to %s in %.1f s", number, self.store.folder, seconds)
 
 
+def wait_for_all(jobs: Iterable[StreamJob]) -> None:
+    """Wait until every job has ended, so that a failure leaves none of them running."""
+    with ExitStack() as waiting:
+        for job in jobs:
+            waiting.callback(job.wait)
+
+
 def upsert_changes(aggregated: DataFrame, table: Table, settings: JobSettings) -> StreamJob:
     """Start a job that mirrors a streaming aggregation in a table, writing the changed rows."""
 

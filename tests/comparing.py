@@ -1,14 +1,19 @@
-"""Comparing a Spark result with what DuckDB computes from the same tables."""
+"""Comparing a Spark result with literal rows, or with what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from learnflow.sql import load_sql
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with every table of a data folder as a view."""
@@ -19,6 +24,27 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    return run_sql(load_sql(name), data_dir).to_pandas()
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan: as it ran if the result has been collected, else as it would start."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any row order; doubles may differ by rounding."""
     actual = result.toArrow()
@@ -34,3 +60,9 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
             assert actual_row == expected_row, f"{actual_row} != {expected_row}"
     for name in set(actual.schema.names) - set(exact):
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=name)
+
+
+def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
+    """The chance that a positive example is scored above a negative one."""
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].mean() - (positives + 1) / 2) / negatives
