@@ -33,6 +33,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def parameters_of(job: Job) -> dict[str, object]:
+    """A job's optional parameters with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def _is_job(function: Callable) -> bool:
     leading = list(inspect.signature(function).parameters)[:2]
     return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")

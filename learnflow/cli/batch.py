@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import Action, ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
 from learnflow import schemas
-from learnflow.catalog import Job, all_jobs
+from learnflow.catalog import all_jobs, parameters_of
 from learnflow.cli import options
 from learnflow.cli.options import DEFAULT
 from learnflow.plans.archive import compact_archive, reprocess_pages
@@ -49,14 +48,7 @@ def add_commands(commands: Action) -> None:
     parser = options.add_command(commands, "run", _run)
     parser.add_argument("job", help="a name that the command 'jobs' lists")
     parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
-    parser.add_argument(
-        "--set",
-        type=options.assignment,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a parameter of the job, such as output=FOLDER; may be repeated",
-    )
+    options.add_assignments(parser, "--set", "a parameter of the job, such as output=FOLDER")
     _add_result_options(parser)
 
     parser = options.add_command(commands, "table", _table)
@@ -90,7 +82,7 @@ def _reprocess(args: Namespace) -> None:
 def _jobs(_: Namespace) -> None:
     """List the jobs that 'run' knows, with their parameters."""
     for name, job in all_jobs().items():
-        parameters = ", ".join(f"{key}={value}" for key, value in _defaults(job).items())
+        parameters = ", ".join(f"{key}={value}" for key, value in parameters_of(job).items())
         print(f"{name}({parameters})\n    {options.summary(job)}")
 
 
@@ -99,7 +91,7 @@ def _run(args: Namespace) -> None:
     job = all_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"there is no job {args.job}; the command 'jobs' lists them")
-    defaults, parameters = _defaults(job), {}
+    defaults, parameters = parameters_of(job), {}
     for name, text in args.set:
         if name not in defaults:
             raise SystemExit(f"{args.job} has no parameter {name}")
@@ -123,11 +115,6 @@ def _leftovers(args: Namespace) -> None:
     print(*Store(build_session("leftovers"), args.folder).unused_folders(), sep="\n")
 
 
-def _defaults(job: Job) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
-
-
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)

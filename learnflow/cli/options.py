@@ -40,14 +40,7 @@ def add_topic_options(parser: ArgumentParser, name: str | None) -> None:
     group.add_argument(
         "--partitions", type=int, default=TOPIC_PARTITIONS, help=f"how many it has {DEFAULT}"
     )
-    group.add_argument(
-        "--kafka-option",
-        type=assignment,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="passed on to the Kafka connector; may be repeated",
-    )
+    add_assignments(group, "--kafka-option", "passed on to the Kafka connector")
 
 
 def topic_of(args: Namespace, name: str | None = None, path: str | None = None) -> Topic:
@@ -104,22 +97,30 @@ def add_group_options(parser: ArgumentParser, name: str) -> None:
         help="take them from this database on the first run, and keep it current; "
         f"credentials are read from {' and '.join(DATABASE_VARIABLES.values())}",
     )
+    add_assignments(group, "--jdbc-option", "passed on to the JDBC connector")
 
 
 def database_of(args: Namespace) -> Database | None:
     """The database that the options name, if any."""
     if args.jdbc_url is None:
         return None
-    given = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
-    return Database(args.jdbc_url, given)
+    credentials = {
+        key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
+    }
+    return Database(args.jdbc_url, dict(args.jdbc_option) | credentials)
+
+
+def add_assignments(parser: ArgumentParser, flag: str, purpose: str) -> None:
+    """Add a repeatable option of the form ``NAME=VALUE``, which gives a list of pairs."""
 
+    def pair(text: str) -> tuple[str, str]:
+        name, equals, value = text.partition("=")
+        if not (name and equals):
+            raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+        return name, value
 
-def assignment(text: str) -> tuple[str, str]:
-    """An argument of the form ``NAME=VALUE``."""
-    name, equals, value = text.partition("=")
-    if not (name and equals):
-        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    return name, value
+    text = f"{purpose}; may be repeated"
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=text)
 
 
 def day(text: str) -> str:

@@ -20,6 +20,14 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group, with no column added or replaced."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def top_overall(rows: DataFrame, order: Sequence[Column | str], places: int) -> DataFrame:
     """The first ``places`` rows, numbered from 1 in ``place``, without sorting all of them."""
     leaders = rows.orderBy(*order).limit(places)

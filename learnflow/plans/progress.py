@@ -9,7 +9,7 @@ from learnflow.functions.addresses import UNKNOWN_PLACE
 from learnflow.operators import geo, parsing
 from learnflow.operators.mastery import QUESTIONS_PER_POINT, mastery_figures
 from learnflow.operators.quantiles import interpolated_quantile
-from learnflow.operators.ranking import top_per_group
+from learnflow.operators.ranking import first_per_group, top_per_group
 from learnflow.operators.running import sum_before
 from learnflow.schemas import POINT
 from learnflow.sources.tables import read_attempts, read_located_views
@@ -68,7 +68,7 @@ def mastery_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("userid", "province")
         .agg(F.count("*").alias("num"))
     )
-    homes = top_per_group(visits, ["userid"], geo.busiest_first(), 1).select("userid", "province")
+    homes = first_per_group(visits, ["userid"], geo.busiest_first()).drop("num")
     return (
         _course_totals(spark, data_dir)
         .join(homes, "userid", "left")

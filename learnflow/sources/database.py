@@ -47,16 +47,16 @@ class Database:
 
     def apply(self, spark: SparkSession, upserts: Sequence[Upsert]) -> None:
         """Make all upserts or none. The tables must exist; columns that they lack are left out."""
+        upserts = [self._fitted(upsert) for upsert in upserts]
         with self._connection(spark) as connection, ExitStack() as cleanup:
             run = cleanup.enter_context(closing(connection.createStatement())).executeUpdate
             quote = connection.getMetaData().getIdentifierQuoteString()
             statements = []
             for upsert in upserts:
                 staging = f"staging_{unique_name()}"
-                fitted = self._fitted(upsert)
-                self._load(staging, fitted)
+                self._load(staging, upsert)
                 cleanup.callback(run, f"DROP TABLE {staging}")
-                statements += _swap_statements(fitted, staging, quote)
+                statements += _swap_statements(upsert, staging, quote)
             with _transaction(connection):
                 for statement in statements:
                     run(statement)

@@ -1,15 +1,22 @@
-"""Log files as rows of one ``line`` each."""
+"""Log files as rows of one ``line`` each.
+
+What is written here reads back character for character. That takes care with one character:
+readers drop a byte order mark that opens a file, so a file whose first line starts with one is
+given an extra mark for the reader to drop.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_READ_PARTITIONS = 10
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 2**33
 
 
 def read_lines(
@@ -21,31 +28,50 @@ def read_lines(
     return lines.repartition(min_partitions) if too_few else lines
 
 
-def write_lines(
+def write_file_per_task(
     lines: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none"
 ) -> None:
-    """Write ``line`` to a new folder of text files that read back character for character.
+    """Write ``line`` to a new folder; all rows of a task must share their ``partition_by``."""
+    # Sorted here, the rows are not sorted again by the writer, so a task's first row stays first.
+    ordered = lines.sortWithinPartitions(*partition_by) if partition_by else lines
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    _writer(_with_extra_mark(ordered, opens_file), partition_by, compression).save(path)
 
-    Readers drop a byte order mark that opens a file. Lines that start with one therefore go to
-    files of their own, each of which opens with an extra mark for the reader to drop.
-    """
 
-    def save(rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*partition_by, "line").write.mode(mode).partitionBy(*partition_by)
-        writer.option("maxRecordsPerFile", 0).text(path, compression=compression)
+def write_lines(
+    lines: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none"
+) -> None:
+    """Write ``line`` to a new folder, however the rows are spread over tasks.
 
+    Which line opens a file is not known here, so the rare lines that start with a mark are left
+    out at first, and then written to files of their own.
+    """
     is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
     seen = Observation()
-    save(lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked), "error")
-    if seen.get["marked"]:
-        save(_with_opening_marks(lines.where(is_marked), partition_by), "append")
-
-
-def _with_opening_marks(lines: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    plain = lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked)
+    _writer(plain, partition_by, compression).save(path)
+    if not seen.get["marked"]:
+        return
     tasks = lines.sparkSession.sparkContext.defaultParallelism
-    spread = lines.withColumn("task", F.pmod(F.spark_partition_id(), F.lit(tasks)))
     place = F.row_number().over(Window.partitionBy("task", *partition_by).orderBy("line"))
-    numbered = spread.repartitionById(tasks, "task").withColumn("place", place)
-    mark = F.when(F.col("place") == 1, _BYTE_ORDER_MARK).otherwise("")
-    marked = numbered.withColumn("line", F.concat(mark, "line"))
-    return marked.sortWithinPartitions(*partition_by, "place")
+    numbered = (
+        lines.where(is_marked)
+        .withColumn("task", F.pmod(F.spark_partition_id(), F.lit(tasks)))
+        .repartitionById(tasks, "task")
+        .withColumn("place", place)
+        .sortWithinPartitions(*partition_by, "place")
+    )
+    marked = _with_extra_mark(numbered, F.col("place") == 1)
+    _writer(marked, partition_by, compression).mode("append").save(path)
+
+
+def _with_extra_mark(lines: DataFrame, opens_file: Column) -> DataFrame:
+    line = F.col("line")
+    needs_mark = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    return lines.withColumn("line", F.when(needs_mark, marked).otherwise(line))
+
+
+def _writer(lines: DataFrame, partition_by: Sequence[str], compression: str) -> DataFrameWriter:
+    writer = lines.select(*partition_by, "line").write.format("text").partitionBy(*partition_by)
+    return writer.options(compression=compression, maxRecordsPerFile=0)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from learnflow.functions.lookups import lookup_in
 from learnflow.functions.times import day_label
 from learnflow.operators.joins import stacked
-from learnflow.sources.text_files import write_lines
+from learnflow.sources.text_files import write_file_per_task, write_lines
 from learnflow.storage.files import Entry, Files, unique_name
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NOTE = "_note.json"
+_LAYOUT = {"partition_by": ["dt"], "compression": "snappy"}
 
 FilesByDay = dict[str, list[str]]
 
@@ -38,9 +40,8 @@ class Archive:
         self._last_append: str | None = None
 
     def days(self, first_day: str | None = None, last_day: str | None = None) -> list[str]:
-        """The days that have a folder, between two optional days that are both included."""
-        days = self._days_in(self.folder)
-        return [day for day in days if (first_day or day) <= day <= (last_day or day)]
+        """The days that have files, between two optional days that are both included."""
+        return self._days_in(self.folder, first_day, last_day)
 
     def files_of(self, day: str) -> list[Entry]:
         """The data files in a day's folder."""
@@ -57,7 +58,7 @@ class Archive:
         for change in self._changes("_compactions"):
             replaced = [name for names in self._note(change).values() for name in names]
             lines = lines.where(~F.concat_ws("/", "dt", "file").isin(replaced))
-            waiting = [f"dt={day}" for day in self._days_in(change) if day in days]
+            waiting = [f"dt={day}" for day in self._days_in(change, first_day, last_day)]
             unmoved.append(self._read(change, waiting))
         return reduce(DataFrame.unionByName, unmoved, lines).select("dt", "line")
 
@@ -65,8 +66,10 @@ class Archive:
         """Add rows of ``dt`` and ``line``. ``note`` is kept until this object's next append."""
         if self._last_append:
             self._files.remove(self._last_append)
+        draft = self._new_draft()
         # Few files per day instead of one per task and day; a large day is still split.
-        change = self._decide(self._draft(lines.hint("rebalance", "dt")), "_appends", note)
+        write_lines(lines.hint("rebalance", "dt"), draft, **_LAYOUT)
+        change = self._decide(draft, "_appends", note)
         self._move_in(change)
         self._last_append = change
 
@@ -101,14 +104,13 @@ class Archive:
         if not replaced:
             return
         old = self._read(self.folder, [f"dt={name}" for day in replaced for name in replaced[day]])
-        draft = self._draft(_regrouped(old, wanted))
+        draft = self._new_draft()
+        write_file_per_task(_regrouped(old, wanted), draft, **_LAYOUT)
         _require_same_lines(old, self._read(draft, [""]))
         self._finish_compaction(self._decide(draft, "_compactions", replaced))
 
-    def _draft(self, lines: DataFrame) -> str:
-        draft = self._files.new_path(f"{self.folder}/_drafts")
-        write_lines(lines, draft, partition_by=["dt"], compression="snappy")
-        return draft
+    def _new_draft(self) -> str:
+        return self._files.new_path(f"{self.folder}/_drafts")
 
     def _decide(self, draft: str, kind: str, note: Any) -> str:
         change = f"{self.folder}/{kind}/{unique_name()}"
@@ -137,8 +139,10 @@ class Archive:
     def _note(self, change: str) -> Any:
         return self._files.read_json(f"{change}/{_NOTE}")
 
-    def _days_in(self, folder: str) -> list[str]:
-        return [name.removeprefix("dt=") for name in self._files.names(folder)]
+    def _days_in(self, folder: str, first_day: str | None, last_day: str | None) -> list[str]:
+        days = (name.removeprefix("dt=") for name in self._files.names(folder))
+        wanted = (day for day in days if (first_day or day) <= day <= (last_day or day))
+        return [day for day in wanted if self._files.size(f"{folder}/dt={day}")]
 
     def _read(self, root: str, paths: Iterable[str]) -> DataFrame:
         paths = [f"{root}/{path}" for path in paths]
@@ -160,9 +164,12 @@ def read_archives(spark: SparkSession, base: str, topics: Iterable[str]) -> Data
 
 
 def _regrouped(lines: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
-    """Deal each day's old files out to its new ones; repeated lines cannot crowd one task."""
-    new_file = F.pmod(F.xxhash64("file"), lookup_in(files_per_day, F.col("dt")))
-    return lines.repartition(sum(files_per_day.values()), "dt", new_file)
+    """One task per new file. Copies of a line part by their old file, so they crowd no task."""
+    *firsts, tasks = accumulate(files_per_day.values(), initial=0)
+    first_task = lookup_in(dict(zip(files_per_day, firsts, strict=True)), F.col("dt"))
+    new_file = F.pmod(F.xxhash64("file", "line"), lookup_in(files_per_day, F.col("dt")))
+    task = (first_task + new_file).cast("int").alias("task")
+    return lines.select("dt", "line", task).repartitionById(tasks, "task")
 
 
 def _require_same_lines(old: DataFrame, new: DataFrame) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from learnflow.operators.joins import broadcast_if_small
-from learnflow.operators.ranking import top_per_group
+from learnflow.operators.ranking import first_per_group
 from learnflow.storage.files import Files
 
 MAX_LAYERS = 8
@@ -316,7 +316,7 @@ def _live(rows: DataFrame, table: Table) -> DataFrame:
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     """Each key's row in its newest layer, where a written row outranks a deletion."""
     order = [F.desc("_layer"), F.asc_nulls_first(_DELETED)]
-    return top_per_group(rows, table.key, order, 1).drop("place")
+    return first_per_group(rows, table.key, order)
 
 
 def _may_match(wanted: DataFrame, column: str) -> Column:

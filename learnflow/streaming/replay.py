@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from learnflow.functions.rates import or_zero
 from learnflow.operators.joins import stacked
 from learnflow.operators.lines import line_figures
 from learnflow.schemas import EXERCISE_TOPIC, PAGE_TOPIC, REGISTRATION_TOPIC, VIDEO_TOPIC
+from learnflow.session import concurrently
 from learnflow.sources.text_files import read_lines
 from learnflow.sources.topics import ALL_REPLICAS, LEADER_ONLY, Topic
 from learnflow.storage.archive import read_archives
@@ -38,9 +40,15 @@ class LogReplay:
 
 def publish_logs(spark: SparkSession, replays: Sequence[LogReplay]) -> None:
     """Publish every line unchanged, as one message. Returns once all are delivered, or raises."""
-    for log in replays:
-        acks = log.acks or ACKS.get(log.topic.name, ALL_REPLICAS)
-        log.topic.publish(read_lines(spark, log.path), acks)
+
+    def publish_to(topic: str) -> None:
+        for log in replays:
+            if log.topic.name == topic:
+                acks = log.acks or ACKS.get(topic, ALL_REPLICAS)
+                log.topic.publish(read_lines(spark, log.path), acks)
+
+    topics = {log.topic.name for log in replays}
+    concurrently(spark, *[partial(publish_to, topic) for topic in topics])
 
 
 def published_messages(spark: SparkSession, replays: Sequence[LogReplay]) -> DataFrame:

@@ -35,7 +35,10 @@ ODD_TIMES = [
     "2024-03-01 10:00:00 ",
     "soon",
 ]
-ODD_LINES = [None, "", " ", "\t", "﻿marked", "﻿", "nul\x00byte", "a b\x85c", '"q"']
+ODD_LINES = [
+    *[None, "", " ", "\t", '"quoted"', "nul\x00byte", "a\N{LINE SEPARATOR}b\N{NEXT LINE}c"],
+    *["\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}marked"],
+]
 NOT_OBJECTS = ["null", "7", '"text"', "[]", '[{"uid":"1"}]', '{"uid":"1"', "{}{}", "{} x", "{},{}"]
 ODD_ADDRESSES = [
     *["10.0.0.0", "10.0.0.9", "10.0.0.10", "10.0.1.5", "10.0.1.6", "010.000.000.001"],
@@ -123,7 +126,7 @@ def _pages(chance: random.Random) -> list[tuple]:
     odd = [
         *ODD_LINES,
         *NOT_OBJECTS,
-        *["{}", ' { "uid" : 5 } ', '{"UID":"1"}', '{"x":{"uid":"1"}}', r'{"uid":"1"}'],
+        *["{}", ' { "uid" : 5 } ', '{"UID":"1"}', '{"x":{"uid":"1"}}', r'{"uid":"\u0031"}'],
         *[page_line(uid=value) for value in [*ODD_INTEGERS, *NOT_INTEGERS, None, 7, False]],
         *[page_line(page=value) for value in [*ODD_INTEGERS, *NOT_INTEGERS, None, 0, 2.0, [2]]],
         *[page_line(value, 60, value) for value in ODD_INTEGERS],
