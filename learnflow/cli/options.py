@@ -120,7 +120,9 @@ def add_assignments(parser: ArgumentParser, flag: str, purpose: str) -> None:
         return name, value
 
     text = f"{purpose}; may be repeated"
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=text)
+    parser.add_argument(
+        flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=text
+    )
 
 
 def day(text: str) -> str:

@@ -77,7 +77,9 @@ def _in_blocks(results: DataFrame, blocks: int) -> DataFrame:
     return blocked.repartitionById(tasks, "block").sortWithinPartitions("block")
 
 
-def _with_best_abilities(results: DataFrame, difficulties: DataFrame, per_learner: bool) -> DataFrame:
+def _with_best_abilities(
+    results: DataFrame, difficulties: DataFrame, per_learner: bool
+) -> DataFrame:
     """Each learner's best ``value``, or what each block then adds to its questions' figures."""
 
     def solve_block(block: pa.Table) -> pa.Table:

@@ -77,7 +77,11 @@ def predict(model: Snapshot, attempts: DataFrame) -> DataFrame:
 def answer_correctness_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Train on the attempts that arrived before ``cutoff`` and predict all later ones."""
+    """Train on the attempts that arrived before ``cutoff`` and predict all later ones.
+
+    ``p_correct`` helps to pick questions of the right difficulty. The model is saved and the
+    predictions come from the saved copy; the quality table compares them with the overall rate.
+    """
     attempts, is_earlier = read_attempts(spark, data_dir), training.arrived_before(cutoff)
     store = Store(spark, job_folder(spark, "answer_correctness", output))
     with store.transaction() as change:

@@ -33,7 +33,11 @@ _FEATURES = ("idle_days", "unseen_days", "recent_practice", "recent_browsing", "
 def dropout_risk_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each learner's ``risk`` at the start of the day ``cutoff``, and whether they ``dropped``."""
+    """Score each learner's risk of doing no exercise for two weeks, so that tutors can step in.
+
+    One row per learner who practised before the day ``cutoff``, with whether they really
+    ``dropped``. The risks come from the saved model, and the quality table says how good they were.
+    """
     today = date.fromisoformat(cutoff)
     store = Store(spark, job_folder(spark, "dropout_risk", output))
     with cached(_learner_days(spark, data_dir)) as days, store.transaction() as change:
@@ -51,7 +55,8 @@ def dropout_risk_model(
             F.avg("risk").alias("mean_risk"),
             F.avg(F.col("dropped").cast("int")).alias("dropped_share"),
         )
-        training.report_quality(change, figures, training.ranking_quality(scored, "risk", "dropped"))
+        ranking = training.ranking_quality(scored, "risk", "dropped")
+        training.report_quality(change, figures, ranking)
     return store.read(RISKS)
 
 

@@ -77,7 +77,11 @@ def predict(model: Snapshot, jumps: DataFrame) -> DataFrame:
 def next_page_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Train on the jumps that arrived before ``cutoff`` and predict all later ones."""
+    """Train on the jumps that arrived before ``cutoff`` and predict all later ones.
+
+    ``predicted_page_id`` and its ``confidence`` serve prefetching; 0 stands for leaving. They come
+    from the saved model, and the quality table compares them with the commonest next page.
+    """
 
     def accuracy(guess: Column) -> Column:
         return F.avg((F.col("next_page_id") == guess).cast("int"))

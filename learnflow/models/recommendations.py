@@ -82,12 +82,13 @@ def most_popular_untried(tried: DataFrame) -> DataFrame:
 
 def _successor_votes(tried: DataFrame) -> DataFrame:
     course_path = Window.partitionBy("userid", "courseid").orderBy("first_at", "pointid")
+    moved_on = F.sum("count").over(Window.partitionBy(*POINT))
     successors = (
         tried.select(*POINT, F.lead("pointid").over(course_path).alias("successor"))
         .dropna()
         .groupBy(*POINT, "successor")
         .count()
-        .withColumn("chance", F.col("count") / (F.sum("count").over(Window.partitionBy(*POINT)) + 1))
+        .withColumn("chance", F.col("count") / (moved_on + 1))
     )
     points_since = F.rank().over(Window.partitionBy("userid").orderBy(F.desc("last_at"))) - 1
     voters = tried.withColumn("weight", F.pow(F.lit(_FADING), points_since))

@@ -31,7 +31,11 @@ SEGMENTS = Table(
 
 
 def learner_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Put every learner in one of five segments, and write each one's size and mean profile."""
+    """Put every learner in one of five segments, for addressing similar learners alike.
+
+    A profile is the standardised logarithms of attempts and active days, and the correct rate. The
+    ``segments`` table gets each segment's size and mean profile; the labels have no order.
+    """
     learners = materialised(
         read_attempts(spark, data_dir)
         .groupBy("userid")

@@ -57,7 +57,9 @@ def solve_linear(
     return values if graph.blocks == 1 else fixed_point(values, step, tolerance)
 
 
-def distances(nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
+def distances(
+    nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK
+) -> DataFrame:
     """The ``depth`` of each ``node``: the fewest links from one that ``is_start``, else null.
 
     ``links`` has one row for each ``source`` that leads to a ``node``.

@@ -13,10 +13,13 @@ from learnflow.storage.workspace import materialised
 
 
 def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household, classroom or sharing ring of every signed-in account.
+    """Group accounts that share devices, to find households, classrooms and shared logins.
 
-    Each account is linked to the smallest account on its device, the device's anchor. That
-    connects the same accounts as all pairs would, with one link per account and device.
+    One row per signed-in userid, with its cluster's smallest userid as ``cluster_id`` and the
+    cluster's numbers of accounts and devices. Chains of shared devices count at any length.
+
+    Each account is linked to the smallest account on its device, the device's anchor. That connects
+    the same accounts as all pairs would, with one link per account and device.
     """
     device = F.nullif("device_id", F.lit("")).alias("device")
     views = parsing.signed_in(read_views(spark, data_dir, ["uid", "device_id"]))

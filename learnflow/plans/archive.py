@@ -77,7 +77,12 @@ def landing_compaction(
     appends_per_day: int = 3,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Land the page log in a new archive in several appends, then compact every day."""
+    """Land the page log in a new archive in several appends, then compact every day.
+
+    Streaming appends leave many small files, which slow every later read. The result shows per day
+    that the lines are all still there, and the number of files before and after. To compact an
+    existing archive, call ``compact_archive``.
+    """
     archive = Archive(spark, job_folder(spark, "archive"), PAGE_TOPIC)
     load_archive(archive, read_table(spark, data_dir, "page_log"), appends_per_day)
     return compact_archive(archive, target_bytes)
@@ -90,7 +95,11 @@ def landing_reprocess(
     first_day: str | None = None,
     last_day: str | None = None,
 ) -> DataFrame:
-    """Land the page log in a new archive, then rebuild the daily page counts from there."""
+    """Land the page log in a new archive, then rebuild the daily page counts from there.
+
+    This is how figures are recomputed for days that the topic no longer holds. One row per day and
+    page, with its jumps and their running total. For an existing archive, call ``reprocess_pages``.
+    """
     archive = Archive(spark, job_folder(spark, "archive"), PAGE_TOPIC)
     load_archive(archive, read_table(spark, data_dir, "page_log"))
     store = Store(spark, job_folder(spark, DAILY_PAGES.name, output))

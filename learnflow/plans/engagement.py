@@ -24,7 +24,11 @@ DAILY_ACTIVITY = Table(
 
 
 def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's runs of consecutive study days, and the longest of them."""
+    """Each learner's runs of consecutive study days, for rewarding regular practice.
+
+    Days go by the device's clock, so offline work counts for the day it was done; answers without a
+    real time are left out. Of equally long streaks, ``longest_start`` names the earliest.
+    """
     attempts = parsing.timed(read_attempts(spark, data_dir))
     days = attempts.select("userid", day_of("answered_at").alias("day")).distinct()
     # Along a streak the day and its number rise together, so their difference names the streak.
@@ -44,7 +48,11 @@ def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per course and weekly intake, the share of learners who practise in each later week."""
+    """Per course and weekly intake, the share of learners who still practise in later weeks.
+
+    A learner's cohort is the week, from Monday, in which their first attempt in the course arrived.
+    ``week_no`` counts from 0, and a week in which no member practised has no row.
+    """
     monday = F.trunc(day_of("arrived_at"), "week").alias("week")
     weeks = read_attempts(spark, data_dir).select("courseid", "userid", monday).distinct()
     first_week = F.min("week").over(Window.partitionBy("courseid", "userid"))
@@ -63,9 +71,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_daily_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write exercises, views and plays per learner and day, replacing the days that the logs hold.
+    """Write exercises, page views and video plays as one row per learner and day.
 
-    Returns the whole table, which keeps the days that have since left the logs.
+    Attempts and views go by their arrival day, plays by the UTC day on which they start. A run
+    replaces the days that the logs hold and returns the whole table, which keeps the days that have
+    since left the logs.
     """
 
     def count_of(kind: str) -> Column:

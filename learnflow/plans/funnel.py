@@ -19,17 +19,30 @@ from learnflow.storage.workspace import job_folder
 
 
 def page_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each route of previous, current and next page is taken."""
+    """Count how often each route of previous, current and next page is taken.
+
+    Ids group by value, whether they were sent as numbers or as text. Resent lines count.
+    """
     return funnel.route_counts(read_jumps(spark, data_dir))
 
 
 def funnel_jump_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page totals and funnel conversion over the whole page log, ignoring what is stored."""
+    """Page totals and funnel conversion over the whole page log, ignoring what is stored.
+
+    This is the page table as it would be had it been built from this log alone. ``jump_rate`` is
+    ``100%`` for the home page, a whole percentage of the step before for the course and order
+    pages, and null elsewhere.
+    """
     return funnel.with_jump_rates(funnel.page_totals(read_jumps(spark, data_dir)))
 
 
 def page_count_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the unread jumps to the stored page table, refresh its rates, and return it."""
+    """Add the jumps that the page group has not read to the stored page table, and return it.
+
+    This catches up in one batch after an outage. A stored page keeps its neighbours, and the funnel
+    rates are refreshed even without new jumps. The offsets move with the table, so a rerun changes
+    nothing.
+    """
     store = resume_from(spark, job_folder(spark, "page_counts", output), data_dir, PAGES, OFFSETS)
     records = read_log(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
@@ -38,7 +51,11 @@ def page_count_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel by day, province and app, with every subtotal; null stands for all values."""
+    """Break the funnel down by day, province and app, to see where conversion is lost.
+
+    Every subtotal is included, with null standing for all values. The rates are unrounded fractions
+    of the step before: they may exceed 1, and are 0 where that step has no jumps.
+    """
     jumps = read_jumps(spark, data_dir, ["ip", "app_id"]).where(F.col("page_id").isin(*FUNNEL))
     # Counting first lets the cube copy segments eight times instead of jumps.
     segments = (
@@ -53,7 +70,10 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the learners who saw the home, course and order pages in that order.
+    """Count per day the learners who saw the home, course and order pages in that order.
+
+    Unlike the ratio of page totals, this follows people: each step must arrive strictly later than
+    the one before, on any device.
 
     A learner completed the funnel if any course view lies between their first home view and their
     last order view. That test joins by learner and hour, which spreads a busy account's day.
@@ -69,8 +89,12 @@ def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = shared(
         parsing.signed_in(read_jumps(spark, data_dir, ["uid"]))
         .where(F.col("page_id").isin(*FUNNEL))
-        .groupBy(day_of("arrived_at").alias("dt"), "userid", time_on(COURSE_PAGE).alias("course_at"))
-        .agg(F.min(time_on(HOME_PAGE)).alias("home_at"), F.max(time_on(ORDER_PAGE)).alias("order_at"))
+        .withColumns({"dt": day_of("arrived_at"), "course_at": time_on(COURSE_PAGE)})
+        .groupBy("dt", "userid", "course_at")
+        .agg(
+            F.min(time_on(HOME_PAGE)).alias("home_at"),
+            F.max(time_on(ORDER_PAGE)).alias("order_at"),
+        )
     )
     learners = (
         steps.groupBy("dt", "userid")

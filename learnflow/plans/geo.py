@@ -22,19 +22,31 @@ _PLACES = ("country", "province", "city")
 
 
 def view_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every view with the country, province, city and carrier of its address."""
+    """Attach country, province, city and carrier to every page view.
+
+    They come from the dictionary range that holds the view's IPv4 address. No view is lost: without
+    an address or a range, all four are ``'0'``.
+    """
     places = (*_PLACES, "isp")
     views = read_located_views(spark, data_dir, places=places)
     return views.select(*POSITION, "ip", "address", *places)
 
 
 def province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per province over the whole page log, ignoring what is stored."""
+    """Count the views of each province over the whole page log, ignoring what is stored.
+
+    Views with bad page ids count too, and all that cannot be located count under ``'0'``.
+    """
     return geo.province_totals(read_located_views(spark, data_dir))
 
 
 def province_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the unread views to the stored province totals, and show what that changed."""
+    """Add the views that the page group has not read to the stored province totals.
+
+    One row per province on either side, with its total before (``stored_num``), the views added
+    (``batch_num``) and the total now stored. The offsets move with the table, so a rerun adds
+    nothing.
+    """
     before, after = _catch_up_provinces(spark, data_dir, output)
     earlier = before.read(PROVINCES).withColumnRenamed("num", "stored_num")
     stored_num = or_zero("stored_num")
@@ -47,13 +59,21 @@ def province_merge(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def province_top3(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the unread views to the stored totals, and publish the three busiest provinces."""
+    """Add the unread views to the stored totals, and publish the three busiest provinces.
+
+    The ranking is replaced as a whole, so a dashboard never finds it empty. Ties go to the smaller
+    name, and the unknown province competes like any other.
+    """
     _, after = _catch_up_provinces(spark, data_dir, output)
     return after.read(TOP_PROVINCES)
 
 
 def unlocated_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of 256 addresses that send views and that the dictionary does not cover."""
+    """List the address blocks that the dictionary does not cover, to show where to extend it.
+
+    One row per block of 256 addresses, with its uncovered views and addresses. Views without a
+    valid address, and addresses in a range of unknown province, are left out.
+    """
     views = read_located_views(spark, data_dir, places=())
     unknown = views.where("address IS NOT NULL AND NOT is_located")
     addresses = unknown.groupBy("address").agg(F.count("*").alias("n_views"))
@@ -63,7 +83,11 @@ def unlocated_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, devices and learners by country, province and city, exact at every level."""
+    """Report views, devices and signed-in learners by country, province and city.
+
+    Subtotals have null in the columns summed over. Devices and learners are counted exactly at
+    every level, so a subtotal can be below the sum of its rows.
+    """
     device = F.nullif("device_id", F.lit("")).alias("device")
     # Counting first lets the roll-up copy visitors instead of views.
     visitors = (
@@ -79,7 +103,11 @@ def geo_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempt_province_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attempt with the province and app of its learner's last view before it."""
+    """Tag every attempt with the province and app that its learner last browsed from.
+
+    Exercise lines carry no address, so the learner's last view at or before the attempt stands in,
+    however old it is. Without one, ``viewed_at``, ``province`` and ``app_id`` are null.
+    """
     at = epoch_micros(F.col("arrived_at")).alias("at")
     view = F.struct("arrived_at", *POSITION, "province", "app_id").alias("match")
     attempts = read_attempts(spark, data_dir).select(*POSITION, "userid", at)

@@ -32,29 +32,47 @@ VIDEO_QUARANTINE = Table(
 
 
 def qz_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable exercise record as a typed attempt."""
+    """Turn every usable exercise record into a typed attempt, with its position in the topic.
+
+    The ids become numbers; question, outcome and time stay as they were sent. Every other record is
+    in ``qz_rejects``.
+    """
     return read_attempts(spark, data_dir).select(*POSITION, *EXERCISE_FIELDS, "is_correct")
 
 
 def qz_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the exercise records that are no attempt, and return the quarantine table."""
+    """Quarantine the exercise records that are no attempt, and return the quarantine table.
+
+    Each keeps its position and raw value so that it can be traced. The reason is ``arity`` without
+    exactly six fields, else ``bad_int``. A rerun adds no copies.
+    """
     rejects = parsing.exercise_rejects(_checked_exercises(spark, data_dir))
     return _quarantine(rejects, EXERCISE_QUARANTINE, output)
 
 
 def page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page record that holds a JSON object, with its seven fields as text."""
+    """Turn every page record that holds a JSON object into a view with seven text fields.
+
+    An absent or null field is empty, and page ids are not checked yet.
+    """
     return read_views(spark, data_dir, PAGE_FIELDS).select(*POSITION, *PAGE_FIELDS)
 
 
 def page_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the page records that are no jump, and return the quarantine table."""
+    """Quarantine the page records that cannot count toward the funnel, and return that table.
+
+    The reason is ``blank``, ``malformed_json`` or ``bad_int``. Records of the last kind are still
+    views and ``counts_for_province`` says so. A rerun adds no copies.
+    """
     rejects = parsing.page_rejects(_checked_pages(spark, data_dir))
     return _quarantine(rejects, PAGE_QUARANTINE, output)
 
 
 def learn_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every valid video line as a typed play; the other lines are quarantined."""
+    """Turn every valid video line into a typed play, and quarantine the other lines.
+
+    Repeated lines give repeated plays. The log is parsed once for both outputs.
+    """
     columns = (*PLAY_COLUMNS, "file_name", "reason", "if(reason IS NULL, NULL, line) AS line")
     checked = materialised(_checked_plays(spark, data_dir).selectExpr(*columns))
     _quarantine_video_lines(checked, output)
@@ -70,7 +88,11 @@ def learn_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and arrival day, how many records were usable and why the others were not."""
+    """Report per topic and day how many records were usable, to notice a broken sender.
+
+    One row per ``outcome``, which is ``ok`` or a reason for rejection, with its ``share`` of the
+    topic's records that arrived that day.
+    """
     outcome = (day_of("arrived_at").alias("dt"), F.coalesce("reason", F.lit("ok")).alias("outcome"))
     topics = {
         EXERCISE_TOPIC: _checked_exercises(spark, data_dir).select(*outcome),
@@ -83,7 +105,10 @@ def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that were delivered more than once and so inflate the mastery totals."""
+    """List the answers that were delivered more than once and so inflate the mastery totals.
+
+    Copies agree in all six fields, wherever and whenever they arrived. One row per set of copies.
+    """
     return (
         read_attempts(spark, data_dir)
         .groupBy(*EXERCISE_FIELDS)
@@ -97,7 +122,11 @@ def resent_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day, exact percentiles of the seconds from an answer to its arrival."""
+    """Measure how long answers take to arrive, which tells how late the jobs must accept them.
+
+    One row per arrival day, with exact percentiles of the delay in whole seconds. A negative delay
+    means a device clock that runs ahead; attempts without a real time are only counted.
+    """
     delay, n = F.col("delay"), F.col("n")
     answered_at = device_time(F.col("createtime"))
     delays = read_attempts(spark, data_dir).select(

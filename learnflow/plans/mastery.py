@@ -38,7 +38,11 @@ def mastery_backfill(
     run_time: str = DEFAULT_RUN_TIME,
     questions_per_point: int = QUESTIONS_PER_POINT,
 ) -> DataFrame:
-    """Write a new detail table from the whole exercise log, ignoring what is stored."""
+    """Write a new detail table from the whole exercise log, ignoring what is stored.
+
+    Use it to start over, or after changing ``questions_per_point``. One row per learner and point
+    with the mastery figures, resent answers included, and the smallest ``createtime`` text.
+    """
     figures = mastery_figures(read_attempts(spark, data_dir), questions_per_point)
     store = Store(spark, job_folder(spark, "mastery_backfill", output))
     with store.transaction() as change:
@@ -65,7 +69,12 @@ def question_history_backfill(
 def question_history_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Merge the unread attempts into the stored question lists, and return that table."""
+    """Merge the attempts that the mastery group has not read into the stored question lists.
+
+    Returns the whole history table. A list that the backlog touches becomes the sorted union of its
+    old and new ids; all other rows stay as stored. The offsets move with the table, so a rerun
+    changes nothing.
+    """
     folder = job_folder(spark, "question_history", output)
     store = resume_from(spark, folder, data_dir, HISTORY, OFFSETS)
     records = read_log(spark, data_dir, "qz_log")
@@ -81,9 +90,11 @@ def mastery_detail_upsert(
     run_time: str = DEFAULT_RUN_TIME,
     questions_per_point: int = QUESTIONS_PER_POINT,
 ) -> DataFrame:
-    """Add the unread attempts to the stored mastery totals, and return that table.
+    """Add the attempts that the mastery group has not read to the stored mastery totals.
 
-    The history is brought forward with it, since the next run counts questions from there.
+    This catches up in one batch after an outage, and returns the whole detail table. Rates are
+    recomputed only for the keys that the backlog touches. The history and the offsets move with the
+    table, since the next run starts from them.
     """
     folder = job_folder(spark, "mastery_detail", output)
     store = resume_from(spark, folder, data_dir, HISTORY, DETAIL, OFFSETS)
@@ -95,7 +106,12 @@ def mastery_detail_upsert(
 
 
 def mastery_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys at which the stored history and detail contradict each other or the formulas."""
+    """Find the keys at which the stored mastery tables contradict each other or the formulas.
+
+    One row per key and ``problem``: ``no_detail`` or ``no_history`` for a key in one table only,
+    ``count_mismatch`` if ``qz_count`` is not the length of the question list, and ``rate_mismatch``
+    if a rate does not follow from the counts.
+    """
 
     def is_off(name: str, expected: Column) -> Column:
         return F.abs(F.col(name) - expected) > _RATE_TOLERANCE
@@ -120,9 +136,11 @@ def mastery_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mastery_daily_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mastery table as it stood after each arrival day, as rows with a period of validity.
+    """Give the mastery table a dated history, so that any past day can be looked up.
 
-    Both windows run over daily totals, so they see at most one row per calendar day.
+    One row per learner, point and arrival day with attempts. Its figures cover everything up to
+    ``valid_from`` and hold until ``valid_to``, excluded, which is null in the latest row. Both
+    windows run over daily totals, so they see at most one row per calendar day.
     """
     question_days = (
         read_attempts(spark, data_dir)

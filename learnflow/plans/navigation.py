@@ -14,6 +14,7 @@ from learnflow.storage.workspace import materialised
 DAMPING = 0.85
 
 _TOLERANCE = 1e-11
+_WITHIN_SITE = "source > 0 AND node > 0"
 
 
 def page_transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def page_importance(spark: SparkSession, data_dir: str, damping: float = DAMPING
     add the same to every page, so they are set to 1 and the scores are scaled afterwards.
     """
     moves = materialised(_transitions(spark, data_dir).toDF("source", "node", "num"))
-    links = moves.where("source > 0 AND node > 0").withColumn("weight", damping * _share_of("source"))
+    links = moves.where(_WITHIN_SITE).withColumn("weight", damping * _share_of("source"))
     scores = solve_linear(_pages_in(moves).withColumn("given", F.lit(1)), links, _TOLERANCE)
     total = scores.agg(F.sum("value")).scalar()
     return scores.select(F.col("node").alias("page_id"), (F.col("value") / total).alias("score"))
@@ -48,7 +49,8 @@ def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame
     jumps lead. It is exactly 0 where no chain of moves gets there.
     """
     node = F.col("node")
-    moves = materialised(_transitions(spark, data_dir).toDF("node", "source", "num").where(node > 0))
+    moves = _transitions(spark, data_dir).toDF("node", "source", "num")
+    moves = materialised(moves.where(node > 0))
     pages = moves.groupBy(node).agg(F.sum("num").alias("n_jumps"))
     # Staying on a page changes no chance, and leaving such moves out speeds up the solver.
     onward = moves.where((node != F.col("source")) & (node != ORDER_PAGE))
@@ -67,7 +69,7 @@ def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     previous, page, following = ROUTE
     both_moves = F.stack(F.lit(2), previous, page, page, following).alias("source", "node")
     moves = materialised(read_jumps(spark, data_dir).select(both_moves).distinct())
-    links = moves.where("source > 0 AND node > 0")
+    links = moves.where(_WITHIN_SITE)
     depths = distances(_pages_in(moves).withColumn("is_start", F.col("node") == HOME_PAGE), links)
     nearest = (
         links.where(F.col("node") != HOME_PAGE)

@@ -39,7 +39,11 @@ _PARTITION = ["topic", "partition_id"]
 
 
 def offset_commit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Move every job's group to the end of its topics, and return the offset table."""
+    """Move every job's consumer group to the end of its topics, and return the offset table.
+
+    A partition's offset becomes one above its last record, usable or not. No offset moves
+    backwards, and the rows of other groups stay.
+    """
     reached = [
         offsets_after(read_table(spark, data_dir, TOPIC_TABLES[topic]), group, topic)
         for group, topic in READERS
@@ -51,7 +55,12 @@ def offset_commit(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each group would resume, how far behind it is, and whether its offset is usable."""
+    """Show where each consumer group would resume and how far behind it is, before a restart.
+
+    One row per group, topic and partition. ``status`` is ``empty`` without records, ``fresh``
+    without a stored offset, ``expired`` or ``ahead`` if that offset lies before or beyond the
+    records, and else ``ok``.
+    """
     records = read_records(spark, data_dir)
     stored = read_table(spark, data_dir, OFFSETS.name).where(F.col("topic").isin(*TOPIC_TABLES))
     until, first, end = F.col("until_offset"), F.col("first_offset"), F.col("end_offset")
@@ -89,7 +98,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets missing from each topic partition, to trace lost records."""
+    """Find the runs of offsets missing from each topic partition, to trace lost records.
+
+    One row per run between two records, both ends included.
+    """
     gaps = missing_runs(read_records(spark, data_dir), _PARTITION, "msg_offset")
     return gaps.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
 

@@ -16,7 +16,11 @@ from learnflow.sources.tables import read_attempts, read_located_views
 
 
 def course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's mastery rolled up to one row per course."""
+    """Roll each learner's mastery up to one row per course, for their progress page.
+
+    Only attempted points count. A point is completed once it has had its full number of different
+    questions.
+    """
     return _course_totals(spark, data_dir).select(
         "userid",
         "courseid",
@@ -30,21 +34,30 @@ def course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The learners with the greatest summed mastery in each course."""
+    """Rank the learners with the most mastery in each course.
+
+    A ``score`` is the sum of the learner's mastery rates there. Ties go to the smaller userid.
+    """
     best_first = [_for_ranking("score").desc(), "userid"]
     leaders = top_per_group(_course_totals(spark, data_dir), ["courseid"], best_first, places)
     return leaders.select("courseid", "place", "userid", "n_points", "score")
 
 
 def weakest_points(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The attempted points that each learner has mastered least, for revision."""
+    """Give every learner the attempted points that they have mastered least, for revision.
+
+    Points of all courses compete. Ties go to the smaller course, then to the smaller point.
+    """
     figures = mastery_figures(read_attempts(spark, data_dir))
     weakest = top_per_group(figures, ["userid"], [_for_ranking("mastery_rate"), *POINT], places)
     return weakest.select("userid", "place", *POINT, "qz_sum", "mastery_rate")
 
 
 def point_mastery_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How mastery of each point is spread over its learners: mean and exact quartiles."""
+    """Show teachers how mastery of each knowledge point is spread over its learners.
+
+    One row per point, with the mean and the exact, interpolated quartiles of its learners' rates.
+    """
     rate = F.col("mastery_rate")
     counts = (
         mastery_figures(read_attempts(spark, data_dir))
@@ -61,7 +74,10 @@ def point_mastery_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mastery_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mastery per course and home province, the known province a learner browses from most."""
+    """Compare mastery in each course between the learners' home provinces.
+
+    A learner's home is the known province that they browse from most, or ``'0'`` if there is none.
+    """
     views = parsing.signed_in(read_located_views(spark, data_dir, ["uid"]))
     visits = (
         views.where(F.col("province") != UNKNOWN_PLACE)

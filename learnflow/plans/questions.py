@@ -48,7 +48,11 @@ def question_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correct rate per course at a learner's 1st, 2nd to 3rd, 4th to 7th... try on a point."""
+    """Show per course how the correct rate changes as learners keep practising a point.
+
+    A learner's answers on a point are numbered by the device's clock and put in bands that double:
+    the 1st, the 2nd to 3rd, the 4th to 7th and so on. ``band_start`` is a band's first number.
+    """
     number = F.col("answers_before") + 1
     top_bit = F.length(F.bin(number)) - 1
     band_start = F.call_function("shiftleft", F.lit(1).cast("bigint"), top_bit)
@@ -64,7 +68,10 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The questions whose latest answer, by the device's clock, a learner still has wrong."""
+    """List each learner's questions whose latest answer is still wrong, for a revision list.
+
+    The latest answer goes by the device's clock, so an old one that arrives late overrides nothing.
+    """
     return (
         parsing.timed(read_attempts(spark, data_dir))
         .groupBy("userid", *QUESTION)

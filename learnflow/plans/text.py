@@ -10,6 +10,9 @@ from learnflow.sources.tables import read_table
 
 
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its leading digits and its full stops."""
+    """Strip every document of the digits that open it and of its full stops.
+
+    This removes list numbering such as ``12.``. A full stop that is the very first character stays.
+    """
     documents = read_table(spark, data_dir, "documents")
     return documents.select("doc_id", strip_numbering(F.col("text")).alias("cleaned"))

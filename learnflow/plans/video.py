@@ -11,7 +11,11 @@ from learnflow.sources.tables import read_plays
 
 
 def video_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewers and watching time per chapter and kind of device; a resent play counts once."""
+    """Report viewers and watching time per courseware chapter and kind of device.
+
+    ``wall_ms`` is the time spent and ``content_s`` the video covered, rewatched parts included. A
+    play that was sent twice counts once.
+    """
     plays = read_plays(spark, data_dir).select(*PLAY_COLUMNS).distinct()
     return plays.groupBy("edutypeid", "subjectid", "cwareid", "chapterid", "sourcetype").agg(
         F.count("*").alias("n_plays"),

@@ -15,7 +15,11 @@ from learnflow.storage.workspace import materialised
 
 
 def entry_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces, length and conversion of visits, by the page on which they began."""
+    """Compare the pages where visits begin, to see which make good landing pages.
+
+    One row per entry page: its visits, those of a single jump (``n_bounces``), those that touch the
+    order page (``n_converted``), and their mean length in jumps and in seconds.
+    """
     sessions = merge_sessions(session_fragments(read_jumps(spark, data_dir, ["device_id"])))
     seconds = seconds_between(F.col("first.arrived_at"), F.col("last.arrived_at"))
     return sessions.groupBy(F.col("first.page_id").alias("entry_page_id")).agg(

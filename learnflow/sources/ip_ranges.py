@@ -27,8 +27,9 @@ def read_ip_ranges(spark: SparkSession, path: str) -> DataFrame:
     lo, hi = ipv4_address(first), ipv4_address(last)
     is_range = (lo <= hi) & (F.size(F.split(region, r"\|")) == len(REGION_FIELDS))
     fault = F.when(is_range, None).otherwise(line)
-    parsed = spark.read.text(path).where(~is_blank(line)).select(lo, hi, region, fault)
-    ranges, (bad_line,) = materialised_with(parsed.toDF("lo", "hi", "region", "fault"), "min(fault)")
+    lines = spark.read.text(path).where(~is_blank(line))
+    parsed = lines.select(lo, hi, region, fault).toDF("lo", "hi", "region", "fault")
+    ranges, (bad_line,) = materialised_with(parsed, "min(fault)")
     if bad_line is not None:
         raise ValueError(f"{path} holds a line that is no address range: {bad_line!r}")
     return ranges.drop("fault")

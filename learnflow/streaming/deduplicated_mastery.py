@@ -44,7 +44,10 @@ def start_deduplicated_mastery(
 def stream_mastery_dedup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the exercise log into mastery figures that ignore resent answers."""
+    """Stream the exercise log into mastery figures in which a resent answer counts once.
+
+    Copies agree in all six fields, and are recognised across batches, partitions and restarts.
+    """
     settings = catching_up(spark, MASTERY.name, output)
     job = start_deduplicated_mastery(stream_table(spark, data_dir, "qz_log"), settings)
     return job.wait().read(MASTERY)

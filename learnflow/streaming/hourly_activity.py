@@ -47,7 +47,11 @@ def start_hourly_activity(exercises: DataFrame, settings: JobSettings) -> Stream
 def stream_hourly_course_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the exercise log into attempts, learners and correct rate per course and hour."""
+    """Stream the exercise log into attempts, learners and correct rate per course and hour.
+
+    An answer belongs to the hour on its device's clock, so offline work corrects past hours when it
+    arrives. Learners are counted exactly.
+    """
     settings = catching_up(spark, HOURLY_ACTIVITY.name, output)
     job = start_hourly_activity(stream_table(spark, data_dir, "qz_log"), settings)
     return job.wait().read(HOURLY_ACTIVITY)

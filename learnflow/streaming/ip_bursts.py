@@ -58,7 +58,11 @@ def start_ip_bursts(
 def stream_ip_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, min_views: int = BURST_VIEWS
 ) -> DataFrame:
-    """Stream the page log into the minutes in which one address sent a burst of views."""
+    """Stream the page log into alerts for addresses that send a burst of views in one minute.
+
+    One row per ``ip`` text and minute with at least ``min_views``. Its numbers of devices and of
+    signed-in views tell a classroom from a crawler.
+    """
     settings = catching_up(spark, BURSTS.name, output)
     job = start_ip_bursts(stream_table(spark, data_dir, "page_log"), settings, min_views)
     return job.wait().read(BURSTS)

@@ -46,7 +46,11 @@ def start_landing(
 
 
 def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive what the landing group has not read of both topics, and read the archive back."""
+    """Archive what the landing group has not read of the exercise and page topics.
+
+    Returns what the archive then holds: ``topic``, arrival day ``dt`` and ``line``. Every value
+    lands exactly once and unchanged, whether or not it can be parsed; a null value is no line.
+    """
     folder = job_folder(spark, "landing", output)
     base = f"{folder}/archive"
 

@@ -49,7 +49,11 @@ def mastery_overview(tables: Snapshot) -> DataFrame:
 
 
 def mastery_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Resume the mastery job from the stored offsets and totals and run it to the log's end."""
+    """Resume the mastery job from the stored offsets and totals and run it to the log's end.
+
+    Returns every row of the detail table with its question list. Keys without new attempts keep
+    what was stored, and unusable records go to the quarantine table.
+    """
     settings = catching_up(spark, "mastery", output)
     resume_from(spark, settings.folder, data_dir, *STORED_TABLES)
     job = start_mastery(spark, table_topic(data_dir, EXERCISE_TOPIC), settings)

@@ -60,7 +60,11 @@ def start_milestones(
 def stream_mastery_milestones(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the exercise log into the milestones that learners have reached."""
+    """Stream the exercise log into the milestones that learners have reached, for badges.
+
+    One row per learner, point and milestone. ``reached_at`` goes by arrival, so a record that is
+    read late may move it earlier.
+    """
     settings = catching_up(spark, MILESTONES.name, output)
     job = start_milestones(stream_table(spark, data_dir, "qz_log"), settings)
     return job.wait().read(MILESTONES)

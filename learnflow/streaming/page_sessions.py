@@ -71,7 +71,10 @@ def session_overview(tables: Snapshot) -> DataFrame:
 def stream_page_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the page log into visits per device."""
+    """Stream the page log into visits per device, those still open included.
+
+    A pause of more than half an hour starts a new visit. Jumps without a device id are left out.
+    """
     settings = catching_up(spark, SESSIONS.name, output)
     job = start_page_sessions(stream_table(spark, data_dir, "page_log"), settings)
     return session_overview(job.wait().snapshot())

@@ -62,7 +62,11 @@ def page_overview(tables: Snapshot) -> DataFrame:
 
 
 def page_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Resume the page job from the stored offsets and totals and run it to the log's end."""
+    """Resume the page job from the stored offsets and totals and run it to the log's end.
+
+    Returns the rows of the page table, the province table and the top three, each under its table's
+    name in ``target`` and its key in ``item``.
+    """
     settings = catching_up(spark, "pages", output)
     resume_from(spark, settings.folder, data_dir, *STORED_TABLES)
     ip_ranges = read_table(spark, data_dir, "ip_range")

@@ -60,7 +60,11 @@ def _rank_changed_windows(change: Transaction, counts: DataFrame) -> None:
 def stream_province_sliding_top3(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the page log into the top provinces of each sliding hour."""
+    """Stream the page log into the three busiest provinces of each sliding hour.
+
+    Windows start every quarter of an hour and go by arrival. A window is ranked anew whenever one
+    of its counts changes; ties go to the smaller name.
+    """
     job = start_sliding_provinces(
         stream_table(spark, data_dir, "page_log"),
         read_table(spark, data_dir, "ip_range"),

@@ -47,6 +47,10 @@ def start_tail(records: DataFrame, settings: JobSettings, console_rows: int = 0)
 
 
 def topic_debug_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the exercise log and return what the tail shows of it, slot by slot."""
+    """Stream the exercise log and return what the tail shows of it, slot by slot.
+
+    These are the first ten records, by position, of every three seconds of arrival time, whether or
+    not they are usable.
+    """
     job = start_tail(stream_table(spark, data_dir, "qz_log"), catching_up(spark, TAIL.name, output))
     return job.wait().read(TAIL)

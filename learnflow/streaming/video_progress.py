@@ -60,7 +60,12 @@ def _add_plays(change: Transaction, plays: DataFrame) -> None:
 def stream_video_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the video log into each learner's progress through each video."""
+    """Stream the video log into each learner's progress through each video.
+
+    ``covered_s`` is the length of all that was played at least once, in ``n_stretches`` separate
+    stretches. ``furthest_s`` and ``last_te`` say how far the learner got and when they last
+    watched.
+    """
     settings = catching_up(spark, PROGRESS.name, output)
     job = start_video_progress(stream_table(spark, data_dir, "course_learn_log"), settings)
     return job.wait().read(PROGRESS)

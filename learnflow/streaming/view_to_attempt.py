@@ -76,7 +76,7 @@ def _with_next_attempt(views: DataFrame, attempts: DataFrame) -> DataFrame:
     arrived_at, viewed_at, match = F.col("arrived_at"), F.col("viewed_at"), F.col("match")
     matched = asof_join(
         views.withColumn("at", -epoch_micros(viewed_at)),
-        attempts.select("userid", (-epoch_micros(arrived_at)).alias("at"), arrived_at.alias("match")),
+        attempts.withColumns({"at": -epoch_micros(arrived_at), "match": arrived_at}),
         ["userid"],
     )
     return matched.withColumn("next_attempt_at", F.when(match <= viewed_at + F.lit(REACH), match))
@@ -85,7 +85,11 @@ def _with_next_attempt(views: DataFrame, attempts: DataFrame) -> DataFrame:
 def stream_view_to_attempt(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream both logs into the first attempt, if any, that followed each course page view."""
+    """Stream both logs into the first attempt, if any, that followed each course page view.
+
+    One row per signed-in jump on the course page. ``first_attempt_at`` is null unless that
+    learner's attempt arrives within half an hour, both ends included.
+    """
     job = start_view_to_attempt(
         stream_table(spark, data_dir, "page_log"),
         stream_table(spark, data_dir, "qz_log"),

@@ -18,7 +18,7 @@ def fit_by_newton(data_dir):
     attempts = stated("attempts", data_dir).astype({"userid": str, "courseid": str, "pointid": str})
     attempts["question"] = attempts.courseid + ":" + attempts.pointid + ":" + attempts.questionid
     pairs = attempts.groupby(["userid", "question"]).is_correct.agg(["size", "sum"]).reset_index()
-    learners, questions = (pd.get_dummies(pairs[name], dtype=int) for name in ("userid", "question"))
+    learners, questions = (pd.get_dummies(ids, dtype=int) for ids in (pairs.userid, pairs.question))
     design = pd.concat({"learner": learners, "question": -questions}, axis=1)
     signs, tried, right = design.to_numpy(), pairs["size"].to_numpy(), pairs["sum"].to_numpy()
     values = np.zeros(signs.shape[1])

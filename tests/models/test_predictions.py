@@ -68,9 +68,10 @@ def test_the_next_page_is_predicted_better_than_by_the_commonest(spark, samples,
 
     scored = as_pandas(next_page.next_page_model(spark, data_dir, str(tmp_path)))
 
+    commonest = jumps.next_page_id[~is_later].mode()[0]
     quality = {
         "accuracy": (scored.next_page_id == scored.predicted_page_id).mean(),
-        "baseline_accuracy": (scored.next_page_id == jumps.next_page_id[~is_later].mode()[0]).mean(),
+        "baseline_accuracy": (scored.next_page_id == commonest).mean(),
     }
     assert len(scored.merge(jumps[is_later], on=POSITION)) == len(scored) == is_later.sum()
     assert quality["accuracy"] >= quality["baseline_accuracy"] + 0.08
@@ -91,8 +92,9 @@ def test_learners_who_drop_out_get_higher_risks(spark, samples, tmp_path):
     attempts = stated("attempts", data_dir)
     days = (attempts.arrived_at - pd.Timestamp(dropout.DEFAULT_CUTOFF)).dt.days
 
-    risks = as_pandas(dropout.dropout_risk_model(spark, data_dir, str(tmp_path))).set_index("userid")
+    result = dropout.dropout_risk_model(spark, data_dir, str(tmp_path))
 
+    risks = as_pandas(result).set_index("userid")
     assert risks.n_attempts.to_dict() == attempts.userid[days < 0].value_counts().to_dict()
     assert (risks.dropped == ~risks.index.isin(attempts.userid[days.between(0, 13)])).all()
     auc = area_under_curve(risks.risk, risks.dropped)
@@ -101,7 +103,9 @@ def test_learners_who_drop_out_get_higher_risks(spark, samples, tmp_path):
 
 
 def test_records_after_the_cutoff_change_no_risk(spark, odd_dir, tmp_path):
-    logs = {log: records_before(dropout.DEFAULT_CUTOFF, odd_dir, log) for log in ("qz_log", "page_log")}
+    logs = {
+        log: records_before(dropout.DEFAULT_CUTOFF, odd_dir, log) for log in ("qz_log", "page_log")
+    }
     whole, cut = (
         rows_of(dropout.dropout_risk_model(spark, data_dir).select("userid", "risk"))
         for data_dir in (odd_dir, data_folder(tmp_path, **logs))
@@ -128,7 +132,8 @@ def test_recommendations_are_followed_more_often_than_popular_points(spark, samp
 
     advice = as_pandas(recommendations.point_recommendations(spark, data_dir, str(tmp_path)))
 
-    lists = {"hits": advice.merge(candidates), "baseline_hits": candidates.groupby("userid").head(5)}
+    most_popular = candidates.groupby("userid").head(5)
+    lists = {"hits": advice.merge(candidates), "baseline_hits": most_popular}
     quality = {name: rows.userid[rows.tried_later].nunique() for name, rows in lists.items()}
     assert quality["hits"] >= 1.3 * quality["baseline_hits"]
     assert reported_quality(spark, tmp_path / "point_recommendations") == quality

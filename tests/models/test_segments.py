@@ -32,6 +32,7 @@ def test_segments_are_tight_and_learners_lie_in_the_nearest(spark, samples, tmp_
 def test_equal_profiles_share_a_segment_and_no_segment_is_wasted(spark, tmp_path, profiles):
     attempts = [1] * 200 + list(range(1, profiles + 1))
     lines = [exercise_line(user) for user, n in enumerate(attempts) for _ in range(n)]
-    members = as_pandas(learner_segments(spark, data_folder(tmp_path, qz_log=records([*lines, None]))))
+    data_dir = data_folder(tmp_path, qz_log=records([*lines, None]))
+    members = as_pandas(learner_segments(spark, data_dir))
     assert members.groupby("n_attempts").segment.nunique().max() == 1
     assert set(members.segment) == set(range(min(profiles, 5)))

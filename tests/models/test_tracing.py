@@ -4,6 +4,7 @@ import pytest
 
 from learnflow.models import tracing
 from learnflow.operators import parsing
+from learnflow.operators.sequences import ANSWER_ORDER
 from learnflow.schemas import LEARNER_POINT
 from learnflow.storage.store import Store
 from tests.building import data_folder, exercise_line, frame, record_frame, records
@@ -28,10 +29,10 @@ def fitted_parameters(spark, output):
 def test_knowledge_equals_the_answer_by_answer_update(spark, odd_dir, tmp_path):
     knowledge = tracing.knowledge_tracing(spark, odd_dir, str(tmp_path))
 
-    parameters = fitted_parameters(spark, tmp_path)
-    in_order = stated("timed_attempts", odd_dir).sort_values(["createtime", "partition_id", "msg_offset"])
+    courses = fitted_parameters(spark, tmp_path)
+    in_order = stated("timed_attempts", odd_dir).sort_values(list(ANSWER_ORDER))
     assert rows_of(knowledge.drop("p_next_correct")) == [
-        (*key, len(answers), answers.sum(), pytest.approx(known_after(answers, *parameters[key[1]])))
+        (*key, len(answers), answers.sum(), pytest.approx(known_after(answers, *courses[key[1]])))
         for key, answers in in_order.groupby(list(LEARNER_POINT)).is_correct
     ]
 

@@ -115,10 +115,11 @@ def _exercises(chance: random.Random) -> list[tuple]:
     events += [(MORNING + _HALF_HOUR + _TICK, exercise_line(33))]
     for _ in range(700):
         arrived_at, is_hot = _some_time(chance), chance.random() < 0.35
-        answered_at = arrived_at - timedelta(seconds=chance.choice([-5, 0, 3600, 3601, 400_000]))
+        delay = timedelta(seconds=chance.choice([-5, 0, 3600, 3601, 400_000]))
+        answered_at = arrived_at.replace(microsecond=0) - delay
         key = (HOT_LEARNER, 2, 3) if is_hot else [chance.randint(1, top) for top in (12, 3, 5)]
         answer = chance.randrange(45 if is_hot else 4), chance.choice("011")
-        events.append((arrived_at, exercise_line(*key, *answer, answered_at.replace(microsecond=0))))
+        events.append((arrived_at, exercise_line(*key, *answer, answered_at)))
     return events
 
 
@@ -144,13 +145,14 @@ def _pages(chance: random.Random) -> list[tuple]:
     pauses = [timedelta(0), _HALF_HOUR, 2 * _HALF_HOUR, 3 * _HALF_HOUR + _TICK]
     events += [(MORNING + pause, page_line(device_id="slow")) for pause in pauses]
     for ip, views in (("crawler", 30), ("10.0.0.2", 29), ("10.0.0.3", 90)):
-        burst = [page_line(uid=chance.choice("7x"), device_id="d" * (n % 3), ip=ip) for n in range(views)]
-        events += [(MORNING + timedelta(seconds=n), line) for n, line in enumerate(burst)]
+        for second in range(views):
+            line = page_line(uid=chance.choice("7x"), device_id="d" * (second % 3), ip=ip)
+            events.append((MORNING + timedelta(seconds=second), line))
     for _ in range(700):
         user = HOT_LEARNER if chance.random() < 0.4 else chance.randint(1, 12)
         route = chance.randint(0, 5), chance.randint(1, 5), chance.randint(0, 5)
-        line = page_line(*route, uid=user, device_id=f"d{user // 2}", ip=chance.choice(ODD_ADDRESSES))
-        events.append((_some_time(chance), line))
+        visitor = {"uid": user, "device_id": f"d{user // 2}", "ip": chance.choice(ODD_ADDRESSES)}
+        events.append((_some_time(chance), page_line(*route, **visitor)))
     return events
 
 

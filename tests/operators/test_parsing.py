@@ -42,7 +42,10 @@ def test_exercise_lines_are_rejected_for_arity_before_integers():
 def test_an_attempt_keeps_its_texts_unchanged():
     lines = ["+7\t007\t-1\t q \t1\t t \t", "7\t7\t1\t\t01\tt"]
     attempts = parsing.parse_attempts(record_frame(lines)).select(*EXERCISE_FIELDS, "is_correct")
-    assert rows_of(attempts) == [(7, 7, -1, " q ", "1", " t ", True), (7, 7, 1, "", "01", "t", False)]
+    assert rows_of(attempts) == [
+        (7, 7, -1, " q ", "1", " t ", True),
+        (7, 7, 1, "", "01", "t", False),
+    ]
 
 
 def test_page_lines_get_the_first_reason_that_applies():
@@ -50,8 +53,8 @@ def test_page_lines_get_the_first_reason_that_applies():
         page_line(page="02", uid="x", ip=None): None,
         None: "blank",
         " \t": "blank",
-        **dict.fromkeys([*NOT_OBJECTS, "{'uid':1}", "{},null", '{},null],"x":[1'], "malformed_json"),
-        "{},null]}": "malformed_json",
+        **dict.fromkeys(NOT_OBJECTS, "malformed_json"),
+        **dict.fromkeys(["{'uid':1}", "{},null", '{},null],"x":[1', "{},null]}"], "malformed_json"),
         "{}": "bad_int",
         page_line(page=2.0): "bad_int",
         page_line(following=None): "bad_int",

@@ -50,8 +50,9 @@ def test_reprocessing_replaces_only_the_days_asked_for(spark, tmp_path):
     archive, store = Archive(spark, str(tmp_path), "pages"), Store(spark, str(tmp_path / "tables"))
     lines = [(day, line) for day in ("20240301", "20240302") for line in (page_line(), "junk") * 2]
     archive.append(frame("dt string, line string", lines))
+    outdated = frame(DAILY_PAGES.ddl, [("20240301", 9, 5), ("20240302", 9, 5)])
     with store.transaction() as change:
-        change.replace(DAILY_PAGES, frame(DAILY_PAGES.ddl, [("20240301", 9, 5), ("20240302", 9, 5)]))
+        change.replace(DAILY_PAGES, outdated)
 
     rebuilt = reprocess_pages(archive, store, "20240302", "20240302")
 

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from learnflow.cli import main
+from learnflow.schemas import INPUT_TABLES
 from learnflow.sources.database import Database, Upsert
 from learnflow.state.tables import DETAIL, PAGES
 from learnflow.storage.files import unique_name
@@ -13,9 +14,7 @@ from tests.faults import failing_at
 
 TOTALS = "province string, num bigint"
 OFFSETS = "groupid string, topic string, partition int, untilOffset bigint"
-HISTORY = (
-    "userid int, courseid int, pointid int, questionids string, createtime string, updatetime string"
-)
+HISTORY = INPUT_TABLES["qz_point_history"].replace("bigint", "int")
 
 
 @pytest.fixture
@@ -24,13 +23,13 @@ def database():
 
 
 def create(database, name, ddl, rows=()):
-    writer = frame(ddl, rows).write.option("createTableColumnTypes", ddl.replace("string", "varchar(20)"))
-    writer.jdbc(database.url, name)
+    types = ddl.replace("string", "varchar(20)")
+    frame(ddl, rows).write.option("createTableColumnTypes", types).jdbc(database.url, name)
 
 
 def test_an_upsert_replaces_the_rows_of_its_keys_and_adds_the_others(spark, database):
     create(database, "totals", TOTALS, [("kept", 1), ("changed", 2)])
-    rows = frame("NUM bigint, province string, unknown int", [(3, "changed", 0), (4, "it's new", 0)])
+    rows = frame("NUM bigint, province string, extra int", [(3, "changed", 0), (4, "it's new", 0)])
     database.apply(spark, [Upsert("totals", rows, ["province"])])
     assert rows_of(database.read(spark, "totals")) == [("changed", 3), ("it's new", 4), ("kept", 1)]
 
@@ -60,7 +59,8 @@ def test_the_mastery_job_takes_over_a_database_and_counts_a_repeated_batch_once(
 ):
     create(database, "qz_point_history", HISTORY, [(1, 2, 3, "a", "then", "then")])
     create(database, "qz_point_detail", DETAIL.ddl, [(1, 2, 3, 3, 1, 1, 0.3, 0.01, "then", "then")])
-    create(database, "offset_manager", OFFSETS, [("qz_point_group", "qz_log", 0, 1), ("x", "y", 0, 9)])
+    stored_offsets = [("qz_point_group", "qz_log", 0, 1), ("x", "y", 0, 9)]
+    create(database, "offset_manager", OFFSETS, stored_offsets)
     data_folder(tmp_path, qz_log=records([exercise_line(question="read before"), exercise_line()]))
     command = f"mastery --topic-path {tmp_path}/qz_log.parquet --tables {tmp_path}/tables --drain"
 

@@ -7,10 +7,9 @@ import pytest
 from learnflow.cli import build_parser, main, options
 from learnflow.cli.streams import run_until_stopped
 from learnflow.sources.topics import KafkaTopic
-from learnflow.sql import load_sql
 from learnflow.storage.archive import Archive
 from tests.building import data_folder, exercise_line, page_line, records, video_line
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, stated
 
 
 def run(command):
@@ -69,7 +68,8 @@ def test_a_wrong_call_ends_with_a_message(command):
 
 def test_a_log_is_replayed_landed_compacted_and_reprocessed(spark, tmp_path):
     (tmp_path / "page.log").write_text(f"{page_line()}\njunk\n", encoding="utf-8")
-    topic, archive = f"--topic-path {tmp_path}/topic", f"--archive {tmp_path}/raw --topic page_topic"
+    topic = f"--topic-path {tmp_path}/topic"
+    archive = f"--archive {tmp_path}/raw --topic page_topic"
     for _ in range(2):
         run(f"replay-pages {tmp_path}/page.log {topic}")
         run(f"land {topic} {archive} --tables {tmp_path}/offsets --drain")
@@ -109,7 +109,7 @@ def test_a_streaming_command_fills_a_table_that_can_be_exported(
     qz, pages = (f"--topic-path {odd_dir}/{log}.parquet" for log in ("qz_log", "page_log"))
     run(f"{command.format(qz=qz, pages=pages, data=odd_dir)} --tables {tmp_path}/t --drain")
     run(f"table {tmp_path}/t {table} --save {tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").count() == len(run_sql(load_sql(statement), odd_dir))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(stated(statement, odd_dir))
 
 
 def test_replayed_video_lines_reach_the_progress_table(tmp_path, capsys):
