@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions.rates import or_zero
 from learnflow.functions.times import slot_start
 from learnflow.operators.intervals import missing_runs
-from learnflow.operators.joins import broadcast_if_small
-from learnflow.operators.offsets import offsets_after
+from learnflow.operators.joins import broadcast_if_small, stacked
 from learnflow.schemas import (
     EXERCISE_TOPIC,
     LANDING_GROUP,
@@ -27,13 +24,11 @@ from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.workspace import job_folder
 from learnflow.streaming.runner import BATCH_SECONDS
 
-# Which consumer group reads which topic.
-READERS = (
-    (MASTERY_GROUP, EXERCISE_TOPIC),
-    (PAGE_GROUP, PAGE_TOPIC),
-    (LANDING_GROUP, EXERCISE_TOPIC),
-    (LANDING_GROUP, PAGE_TOPIC),
-)
+# The consumer groups that read each topic.
+READERS = {
+    EXERCISE_TOPIC: [MASTERY_GROUP, LANDING_GROUP],
+    PAGE_TOPIC: [PAGE_GROUP, LANDING_GROUP],
+}
 
 _PARTITION = ["topic", "partition_id"]
 
@@ -44,13 +39,16 @@ def offset_commit(spark: SparkSession, data_dir: str, output: str | None = None)
     A partition's offset becomes one above its last record, usable or not. No offset moves
     backwards, and the rows of other groups stay.
     """
-    reached = [
-        offsets_after(read_table(spark, data_dir, TOPIC_TABLES[topic]), group, topic)
-        for group, topic in READERS
-    ]
+    ends = {
+        topic: read_table(spark, data_dir, TOPIC_TABLES[topic])
+        .groupBy("partition_id")
+        .agg((F.max("msg_offset") + 1).alias("until_offset"))
+        .withColumn("groupid", F.explode(F.lit(groups)))
+        for topic, groups in READERS.items()
+    }
     store = resume_from(spark, job_folder(spark, "offsets", output), data_dir, OFFSETS)
     with store.transaction() as change:
-        store_offsets(change, reduce(DataFrame.unionByName, reached))
+        store_offsets(change, stacked("topic", ends))
     return store.read(OFFSETS)
 
 
