@@ -66,6 +66,7 @@ def add_commands(commands: Action) -> None:
     )
 
     parser = add("tail", _tail, schemas.EXERCISE_TOPIC)
+    parser.set_defaults(kafka_option=[("startingOffsets", "latest")])
     parser.add_argument(
         "--rows", type=int, default=tail.SHOWN_PER_SLOT, help=f"rows printed per batch {DEFAULT}"
     )

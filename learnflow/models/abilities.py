@@ -10,16 +10,18 @@ shared account can crowd its block.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.operators.joins import stacked
-from learnflow.operators.minimise import minimise
+from learnflow.operators.minimise import FIGURES, minimise
 from learnflow.operators.reuse import cached
 from learnflow.schemas import QUESTION
+from learnflow.session import ship_with_tasks
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.workspace import materialised, materialised_with
 
@@ -27,10 +29,10 @@ from learnflow.storage.workspace import materialised, materialised_with
 TOLERANCE = 1e-6
 RESULTS_PER_BLOCK = 100_000
 
-_TASKS_PER_CORE = 2
 _MAX_NEWTON_STEPS = 200
 _COUNTS = ("n_attempts", "n_correct")
-_FIGURES = ("loss", "gradient", "curvature")
+
+ship_with_tasks(__name__)
 
 
 def ability_difficulty_fit(
@@ -54,13 +56,10 @@ def ability_difficulty_fit(
     numbered = pairs.join(questions.select("item", "node"), "item").drop("item")
 
     with cached(_in_blocks(numbered, math.ceil(n_pairs / results_per_block) or 1)) as results:
-
-        def evaluate(difficulties: DataFrame) -> DataFrame:
-            shares = _with_best_abilities(results, difficulties, per_learner=False)
-            return shares.groupBy("node").agg(*[F.sum(name).alias(name) for name in _FIGURES])
-
-        difficulties = minimise(questions.selectExpr("node", "0D AS value"), evaluate, TOLERANCE)
-        abilities = materialised(_with_best_abilities(results, difficulties, per_learner=True))
+        start = questions.selectExpr("node", "0D AS value")
+        difficulties = minimise(start, partial(_evaluate, results), TOLERANCE)
+        blocks = _facing(results, difficulties)
+        abilities = materialised(blocks.applyInArrow(_block_abilities, "userid long, value double"))
 
     learners = pairs.groupBy("userid").agg(*totals).join(abilities, "userid")
     kinds = {
@@ -71,52 +70,87 @@ def ability_difficulty_fit(
 
 
 def _in_blocks(results: DataFrame, blocks: int) -> DataFrame:
-    """Results grouped once and for all; they stay put while the difficulties can be broadcast."""
-    tasks = min(blocks, _TASKS_PER_CORE * results.sparkSession.sparkContext.defaultParallelism)
-    blocked = results.withColumn("block", F.pmod(F.hash("userid"), F.lit(blocks)))
-    return blocked.repartitionById(tasks, "block").sortWithinPartitions("block")
+    """One row per block of learners and question, listing that block's ``results`` on it.
 
+    The rows stay where they are from pass to pass as long as the difficulties can be broadcast.
+    """
+    tasks = min(blocks, results.sparkSession.sparkContext.defaultParallelism)
+    return (
+        results.withColumn("block", F.pmod(F.hash("userid"), F.lit(blocks)))
+        .repartitionById(tasks, "block")
+        .groupBy("block", "node")
+        .agg(F.collect_list(F.struct("userid", *_COUNTS)).alias("results"))
+        .sortWithinPartitions("block")
+    )
+
+
+def _evaluate(results: DataFrame, difficulties: DataFrame) -> DataFrame:
+    """Each question's figures: what every block of learners adds to them, and its prior."""
+    schema = ", ".join(["node bigint", *(f"{name} double" for name in FIGURES)])
+    shares = _facing(results, difficulties).applyInArrow(_block_figures, schema)
+    prior = difficulties.selectExpr(
+        "node",
+        "value * value / 2 AS loss",
+        "value AS gradient",
+        "1D AS curvature",
+        "1D AS shift_turn",
+    )
+    totals = [F.sum(name).alias(name) for name in FIGURES]
+    return shares.unionByName(prior).groupBy("node").agg(*totals)
 
-def _with_best_abilities(
-    results: DataFrame, difficulties: DataFrame, per_learner: bool
-) -> DataFrame:
-    """Each learner's best ``value``, or what each block then adds to its questions' figures."""
 
-    def solve_block(block: pa.Table) -> pa.Table:
-        userids, learner = np.unique(block["userid"].to_numpy(), return_inverse=True)
-        tried, right, difficulty = (block[name].to_numpy() for name in (*_COUNTS, "value"))
-        ability, move, limit = np.zeros(len(userids)), 0, 2.0
+def _facing(results: DataFrame, difficulties: DataFrame) -> GroupedData:
+    return results.join(difficulties, "node").groupBy("block")
+
+
+def _block_abilities(block: pa.Table) -> pa.Table:
+    fit = _BlockFit(block)
+    return pa.table({"userid": fit.userids, "value": fit.ability})
+
+
+def _block_figures(block: pa.Table) -> pa.Table:
+    return pa.table({"node": block["node"], **_BlockFit(block).figures()})
+
+
+class _BlockFit:
+    """The best abilities of one block's learners, given the difficulty of each of their results."""
+
+    def __init__(self, block: pa.Table) -> None:
+        results = block["results"].combine_chunks()
+        userid, tried, right = (column.to_numpy() for column in results.flatten().flatten())
+        self.userids, self._learner = np.unique(userid, return_inverse=True)
+        self._question = results.value_parent_indices().to_numpy()
+        self._right, self._wrong = right.astype(float), (tried - right).astype(float)
+        self._difficulty = block["value"].to_numpy()[self._question]
+        self.ability = np.zeros(len(self.userids))
+        move, limit = 0.0, 2.0
         for _ in range(_MAX_NEWTON_STEPS):
-            odds = np.exp((ability[learner] - difficulty).clip(-700, 700))
-            success, failure = odds / (1 + odds), 1 / (1 + odds)
-            surplus = right * failure - (tried - right) * success
-            variance = tried * success * failure
-            stiffness = 1 + np.bincount(learner, variance)
-            step = (np.bincount(learner, surplus) - ability) / stiffness
-            if abs(step).max() < 1e-10:
+            self._differentiate()
+            if abs(self._step).max() < 1e-10:
                 break
             # Newton steps can overshoot back and forth; each turn halves how far the next may go.
-            limit = np.where(step * move < 0, limit / 2, limit)
-            move = step.clip(-limit, limit)
-            ability += move
-        if per_learner:
-            return pa.table({"userid": userids, "value": ability})
-
-        nodes, question = np.unique(block["node"].to_numpy(), return_inverse=True)
-        prior_per_result = ability**2 / 2 / np.bincount(learner)
-        log_likelihood = right * np.log(success) + (tried - right) * np.log(failure)
-        figures = {
-            "loss": prior_per_result[learner] - log_likelihood,
-            "gradient": surplus - variance * step[learner],
-            "curvature": variance * (1 - variance / stiffness[learner]),
+            limit = np.where(self._step * move < 0, limit / 2, limit)
+            move = self._step.clip(-limit, limit)
+            self.ability += move
+
+    def figures(self) -> dict[str, np.ndarray]:
+        """Each question's figures, allowing for the abilities following its difficulty."""
+        learner, variance = self._learner, self._variance
+        prior = self.ability**2 / 2 / np.bincount(learner)
+        likelihood = self._right * np.log(self._success) + self._wrong * np.log(self._failure)
+        pull = variance / self._stiffness[learner]
+        shares = {
+            "loss": prior[learner] - likelihood,
+            "gradient": self._surplus - variance * self._step[learner],
+            "curvature": variance * (1 - pull),
+            "shift_turn": pull,
         }
-        return pa.table({"node": nodes} | {k: np.bincount(question, v) for k, v in figures.items()})
-
-    blocks = results.join(difficulties, "node").groupBy("block")
-    if per_learner:
-        return blocks.applyInArrow(solve_block, "userid bigint, value double")
-    shares = blocks.applyInArrow(
-        solve_block, "node bigint, loss double, gradient double, curvature double"
-    )
-    prior = ("value * value / 2 AS loss", "value AS gradient", "1D AS curvature")
-    return shares.unionByName(difficulties.selectExpr("node", *prior))
+        return {name: np.bincount(self._question, shares[name]) for name in FIGURES}
+
+    def _differentiate(self) -> None:
+        odds = np.exp((self.ability[self._learner] - self._difficulty).clip(-700, 700))
+        self._success, self._failure = odds / (1 + odds), 1 / (1 + odds)
+        self._surplus = self._right * self._failure - self._wrong * self._success
+        self._variance = (self._right + self._wrong) * self._success * self._failure
+        self._stiffness = 1 + np.bincount(self._learner, self._variance)
+        self._step = (np.bincount(self._learner, self._surplus) - self.ability) / self._stiffness

@@ -64,7 +64,7 @@ def _standardised(learners: DataFrame, traits: dict[str, Column]) -> DataFrame:
     ).first()
 
     def scaled(trait: Column, mean: float, spread: float) -> Column:
-        return (trait - mean) / spread if spread else F.lit(0.0)
+        return (trait - mean) / spread if (spread or 0) > 1e-12 else F.lit(0.0)
 
     return learners.withColumns({name: scaled(traits[name], *moments[name]) for name in traits})
 

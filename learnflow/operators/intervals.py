@@ -74,4 +74,6 @@ def missing_runs(
 
 
 def _set_bits(word: Column) -> Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(word, place) == 1)
+    """The places of a word's set bits. Most words have just one, which needs no search."""
+    searched = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(word, place) == 1)
+    return F.when(F.bit_count(word) == 1, F.array(F.length(F.bin(word)) - 1)).otherwise(searched)

@@ -1,8 +1,8 @@
 """Minimising a smooth, strictly convex function of more values than one machine need hold.
 
-This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014). The values, the last moves and
-what each did to the gradient are columns of one table, and only their inner products leave the
-executors.
+This is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014). The values, their last *moves*
+and each move's *turn*, the change that it made to the gradient, are columns of one table. Only the
+inner products of those columns leave the executors.
 """
 
 from __future__ import annotations
@@ -13,12 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnflow.storage.workspace import materialised_with
 
 MAX_PASSES = 300
 
-_REMEMBERED_MOVES = 4
+# What an evaluation gives for each node: its share of the loss, the first and second derivative
+# by its own value, and how its gradient changes when all values rise by 1.
+FIGURES = ("loss", "gradient", "curvature", "shift_turn")
+
+_REMEMBERED_MOVES = 3
 # The share of a long floating-point sum that may be rounding.
 _NOISE = 1e-12
 
@@ -27,6 +32,7 @@ class _Point(NamedTuple):
     """Evaluated values, and what is known of them outside the executors."""
 
     rows: DataFrame
+    remembered: int
     loss: float
     steepest: float
     products: np.ndarray
@@ -37,17 +43,17 @@ def minimise(
 ) -> DataFrame:
     """The ``value`` of each ``node`` at which no part of the gradient exceeds ``tolerance``.
 
-    ``evaluate`` maps ``node`` and ``value`` to each node's share of the ``loss``, its ``gradient``
-    and its positive ``curvature``. A move that raises the loss is tried again at a quarter.
+    ``evaluate`` maps ``node`` and ``value`` to ``node`` and the ``FIGURES``. A move that raises
+    the loss is tried again at a quarter of its length.
 
     Raises:
         ArithmeticError: If the minimum is not reached within ``MAX_PASSES`` evaluations.
     """
-    planned, remembered, length = start.selectExpr("node", "value", "0D AS move_0"), 0, 1.0
-    lowest = math.inf
+    planned = start.selectExpr("node", "value", "0D AS move_0")
+    remembered, lowest, length = 0, math.inf, 1.0
     for _ in range(MAX_PASSES):
-        move = planned["move_0"] * length
-        tried = planned.withColumns({"move_0": move, "value": planned["value"] + move})
+        move = F.col("move_0") * length
+        tried = planned.withColumns({"move_0": move, "value": F.col("value") + move})
         point = _evaluated(tried, evaluate, remembered)
         if point.steepest <= tolerance:
             return point.rows.select("node", "value")
@@ -59,42 +65,59 @@ def minimise(
     raise ArithmeticError(f"the gradient is still {point.steepest} after {MAX_PASSES} passes")
 
 
+def _history(remembered: int) -> tuple[list[str], list[str]]:
+    """The known moves and their turns, newest first; shifting all values counts as the oldest."""
+    moves, turns = ([f"{kind}_{age}" for age in range(remembered)] for kind in ("move", "turn"))
+    return [*moves, "1"], [*turns, "shift_turn"]
+
+
 def _evaluated(
     tried: DataFrame, evaluate: Callable[[DataFrame], DataFrame], remembered: int
 ) -> _Point:
-    """One pass. ``move_<age>`` is an earlier move, ``turn_<age>`` the gradient's change by it."""
     rows = evaluate(tried.select("node", "value")).join(tried, "node")
     if remembered:
         rows = rows.selectExpr("*", "gradient - gradient_before AS turn_0")
-    ages = range(remembered)
-    left = [*(f"move_{age}" for age in ages), *(f"turn_{age} / curvature" for age in ages)]
-    right = ["gradient", *(f"turn_{age}" for age in ages)]
+    moves, turns = _history(remembered)
+    left, right = [*moves, *(f"{turn} / curvature" for turn in turns)], ["gradient", *turns]
     rows, (loss, steepest, *products) = materialised_with(
         rows,
         "sum(loss)",
         f"coalesce(max(abs(gradient) - {_NOISE} * curvature), 0)",
         *(f"sum({one} * {other})" for one in left for other in right),
     )
-    return _Point(rows, loss, steepest, np.reshape(products, (2, remembered, len(right))))
+    return _Point(rows, remembered, loss, steepest, np.reshape(products, (2, -1, len(right))))
 
 
 def _with_next_move(point: _Point, remembered: int) -> DataFrame:
-    """The two-loop recursion, carried out on the coefficients of the table's columns."""
-    by_move, by_turn = point.products
-    ages = range(len(by_move))
-    slopes, moves = np.eye(len(ages) + 1)[0], np.zeros(len(ages))
-    for age in ages:
-        slopes[age + 1] = -(by_move[age] @ slopes) / by_move[age, age + 1]
-    for age in reversed(ages):
-        along_turn = by_turn[age] @ slopes + moves @ by_move[:, age + 1]
-        moves[age] = -slopes[age + 1] - along_turn / by_move[age, age + 1]
-    turned = "".join(f" + {slopes[age + 1]:.17e}D * turn_{age}" for age in ages)
-    carried = "".join(f" - {moves[age]:.17e}D * move_{age}" for age in ages)
+    moves, turns = _history(point.remembered)
+    of_moves, of_turns = _two_loop_recursion(*point.products)
+    slope = f"(gradient + {_combination(of_turns, turns)}) / curvature"
     return point.rows.selectExpr(
         "node",
         "value",
         "gradient AS gradient_before",
-        f"-(gradient{turned}) / curvature{carried} AS move_0",
+        f"-({slope} + {_combination(of_moves, moves)}) AS move_0",
         *(f"move_{age - 1} AS move_{age}" for age in range(1, remembered)),
         *(f"turn_{age - 1} AS turn_{age}" for age in range(1, remembered)),
     )
+
+
+def _two_loop_recursion(by_move: np.ndarray, by_turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much of each move and each turn goes into the next move.
+
+    The rows hold the products of a move, or of a turn over the curvature, with the gradient and
+    then with each turn.
+    """
+    ages = range(len(by_move))
+    of_slopes, of_moves = np.eye(len(ages) + 1)[0], np.zeros(len(ages))
+    for age in ages:
+        of_slopes[age + 1] = -(by_move[age] @ of_slopes) / by_move[age, age + 1]
+    for age in reversed(ages):
+        along_turn = by_turn[age] @ of_slopes + of_moves @ by_move[:, age + 1]
+        of_moves[age] = -of_slopes[age + 1] - along_turn / by_move[age, age + 1]
+    return of_moves, of_slopes[1:]
+
+
+def _combination(factors: np.ndarray, columns: list[str]) -> str:
+    terms = zip(factors, columns, strict=True)
+    return " + ".join(f"{factor:.17e}D * {column}" for factor, column in terms)

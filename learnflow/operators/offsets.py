@@ -15,10 +15,14 @@ from learnflow.schemas import OFFSET_KEY
 Positions = Mapping[int, int]
 
 
+def offsets_of(offsets: DataFrame, group: str, topic: str) -> DataFrame:
+    """The rows of the offset table that belong to one group on one topic."""
+    return offsets.where((F.col("groupid") == group) & (F.col("topic") == topic))
+
+
 def positions_of(offsets: DataFrame, group: str, topic: str) -> Positions:
     """The stored positions of one group on one topic; there is at most one per partition."""
-    own = offsets.where((F.col("groupid") == group) & (F.col("topic") == topic))
-    return dict(own.select("partition_id", "until_offset").collect())
+    return dict(offsets_of(offsets, group, topic).select("partition_id", "until_offset").collect())
 
 
 def unread(records: DataFrame, positions: Positions) -> DataFrame:

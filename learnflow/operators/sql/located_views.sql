@@ -7,10 +7,14 @@ WITH split AS (
     SELECT *, CASE WHEN list_max(octets) <= 255
         THEN octets[1] * 16777216 + octets[2] * 65536 + octets[3] * 256 + octets[4] END AS address
     FROM split
+), matched AS (
+    -- Ranges do not overlap, so only the last one that starts at or before an address can hold it.
+    SELECT addressed.*, CASE WHEN address <= hi THEN region END AS region
+    FROM addressed ASOF LEFT JOIN ip_range ON address >= lo
 )
-SELECT addressed.*, region IS NOT NULL AS is_covered,
+SELECT *, region IS NOT NULL AS is_covered,
     coalesce(string_split(region, '|')[1], '0') AS country,
     coalesce(string_split(region, '|')[3], '0') AS province,
     coalesce(string_split(region, '|')[4], '0') AS city,
     coalesce(string_split(region, '|')[5], '0') AS isp
-FROM addressed LEFT JOIN ip_range ON address BETWEEN lo AND hi
+FROM matched

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Jobs build the same plans anew for each micro-batch. So they skip recording the Python call site
@@ -38,6 +39,11 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that call them; executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, since a small one leaves most cores idle.
 

@@ -80,19 +80,22 @@ class FolderTopic:
     """A durable topic without a broker: Parquet files of records, with one publisher at a time.
 
     A micro-batch is made of whole files, so a rate cap is only as fine as ``records_per_file``.
+    ``spread`` is for a finished log that is going to be parsed; see ``spread_if_small``.
     """
 
     name: str
     path: str
     partitions: int = TOPIC_PARTITIONS
     records_per_file: int = 1_000_000
+    spread: bool = False
 
     def stream(
         self, spark: SparkSession, start: Positions | None = None, batch_cap: int | None = None
     ) -> DataFrame:
         """Records from ``start`` on, about ``batch_cap`` per partition in a micro-batch."""
         files = batch_cap and max(1, batch_cap * self.partitions // self.records_per_file)
-        return unread(stream_parquet(spark, self.path, RECORD, files), start or {})
+        records = unread(stream_parquet(spark, self.path, RECORD, files), start or {})
+        return spread_if_small(records, self.path) if self.spread else records
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
@@ -142,14 +145,15 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def table_topic(data_dir: str, topic: str) -> FolderTopic:
+def table_topic(data_dir: str, topic: str, spread: bool = True) -> FolderTopic:
     """The input table that holds a topic's records, to be streamed where it lies."""
-    return FolderTopic(topic, table_path(data_dir, TOPIC_TABLES[topic]))
+    return FolderTopic(topic, table_path(data_dir, TOPIC_TABLES[topic]), spread=spread)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    path = table_path(data_dir, name)
+    return spread_if_small(stream_parquet(spark, path, INPUT_TABLES[name]), path)
 
 
 def stream_parquet(
@@ -165,4 +169,4 @@ def stream_parquet(
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
     batch_bytes = spark.sparkContext.defaultParallelism * _UNCAPPED_BYTES_PER_CORE
-    return spread_if_small(reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern), path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnflow.operators.offsets import offsets_of
 from learnflow.sources.database import Database, Upsert
 from learnflow.state.tables import DETAIL, HISTORY, OFFSETS, PAGES, PROVINCES, TOP_PROVINCES
 from learnflow.storage.store import Store, Table, Transaction
@@ -26,8 +27,8 @@ def import_tables(store: Store, database: Database, *tables: Table) -> None:
                 change.upsert(table, whole)
 
 
-def mirror_batch(change: Transaction, database: Database, group: str) -> None:
-    """Send the rows that a batch has written, and its group's offsets, as one transaction."""
+def mirror_batch(change: Transaction, database: Database, group: str, topic: str) -> None:
+    """Send the rows that a batch has written, and its own offsets, as one transaction."""
     upserts = [
         Upsert(table.name, change.last_written(table), table.key)
         for table in (HISTORY, DETAIL, PAGES, PROVINCES)
@@ -35,8 +36,7 @@ def mirror_batch(change: Transaction, database: Database, group: str) -> None:
     ]
     if change.has_written(TOP_PROVINCES):
         upserts.append(Upsert(TOP_PROVINCES.name, change.read(TOP_PROVINCES), key=()))
-    offsets = change.read(OFFSETS)
-    own = offsets.where(offsets.groupid == group).withColumnsRenamed(_OFFSET_COLUMNS)
+    own = offsets_of(change.read(OFFSETS), group, topic).withColumnsRenamed(_OFFSET_COLUMNS)
     key = [_OFFSET_COLUMNS.get(name, name) for name in OFFSETS.key]
     database.apply(change.spark, [*upserts, Upsert(OFFSETS.name, own, key)])
 

@@ -63,12 +63,14 @@ class Archive:
         return reduce(DataFrame.unionByName, unmoved, lines).select("dt", "line")
 
     def append(self, lines: DataFrame, note: Any = None) -> None:
-        """Add rows of ``dt`` and ``line``. ``note`` is kept until this object's next append."""
+        """Add rows of ``dt`` and ``line``, as one file per task and day.
+
+        ``note`` is kept until this object's next append, for ``finish_appends`` to report.
+        """
         if self._last_append:
             self._files.remove(self._last_append)
         draft = self._new_draft()
-        # Few files per day instead of one per task and day; a large day is still split.
-        write_lines(lines.hint("rebalance", "dt"), draft, **_LAYOUT)
+        write_lines(lines, draft, **_LAYOUT)
         change = self._decide(draft, "_appends", note)
         self._move_in(change)
         self._last_append = change

@@ -38,9 +38,14 @@ def start_landing(
         return records.select(*POSITION, "arrived_at", "msg_value")
 
     def update(change: Transaction, records: DataFrame) -> None:
-        if change.batch not in landed:
-            filed_at = F.col("arrived_at") if by_arrival else instant(settings.clock())
-            archive.append(archive_lines(records, filed_at), note=change.batch)
+        if change.batch in landed:
+            return
+        filed_at = F.col("arrived_at") if by_arrival else instant(settings.clock())
+        lines = archive_lines(records, filed_at)
+        if settings.rate_cap is not None:
+            # A capped batch is small, so it is worth a shuffle to get one file per day out of it.
+            lines = lines.hint("rebalance", "dt")
+        archive.append(lines, note=change.batch)
 
     return consume(spark, topic, group, settings, prepare, update)
 
@@ -57,7 +62,7 @@ def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = Non
     def start(topic: str) -> StreamJob:
         settings = catching_up(spark, topic, folder)
         resume_from(spark, settings.folder, data_dir, OFFSETS)
-        return start_landing(spark, table_topic(data_dir, topic), base, settings)
+        return start_landing(spark, table_topic(data_dir, topic, spread=False), base, settings)
 
     wait_for_all(map(start, TOPIC_TABLES))
     return read_archives(spark, base, TOPIC_TABLES)

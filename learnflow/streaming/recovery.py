@@ -26,6 +26,8 @@ from learnflow.streaming.runner import JobSettings, StreamJob
 
 DRILL_BATCHES = 3
 
+_RECORDS_WORTH_A_TASK = 20_000
+
 
 class PlannedCrash(Exception):
     """The failure that a drill brings about."""
@@ -76,7 +78,7 @@ def _drill(
     folder = job_folder(spark, f"{topic_name}-drill")
     records = read_table(spark, data_dir, TOPIC_TABLES[topic_name])
     topic = FolderTopic(topic_name, f"{folder}/topic")
-    files_per_batch = max(1, math.ceil(2 * records.count() / batches / topic.records_per_file))
+    files_per_batch = _files_for(records.count() / batches, topic, spark)
     in_offset_order = records.repartitionByRange(batches * files_per_batch, "msg_offset")
     topic.append(in_offset_order.sortWithinPartitions("msg_offset"))
 
@@ -86,3 +88,9 @@ def _drill(
     with suppress(PlannedCrash):
         start(topic, replace(settings, on_write=crash)).wait()
     return start(topic, settings).wait().snapshot()
+
+
+def _files_for(records: float, topic: FolderTopic, spark: SparkSession) -> int:
+    """Enough files to keep the cores busy, each at most half full so that none overflows."""
+    busy = min(spark.sparkContext.defaultParallelism, records / _RECORDS_WORTH_A_TASK)
+    return math.ceil(max(1, busy, 2 * records / topic.records_per_file))

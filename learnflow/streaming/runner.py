@@ -37,6 +37,8 @@ _STREAM_DEFAULTS = {
     # A batch is cached only for seconds, and a small one should not be written as many files.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Sets of question ids are small, so a task can hold many before it must fall back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # State that grows with the number of learners belongs on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -197,7 +199,7 @@ def consume(
             update(change, rows)
             store_offsets(change, offsets_after(rows, group, topic.name))
         if settings.database:
-            mirror_batch(change, settings.database, group)
+            mirror_batch(change, settings.database, group, topic.name)
 
     start = dict(_decided_once(spark, settings, "start", stored))
     records = topic.stream(spark, start, settings.batch_cap)

@@ -59,20 +59,22 @@ def test_the_mastery_job_takes_over_a_database_and_counts_a_repeated_batch_once(
 ):
     create(database, "qz_point_history", HISTORY, [(1, 2, 3, "a", "then", "then")])
     create(database, "qz_point_detail", DETAIL.ddl, [(1, 2, 3, 3, 1, 1, 0.3, 0.01, "then", "then")])
-    stored_offsets = [("qz_point_group", "qz_log", 0, 1), ("x", "y", 0, 9)]
+    stored_offsets = [("qz_point_group", "qz_log", 0, 1), ("qz_point_group", "y", 0, 5)]
     create(database, "offset_manager", OFFSETS, stored_offsets)
     data_folder(tmp_path, qz_log=records([exercise_line(question="read before"), exercise_line()]))
     command = f"mastery --topic-path {tmp_path}/qz_log.parquet --tables {tmp_path}/tables --drain"
 
     with failing_at(r"/_commits/0*2\.json"):
         main([*command.split(), "--jdbc-url", database.url])
+    meanwhile = frame(OFFSETS, [("qz_point_group", "y", 0, 9)])
+    database.apply(spark, [Upsert("offset_manager", meanwhile, ["topic"])])
     main([*command.split(), "--jdbc-url", database.url])
 
     (detail,) = rows_of(database.read(spark, "qz_point_detail").drop("updatetime"))
     assert detail == (1, 2, 3, 4, 2, 2, 0.5, 2 / 30 * 0.5, "then")
     assert database.read(spark, "qz_point_history").first().questionids == "a,q"
     offsets = rows_of(database.read(spark, "offset_manager"))
-    assert offsets == [("qz_point_group", "qz_log", 0, 2), ("x", "y", 0, 9)]
+    assert offsets == [("qz_point_group", "qz_log", 0, 2), ("qz_point_group", "y", 0, 9)]
 
 
 def test_the_page_job_keeps_its_three_database_tables_current(spark, database, odd_dir, tmp_path):

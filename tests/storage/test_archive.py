@@ -19,7 +19,7 @@ def open_archive(spark, tmp_path):
 
 
 def append(archive, lines=LINES, note=None):
-    archive.append(frame("dt string, line string", lines), note)
+    archive.append(frame("dt string, line string", lines).coalesce(2), note)
 
 
 def test_lines_come_back_character_for_character_from_snappy_files(open_archive):
