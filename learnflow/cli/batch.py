@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from learnflow import schemas
 from learnflow.catalog import all_jobs, parameters_of
 from learnflow.cli import options
 from learnflow.cli.options import DEFAULT
-from learnflow.plans.archive import compact_archive, reprocess_pages
+from learnflow.plans.archive import audit_archive, compact_archive, reprocess_pages
 from learnflow.session import build_session
 from learnflow.storage.archive import TARGET_FILE_BYTES, Archive
 from learnflow.storage.store import Store
@@ -24,7 +24,7 @@ LOG_TOPICS = {
 }
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: options.Commands) -> None:
     """Add the commands for replay, archive upkeep, reports and looking at tables."""
     for log, topic in LOG_TOPICS.items():
         parser = options.add_command(commands, f"replay-{log}", _replay)
@@ -43,6 +43,11 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--tables", required=True, metavar="FOLDER", help="where the counts lie")
     _add_result_options(parser)
 
+    parser = options.add_command(commands, "audit", _audit)
+    options.add_topic_options(parser, None)
+    options.add_archive_option(parser)
+    _add_result_options(parser)
+
     options.add_command(commands, "jobs", _jobs)
 
     parser = options.add_command(commands, "run", _run)
@@ -79,6 +84,13 @@ def _reprocess(args: Namespace) -> None:
     _deliver(reprocess_pages(archive, store, args.first_day, args.last_day), args)
 
 
+def _audit(args: Namespace) -> None:
+    """Count per day the lines that a topic and its archive do not share."""
+    spark = build_session("audit")
+    archived = Archive(spark, args.archive, args.topic).read()
+    _deliver(audit_archive(archived, options.topic_of(args).read(spark)), args)
+
+
 def _jobs(_: Namespace) -> None:
     """List the jobs that 'run' knows, with their parameters."""
     for name, job in all_jobs().items():
@@ -128,7 +140,7 @@ def _add_result_options(parser: ArgumentParser) -> None:
 
 
 def _add_archive_options(parser: ArgumentParser, topic: str | None) -> None:
-    parser.add_argument("--archive", required=True, metavar="FOLDER", help="base of the archive")
+    options.add_archive_option(parser)
     parser.add_argument("--topic", default=topic, required=topic is None, help=DEFAULT)
     parser.add_argument("--first-day", type=options.day, help="default: the earliest")
     parser.add_argument("--last-day", type=options.day, help="included; default: the latest")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
-from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, _SubParsersAction
 from collections.abc import Callable
 from datetime import date
 
@@ -17,8 +17,10 @@ DATABASE_VARIABLES = {"user": "LEARNFLOW_DB_USER", "password": "LEARNFLOW_DB_PAS
 
 DEFAULT = "(default: %(default)s)"
 
+Commands = _SubParsersAction
 
-def add_command(commands: Action, name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
+
+def add_command(commands: Commands, name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
     """Add a command that is described by the docstring of the function that runs it."""
     parser = commands.add_parser(name, help=summary(run), description=inspect.getdoc(run))
     parser.set_defaults(command=run)
@@ -110,6 +112,11 @@ def database_of(args: Namespace) -> Database | None:
     return Database(args.jdbc_url, dict(args.jdbc_option) | credentials)
 
 
+def add_archive_option(parser: ArgumentParser) -> None:
+    """Add the folder below which all topics are archived."""
+    parser.add_argument("--archive", required=True, metavar="FOLDER", help="base of the archive")
+
+
 def add_assignments(parser: ArgumentParser, flag: str, purpose: str) -> None:
     """Add a repeatable option of the form ``NAME=VALUE``, which gives a list of pairs."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import signal
 import threading
-from argparse import Action, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -41,7 +41,7 @@ from learnflow.streaming.runner import RATE_CAP, JobSettings, StreamJob
 _POLL_SECONDS = 0.5
 
 
-def add_commands(commands: Action) -> None:
+def add_commands(commands: options.Commands) -> None:
     """Add one command per streaming job."""
 
     def add(name: str, run: Callable, topic: str | None, cap: int = RATE_CAP) -> ArgumentParser:
@@ -60,7 +60,7 @@ def add_commands(commands: Action) -> None:
 
     parser = add("land", _land, None, landing.LANDING_RATE_CAP)
     options.add_group_options(parser, schemas.LANDING_GROUP)
-    parser.add_argument("--archive", required=True, metavar="FOLDER", help="base of the archive")
+    options.add_archive_option(parser)
     parser.add_argument(
         "--by-clock", action="store_true", help="file lines by the day they land, not arrive"
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.operators.joins import stacked
+
 
 def line_figures(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group the lines, the different lines, and their UTF-8 bytes without line ends."""
@@ -15,3 +17,22 @@ def line_figures(lines: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count_distinct("line").alias("n_distinct"),
         F.sum(F.octet_length("line")).alias("n_bytes"),
     )
+
+
+def line_balance(sent: DataFrame, archived: DataFrame) -> DataFrame:
+    """Compare rows of ``dt`` and ``line`` exactly, counting every copy of a line.
+
+    Per day the lines on each side, those missing from the archive, and those extra in it.
+    """
+    copies = (
+        stacked("side", {"sent": sent, "archived": archived})
+        .groupBy("dt", "line")
+        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in ("sent", "archived")])
+    )
+    shortfall = F.col("sent") - F.col("archived")
+    return copies.groupBy("dt").agg(
+        F.sum("sent").alias("n_sent"),
+        F.sum("archived").alias("n_archived"),
+        F.sum(F.greatest(shortfall, F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(-shortfall, F.lit(0))).alias("n_extra"),
+    )

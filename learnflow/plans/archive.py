@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from learnflow.functions.lookups import lookup_in
 from learnflow.operators import parsing
-from learnflow.operators.lines import line_figures
+from learnflow.operators.joins import stacked
+from learnflow.operators.lines import line_balance, line_figures
 from learnflow.operators.reuse import cached
-from learnflow.schemas import PAGE_TOPIC
+from learnflow.schemas import PAGE_TOPIC, TOPIC_TABLES
 from learnflow.sources.tables import read_table
 from learnflow.storage.archive import TARGET_FILE_BYTES, Archive, archive_lines
 from learnflow.storage.store import Store, Table
 from learnflow.storage.workspace import job_folder
+from learnflow.streaming.landing import raw_landing_job
 
 DAILY_PAGES = Table(
     "daily_page_counts",
@@ -64,6 +66,11 @@ def reprocess_pages(
     return store.read(DAILY_PAGES).where(in_range).withColumn("running_num", so_far)
 
 
+def audit_archive(archived: DataFrame, records: DataFrame) -> DataFrame:
+    """Compare archived lines with the records of their topic, by arrival day."""
+    return line_balance(archive_lines(records, F.col("arrived_at")), archived.select("dt", "line"))
+
+
 def load_archive(archive: Archive, records: DataFrame, appends_per_day: int = 1) -> None:
     """Fill an archive from stored records, as if it had been appended to that often each day."""
     part_of_day = F.floor(F.hour("arrived_at") * appends_per_day / 24)
@@ -104,3 +111,19 @@ def landing_reprocess(
     load_archive(archive, read_table(spark, data_dir, "page_log"))
     store = Store(spark, job_folder(spark, DAILY_PAGES.name, output))
     return reprocess_pages(archive, store, first_day, last_day)
+
+
+def landing_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the archive up to date and check it, line by line, before a topic lets its days go.
+
+    One row per topic and day. ``n_missing`` counts lines of the topic that the archive lacks, such
+    as those below the offsets that landing started from, and ``n_extra`` the reverse.
+    """
+    archived = raw_landing_job(spark, data_dir, output)
+    audits = {
+        topic: audit_archive(
+            archived.where(F.col("topic") == topic), read_table(spark, data_dir, table)
+        )
+        for topic, table in TOPIC_TABLES.items()
+    }
+    return stacked("topic", audits)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,19 +13,16 @@ from learnflow.operators import parsing
 from learnflow.operators.mastery import (
     FIGURES,
     QUESTIONS_PER_POINT,
-    batch_totals,
-    history_rows,
     listed_questions,
     mastery_figures,
     rates,
-    with_history,
 )
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
 from learnflow.sources.tables import read_attempts, read_log, read_table
 from learnflow.state.mastery import update_history, update_mastery
 from learnflow.state.offsets import backlog
 from learnflow.state.tables import DETAIL, HISTORY, OFFSETS, resume_from
-from learnflow.storage.store import Store
+from learnflow.storage.store import Store, Transaction
 from learnflow.storage.workspace import job_folder
 
 # A batch run stamps rows with its scheduled time, not the wall clock, so that it can be repeated.
@@ -40,8 +40,8 @@ def mastery_backfill(
 ) -> DataFrame:
     """Write a new detail table from the whole exercise log, ignoring what is stored.
 
-    Use it to start over, or after changing ``questions_per_point``. One row per learner and point
-    with the mastery figures, resent answers included, and the smallest ``createtime`` text.
+    It gives the figures of this log alone, also for another ``questions_per_point``. One row per
+    learner and point, resent answers included, with the smallest ``createtime`` text.
     """
     figures = mastery_figures(read_attempts(spark, data_dir), questions_per_point)
     store = Store(spark, job_folder(spark, "mastery_backfill", output))
@@ -50,19 +50,17 @@ def mastery_backfill(
     return store.read(DETAIL).drop("updatetime")
 
 
-def question_history_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None
+def mastery_bootstrap(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Write a new history table from the whole exercise log, ignoring what is stored.
+    """Build history, detail and offsets from the whole exercise log, for a first start.
 
-    It is the other half of ``mastery_backfill``: per learner and point, the different questions
-    tried, sorted and joined by commas, and the smallest ``createtime``.
+    Working through a long log at the stream's rate cap would take days. After this one batch, the
+    mastery job can carry on from the same tables. Returns the question lists.
     """
-    totals = batch_totals(read_attempts(spark, data_dir))
-    store = Store(spark, job_folder(spark, "mastery_backfill", output))
-    with store.transaction() as change:
-        merged = with_history(totals, change.read(HISTORY).limit(0))
-        change.replace(HISTORY, history_rows(merged, DEFAULT_RUN_TIME))
+    store = Store(spark, job_folder(spark, "mastery", output))
+    with _unread_attempts(store, data_dir) as (change, attempts):
+        update_mastery(change, attempts, run_time)
     return store.read(HISTORY).select(*LEARNER_POINT, "questionids", "createtime")
 
 
@@ -77,9 +75,8 @@ def question_history_upsert(
     """
     folder = job_folder(spark, "question_history", output)
     store = resume_from(spark, folder, data_dir, HISTORY, OFFSETS)
-    records = read_log(spark, data_dir, "qz_log")
-    with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
-        update_history(change, parsing.parse_attempts(unread), run_time)
+    with _unread_attempts(store, data_dir) as (change, attempts):
+        update_history(change, attempts, run_time)
     return store.read(HISTORY).drop("exact_ids")
 
 
@@ -98,9 +95,7 @@ def mastery_detail_upsert(
     """
     folder = job_folder(spark, "mastery_detail", output)
     store = resume_from(spark, folder, data_dir, HISTORY, DETAIL, OFFSETS)
-    records = read_log(spark, data_dir, "qz_log")
-    with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
-        attempts = parsing.parse_attempts(unread)
+    with _unread_attempts(store, data_dir) as (change, attempts):
         update_mastery(change, attempts, run_time, questions_per_point)
     return store.read(DETAIL)
 
@@ -162,3 +157,10 @@ def mastery_daily_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     return versions.withColumns(rates()).select(*LEARNER_POINT, "valid_from", "valid_to", *FIGURES)
+
+
+@contextmanager
+def _unread_attempts(store: Store, data_dir: str) -> Iterator[tuple[Transaction, DataFrame]]:
+    records = read_log(store.spark, data_dir, "qz_log")
+    with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
+        yield change, parsing.parse_attempts(unread)

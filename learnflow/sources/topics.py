@@ -44,7 +44,8 @@ class KafkaTopic:
     ) -> DataFrame:
         """Records from ``start`` on, at most ``batch_cap`` per partition in a micro-batch."""
         reader = spark.readStream.format("kafka").options(**self.consumer_options(start, batch_cap))
-        return kafka_records(reader.load())
+        # The connector heeds its starting offsets only as long as there is no checkpoint.
+        return unread(kafka_records(reader.load()), start or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""

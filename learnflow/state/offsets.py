@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from learnflow.operators.offsets import Positions, advance, offsets_after, positions_of, unread
-from learnflow.state.tables import OFFSETS
+from learnflow.state.tables import OFFSETS, START_OFFSETS
 from learnflow.storage.store import Snapshot, Store, Transaction
 
 
@@ -17,6 +17,18 @@ def stored_positions(tables: Snapshot, group: str, topic: str) -> Positions:
     return positions_of(tables.read(OFFSETS), group, topic)
 
 
+def start_positions(store: Store, stream: str, group: str, topic: str) -> Positions:
+    """The positions below which a stream must leave records alone, because others applied them.
+
+    They are the stored offsets as anyone else last left them: an import, a batch catch-up or a
+    stream with another checkpoint. Above them, the stream's own checkpoint says what is new.
+    """
+    if not store.was_last_written_by(stream):
+        with store.transaction() as change:
+            change.copy(OFFSETS, START_OFFSETS)
+    return positions_of(store.read(START_OFFSETS), group, topic)
+
+
 def store_offsets(change: Transaction, reached: DataFrame) -> None:
     """Upsert offset rows. The table has a row per group and partition, so it is rewritten."""
     change.replace(OFFSETS, advance(change.read(OFFSETS), reached))

@@ -40,6 +40,7 @@ class Files:
         return path
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         return self._system.exists(self._path(path))
 
     def absolute(self, path: str) -> str:
@@ -59,6 +60,7 @@ class Files:
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
     def names(self, folder: str) -> list[str]:
+        """The names of a folder's ``entries``."""
         return [entry.name for entry in self.entries(folder)]
 
     def move(self, source: str, target: str) -> None:
@@ -83,6 +85,7 @@ class Files:
         self._system.deleteOnExit(self._path(path))
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set the time at which a file counts as last changed."""
         self._system.setTimes(self._path(path), epoch_millis, -1)
 
     def read_json(self, path: str) -> Any:

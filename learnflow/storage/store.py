@@ -62,11 +62,15 @@ class BatchId(NamedTuple):
 
 
 class Commit(NamedTuple):
-    """A store's tables and their layers by name, and the last batch applied of each stream."""
+    """A store's tables and their layers by name, and the last batch applied of each stream.
+
+    ``stream`` is the one that made this commit, if any did.
+    """
 
     tables: dict[str, Table]
     layers: dict[str, list[Layer]]
     batches: dict[str, int]
+    stream: str | None = None
 
     def to_json(self) -> dict:
         return self._asdict() | {"tables": [astuple(table) for table in self.tables.values()]}
@@ -78,7 +82,7 @@ class Commit(NamedTuple):
             for name, ddl, key, partition_by in stored["tables"]
         }
         layers = {name: [Layer(*layer) for layer in stored["layers"][name]] for name in tables}
-        return cls(tables, layers, stored["batches"])
+        return cls(tables, layers, stored["batches"], stored["stream"])
 
 
 class Snapshot:
@@ -157,6 +161,11 @@ class Transaction(Snapshot):
         self.tables[table.name] = table
         self.layers[table.name] = [Layer(files.absolute(path), files.size(path), adopted=True)]
 
+    def copy(self, source: Table, target: Table) -> None:
+        """Make ``target`` what ``source`` is now; the two share their files."""
+        self.tables[target.name] = target
+        self.layers[target.name] = self.layers.get(source.name, [])
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._add(table, [], _conform(rows, table))
@@ -245,6 +254,10 @@ class Store:
         """Whether a batch is already part of the tables."""
         return batch.number <= self._latest().batches.get(batch.stream, -1)
 
+    def was_last_written_by(self, stream: str) -> bool:
+        """Whether the latest commit is a batch of that stream."""
+        return self._latest().stream == stream
+
     @contextmanager
     def transaction(self, batch: BatchId | None = None) -> Iterator[Transaction]:
         """Commit the block's writes if it ends without an error, noting the batch they are from.
@@ -256,8 +269,8 @@ class Store:
         version = self._version + 1
         change = Transaction(self, start, batch, self._files)
         yield change
-        applied = {batch.stream: batch.number} if batch else {}
-        commit = Commit(change.tables, change.layers, start.batches | applied)
+        applied, stream = ({batch.stream: batch.number}, batch.stream) if batch else ({}, None)
+        commit = Commit(change.tables, change.layers, start.batches | applied, stream)
         commit_file = _commit_file(version)
         self._files.write_json(f"{self.folder}/{commit_file}", commit.to_json())
         self._version, self._commit = version, commit

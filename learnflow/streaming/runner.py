@@ -12,7 +12,6 @@ import time
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from learnflow.session import session_defaults
 from learnflow.sources.database import Database
 from learnflow.sources.topics import Topic
 from learnflow.state.mirror import mirror_batch
-from learnflow.state.offsets import store_offsets, stored_positions
+from learnflow.state.offsets import start_positions, store_offsets
 from learnflow.storage.files import Files, unique_name
 from learnflow.storage.store import BatchId, Store, Table, Transaction, WriteListener
 from learnflow.storage.workspace import job_folder, short_lived_intermediates
@@ -77,6 +76,10 @@ class JobSettings:
     on_write: WriteListener | None = None
     database: Database | None = None
 
+    def __post_init__(self) -> None:
+        if self.batch_seconds <= 0 or (self.rate_cap is not None and self.rate_cap <= 0):
+            raise ValueError("the batch interval and the rate cap must be positive")
+
     @property
     def batch_cap(self) -> int | None:
         """Most records per partition in one micro-batch."""
@@ -84,6 +87,7 @@ class JobSettings:
 
     @property
     def checkpoint_folder(self) -> str:
+        """Where the job's progress is kept."""
         return self.checkpoint or f"{self.folder}/_checkpoint"
 
 
@@ -109,7 +113,7 @@ class StreamJob:
         spark = stream.sparkSession
         self.store = Store(spark, settings.folder, settings.on_write)
         self._update = update
-        self._stream_id = _decided_once(spark, settings, "stream", unique_name)
+        self._stream_id = _stream_id(spark, settings)
         self._in_batch = threading.Lock()
         self._stopping = False
         self._failure: Exception | None = None
@@ -185,33 +189,31 @@ def consume(
 ) -> StreamJob:
     """Start a job that reads a topic as a consumer group and keeps that group's offsets.
 
-    A new checkpoint starts from the stored offsets, and from the earliest record of a partition
-    that has none. ``prepare`` maps each record to one row and keeps its position; those rows are
-    cached for the outputs of ``update``. The offsets are written last, after all of them.
+    It resumes from the stored offsets, and from the earliest record of a partition that has none.
+    ``prepare`` maps each record to one row and keeps its position; those rows are cached for the
+    outputs of ``update``. The offsets are written last, after all of them.
     """
 
-    def stored() -> list[tuple[int, int]]:
-        tables = Store(spark, settings.folder).snapshot()
-        return list(stored_positions(tables, group, topic.name).items())
-
     def update_then_store_offsets(change: Transaction, records: DataFrame) -> None:
         with cached(prepare(records)) as rows:
+            # Counting fills the cache before the outputs, which run side by side, all ask for it.
+            n_records = rows.count()
+            _log.info("applying %d records of %s", n_records, topic.name)
             update(change, rows)
             store_offsets(change, offsets_after(rows, group, topic.name))
         if settings.database:
             mirror_batch(change, settings.database, group, topic.name)
 
-    start = dict(_decided_once(spark, settings, "start", stored))
+    store = Store(spark, settings.folder)
+    start = start_positions(store, _stream_id(spark, settings), group, topic.name)
     records = topic.stream(spark, start, settings.batch_cap)
     return StreamJob(records, update_then_store_offsets, settings)
 
 
-def _decided_once(
-    spark: SparkSession, settings: JobSettings, name: str, decide: Callable[[], Any]
-) -> Any:
-    """A value that is fixed when a checkpoint is first used and holds for all its restarts."""
-    path = f"{settings.checkpoint_folder}/{name}.json"
+def _stream_id(spark: SparkSession, settings: JobSettings) -> str:
+    """A name that is chosen when a checkpoint is first used and holds for all its restarts."""
+    path = f"{settings.checkpoint_folder}/stream.json"
     files = Files(spark, path)
     if not files.exists(path):
-        files.write_json(path, decide())
+        files.write_json(path, unique_name())
     return files.read_json(path)

@@ -6,35 +6,32 @@ from learnflow.functions import times
 from tests.building import evaluated
 from tests.odd_rows import ODD_TIMES
 
-VALUE = F.col("value")
-
-# The session's time zone skips this time of day.
-SKIPPED = datetime(2024, 3, 10, 2, 30, 4, 999_999)
-BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+# A time of day that the session's time zone skips, and one before 1970.
+TIMES = [datetime(2024, 3, 10, 2, 30, 4, 999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000)]
 
 
 def test_a_device_time_must_be_real_and_written_exactly():
-    parsed = evaluated(times.device_time(VALUE), "string", ODD_TIMES)
+    parsed = evaluated(times.device_time(F.col("value")), "string", ODD_TIMES)
     assert [str(time) for time in parsed if time] == ODD_TIMES[:3]
 
 
 def test_seconds_are_rounded_down_also_before_1970():
-    seconds = evaluated(times.epoch_seconds(VALUE), "timestamp_ntz", [SKIPPED, BEFORE_1970])
+    seconds = evaluated(times.epoch_seconds(F.col("value")), "timestamp_ntz", TIMES)
     assert seconds == [1710037804, -1]
 
 
 def test_slots_are_aligned_to_midnight():
-    starts = evaluated(times.slot_start(VALUE, 3), "timestamp_ntz", [SKIPPED, BEFORE_1970])
+    starts = evaluated(times.slot_start(F.col("value"), 3), "timestamp_ntz", TIMES)
     assert starts == [datetime(2024, 3, 10, 2, 30, 3), datetime(1969, 12, 31, 23, 59, 57)]
 
 
 def test_a_time_survives_the_way_through_a_zoned_timestamp():
-    round_trip = times.without_zone(times.with_zone(VALUE))
-    assert evaluated(round_trip, "timestamp_ntz", [SKIPPED, BEFORE_1970]) == [SKIPPED, BEFORE_1970]
+    round_trip = times.without_zone(times.with_zone(F.col("value")))
+    assert evaluated(round_trip, "timestamp_ntz", TIMES) == TIMES
 
 
 def test_days_are_utc_days():
-    days = evaluated(times.day_of_millis(VALUE), "bigint", [86_399_999, 86_400_000])
+    days = evaluated(times.day_of_millis(F.col("value")), "bigint", [86_399_999, 86_400_000])
     assert days == [date(1970, 1, 1), date(1970, 1, 2)]
-    labels = evaluated(times.day_label(VALUE), "timestamp_ntz", [datetime(2024, 12, 30)])
+    labels = evaluated(times.day_label(F.col("value")), "timestamp_ntz", [datetime(2024, 12, 30)])
     assert labels == ["20241230"]

@@ -64,7 +64,8 @@ def test_the_mastery_job_takes_over_a_database_and_counts_a_repeated_batch_once(
     data_folder(tmp_path, qz_log=records([exercise_line(question="read before"), exercise_line()]))
     command = f"mastery --topic-path {tmp_path}/qz_log.parquet --tables {tmp_path}/tables --drain"
 
-    with failing_at(r"/_commits/0*2\.json"):
+    # The import and the start are the first two commits, and the batch is the third.
+    with failing_at(r"/_commits/0*3\.json"):
         main([*command.split(), "--jdbc-url", database.url])
     meanwhile = frame(OFFSETS, [("qz_point_group", "y", 0, 9)])
     database.apply(spark, [Upsert("offset_manager", meanwhile, ["topic"])])

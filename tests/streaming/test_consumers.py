@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
+from learnflow.plans.mastery import mastery_bootstrap
 from learnflow.schemas import EXERCISE_TOPIC, MASTERY_GROUP
 from learnflow.sources.topics import FolderTopic
 from learnflow.state.offsets import stored_positions
@@ -14,7 +15,7 @@ from learnflow.state.tables import DETAIL, EXERCISE_QUARANTINE, OFFSETS
 from learnflow.storage.store import Store
 from learnflow.streaming.deduplicated_mastery import MASTERY, start_deduplicated_mastery
 from learnflow.streaming.ip_bursts import BURSTS, start_ip_bursts
-from learnflow.streaming.mastery import start_mastery
+from learnflow.streaming.mastery import mastery_stream_job, start_mastery
 from learnflow.streaming.recovery import PlannedCrash, crash_after
 from learnflow.streaming.runner import JobSettings
 from tests.building import MORNING, exercise_line, page_line, record_frame
@@ -77,6 +78,20 @@ def test_without_its_checkpoint_a_job_resumes_from_the_stored_offsets(
     assert progress(start_mastery(spark, topic, afresh).wait()) == (3, {0: 11})
 
 
+def test_batch_runs_and_the_stream_can_take_turns_on_the_same_tables(spark, tmp_path):
+    log, output = tmp_path / "qz_log.parquet", str(tmp_path / "output")
+    for number, job in enumerate([mastery_bootstrap, mastery_stream_job] * 2):
+        record_frame([exercise_line()], first_offset=number).write.parquet(str(log), mode="append")
+        job(spark, str(tmp_path), output)
+    assert progress(Store(spark, f"{output}/mastery")) == (4, {0: 4})
+
+
+@pytest.mark.parametrize("wrong", [{"batch_seconds": 0}, {"rate_cap": -1}])
+def test_a_pace_that_is_not_positive_is_refused(wrong):
+    with pytest.raises(ValueError, match="positive"):
+        JobSettings("tables", **wrong)
+
+
 def test_a_stop_lets_the_running_batch_commit_and_starts_no_other(spark, topic, settings):
     send(topic, [exercise_line()] * 9)
     writing = threading.Event()

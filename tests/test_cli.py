@@ -1,6 +1,6 @@
-import os
 import signal
-from unittest.mock import Mock
+from itertools import repeat
+from unittest.mock import Mock, PropertyMock
 
 import pytest
 
@@ -66,7 +66,7 @@ def test_a_wrong_call_ends_with_a_message(command):
         run(command)
 
 
-def test_a_log_is_replayed_landed_compacted_and_reprocessed(spark, tmp_path):
+def test_a_log_is_replayed_landed_compacted_audited_and_reprocessed(spark, tmp_path):
     (tmp_path / "page.log").write_text(f"{page_line()}\njunk\n", encoding="utf-8")
     topic = f"--topic-path {tmp_path}/topic"
     archive = f"--archive {tmp_path}/raw --topic page_topic"
@@ -74,8 +74,10 @@ def test_a_log_is_replayed_landed_compacted_and_reprocessed(spark, tmp_path):
         run(f"replay-pages {tmp_path}/page.log {topic}")
         run(f"land {topic} {archive} --tables {tmp_path}/offsets --drain")
     run(f"compact {archive}")
+    run(f"audit {topic} {archive} --save {tmp_path}/audit")
     run(f"reprocess {archive} --first-day 2024-01-01 --tables {tmp_path}/t --save {tmp_path}/out")
 
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit").groupBy().sum()) == [(4, 4, 0, 0)]
     landed = Archive(spark, f"{tmp_path}/raw", "page_topic")
     assert {len(landed.files_of(day)) for day in landed.days()} == {1}
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").groupBy("page_id").sum("num")) == [(1, 2)]
@@ -144,16 +146,12 @@ def test_a_marker_file_stops_a_job_gracefully(spark, tmp_path):
 
 
 def test_a_termination_signal_stops_a_job_gracefully():
-    class SignalledQuery:
-        polls = 0
+    def signalled_while_running():
+        signal.raise_signal(signal.SIGTERM)
+        yield from repeat(True)
 
-        def __getattr__(self, _):
-            self.polls += 1
-            if self.polls == 1:
-                os.kill(os.getpid(), signal.SIGTERM)
-            return True
-
-    job, handler = Mock(query=SignalledQuery()), signal.getsignal(signal.SIGTERM)
+    job, handler = Mock(), signal.getsignal(signal.SIGTERM)
+    type(job.query).isActive = PropertyMock(side_effect=signalled_while_running())
     run_until_stopped(job)
     job.stop.assert_called_once()
     assert signal.getsignal(signal.SIGTERM) == handler
