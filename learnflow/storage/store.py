@@ -43,6 +43,7 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
+        """The columns as a Spark type."""
         return StructType.fromDDL(self.ddl)
 
 
@@ -286,7 +287,8 @@ class Store:
             if f"{table}/{name}" not in in_use
         ]
 
-    def _latest(self) -> dict:
+    def _latest(self) -> Commit:
+        """The newest commit; the folder is listed only if another writer has been at work."""
         current, following = (
             f"{self.folder}/{_commit_file(self._version + step)}" for step in (0, 1)
         )
@@ -299,6 +301,7 @@ class Store:
         return self._commit
 
     def _release(self, written: set[str], in_use: set[str]) -> None:
+        """Delete the files of this object's own making that have been superseded long enough."""
         now = time.monotonic()
         own = self._own_in_use | written
         self._own_in_use = own & in_use

@@ -55,6 +55,13 @@ def test_changes_that_outweigh_a_table_are_folded_into_one_layer(store, monkeypa
     assert rows_of(store.read(SCORES)) == [(2, "b"), (3, "c")]
 
 
+def test_a_table_of_rankings_keeps_its_own_place_column(store):
+    ranking = Table("ranking", "place int, name string", ("place",))
+    for name in "abc":
+        upsert(store, [(2, name)], table=ranking)
+    assert rows_of(store.read(ranking)) == [(2, "c")]
+
+
 def test_readers_see_all_tables_of_a_transaction_or_none(spark, store):
     reader = Store(spark, store.folder)
     with store.transaction() as change:
