@@ -1,22 +1,32 @@
-"""Connected components of a graph with integer node ids."""
+"""Connected components of a graph with integer node ids.
+
+This is randomised contraction (Bögeholz, Brand and Todor, 2020): every pass ranks the nodes in a
+new random order, each node takes the name of the lowest-ranked node that it is seen to be linked
+to, and nodes of one name merge. The graph shrinks by a constant factor each time, so even a long
+chain needs logarithmically many passes. Here a node sees not only its neighbours but everything
+connected to it within one batch of edges, which saves the passes over a graph that has grown small.
+"""
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.session import ship_with_tasks
 from learnflow.storage.workspace import materialised, materialised_with
 
+ship_with_tasks(__name__)
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` that rows of ``a`` and ``b`` link to another.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of
-    the neighbour, or its own, with the smallest hash, and nodes of one name merge. The graph
-    shrinks by a constant factor each time, so even a long chain needs logarithmically many passes.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for each ``node`` that an edge of ``a`` and ``b`` links to another."""
     a, b = F.col("a"), F.col("b")
     mergers: list[DataFrame] = []
     for seed in count():
@@ -24,19 +34,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, (n_edges,) = materialised_with(ordered.distinct(), "count(*)")
         if n_edges == 0:
             break
-        lower = F.least(_by_hash(a, seed), _by_hash(b, seed)).alias("lower")
-        ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower)
-        mergers.append(materialised(ends.groupBy("node").agg(F.min("lower")["id"].alias("name"))))
+        offers = edges.mapInArrow(partial(_names_offered, seed), "node long, name long, rank long")
+        names = materialised(offers.groupBy("node").agg(F.min_by("name", "rank").alias("name")))
+        mergers.append(names)
         for end in ("a", "b"):
-            renamed = edges.join(mergers[-1].withColumnRenamed("node", end), end)
+            renamed = edges.join(names.withColumnRenamed("node", end), end)
             edges = renamed.drop(end).withColumnRenamed("name", end)
 
     labels = edges.toDF("node", "component")
-    for merger in reversed(mergers):
-        joined = merger.join(labels.withColumnRenamed("node", "name"), "name", "left")
+    for names in reversed(mergers):
+        joined = names.join(labels.withColumnRenamed("node", "name"), "name", "left")
         labels = joined.select("node", F.coalesce("component", "name").alias("component"))
     return labels
 
 
-def _by_hash(node: Column, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), node.alias("id"))
+def _names_offered(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the lowest-ranked node that the batch's edges connect it to."""
+    for edges in batches:
+        ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+        # Multiplying by an odd number shuffles 64-bit integers without making any two equal.
+        shuffled = ends * (random.Random(seed).getrandbits(63) | 1)
+        ranks, firsts, numbered = np.unique(shuffled, return_index=True, return_inverse=True)
+        nodes, lowest = ends[firsts], _lowest_connected(len(ranks), *np.split(numbered, 2))
+        yield pa.record_batch({"node": nodes, "name": nodes[lowest], "rank": ranks[lowest]})
+
+
+def _lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: hook the higher root of each edge to the lower, then shorten paths."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

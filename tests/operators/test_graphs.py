@@ -4,6 +4,7 @@ import pytest
 from learnflow.operators import fixed_point
 from learnflow.operators.components import connected_components
 from learnflow.operators.graphs import NODES_PER_BLOCK, distances, solve_linear
+from learnflow.session import session_defaults
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -41,11 +42,14 @@ def test_distances_take_the_shortest_way_and_follow_the_links_direction(nodes_pe
     assert [depth for _, depth in rows_of(depths)] == [0, 1, 2, 3, 2, 3, 4, None, None]
 
 
-def test_components_join_long_chains_and_stars():
+@pytest.mark.parametrize("edges_per_batch", ["10000", "5"])
+def test_components_join_long_chains_and_stars(spark, edges_per_batch):
     chain, star = [(n, n + 1) for n in range(-40, 40)], [(100, n) for n in range(101, 160)]
     edges = frame("a bigint, b bigint", [*chain, *star, *star, (200, 201), (201, 200), (300, 300)])
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        labels = connected_components(edges)
     members = {}
-    for node, component in rows_of(connected_components(edges)):
+    for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [list(range(-40, 41)), list(range(100, 160)), [200, 201]]
 

@@ -1,11 +1,12 @@
 import json
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from learnflow.schemas import RECORD
 from learnflow.sources.text_files import read_lines, write_file_per_task, write_lines
-from learnflow.sources.topics import LEADER_ONLY, FolderTopic, KafkaTopic, kafka_records
+from learnflow.sources.topics import LEADER_ONLY, FolderTopic, KafkaTopic
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.odd_rows import ODD_LINES
@@ -40,13 +41,13 @@ def test_a_producer_batches_and_waits_for_acknowledgements():
     }
 
 
-def test_kafka_messages_become_records():
-    time = datetime(2024, 3, 10, 2, 30)
-    messages = frame(
+def test_kafka_messages_become_records_and_those_below_the_start_are_left_out():
+    time, session = datetime(2024, 3, 10, 2, 30), Mock()
+    session.readStream.format("kafka").options().load.return_value = frame(
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-        [(None, "é".encode(), 2, 2**33, time.replace(tzinfo=UTC))],
+        [(None, "é".encode(), 2, offset, time.replace(tzinfo=UTC)) for offset in (6, 2**33)],
     )
-    records = kafka_records(messages)
+    records = KAFKA.stream(session, start={2: 7})
     assert records.dtypes == frame(RECORD, []).dtypes
     assert rows_of(records) == [(2, 2**33, time, None, "é")]
 
