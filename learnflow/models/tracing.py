@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.operators import parsing
+from learnflow.operators.joins import dimension_join
 from learnflow.operators.ranking import top_per_group
 from learnflow.operators.sequences import answer_sequences
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS
@@ -150,7 +151,8 @@ def _with_log_likelihood(splits: DataFrame, parameters: DataFrame) -> DataFrame:
         hits * F.col(f"{name}_hit") + (tries - hits) * F.col(f"{name}_miss")
         for name, (hits, tries) in _hits_and_tries().items()
     )
-    return described.join(courses, "courseid").withColumn("log_likelihood", log_likelihood)
+    joined = dimension_join(described, courses, ["courseid"])
+    return joined.withColumn("log_likelihood", log_likelihood)
 
 
 def _best_parameters(sequences: DataFrame) -> DataFrame:

@@ -39,6 +39,17 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows.hint("merge")
 
 
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join rows that may crowd on one key with a table that is broadcast if it measures small.
+
+    Adaptive execution splits no hot key while later steps rely on the join's partitioning, so the
+    result is made to forget it.
+    """
+    return shared(rows.join(broadcast_if_small(dimension, max_bytes), list(key)))
+
+
 def skew_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join rows that may crowd on one key with an aggregate that has one row per key.
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from learnflow.operators.joins import broadcast_if_small, measured_bytes, skew_join
+from learnflow.operators.joins import broadcast_if_small, dimension_join, measured_bytes, skew_join
 from learnflow.session import session_defaults
 from tests.building import frame
 from tests.comparing import plan_of
@@ -17,9 +17,9 @@ def test_rows_of_unknown_size_are_never_broadcast():
         broadcast_if_small(frame("ids array<int>", [([1],)]))
 
 
-def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
-    rows = spark.range(30_000).select("id", F.expr("if(id % 3 = 0, 0, id) AS key"))
-    joined = skew_join(rows, rows.groupBy("key").count(), ["key"], "inner")
+@pytest.fixture
+def hot_rows(spark):
+    """A third of the rows on one key, in a session that treats them as it would large data."""
     as_on_large_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -27,5 +27,17 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with session_defaults(spark, as_on_large_data):
-        assert len(joined.collect()) == 30_000
+        yield spark.range(30_000, numPartitions=8).select("id", F.expr("if(id % 3 = 0, 0, id) key"))
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(hot_rows):
+    joined = skew_join(hot_rows, hot_rows.groupBy("key").count(), ["key"], "inner")
+    assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, hot_rows):
+    joined = dimension_join(hot_rows, spark.range(30_000).toDF("key"), ["key"], max_bytes=0)
+    grouped = joined.groupBy("key", "id").count()
+    assert len(grouped.collect()) == 30_000
+    assert "skew=true" in plan_of(grouped)
