@@ -55,12 +55,15 @@ def _names_offered(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         # Multiplying by an odd number shuffles 64-bit integers without making any two equal.
         shuffled = ends * (random.Random(seed).getrandbits(63) | 1)
         ranks, firsts, numbered = np.unique(shuffled, return_index=True, return_inverse=True)
-        nodes, lowest = ends[firsts], _lowest_connected(len(ranks), *np.split(numbered, 2))
+        nodes, lowest = ends[firsts], lowest_connected(len(ranks), *np.split(numbered, 2))
         yield pa.record_batch({"node": nodes, "name": nodes[lowest], "rank": ranks[lowest]})
 
 
-def _lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: hook the higher root of each edge to the lower, then shorten paths."""
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that the edges ``a`` to ``b`` connect each to.
+
+    This is union-find on arrays: hook the higher root of each edge to the lower, then shorten paths.
+    """
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
