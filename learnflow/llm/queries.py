@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.llm.documents import word_count
+from learnflow.llm.documents import or_empty, word_count
+from learnflow.llm.html_extraction import extract_main_text, winning_paths
+from learnflow.llm.jaccard import near_copy_groups
 from learnflow.llm.line_dedup import keep_bitmaps, kept_lines
 from learnflow.llm.mixing import MixSettings, plan_mix, repeating_weights
 from learnflow.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from learnflow.llm.repetition import quality_figures
+from learnflow.llm.shingles import Similarity
+from learnflow.llm.substring_dedup import remove_repeats
 from learnflow.llm.tokens import token_pieces
 from learnflow.llm.vector_search import quantised, top_inner_products
 from learnflow.sources.tables import table_path
@@ -73,3 +77,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = materialised(docs.select("doc_id", "source", word_count("text").alias("size")))
     mix = plan_mix(sizes, F.col("size"), MIX_WEIGHTS, MIX_SETTINGS)
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = extract_main_text(pages, winning_paths(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is 85% of the four-word shingles in common."""
+    return near_copy_groups(read_corpus(spark, data_dir), Similarity(shingle_words=4, percent=85))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes or more, and a digest of what stays."""
+    n_bytes = F.octet_length(or_empty("row.text")).cast("long")
+    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
