@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.session import ship_with_tasks
-from learnflow.storage.workspace import materialised, materialised_with
+from learnflow.storage.workspace import materialised, materialised_with, release
 
 ship_with_tasks(__name__)
 
@@ -28,10 +28,12 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that an edge of ``a`` and ``b`` links to another."""
     a, b = F.col("a"), F.col("b")
-    mergers: list[DataFrame] = []
+    stored, mergers = edges.select(a, b), []
     for seed in count():
         ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         edges, (n_edges,) = materialised_with(ordered.distinct(), "count(*)")
+        release(stored)
+        stored = edges
         if n_edges == 0:
             break
         offers = edges.mapInArrow(partial(_names_offered, seed), "node long, name long, rank long")

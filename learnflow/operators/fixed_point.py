@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from learnflow.storage.workspace import materialised_with
+from learnflow.storage.workspace import materialised_with, release
 
 MAX_ITERATIONS = 1000
 
@@ -29,15 +29,17 @@ def fixed_point(
     Raises:
         ArithmeticError: If the values have not settled after ``MAX_ITERATIONS``.
     """
-    state, remembered = start, 0
+    state = stored = start.select("node", "value")
+    remembered = 0
     for _ in range(MAX_ITERATIONS):
         stepped = step(state.select("node", "value")).withColumnRenamed("value", "result")
         changed = stepped.join(state, "node").selectExpr("*", "result - value AS change")
-        state, largest, products = _stored_and_measured(changed, remembered)
+        earlier, (stored, largest, products) = stored, _stored_and_measured(changed, remembered)
+        release(earlier)
         if largest <= tolerance:
-            return state.selectExpr("node", "result AS value")
+            return stored.selectExpr("node", "result AS value")
         remembered = min(remembered + 1, _REMEMBERED_STEPS)
-        state = _mixed(state, _shares(products), remembered)
+        state = _mixed(stored, _shares(products), remembered)
     raise ArithmeticError(f"values still move by {largest} after {MAX_ITERATIONS} iterations")
 
 

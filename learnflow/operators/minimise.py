@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.storage.workspace import materialised_with
+from learnflow.storage.workspace import materialised_with, release
 
 MAX_PASSES = 300
 
@@ -49,17 +49,21 @@ def minimise(
     Raises:
         ArithmeticError: If the minimum is not reached within ``MAX_PASSES`` evaluations.
     """
-    planned = start.selectExpr("node", "value", "0D AS move_0")
+    planned = best = start.selectExpr("node", "value", "0D AS move_0")
     remembered, lowest, length = 0, math.inf, 1.0
     for _ in range(MAX_PASSES):
         move = F.col("move_0") * length
         tried = planned.withColumns({"move_0": move, "value": F.col("value") + move})
         point = _evaluated(tried, evaluate, remembered)
         if point.steepest <= tolerance:
+            release(best)
             return point.rows.select("node", "value")
         if point.loss - lowest > _NOISE * abs(point.loss):
             length /= 4
+            release(point.rows)
         else:
+            release(best)
+            best = point.rows
             remembered = min(remembered + 1, _REMEMBERED_MOVES)
             planned, lowest, length = _with_next_move(point, remembered), point.loss, 1.0
     raise ArithmeticError(f"the gradient is still {point.steepest} after {MAX_PASSES} passes")

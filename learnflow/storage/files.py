@@ -76,12 +76,14 @@ class Files:
 
     def remove(self, path: str) -> None:
         """Delete a file or folder of this object's own making; any other path is refused."""
-        self._disown(path)
+        self._require_own(path)
+        self._own.remove(path)
+        self._system.cancelDeleteOnExit(self._path(path))
         self._system.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:
         """Like ``remove``, once the application ends."""
-        self._disown(path)
+        self._require_own(path)
         self._system.deleteOnExit(self._path(path))
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
@@ -105,7 +107,6 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def _disown(self, path: str) -> None:
+    def _require_own(self, path: str) -> None:
         if path not in self._own:
             raise PermissionError(f"{path} was not made by this run")
-        self._own.remove(path)

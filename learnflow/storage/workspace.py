@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from learnflow.storage.files import Files, unique_name
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removals: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,11 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="learnflow-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder().name
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="learnflow-", ignore_cleanup_errors=True)
+
+
 def job_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
     """Where a job writes: ``<output>/<job>``, or without ``output`` a new shared folder."""
     if output is not None:
@@ -40,18 +48,28 @@ def materialised(rows: DataFrame) -> DataFrame:
     """Compute rows now into a new table in the shared folder, which cuts their lineage.
 
     Unlike ``checkpoint()``, a table tells the planner its true size; estimates that are carried
-    through a loop of joins grow without bound. The table is deleted when the application ends.
+    through a loop of joins grow without bound. The table is deleted by ``release``, or else when
+    the application ends.
     """
     spark = rows.sparkSession
     parent = shared_folder(spark)
     files, cleanup = Files(spark, parent), _cleanup.get()
     folder = files.new_path(parent, prefix="intermediate-")
     rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    removal = _removals[table] = ExitStack()
+    removal.callback(files.remove, folder)
     if cleanup is None:
         files.remove_at_exit(folder)
     else:
-        cleanup.callback(files.remove, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        cleanup.push(removal)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a ``materialised`` table that nothing will read again; other rows are left alone."""
+    if table in _removals:
+        _removals.pop(table).close()
 
 
 def materialised_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:

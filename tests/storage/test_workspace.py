@@ -18,6 +18,16 @@ def test_intermediates_lie_in_the_shared_folder_and_go_with_their_batch(spark):
     assert not file.exists()
 
 
+def test_only_a_table_itself_is_released_and_only_once(spark):
+    with workspace.short_lived_intermediates():
+        table = workspace.materialised(spark.range(5))
+        file = Path(urlparse(table.inputFiles()[0]).path)
+        workspace.release(table.select("id"))
+        assert file.exists()
+        workspace.release(table)
+        assert not file.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
