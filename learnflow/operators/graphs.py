@@ -1,123 +1,129 @@
-"""Linear systems and shortest paths over a graph with integer node ids.
+"""Linear systems and shortest paths over a sparse graph with integer node ids.
 
-A Spark job per step along the links would take hundreds of jobs. Instead the nodes are hashed into
-blocks of a fixed size. A task solves its block completely, Spark carries the results across the
-links between blocks, and the two alternate until nothing changes. No task sees more than one
-block, and what flows into a much-linked node is added up before it gets there.
+Each node has an equation, kept as one row per *term*: a ``weight`` on the value of a ``source``,
+or a constant where the source is null. A round of Spark joins the terms with the current values and
+aggregates them, which carries values one link further. That is quick in a well-connected graph but
+not along a chain, so chains are first short-cut by doubling, in logarithmically many rounds.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from operator import add, mul
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnflow.functions.rates import or_zero
 from learnflow.operators.fixed_point import fixed_point
-from learnflow.storage.workspace import materialised, materialised_with
+from learnflow.operators.joins import skew_join
+from learnflow.storage.workspace import materialised, materialised_with, release
 
-# The dense matrix of such a block takes 32 MB.
-NODES_PER_BLOCK = 2000
+# A node with this few sources may lie on a chain, also one that runs both ways or past a hub.
+_CHAIN_SOURCES = 3
 
-# Maps what is given for a block's nodes, and the weights of the links into each, to their values.
-_Solver = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+class _Algebra(NamedTuple):
+    """How weights combine along a path and across paths, and how a loop on a node is removed."""
 
-def solve_linear(
-    nodes: DataFrame, links: DataFrame, tolerance: float, nodes_per_block: int = NODES_PER_BLOCK
-) -> DataFrame:
+    along: Callable[[Column, Column], Column]
+    across: Callable[[Column], Column]
+    without_loop: Callable[[Column, Column], Column]
+
+
+_SUMS = _Algebra(mul, F.sum, lambda weight, loop: or_zero(F.try_divide(weight, 1 - or_zero(loop))))
+_SHORTEST = _Algebra(add, F.min, lambda weight, loop: weight)
+
+
+def solve_linear(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """The least ``value`` of each ``node`` with ``value = given + sum(weight * value[source])``.
 
     ``nodes`` has ``node`` and ``given``; ``links`` has a ``weight`` per ``source`` and ``node``.
     The weights must be those of a walk that ends sooner or later wherever something is given. A
     source that is no node counts as 0, and so, exactly, does a node that nothing given reaches.
     """
-
-    def solve(given: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        # A closed loop that nothing reaches would make the matrix singular.
-        reached = frontier = given != 0
-        while frontier.any():
-            frontier = weights[:, frontier].any(axis=1) & ~reached
-            reached = reached | frontier
-        matrix = np.eye(reached.sum()) - weights[np.ix_(reached, reached)]
-        values = np.zeros(len(given))
-        values[reached] = np.linalg.solve(matrix, given[reached])
-        return values
+    terms = _short_cut(nodes, links, _SUMS)
+    given = terms.where("source IS NULL").selectExpr("node", "weight AS value")
 
     def step(values: DataFrame) -> DataFrame:
-        inflow = graph.carried_over(values).selectExpr("node", "weight * value AS given")
-        given = graph.nodes.union(inflow).groupBy("node").agg(F.sum("given").alias("given"))
-        return graph.solved(given, solve)
+        flows = terms.join(values.toDF("source", "value"), "source")
+        inflow = given.union(flows.selectExpr("node", "weight * value"))
+        return inflow.groupBy("node").agg(F.sum("value").alias("value"))
 
-    graph = _BlockedGraph(nodes, links, nodes_per_block)
-    values = materialised(graph.solved(graph.nodes, solve))
-    return values if graph.blocks == 1 else fixed_point(values, step, tolerance)
+    return fixed_point(given, step, tolerance)
 
 
-def distances(
-    nodes: DataFrame, links: DataFrame, nodes_per_block: int = NODES_PER_BLOCK
-) -> DataFrame:
+def distances(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``depth`` of each ``node``: the fewest links from one that ``is_start``, else null.
 
-    ``links`` has one row for each ``source`` that leads to a ``node``.
+    ``links`` has one row for each ``source`` that leads to a ``node``. Each round follows only the
+    links of the frontier, the nodes whose depth has just fallen.
     """
-
-    def search(given: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        depth, frontier = given, np.isfinite(given)
-        while frontier.any():
-            offered = np.where(weights[:, frontier] > 0, depth[frontier] + 1, np.inf).min(axis=1)
-            depth, frontier = np.minimum(depth, offered), offered < depth
-        return depth
-
     starts = nodes.select("node", F.when(F.col("is_start"), 0).otherwise(math.inf).alias("given"))
-    graph = _BlockedGraph(starts, links.withColumn("weight", F.lit(1)), nodes_per_block)
-    depth = "try_cast(value AS INT)"
-    given, earlier = graph.nodes, None
+    terms = _short_cut(starts, links.withColumn("weight", F.lit(1)), _SHORTEST)
+    depths = terms.where("source IS NULL").select(
+        "node", F.col("weight").alias("depth"), (F.col("weight") < math.inf).alias("fell")
+    )
     while True:
-        searched = graph.solved(given, search)
-        values, progress = materialised_with(searched, f"count({depth})", f"sum({depth})")
-        if graph.blocks == 1 or progress == earlier:
-            return values.selectExpr("node", f"{depth} AS depth")
-        offers = graph.carried_over(values).selectExpr("node", "value + 1")
-        given = values.union(offers).groupBy("node").agg(F.min("value").alias("given"))
-        earlier = progress
-
-
-class _BlockedGraph:
-    """Nodes and links, stored once and cut into blocks."""
-
-    def __init__(self, nodes: DataFrame, links: DataFrame, nodes_per_block: int) -> None:
-        nodes = nodes.selectExpr("bigint(node) AS node", "double(given) AS given")
-        self.nodes, (n_nodes,) = materialised_with(nodes, "count(*)")
-        self.blocks = max(1, math.ceil(n_nodes / nodes_per_block))
-        links = links.selectExpr("bigint(node)", "bigint(source)", "double(weight)")
-        links = links.join(self.nodes.selectExpr("node AS source"), "source", "left_semi")
-        self._links = materialised(links) if self.blocks > 1 else links
-        self._is_inner = self._block("node") == self._block("source")
-
-    def carried_over(self, values: DataFrame) -> DataFrame:
-        """The links between two blocks, each with the ``value`` of its source."""
-        return self._links.where(~self._is_inner).join(values.toDF("source", "value"), "source")
-
-    def solved(self, given: DataFrame, solver: _Solver) -> DataFrame:
-        """The ``value`` of each node when its block is solved alone, from what is ``given``."""
-
-        def solve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
-            nodes = nodes.sort_by("node")
-            ids = nodes["node"].to_numpy()
-            into, out_of = (ids.searchsorted(links[end].to_numpy()) for end in ("node", "source"))
-            weights = np.zeros((len(ids), len(ids)))
-            weights[into, out_of] = links["weight"].to_numpy()
-            return pa.table({"node": ids, "value": solver(nodes["given"].to_numpy(), weights)})
-
-        nodes, links = (
-            rows.withColumn("block", self._block("node")).groupBy("block")
-            for rows in (given, self._links.where(self._is_inner))
+        frontier = depths.where("fell").selectExpr("node AS source", "depth")
+        offers = terms.join(frontier, "source").selectExpr("node", "depth + weight AS offer")
+        best = (
+            depths.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("depth").alias("depth"), F.min("offer").alias("offer"))
+            .selectExpr("node", "least(depth, offer) AS depth", "offer < depth AS fell")
         )
-        return nodes.cogroup(links).applyInArrow(solve_block, "node bigint, value double")
+        earlier, (depths, (n_fallen,)) = depths, materialised_with(best, "count_if(fell)")
+        release(earlier)
+        if not n_fallen:
+            return depths.selectExpr("node", "try_cast(depth AS INT) AS depth")
+
+
+def _short_cut(nodes: DataFrame, links: DataFrame, algebra: _Algebra) -> DataFrame:
+    """Equations with the same solution, in which the nodes of a chain read its ends directly.
 
-    def _block(self, end: str) -> Column:
-        return F.pmod(F.xxhash64(end), F.lit(self.blocks))
+    Every equation with few sources takes in those of its sources that have few too, which doubles
+    how far it reaches (cyclic reduction; Hockney and Jesshope, 1981). One that outgrows the limit
+    drops out, so the terms stay proportional to the links.
+    """
+    constants = nodes.selectExpr("bigint(node)", "bigint(NULL) AS source", "double(given) AS weight")
+    terms = constants.union(links.selectExpr("bigint(node)", "bigint(source)", "double(weight)"))
+    is_thin = (F.count("source") <= _CHAIN_SOURCES).alias("is_thin")
+    terms, (n_thin,) = materialised_with(
+        skew_join(terms, terms.groupBy("node").agg(is_thin), ["node"], "inner"),
+        "count_if(is_thin AND source IS NULL)",
+    )
+    finished = terms.where("NOT is_thin")
+    for _ in range(n_thin.bit_length()):
+        doubled = _doubled(terms.where("is_thin"), algebra)
+        terms, (n_open,) = materialised_with(doubled, "count_if(is_thin AND is_new)")
+        terms = terms.drop("is_new")
+        finished = finished.union(terms.where("NOT is_thin"))
+        if not n_open:
+            break
+    return materialised(finished.union(terms.where("is_thin")).drop("is_thin").hint("rebalance"))
+
+
+def _doubled(terms: DataFrame, algebra: _Algebra) -> DataFrame:
+    """Substitute the equations into each other; a term ``is_new`` if that gave it a source."""
+    further = terms.selectExpr("node AS source", "source AS beyond", "weight AS onward")
+    weight, source, is_replaced = F.col("weight"), F.col("source"), F.isnotnull("onward")
+    reached = F.when(is_replaced, F.col("beyond")).otherwise(source).alias("source")
+    path = F.when(is_replaced, algebra.along(weight, F.col("onward"))).otherwise(weight)
+    own, is_loop = Window.partitionBy("node"), source.eqNullSafe(F.col("node"))
+    return (
+        terms.join(further, "source", "left")
+        .repartition("node")
+        .groupBy("node", reached)
+        .agg(algebra.across(path).alias("weight"), (F.count("beyond") > 0).alias("is_new"))
+        .select(
+            "node",
+            "source",
+            algebra.without_loop(weight, F.max(F.when(is_loop, weight)).over(own)).alias("weight"),
+            (F.count(F.when(~is_loop, source)).over(own) <= _CHAIN_SOURCES).alias("is_thin"),
+            "is_new",
+        )
+        .where(~is_loop)
+    )

@@ -13,7 +13,7 @@ from learnflow.storage.workspace import materialised
 
 DAMPING = 0.85
 
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-12
 _WITHIN_SITE = "source > 0 AND node > 0"
 
 
@@ -55,7 +55,8 @@ def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame
     # Staying on a page changes no chance, and leaving such moves out speeds up the solver.
     onward = moves.where((node != F.col("source")) & (node != ORDER_PAGE))
     links = onward.withColumn("weight", _share_of("node"))
-    chances = solve_linear(pages.withColumn("given", node == ORDER_PAGE), links, _TOLERANCE)
+    goal = _pages_in(moves).withColumn("given", node == ORDER_PAGE)
+    chances = solve_linear(goal, links.where(_WITHIN_SITE), _TOLERANCE)
     chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0)).alias("p_order")
     return pages.join(chances, "node").select(node.alias("page_id"), "n_jumps", chance)
 

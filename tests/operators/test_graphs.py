@@ -3,18 +3,13 @@ import pytest
 
 from learnflow.operators import fixed_point
 from learnflow.operators.components import connected_components
-from learnflow.operators.graphs import NODES_PER_BLOCK, distances, solve_linear
+from learnflow.operators.graphs import distances, solve_linear
 from learnflow.session import session_defaults
 from tests.building import frame
 from tests.comparing import rows_of
 
-in_one_or_several_blocks = pytest.mark.parametrize(
-    "nodes_per_block", [NODES_PER_BLOCK, 4], ids=["one block", "several blocks"]
-)
 
-
-@in_one_or_several_blocks
-def test_a_walk_that_hardly_ever_ends_is_solved_in_a_few_iterations(nodes_per_block, monkeypatch):
+def test_a_walk_that_hardly_ever_ends_is_solved_in_a_few_iterations(monkeypatch):
     monkeypatch.setattr(fixed_point, "MAX_ITERATIONS", 15)
     weights = np.random.default_rng(8).random((6, 6))
     weights *= 0.999 / weights.sum(axis=1, keepdims=True)
@@ -26,7 +21,6 @@ def test_a_walk_that_hardly_ever_ends_is_solved_in_a_few_iterations(nodes_per_bl
         frame("node int, given double", enumerate([*given, 0, 0])),
         frame("node int, source int, weight double", links + closed_loop + from_outside),
         1e-11,
-        nodes_per_block,
     )
 
     found = [value for _, value in rows_of(values)]
@@ -34,14 +28,21 @@ def test_a_walk_that_hardly_ever_ends_is_solved_in_a_few_iterations(nodes_per_bl
     assert found[6:] == [0, 0]
 
 
-@in_one_or_several_blocks
-def test_distances_take_the_shortest_way_and_follow_the_links_direction(nodes_per_block):
+def test_distances_take_the_shortest_way_and_follow_the_links_direction():
     links = [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (1, 4), (6, 0), (7, 0), (8, 8)]
     nodes = frame("node int, is_start boolean", [(node, node == 0) for node in range(9)])
-    depths = distances(nodes, frame("source int, node int", links), nodes_per_block)
+    depths = distances(nodes, frame("source int, node int", links))
     assert [depth for _, depth in rows_of(depths)] == [0, 1, 2, 3, 2, 3, 4, None, None]
 
 
+def test_a_walk_to_and_fro_on_a_long_chain_needs_no_round_per_step(monkeypatch):
+    monkeypatch.setattr(fixed_point, "MAX_ITERATIONS", 3)
+    nodes = frame("node int, given double", [(node, float(node == 3000)) for node in range(3001)])
+    links = [(node, node + step, 0.5) for node in range(1, 3000) for step in (-1, 1)]
+    values = solve_linear(nodes, frame("node int, source int, weight double", links), 1e-12)
+    assert [value for _, value in rows_of(values)] == pytest.approx(np.linspace(0, 1, 3001))
+
+
 @pytest.mark.parametrize("edges_per_batch", ["10000", "5"])
 def test_components_join_long_chains_and_stars(spark, edges_per_batch):
     chain, star = [(n, n + 1) for n in range(-40, 40)], [(100, n) for n in range(101, 160)]

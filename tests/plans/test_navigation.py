@@ -1,10 +1,18 @@
 """The page graph jobs against a walk that is carried out step by step."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from learnflow.plans.navigation import page_conversion_probability, page_importance
+from learnflow.plans.navigation import (
+    page_click_depth,
+    page_conversion_probability,
+    page_importance,
+)
+from learnflow.storage import workspace
+from tests.building import data_folder, page_line, records
 from tests.comparing import rows_of, stated
 
 
@@ -39,3 +47,45 @@ def test_conversion_is_the_chance_that_a_walk_ever_reaches_the_order_page(spark,
         for (page, n_jumps), chance in zip(totals.items(), chances, strict=True)
     ]
     assert 0 in chances
+
+
+CHAIN, SPOKES, LOOP = range(1000, 3500), range(100, 398), range(50, 57)
+# The home page is a hub, and also leads into a closed loop and down a chain to the order page.
+SITE = [
+    *[(1, page) for page in (*SPOKES, CHAIN[0], LOOP[0])],
+    *[(page, 1) for page in SPOKES],
+    *zip(CHAIN, [*CHAIN[1:], 3], strict=True),
+    *zip(LOOP, [*LOOP[1:], LOOP[0]], strict=True),
+]
+
+
+@pytest.fixture
+def deep_site(tmp_path, monkeypatch):
+    """A data folder with ``SITE``; the test may take only a few dozen rounds over it."""
+    rounds = Mock(wraps=workspace.materialised)
+    monkeypatch.setattr(workspace, "materialised", rounds)
+    yield data_folder(tmp_path, page_log=records(page_line(0, *move) for move in SITE))
+    assert rounds.call_count < 40
+
+
+def test_importance_with_a_chain_a_loop_and_a_hub(spark, deep_site):
+    pages, ends = np.unique(SITE, return_inverse=True)
+    source, target = ends.reshape(-1, 2).T
+    scores = np.ones(len(pages))
+    for _ in range(300):
+        scores = 1 + 0.85 * np.bincount(target, scores[source] / np.bincount(source)[source])
+    expected = dict(zip(pages, scores / scores.sum(), strict=True))
+    assert dict(rows_of(page_importance(spark, deep_site))) == pytest.approx(expected, rel=1e-9)
+
+
+def test_conversion_with_a_chain_a_loop_and_a_hub(spark, deep_site):
+    found = page_conversion_probability(spark, deep_site).select("page_id", "p_order")
+    expected = dict.fromkeys([1, *SPOKES], 0.5) | dict.fromkeys(CHAIN, 1)
+    assert dict(rows_of(found)) == pytest.approx(expected | dict.fromkeys(LOOP, 0), rel=1e-9, abs=0)
+
+
+def test_depth_with_a_chain_a_loop_and_a_hub(spark, deep_site):
+    expected = [(1, 0, None)]
+    for path in [[*CHAIN, 3], LOOP, *[[page] for page in SPOKES]]:
+        expected += zip(path, range(1, len(path) + 1), [1, *path[:-1]], strict=True)
+    assert rows_of(page_click_depth(spark, deep_site)) == sorted(expected)
