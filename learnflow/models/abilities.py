@@ -2,19 +2,21 @@
 
 A learner of ability ``a`` solves a question of difficulty ``b`` with probability
 ``logistic(a - b)``. Given the difficulties, each ability follows from that learner's own results.
-So only the difficulties are searched for, and every pass works out the abilities anew, for one
-block of learners at a time. A learner has one row per question tried, however often, so not even a
-shared account can crowd its block.
+So the difficulties are *searched* for, and every pass moves the abilities on from where the last
+one left them, for one block of learners at a time. The results stay in their blocks; only values
+travel.
+
+An account with too many different questions for a block is dealt over all blocks. Its ability is
+then searched for like a difficulty, from the sums that the blocks report.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.operators.joins import stacked
@@ -23,7 +25,7 @@ from learnflow.operators.reuse import cached
 from learnflow.schemas import QUESTION
 from learnflow.session import ship_with_tasks
 from learnflow.sources.tables import read_attempts
-from learnflow.storage.workspace import materialised, materialised_with
+from learnflow.storage.workspace import materialised, materialised_with, release
 
 # Thanks to the prior, no value is further from its optimum than the gradient's largest part.
 TOLERANCE = 1e-6
@@ -31,6 +33,7 @@ RESULTS_PER_BLOCK = 100_000
 
 _MAX_NEWTON_STEPS = 200
 _COUNTS = ("n_attempts", "n_correct")
+_KINDS = ("learner", "question")
 
 ship_with_tasks(__name__)
 
@@ -42,115 +45,122 @@ def ability_difficulty_fit(
 
     One row per ``kind`` and ``item``: a userid, or a question's ids joined by colons. ``strength``
     is e to the ability or difficulty, so higher means abler or harder. The prior keeps it finite
-    when all answers are right or wrong.
+    when all answers are right or wrong. A fit that does not converge fails the job.
     """
-    totals = [F.sum(name).alias(name) for name in _COUNTS]
-    pairs, (n_pairs,) = materialised_with(
+    learner, question = F.col("userid").cast("string"), F.concat_ws(":", *QUESTION)
+    results, (n_results,) = materialised_with(
         read_attempts(spark, data_dir)
-        .groupBy("userid", F.concat_ws(":", *QUESTION).alias("item"))
+        .groupBy(learner.alias("learner"), question.alias("question"))
         .agg(F.count("*").alias("n_attempts"), F.count_if("is_correct").alias("n_correct")),
         "count(*)",
     )
-    questions = pairs.groupBy("item").agg(*totals)
-    questions = materialised(questions.withColumn("node", F.monotonically_increasing_id()))
-    numbered = pairs.join(questions.select("item", "node"), "item").drop("item")
-
-    with cached(_in_blocks(numbered, math.ceil(n_pairs / results_per_block) or 1)) as results:
-        start = questions.selectExpr("node", "0D AS value")
-        difficulties = minimise(start, partial(_evaluate, results), TOLERANCE)
-        blocks = _facing(results, difficulties)
-        abilities = materialised(blocks.applyInArrow(_block_abilities, "userid long, value double"))
-
-    learners = pairs.groupBy("userid").agg(*totals).join(abilities, "userid")
-    kinds = {
-        "learner": learners.withColumn("item", F.col("userid").cast("string")),
-        "question": questions.join(difficulties, "node"),
-    }
-    return stacked("kind", kinds).select("kind", "item", *_COUNTS, F.exp("value").alias("strength"))
-
-
-def _in_blocks(results: DataFrame, blocks: int) -> DataFrame:
-    """One row per block of learners and question, listing that block's ``results`` on it.
-
-    The rows stay where they are from pass to pass as long as the difficulties can be broadcast.
-    """
-    tasks = min(blocks, results.sparkSession.sparkContext.defaultParallelism)
-    return (
-        results.withColumn("block", F.pmod(F.hash("userid"), F.lit(blocks)))
-        .repartitionById(tasks, "block")
-        .groupBy("block", "node")
-        .agg(F.collect_list(F.struct("userid", *_COUNTS)).alias("results"))
-        .sortWithinPartitions("block")
+    is_searched = (F.col("kind") == "question") | (F.count("*") > results_per_block)
+    items = materialised(
+        stacked("kind", {kind: results.withColumn("item", F.col(kind)) for kind in _KINDS})
+        .groupBy("kind", "item")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], is_searched.alias("is_searched"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-
-
-def _evaluate(results: DataFrame, difficulties: DataFrame) -> DataFrame:
-    """Each question's figures: what every block of learners adds to them, and its prior."""
-    schema = ", ".join(["node bigint", *(f"{name} double" for name in FIGURES)])
-    shares = _facing(results, difficulties).applyInArrow(_block_figures, schema)
-    prior = difficulties.selectExpr(
-        "node",
-        "value * value / 2 AS loss",
-        "value AS gradient",
-        "1D AS curvature",
-        "1D AS shift_turn",
-    )
-    totals = [F.sum(name).alias(name) for name in FIGURES]
-    return shares.unionByName(prior).groupBy("node").agg(*totals)
-
-
-def _facing(results: DataFrame, difficulties: DataFrame) -> GroupedData:
-    return results.join(difficulties, "node").groupBy("block")
-
-
-def _block_abilities(block: pa.Table) -> pa.Table:
-    fit = _BlockFit(block)
-    return pa.table({"userid": fit.userids, "value": fit.ability})
-
-
-def _block_figures(block: pa.Table) -> pa.Table:
-    return pa.table({"node": block["node"], **_BlockFit(block).figures()})
+    for kind in _KINDS:
+        end = F.struct("node", "is_searched").alias("end")
+        ends = items.where(F.col("kind") == kind).select(F.col("item").alias(kind), end)
+        results = results.join(ends, kind).drop(kind).withColumnRenamed("end", kind)
+
+    blocks = _Blocks(results, math.ceil(n_results / results_per_block) or 1)
+    with cached(blocks.results):
+        start = items.where("is_searched").selectExpr("node", "0D AS value")
+        values = minimise(start, blocks.evaluate, TOLERANCE).union(blocks.abilities())
+    strength = F.exp("value").alias("strength")
+    return items.join(values, "node").select("kind", "item", *_COUNTS, strength)
+
+
+class _Blocks:
+    """The results in blocks, and the latest value of each node that a block has results of."""
+
+    def __init__(self, results: DataFrame, n_blocks: int) -> None:
+        self._tasks = min(n_blocks, results.sparkSession.sparkContext.defaultParallelism)
+        spread = F.hash("learner.node", F.when(F.col("learner.is_searched"), F.col("question.node")))
+        dealt = results.withColumn("block", F.pmod(spread, F.lit(n_blocks)))
+        nodes = [F.col(f"{kind}.node").alias(kind) for kind in _KINDS]
+        self.results = self._by_block(dealt.select("block", *nodes, *_COUNTS))
+        members = dealt.select("block", F.inline(F.array(*_KINDS))).distinct()
+        self._members = materialised(members.withColumn("value", F.lit(0.0)))
+
+    def evaluate(self, searched: DataFrame) -> DataFrame:
+        """The figures of each searched node: what every block adds to them, and its prior."""
+        members = self._members.join(searched.toDF("node", "tried"), "node", "left").selectExpr(
+            "block", "node", "is_searched", "coalesce(tried, value) AS value"
+        )
+        both = self.results.groupBy("block").cogroup(self._by_block(members).groupBy("block"))
+        figures = ", ".join(f"{name} double" for name in FIGURES)
+        fitted = materialised(both.applyInArrow(_fit_block, f"{members.schema.toDDL()}, {figures}"))
+        release(self._members)
+        self._members = fitted
+        prior = searched.selectExpr("node", "value * value / 2", "value", "1D", "1D")
+        shares = fitted.where("is_searched").select("node", *FIGURES).union(prior)
+        return shares.groupBy("node").agg(*[F.sum(name).alias(name) for name in FIGURES])
+
+    def abilities(self) -> DataFrame:
+        """The values that are not searched for, as of the last evaluation."""
+        return self._members.where("NOT is_searched").select("node", "value")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, "block").sortWithinPartitions("block")
+
+
+def _fit_block(results: pa.Table, members: pa.Table) -> pa.Table:
+    members = members.sort_by("node")
+    fit = _BlockFit(results, members)
+    kept = {name: members[name] for name in members.column_names}
+    return pa.table(kept | {"value": fit.values} | fit.figures())
 
 
 class _BlockFit:
-    """The best abilities of one block's learners, given the difficulty of each of their results."""
-
-    def __init__(self, block: pa.Table) -> None:
-        results = block["results"].combine_chunks()
-        userid, tried, right = (column.to_numpy() for column in results.flatten().flatten())
-        self.userids, self._learner = np.unique(userid, return_inverse=True)
-        self._question = results.value_parent_indices().to_numpy()
-        self._right, self._wrong = right.astype(float), (tried - right).astype(float)
-        self._difficulty = block["value"].to_numpy()[self._question]
-        self.ability = np.zeros(len(self.userids))
+    """The best abilities of one block's own learners, given the searched values."""
+
+    def __init__(self, results: pa.Table, members: pa.Table) -> None:
+        nodes = members["node"].to_numpy()
+        self._learner, self._question = (nodes.searchsorted(results[k].to_numpy()) for k in _KINDS)
+        tried, self._right = (results[name].to_numpy().astype(float) for name in _COUNTS)
+        self._wrong = tried - self._right
+        self._is_own = ~members["is_searched"].to_numpy()
+        self.values = members["value"].to_numpy().copy()
         move, limit = 0.0, 2.0
         for _ in range(_MAX_NEWTON_STEPS):
             self._differentiate()
             if abs(self._step).max() < 1e-10:
-                break
+                return
             # Newton steps can overshoot back and forth; each turn halves how far the next may go.
             limit = np.where(self._step * move < 0, limit / 2, limit)
             move = self._step.clip(-limit, limit)
-            self.ability += move
+            self.values += move
+        raise ArithmeticError(f"abilities still move after {_MAX_NEWTON_STEPS} steps")
 
     def figures(self) -> dict[str, np.ndarray]:
-        """Each question's figures, allowing for the abilities following its difficulty."""
-        learner, variance = self._learner, self._variance
-        prior = self.ability**2 / 2 / np.bincount(learner)
+        """The figures of each searched node, allowing for the other abilities following it."""
+        learner, variance, follows = self._learner, self._variance, self._is_own[self._learner]
+        prior = follows * self.values[learner] ** 2 / 2 / np.bincount(learner)[learner]
         likelihood = self._right * np.log(self._success) + self._wrong * np.log(self._failure)
-        pull = variance / self._stiffness[learner]
+        pull = follows * variance / self._stiffness[learner]
         shares = {
-            "loss": prior[learner] - likelihood,
+            "loss": prior - likelihood,
             "gradient": self._surplus - variance * self._step[learner],
             "curvature": variance * (1 - pull),
             "shift_turn": pull,
         }
-        return {name: np.bincount(self._question, shares[name]) for name in FIGURES}
+        figures = {name: self._sums(self._question, shares[name]) for name in FIGURES}
+        figures["gradient"] -= self._sums(learner, self._surplus)
+        figures["curvature"] += self._sums(learner, variance)
+        return figures
 
     def _differentiate(self) -> None:
-        odds = np.exp((self.ability[self._learner] - self._difficulty).clip(-700, 700))
+        odds = np.exp((self.values[self._learner] - self.values[self._question]).clip(-700, 700))
         self._success, self._failure = odds / (1 + odds), 1 / (1 + odds)
         self._surplus = self._right * self._failure - self._wrong * self._success
         self._variance = (self._right + self._wrong) * self._success * self._failure
-        self._stiffness = 1 + np.bincount(self._learner, self._variance)
-        self._step = (np.bincount(self._learner, self._surplus) - self.ability) / self._stiffness
+        self._stiffness = 1 + self._sums(self._learner, self._variance)
+        slope = self._sums(self._learner, self._surplus) - self.values
+        self._step = self._is_own * slope / self._stiffness
+
+    def _sums(self, nodes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return np.bincount(nodes, shares, len(self.values))

@@ -21,6 +21,7 @@ from learnflow.storage.store import Snapshot, Store, Table, Transaction
 from learnflow.storage.workspace import job_folder, materialised
 
 DEFAULT_CUTOFF = "2024-03-25"
+FEATURE_STEP = 0.1
 
 _PRIOR_ATTEMPTS = 10
 _COUNTS = "tried bigint, solved bigint"
@@ -43,11 +44,11 @@ PREDICTIONS = Table(
 )
 
 
-def train(change: Transaction, attempts: DataFrame) -> None:
+def train(change: Transaction, attempts: DataFrame, feature_step: float = FEATURE_STEP) -> None:
     """Save the track records and the regression learned from ``attempts``.
 
-    The regression sees every attempt, but as a count per combination of features rounded to one
-    decimal, so its passes do not grow with the log.
+    The regression sees every attempt, but as a count per combination of features rounded to
+    multiples of ``feature_step`` in log-odds, so its passes do not grow with the log.
     """
     n_examples = F.col("n_examples")
     equal_answers = attempts.groupBy("userid", *QUESTION, "is_correct")
@@ -60,9 +61,10 @@ def train(change: Transaction, attempts: DataFrame) -> None:
 
     concurrently(change.spark, *[partial(save_record, table) for table in TRACK_RECORDS])
     features = [table.name for table in TRACK_RECORDS]
+    rounded = [(F.rint(F.col(name) / feature_step) * feature_step).alias(name) for name in features]
     examples = (
         _with_features(answers, change, leave_own_out=True)
-        .groupBy("is_correct", *[(F.rint(F.col(name) * 10) / 10).alias(name) for name in features])
+        .groupBy("is_correct", *rounded)
         .agg(F.sum(n_examples).alias("n_examples"))
     )
     training.fit_logistic(change, examples, features, "is_correct", penalty=1e-3)
@@ -75,7 +77,11 @@ def predict(model: Snapshot, attempts: DataFrame) -> DataFrame:
 
 
 def answer_correctness_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    feature_step: float = FEATURE_STEP,
 ) -> DataFrame:
     """Train on the attempts that arrived before ``cutoff`` and predict all later ones.
 
@@ -85,7 +91,7 @@ def answer_correctness_model(
     attempts, is_earlier = read_attempts(spark, data_dir), training.arrived_before(cutoff)
     store = Store(spark, job_folder(spark, "answer_correctness", output))
     with store.transaction() as change:
-        train(change, attempts.where(is_earlier))
+        train(change, attempts.where(is_earlier), feature_step)
         change.replace(PREDICTIONS, predict(change, attempts.where(~is_earlier)))
         scored = change.read(PREDICTIONS)
         losses = scored.agg(

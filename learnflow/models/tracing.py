@@ -21,7 +21,7 @@ from learnflow.operators.sequences import answer_sequences
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.store import Store, Table
-from learnflow.storage.workspace import job_folder, materialised, materialised_with
+from learnflow.storage.workspace import job_folder, materialised, materialised_with, release
 
 # Where each course's parameters start, and what they are shrunk toward while it has few answers.
 PRIOR = {"p_initial": 0.4, "p_learn": 0.05, "p_guess": 0.3, "p_slip": 0.2}
@@ -29,7 +29,7 @@ PRIOR_WEIGHT = 10
 # Beyond this, knowing a point would no longer make a right answer more likely.
 MAX_GUESS_OR_SLIP = 0.49
 
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 MIN_GAIN_PER_ANSWER = 1e-4
 
 COURSE_PARAMETERS = Table(
@@ -75,17 +75,22 @@ def possible_splits(timed_attempts: DataFrame) -> DataFrame:
 
 
 def fit_parameters(splits: DataFrame) -> DataFrame:
-    """The parameters of each course, improved until the likelihood all but stops rising."""
+    """The parameters of each course, improved until the likelihood all but stops rising.
+
+    Raises:
+        ArithmeticError: If it still rises after ``MAX_ITERATIONS``.
+    """
     start = {name: F.lit(value) for name, value in PRIOR.items()}
     parameters = materialised(splits.select("courseid").distinct().withColumns(start))
     previous = float("-inf")
     for _ in range(MAX_ITERATIONS):
-        improved = _best_parameters(_expectations(splits, parameters))
+        earlier, improved = parameters, _best_parameters(_expectations(splits, parameters))
         parameters, (fit,) = materialised_with(improved, "sum(log_likelihood) / sum(n_attempts)")
+        release(earlier)
         if fit is None or fit - previous < MIN_GAIN_PER_ANSWER:
-            break
+            return parameters
         previous = fit
-    return parameters
+    raise ArithmeticError(f"the likelihood still rises after {MAX_ITERATIONS} iterations")
 
 
 def trace(splits: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
+from learnflow.models import abilities
 from learnflow.models.abilities import ability_difficulty_fit
 from learnflow.operators import minimise
 from tests.building import data_folder, exercise_line, records
@@ -48,3 +50,17 @@ def test_answers_that_are_repeated_very_often_do_not_stop_the_fit_short(spark, t
     ]
     data_dir = data_folder(tmp_path, qz_log=records(lines))
     assert_is_the_optimum(ability_difficulty_fit(spark, data_dir), data_dir)
+
+
+def test_an_account_with_more_questions_than_a_block_holds_is_fitted_as_well(spark, tmp_path):
+    answers = [(1001, question) for question in range(90)]
+    answers += [(user, user * step % 90) for user in range(20) for step in range(1, 5)]
+    lines = [exercise_line(u, question=q, istrue=int((u + q) % 3 > 0)) for u, q in answers]
+    data_dir = data_folder(tmp_path, qz_log=records(lines))
+    assert_is_the_optimum(ability_difficulty_fit(spark, data_dir, results_per_block=50), data_dir)
+
+
+def test_abilities_that_do_not_settle_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(abilities, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(PythonException, match="abilities still move"):
+        ability_difficulty_fit(spark, data_folder(tmp_path, qz_log=records([exercise_line()])))

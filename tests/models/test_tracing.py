@@ -59,3 +59,11 @@ def test_the_parameters_behind_simulated_learners_are_recovered(spark, tmp_path)
     tracing.knowledge_tracing(spark, data_folder(tmp_path, qz_log=records(lines)), str(tmp_path))
 
     assert fitted_parameters(spark, tmp_path)[2] == pytest.approx(truth, abs=0.05)
+
+
+def test_parameters_that_do_not_settle_are_an_error_and_are_not_saved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracing, "MAX_ITERATIONS", 1)
+    data_dir = data_folder(tmp_path, qz_log=records([exercise_line()]))
+    with pytest.raises(ArithmeticError, match="still rises"):
+        tracing.knowledge_tracing(spark, data_dir, str(tmp_path))
+    assert fitted_parameters(spark, tmp_path) == {}
