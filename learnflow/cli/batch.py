@@ -46,6 +46,7 @@ def add_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, "audit", _audit)
     options.add_topic_options(parser, None)
     options.add_archive_option(parser)
+    _add_day_range(parser)
     _add_result_options(parser)
 
     options.add_command(commands, "jobs", _jobs)
@@ -87,8 +88,9 @@ def _reprocess(args: Namespace) -> None:
 def _audit(args: Namespace) -> None:
     """Count per day the lines that a topic and its archive do not share."""
     spark = build_session("audit")
-    archived = Archive(spark, args.archive, args.topic).read()
-    _deliver(audit_archive(archived, options.topic_of(args).read(spark)), args)
+    days = args.first_day, args.last_day
+    archived = Archive(spark, args.archive, args.topic).read(*days)
+    _deliver(audit_archive(archived, options.topic_of(args).read(spark), *days), args)
 
 
 def _jobs(_: Namespace) -> None:
@@ -142,5 +144,9 @@ def _add_result_options(parser: ArgumentParser) -> None:
 def _add_archive_options(parser: ArgumentParser, topic: str | None) -> None:
     options.add_archive_option(parser)
     parser.add_argument("--topic", default=topic, required=topic is None, help=DEFAULT)
+    _add_day_range(parser)
+
+
+def _add_day_range(parser: ArgumentParser) -> None:
     parser.add_argument("--first-day", type=options.day, help="default: the earliest")
     parser.add_argument("--last-day", type=options.day, help="included; default: the latest")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.operators.joins import stacked
+from learnflow.storage.workspace import materialised
 
 
 def line_figures(lines: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -19,11 +20,35 @@ def line_figures(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def checksum(line: str = "line") -> Column:
+    """An aggregate over lines that depends on their texts and copies, and not on their order."""
+    return F.sum(F.xxhash64(line).cast("decimal(20,0)"))
+
+
 def line_balance(sent: DataFrame, archived: DataFrame) -> DataFrame:
-    """Compare rows of ``dt`` and ``line`` exactly, counting every copy of a line.
+    """Compare rows of ``dt`` and ``line``, counting every copy of a line.
 
-    Per day the lines on each side, those missing from the archive, and those extra in it.
+    Per day the lines on each side, those missing from the archive, and those extra in it. Lines
+    are shuffled only for days that both sides have, with different counts or checksums.
     """
+    totals = [
+        lines.groupBy("dt").agg(F.count("*").alias(f"n_{side}"), checksum().alias(side))
+        for side, lines in (("sent", sent), ("archived", archived))
+    ]
+    days = materialised(totals[0].join(totals[1], "dt", "full"))
+    unequal = days.where("n_sent != n_archived OR sent != archived").collect()
+    differs = F.col("dt").isin([day.dt for day in unequal])
+    settled = days.where(~differs).fillna(0).selectExpr(
+        "dt",
+        "n_sent",
+        "n_archived",
+        "greatest(n_sent - n_archived, 0) AS n_missing",
+        "greatest(n_archived - n_sent, 0) AS n_extra",
+    )
+    return settled.unionByName(_line_by_line(sent.where(differs), archived.where(differs)))
+
+
+def _line_by_line(sent: DataFrame, archived: DataFrame) -> DataFrame:
     copies = (
         stacked("side", {"sent": sent, "archived": archived})
         .groupBy("dt", "line")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions.lookups import lookup_in
+from learnflow.functions.rates import or_zero
 from learnflow.operators import parsing
 from learnflow.operators.joins import stacked
 from learnflow.operators.lines import line_balance, line_figures
@@ -35,15 +36,11 @@ def compact_archive(
     last_day: str | None = None,
 ) -> DataFrame:
     """Compact a range of days, and report each day's lines and its files before and after."""
-    days = archive.days(first_day, last_day)
-
-    def file_counts() -> Column:
-        return lookup_in({day: len(archive.files_of(day)) for day in days}, F.col("dt"))
-
-    before = file_counts()
-    archive.compact(target_bytes, first_day, last_day)
-    figures = line_figures(archive.read(first_day, last_day), ["dt"])
-    return figures.withColumns({"files_before": before, "files_after": file_counts()})
+    saved = or_zero(lookup_in(archive.compact(target_bytes, first_day, last_day), F.col("dt")))
+    lines = archive.read_with_files(first_day, last_day)
+    files = F.count_distinct("file")
+    counts = lines.groupBy("dt").agg((files + saved).alias("files_before"), files.alias("files_after"))
+    return line_figures(lines, ["dt"]).join(counts, "dt")
 
 
 def reprocess_pages(
@@ -66,9 +63,17 @@ def reprocess_pages(
     return store.read(DAILY_PAGES).where(in_range).withColumn("running_num", so_far)
 
 
-def audit_archive(archived: DataFrame, records: DataFrame) -> DataFrame:
-    """Compare archived lines with the records of their topic, by arrival day."""
-    return line_balance(archive_lines(records, F.col("arrived_at")), archived.select("dt", "line"))
+def audit_archive(
+    archived: DataFrame,
+    records: DataFrame,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Compare archived lines with the records of their topic, for a range of arrival days."""
+    day = F.col("dt")
+    in_range = day.between(F.coalesce(F.lit(first_day), day), F.coalesce(F.lit(last_day), day))
+    sent = archive_lines(records, F.col("arrived_at"))
+    return line_balance(sent.where(in_range), archived.select("dt", "line").where(in_range))
 
 
 def load_archive(archive: Archive, records: DataFrame, appends_per_day: int = 1) -> None:

@@ -13,12 +13,13 @@ from functools import reduce
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.functions.lookups import lookup_in
 from learnflow.functions.times import day_label
 from learnflow.operators.joins import stacked
+from learnflow.operators.lines import checksum
 from learnflow.sources.text_files import write_file_per_task, write_lines
 from learnflow.storage.files import Entry, Files, unique_name
 
@@ -27,8 +28,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NOTE = "_note.json"
 _LAYOUT = {"partition_by": ["dt"], "compression": "snappy"}
 
-FilesByDay = dict[str, list[str]]
-
 
 class Archive:
     """The archive of one topic below ``base``. One job may append while another compacts."""
@@ -52,15 +51,17 @@ class Archive:
 
         A compaction that was stopped midway is read as if it had finished.
         """
-        days = self.days(first_day, last_day)
-        lines = self._read(self.folder, [f"dt={day}" for day in days])
-        unmoved = []
+        return self.read_with_files(first_day, last_day).drop("file")
+
+    def read_with_files(self, first_day: str | None, last_day: str | None) -> DataFrame:
+        """Like ``read``, with the name of each line's ``file``."""
+        lines, unmoved = self._read_days(first_day, last_day), []
         for change in self._changes("_compactions"):
             replaced = [name for names in self._note(change).values() for name in names]
             lines = lines.where(~F.concat_ws("/", "dt", "file").isin(replaced))
             waiting = [f"dt={day}" for day in self._days_in(change, first_day, last_day)]
             unmoved.append(self._read(change, waiting))
-        return reduce(DataFrame.unionByName, unmoved, lines).select("dt", "line")
+        return reduce(DataFrame.unionByName, unmoved, lines).select("dt", "line", "file")
 
     def append(self, lines: DataFrame, note: Any = None) -> None:
         """Add rows of ``dt`` and ``line``, as one file per task and day.
@@ -87,29 +88,31 @@ class Archive:
         target_bytes: int = TARGET_FILE_BYTES,
         first_day: str | None = None,
         last_day: str | None = None,
-    ) -> None:
+    ) -> dict[str, int]:
         """Rewrite each day's small files as few files of about ``target_bytes``.
 
         The old files are given up only after the new ones are shown to hold the same lines. They
-        are kept under ``_retired``, for the archive's owner to clear.
+        are kept under ``_retired``, for the archive's owner to clear. The folders are listed once.
+        Returns by how many files each rewritten day has shrunk.
         """
         for change in self._changes("_compactions"):
             self._finish_compaction(change)
-        replaced: FilesByDay = {}
-        wanted: dict[str, int] = {}
-        for day in self.days(first_day, last_day):
-            small = [entry for entry in self.files_of(day) if entry.size < target_bytes]
-            enough = max(1, math.ceil(sum(entry.size for entry in small) / target_bytes))
-            if enough < len(small):
-                replaced[day] = [f"{day}/{entry.name}" for entry in small]
-                wanted[day] = enough
-        if not replaced:
-            return
-        old = self._read(self.folder, [f"dt={name}" for day in replaced for name in replaced[day]])
+        small = self._read_days(first_day, last_day).where(F.col("bytes") < target_bytes)
+        old = _days_of(small)
+        enough = {day: math.ceil(figures.bytes / target_bytes) for day, figures in old.items()}
+        wanted = {day: files for day, files in enough.items() if files < len(old[day].files)}
+        if not wanted:
+            return {}
         draft = self._new_draft()
-        write_file_per_task(_regrouped(old, wanted), draft, **_LAYOUT)
-        _require_same_lines(old, self._read(draft, [""]))
+        lines = small.where(F.col("dt").isin(*wanted))
+        write_file_per_task(_regrouped(lines, wanted), draft, **_LAYOUT)
+        new = _days_of(self._read(draft, [""]))
+        for day in wanted:
+            if day not in new or new[day].content != old[day].content:
+                raise RuntimeError(f"compaction changed the lines of {day}; the old files stay")
+        replaced = {day: [f"{day}/{name}" for name in old[day].files] for day in wanted}
         self._finish_compaction(self._decide(draft, "_compactions", replaced))
+        return {day: len(old[day].files) - len(new[day].files) for day in wanted}
 
     def _new_draft(self) -> str:
         return self._files.new_path(f"{self.folder}/_drafts")
@@ -121,17 +124,18 @@ class Archive:
         return change
 
     def _move_in(self, change: str) -> None:
-        for day in self._files.names(change):
-            for name in self._files.names(f"{change}/{day}"):
-                self._files.move(f"{change}/{day}/{name}", f"{self.folder}/{day}/{name}")
+        listed = self._files.names
+        paths = [f"{day}/{name}" for day in listed(change) for name in listed(f"{change}/{day}")]
+        self._move_all(paths, change, self.folder)
+
+    def _move_all(self, paths: Iterable[str], source: str, target: str) -> None:
+        self._files.move_remaining({f"{source}/{path}": f"{target}/{path}" for path in paths})
 
     def _finish_compaction(self, change: str) -> None:
         self._move_in(change)
         retired = f"{self.folder}/_retired/{change.rpartition('/')[2]}"
-        for names in self._note(change).values():
-            for name in names:
-                if self._files.exists(f"{self.folder}/dt={name}"):
-                    self._files.move(f"{self.folder}/dt={name}", f"{retired}/dt={name}")
+        paths = (f"dt={name}" for names in self._note(change).values() for name in names)
+        self._move_all(paths, self.folder, retired)
         self._files.move(change, f"{retired}/_compaction")
 
     def _changes(self, kind: str) -> list[str]:
@@ -144,14 +148,18 @@ class Archive:
     def _days_in(self, folder: str, first_day: str | None, last_day: str | None) -> list[str]:
         days = (name.removeprefix("dt=") for name in self._files.names(folder))
         wanted = (day for day in days if (first_day or day) <= day <= (last_day or day))
-        return [day for day in wanted if self._files.size(f"{folder}/dt={day}")]
+        return [day for day in wanted if not self._files.is_empty(f"{folder}/dt={day}")]
+
+    def _read_days(self, first_day: str | None, last_day: str | None) -> DataFrame:
+        return self._read(self.folder, [f"dt={day}" for day in self.days(first_day, last_day)])
 
     def _read(self, root: str, paths: Iterable[str]) -> DataFrame:
         paths = [f"{root}/{path}" for path in paths]
         if not paths:
-            return self.spark.createDataFrame([], "line string, dt string, file string")
+            return self.spark.createDataFrame([], "line string, dt string, file string, bytes long")
         reader = self.spark.read.schema("line string, dt string").option("basePath", root)
-        return reader.text(paths).withColumn("file", F.col("_metadata.file_name"))
+        file = "_metadata.file_name AS file", "_metadata.file_size AS bytes"
+        return reader.text(paths).selectExpr("*", *file)
 
 
 def archive_lines(records: DataFrame, filed_at: Column) -> DataFrame:
@@ -174,13 +182,12 @@ def _regrouped(lines: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
     return lines.select("dt", "line", task).repartitionById(tasks, "task")
 
 
-def _require_same_lines(old: DataFrame, new: DataFrame) -> None:
-    """Compare the number of lines and a checksum of their text, day by day."""
-    signed = old.withColumn("sign", F.lit(1)).unionByName(new.withColumn("sign", F.lit(-1)))
-    balance = signed.groupBy("dt").agg(
-        F.sum("sign").alias("lines"),
-        F.sum(F.xxhash64("line").cast("decimal(20,0)") * F.col("sign")).alias("checksum"),
+def _days_of(lines: DataFrame) -> dict[str, Row]:
+    """Each day's ``files``, their ``bytes``, and as ``content`` its line count and checksum."""
+    files = lines.groupBy("dt", "file", "bytes").agg(F.count("*").alias("n"), checksum().alias("sum"))
+    days = files.groupBy("dt").agg(
+        F.collect_list("file").alias("files"),
+        F.sum("bytes").alias("bytes"),
+        F.struct(F.sum("n"), F.sum("sum")).alias("content"),
     )
-    unequal = balance.where((F.col("lines") != 0) | (F.col("checksum") != 0)).first()
-    if unequal:
-        raise RuntimeError(f"compaction changed the lines of {unequal.dt}; the old files stay")
+    return {day.dt: day for day in days.collect()}

@@ -5,10 +5,14 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class Entry(NamedTuple):
     """A file or folder inside a folder."""
@@ -43,6 +47,10 @@ class Files:
         """Whether there is a file or folder at a path."""
         return self._system.exists(self._path(path))
 
+    def is_empty(self, folder: str) -> bool:
+        """Whether a folder holds nothing; at most the first page of its listing is fetched."""
+        return not self._system.listStatusIterator(self._path(folder)).hasNext()
+
     def absolute(self, path: str) -> str:
         """The path with its scheme, valid whatever the working directory."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -74,6 +82,16 @@ class Files:
             self._own.remove(source)
             self._own.add(target)
 
+    def move_remaining(self, targets: Mapping[str, str]) -> None:
+        """Rename many paths side by side, skipping those that an earlier try has moved."""
+
+        def move_if_there(source: str) -> None:
+            if self.exists(source):
+                self.move(source, targets[source])
+
+        with ThreadPoolExecutor(min(_MOVES_AT_ONCE, len(targets) // _MOVES_AT_ONCE + 1)) as pool:
+            list(pool.map(move_if_there, targets))
+
     def remove(self, path: str) -> None:
         """Delete a file or folder of this object's own making; any other path is refused."""
         self._require_own(path)

@@ -1,6 +1,6 @@
 from learnflow.operators.lines import line_balance
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 LINES = "dt string, line string"
 
@@ -10,3 +10,10 @@ def test_a_lost_line_is_not_hidden_by_a_doubled_one():
     archived = frame(LINES, [("1", "a"), ("1", ""), ("1", ""), ("3", "a")])
     balance = rows_of(line_balance(sent, archived))
     assert balance == [("1", 3, 3, 1, 1), ("2", 1, 0, 1, 0), ("3", 0, 1, 0, 1)]
+
+
+def test_days_that_agree_are_settled_without_shuffling_a_line():
+    lines = frame(LINES, [("1", "a"), ("1", "a"), ("2", "")])
+    balance = line_balance(lines, lines)
+    assert rows_of(balance) == [("1", 2, 2, 0, 0), ("2", 1, 1, 0, 0)]
+    assert "Exchange" not in plan_of(balance)
