@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "_end_of_log_line"
+# Drawn anew in each process, so that no line can hold it.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
+# The JSON parser rewrites numbers with a fraction or an exponent, and minus zero.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*[,}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAX_NESTING = 8
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,10 +46,11 @@ def parse_json_line(line: Column, keys: Iterable[str]) -> Column:
     """Parse a line for ``json_object``, keeping only ``keys``.
 
     ``from_json`` stops after the first value and would accept two lines glued together. So the
-    line is parsed inside an array, where an end mark must be the very next element.
+    line is parsed inside an array, where an end mark must be the only other element.
     """
     fields = ", ".join(f"`{key}`: string" for key in [*keys, _END_MARK])
-    enclosed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    end = f',{{"{_END_MARK}":""}}]}}'
+    enclosed = F.concat(F.lit('{"items":['), _with_exact_numbers(line), F.lit(end))
     return F.from_json(enclosed, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
 
 
@@ -52,8 +60,20 @@ def json_object(parsed: Column) -> Column:
     Every value is text: a string's content or another value's JSON, and null if absent or null.
     """
     items = parsed["items"]
-    is_whole = parsed["broken"].isNull() & F.get(items, 1)[_END_MARK].isNotNull()
-    return F.when(is_whole, F.get(items, 0))
+    is_alone = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+    return F.when(parsed["broken"].isNull() & is_alone, F.get(items, 0))
+
+
+def _with_exact_numbers(line: Column) -> Column:
+    """Quote the top-level numbers whose text parsing would change. Few lines have any."""
+    plain = rf'[^"\[\]{{}}]++|{_STRING}'
+    nested = rf"[\[{{](?:{plain})*+[\]}}]"
+    for _ in range(_MAX_NESTING - 1):
+        nested = rf"[\[{{](?:{plain}|{nested})*+[\]}}]"
+    skipped = rf'(?:[^"\[\]{{}}:]++|{_STRING}|{nested}|:(?!\s*{_FRAGILE_NUMBER}))*+'
+    up_to_number = rf"\G((?:\A\s*\{{)?+{skipped}:\s*)({_FRAGILE_NUMBER})"
+    quoted = F.regexp_replace(line, up_to_number, '$1"$2"')
+    return F.when(line.rlike(r":\s*+(?:-?\d++[.eE]|-0)"), quoted).otherwise(line)
 
 
 def strip_numbering(text: Column) -> Column:

@@ -4,7 +4,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from learnflow.functions.text import is_blank, strict_integer, strip_numbering, tab_fields
+from learnflow.functions.text import (
+    is_blank,
+    json_object,
+    parse_json_line,
+    strict_integer,
+    strip_numbering,
+    tab_fields,
+)
 from tests.building import evaluated
 from tests.odd_rows import NOT_INTEGERS, ODD_INTEGERS
 
@@ -34,6 +41,24 @@ def test_blank_means_nothing_but_spaces_and_tabs():
     assert evaluated(is_blank(F.col("value")), "string", lines) == [True, True, True, False, False]
 
 
+def json_values(lines):
+    return evaluated(json_object(parse_json_line(F.col("value"), ["id"]))["id"], "string", lines)
+
+
+def test_a_line_cannot_pass_off_more_than_one_object_as_one():
+    # Made up to imitate the parser's own framing.
+    lines = ['{"id":"1"},{"_end_of_log_line":""}', '{"id":"1"},{}]}', '{"id":"1"}{"id":"2"}']
+    assert json_values(lines) == [None] * 3
+
+
+def test_numbers_keep_their_text():
+    numbers = ["1.50", "1e2", "-0", "1E999", "0.12345678901234567890123", "7"]
+    others = '"a": [2.0, {"b": "]"}], "c": ":1.0,\\"", "d": 1.0'
+    assert json_values(f'{{{others}, "id" : {number} }}' for number in numbers) == numbers
+    lines = ['{"id":":1.50,"}', '{"id":{"a":1.5}}', '{"id":01.5}', '{"id":1.}']
+    assert json_values(lines) == [":1.50,", '{"a":1.5}', None, None]
+
+
 def test_numbering_is_stripped_but_an_opening_stop_stays():
     texts = ["12ab.c.", "1.2x", ".a.b", "a\n12", "", None]
     cleaned = evaluated(strip_numbering(F.col("value")), "string", texts)
