@@ -1,7 +1,7 @@
 """Reading and upserting the tables of a SQL database through Spark's JDBC connector.
 
 The connector can only append. So the executors load new rows into staging tables, and the database
-swaps them in with plain ``DELETE`` and ``INSERT`` statements, all in one transaction.
+takes them over with plain ``UPDATE`` and ``INSERT`` statements, all in one transaction.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ MAX_CONNECTIONS = 10
 
 
 class Upsert(NamedTuple):
-    """Rows that replace those of ``table`` with the same ``key``; an empty key replaces all."""
+    """Rows to insert into ``table`` or to update there by ``key``; an empty key replaces all.
+
+    An update leaves alone the columns that the rows do not have.
+    """
 
     table: str
     rows: DataFrame
@@ -56,7 +59,7 @@ class Database:
                 staging = f"staging_{unique_name()}"
                 self._load(staging, upsert)
                 cleanup.callback(run, f"DROP TABLE {staging}")
-                statements += _swap_statements(upsert, staging, quote)
+                statements += _merge_statements(upsert, staging, quote)
             with _transaction(connection):
                 for statement in statements:
                     run(statement)
@@ -92,15 +95,20 @@ class Database:
         return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
 
-def _swap_statements(upsert: Upsert, staging: str, quote: str) -> list[str]:
-    columns = ", ".join(f"{quote}{name}{quote}" for name in upsert.rows.columns)
-    key = [f"{quote}{name}{quote}" for name in upsert.key]
-    same_key = " AND ".join(f"{staging}.{name} = {upsert.table}.{name}" for name in key)
-    replaced = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})" if key else ""
-    return [
-        f"DELETE FROM {upsert.table}{replaced}",
-        f"INSERT INTO {upsert.table} ({columns}) SELECT {columns} FROM {staging}",
-    ]
+def _merge_statements(upsert: Upsert, staging: str, quote: str) -> list[str]:
+    """The standard SQL that brings the rows of a staging table into their own."""
+    table = upsert.table
+    columns, key = ([f"{quote}{n}{quote}" for n in names] for names in (upsert.rows.columns, upsert.key))
+    staged = ", ".join(f"{staging}.{name}" for name in columns)
+    insert = f"INSERT INTO {table} ({', '.join(columns)}) SELECT {staged} FROM {staging}"
+    if not key:
+        return [f"DELETE FROM {table}", insert]
+    same_key = " AND ".join(f"{staging}.{name} = {table}.{name}" for name in key)
+    match = f"FROM {staging} WHERE {same_key}"
+    values = [f"{name} = (SELECT {staging}.{name} {match})" for name in columns if name not in key]
+    update = f"UPDATE {table} SET {', '.join(values)} WHERE EXISTS (SELECT 1 {match})"
+    insert_new = f"{insert} LEFT JOIN {table} ON {same_key} WHERE {table}.{key[0]} IS NULL"
+    return [update, insert_new] if values else [insert_new]
 
 
 @contextmanager

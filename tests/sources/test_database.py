@@ -34,6 +34,13 @@ def test_an_upsert_replaces_the_rows_of_its_keys_and_adds_the_others(spark, data
     assert rows_of(database.read(spark, "totals")) == [("changed", 3), ("it's new", 4), ("kept", 1)]
 
 
+def test_an_upsert_keeps_the_columns_that_it_does_not_know(spark, database):
+    create(database, "totals", f"{TOTALS}, remark string", [("changed", 2, "by hand")])
+    rows = frame(TOTALS, [("changed", 3), ("new", 4)])
+    database.apply(spark, [Upsert("totals", rows, ["province"])])
+    assert rows_of(database.read(spark, "totals")) == [("changed", 3, "by hand"), ("new", 4, None)]
+
+
 def test_if_one_upsert_fails_no_table_changes(spark, database):
     create(database, "totals", TOTALS, [("kept", 1)])
     create(database, "leaders", TOTALS, [("kept", 1)])
