@@ -6,10 +6,13 @@ which keeps one small row of state per member, spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from learnflow.schemas import POSITION
 
 
 def thinned(stream: DataFrame) -> DataFrame:
@@ -31,3 +34,26 @@ def thinned(stream: DataFrame) -> DataFrame:
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each different row once, in the micro-batch that first holds it."""
     return thinned(stream).dropDuplicates()
+
+
+def tallied(stream: DataFrame, key: Sequence[str], member: str, **counts: Column) -> DataFrame:
+    """From one pass over records, two kinds of rows per ``key``, ahead of ``dropDuplicates``.
+
+    One kind has a ``member``, and will pass once. The other has the sums of the ``counts`` within
+    an Arrow batch, under a ``tally`` that is drawn from its records' positions so that all pass.
+    """
+    amounts = [count.cast("bigint").alias(name) for name, count in counts.items()]
+    rows = stream.select(*key, member, F.xxhash64(*POSITION).alias("tally"), *amounts)
+    sums = [("tally", "min"), *((name, "sum") for name in counts)]
+    names = {f"{name}_{how}": name for name, how in sums}
+
+    def tally_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            totals = table.group_by(list(key), use_threads=False).aggregate(sums)
+            members = table.group_by([*key, member], use_threads=False).aggregate([]).drop_null()
+            kinds = [totals.rename_columns(names), members]
+            both = pa.concat_tables(kinds, promote_options="default")
+            yield from both.select(batch.column_names).to_batches()
+
+    return rows.mapInArrow(tally_each, rows.schema.toNullable())

@@ -9,7 +9,7 @@ from learnflow.functions.times import slot_start
 from learnflow.operators import parsing
 from learnflow.sources.topics import stream_table
 from learnflow.storage.store import Table
-from learnflow.streaming.distinct import first_sightings
+from learnflow.streaming.distinct import tallied
 from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, upsert_changes
 
 HOURLY_ACTIVITY = Table(
@@ -29,14 +29,13 @@ def start_hourly_activity(exercises: DataFrame, settings: JobSettings) -> Stream
     hour = HOURLY_ACTIVITY.key
     attempts = parsing.timed(parsing.parse_attempts(exercises))
     attempts = attempts.withColumn("hour_start", slot_start(F.col("answered_at"), 3600))
-    newcomers = first_sightings(attempts.select(*hour, "userid"))
     activity = (
-        attempts.select(*hour, "is_correct")
-        .unionByName(newcomers, allowMissingColumns=True)
+        tallied(attempts, hour, "userid", n_attempts=F.lit(1), n_correct=F.col("is_correct"))
+        .dropDuplicates()
         .groupBy(*hour)
         .agg(
-            F.count("is_correct").alias("n_attempts"),
-            F.count_if("is_correct").alias("n_correct"),
+            F.sum("n_attempts").alias("n_attempts"),
+            F.sum("n_correct").alias("n_correct"),
             F.count("userid").alias("n_learners"),
         )
         .withColumn("correct_rate", F.try_divide("n_correct", "n_attempts"))

@@ -9,7 +9,7 @@ from learnflow.functions.times import slot_start, with_zone, without_zone
 from learnflow.operators import parsing
 from learnflow.sources.topics import stream_table
 from learnflow.storage.store import Table
-from learnflow.streaming.distinct import thinned
+from learnflow.streaming.distinct import tallied
 from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, upsert_changes
 
 BURST_VIEWS = 30
@@ -32,23 +32,21 @@ def start_ip_bursts(
     By default every view counts however late it is read. A ``max_lateness`` such as ``"1 hour"``
     lets Spark forget older minutes and ignore their stragglers.
     """
-
-    def bounded(stream: DataFrame) -> DataFrame:
-        return stream.withWatermark("minute", max_lateness) if max_lateness else stream
-
-    def views(field: str) -> DataFrame:
-        addressed = parsing.parse_views(pages, ["ip", field]).where(F.col("ip") != "")
-        return addressed.withColumn("minute", with_zone(slot_start(F.col("arrived_at"), 60)))
-
-    devices = views("device_id").where(F.col("device_id") != "").select("ip", "minute", "device_id")
+    views = parsing.parse_views(pages, ["ip", "uid", "device_id"]).where("ip != ''")
+    minute = with_zone(slot_start(F.col("arrived_at"), 60))
+    views = views.withColumns({"minute": minute, "device_id": F.expr("nullif(device_id, '')")})
+    rows = tallied(
+        views, ["ip", "minute"], "device_id", n_views=F.lit(1), n_signed_in=F.isnotnull("userid")
+    )
+    if max_lateness:
+        rows = rows.withWatermark("minute", max_lateness)
     minutes = (
-        bounded(views("uid").select("ip", "minute", "userid"))
-        .unionByName(bounded(thinned(devices)).dropDuplicates(), allowMissingColumns=True)
+        rows.dropDuplicates()
         .groupBy("ip", "minute")
         .agg(
-            F.count_if(F.isnull("device_id")).alias("n_views"),
+            F.sum("n_views").alias("n_views"),
             F.count("device_id").alias("n_devices"),
-            F.count("userid").alias("n_signed_in"),
+            F.sum("n_signed_in").alias("n_signed_in"),
         )
         .withColumn("minute_start", without_zone(F.col("minute")))
     )
