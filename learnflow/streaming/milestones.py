@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnflow.functions.times import epoch_micros, without_zone
 from learnflow.operators import parsing
-from learnflow.operators.ranking import top_per_group
-from learnflow.operators.reuse import cached
 from learnflow.schemas import LEARNER_POINT, LEARNER_POINT_COLUMNS
 from learnflow.sources.topics import stream_table
-from learnflow.storage.store import Table, Transaction
-from learnflow.streaming.runner import JobSettings, StreamJob, catching_up
+from learnflow.storage.store import Table
+from learnflow.streaming.keyed_state import Items, condensed_per_key
+from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, upsert_changes
 
 MILESTONE_COUNTS = (10, 20, 30)
 
@@ -22,11 +23,6 @@ MILESTONES = Table(
     f"{LEARNER_POINT_COLUMNS}, milestone int, reached_at timestamp_ntz",
     (*LEARNER_POINT, "milestone"),
 )
-EARLIEST_QUESTIONS = Table(
-    "earliest_questions",
-    f"{LEARNER_POINT_COLUMNS}, place int, questionid string, seen_at timestamp_ntz",
-    (*LEARNER_POINT, "place"),
-)
 
 
 def start_milestones(
@@ -38,23 +34,21 @@ def start_milestones(
     exact: a later question can matter again only through a record that shows an earlier time.
     """
 
-    def first_seen(sightings: DataFrame) -> DataFrame:
-        questions = sightings.groupBy(*LEARNER_POINT, "questionid")
-        return questions.agg(F.min("seen_at").alias("seen_at"))
-
-    def update(change: Transaction, records: DataFrame) -> None:
-        attempts = parsing.parse_attempts(records)
-        seen_at = F.col("arrived_at").alias("seen_at")
-        with cached(attempts.select(*LEARNER_POINT, "questionid", seen_at)) as sightings:
-            stored = change.lookup(EARLIEST_QUESTIONS, sightings.select(*LEARNER_POINT))
-            questions = first_seen(sightings.unionByName(stored.drop("place")))
-            ranked = top_per_group(questions, LEARNER_POINT, ["seen_at", "questionid"], max(counts))
-            change.upsert(EARLIEST_QUESTIONS, ranked)
-        written = change.last_written(EARLIEST_QUESTIONS)
-        reached = written.withColumnsRenamed({"place": "milestone", "seen_at": "reached_at"})
-        change.upsert(MILESTONES, reached.where(F.col("milestone").isin(*counts)))
+    def earliest_questions(sightings: Items) -> Items:
+        first_seen = {}
+        for sighting in sorted(sightings, key=itemgetter("at", "questionid")):
+            first_seen.setdefault(sighting["questionid"], sighting)
+        return list(first_seen.values())[: max(counts)]
 
-    return StreamJob(exercises, update, settings)
+    sighting = F.struct(epoch_micros(F.col("arrived_at")).alias("at"), "questionid")
+    attempts = parsing.parse_attempts(exercises)
+    changed = condensed_per_key(attempts, LEARNER_POINT, sighting, earliest_questions)
+    reached = changed.select(*LEARNER_POINT, F.posexplode("items.at").alias("place", "at")).select(
+        *LEARNER_POINT,
+        (F.col("place") + 1).alias("milestone"),
+        without_zone(F.timestamp_micros("at")).alias("reached_at"),
+    )
+    return upsert_changes(reached.where(F.col("milestone").isin(*counts)), MILESTONES, settings)
 
 
 def stream_mastery_milestones(

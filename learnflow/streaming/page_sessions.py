@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnflow.functions.times import epoch_micros
 from learnflow.operators import parsing
 from learnflow.operators.reuse import cached
 from learnflow.operators.sessions import SESSION_GAP, merge_sessions, session_fragments
@@ -20,11 +21,12 @@ from learnflow.streaming.runner import JobSettings, StreamJob, catching_up
 
 _JUMP = "struct<arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint, page_id bigint>"
 
+# Keyed, and so sorted, by the time of the last jump: a batch reads only the table's recent end.
 SESSIONS = Table(
     "page_sessions",
-    f"device_id string, started_at timestamp_ntz, first {_JUMP}, last {_JUMP}, "
+    f"ended_micros bigint, device_id string, first {_JUMP}, last {_JUMP}, "
     "n_jumps bigint, converted boolean",
-    ("device_id", "started_at"),
+    ("ended_micros", "device_id"),
 )
 
 
@@ -39,20 +41,25 @@ def start_page_sessions(
             cached(session_fragments(jumps, gap)) as fragments,
             cached(_sessions_within_reach(change, fragments, gap)) as touched,
         ):
-            merged = merge_sessions(fragments.unionByName(touched.drop("started_at")), gap)
-            sessions = merged.withColumn("started_at", F.col("first.arrived_at"))
+            merged = merge_sessions(fragments.unionByName(touched.drop("ended_micros")), gap)
+            sessions = merged.withColumn("ended_micros", epoch_micros(F.col("last.arrived_at")))
             change.upsert(SESSIONS, sessions, replacing=touched)
 
     return StreamJob(pages, update, settings)
 
 
 def _sessions_within_reach(tables: Snapshot, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    if not tables.has(SESSIONS):
+        return tables.read(SESSIONS)
     spans = fragments.groupBy("device_id").agg(
         (F.min("first.arrived_at") - F.lit(gap)).alias("earliest"),
         (F.max("last.arrived_at") + F.lit(gap)).alias("latest"),
     )
-    stored = tables.lookup(SESSIONS, spans.select("device_id")).join(spans, "device_id")
-    near = stored.where("last.arrived_at >= earliest AND started_at <= latest")
+    (since,) = spans.agg(epoch_micros(F.min("earliest"))).first()
+    recent = tables.read(SESSIONS).where(F.col("ended_micros") >= since)
+    near = recent.join(spans, "device_id").where(
+        "last.arrived_at >= earliest AND first.arrived_at <= latest"
+    )
     return near.drop("earliest", "latest")
 
 
@@ -60,7 +67,7 @@ def session_overview(tables: Snapshot) -> DataFrame:
     """Every visit with its times, its length, and the pages where it began and ended."""
     return tables.read(SESSIONS).select(
         "device_id",
-        "started_at",
+        F.col("first.arrived_at").alias("started_at"),
         F.col("last.arrived_at").alias("ended_at"),
         "n_jumps",
         F.col("first.page_id").alias("entry_page_id"),

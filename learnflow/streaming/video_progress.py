@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.functions.rates import or_zero
 from learnflow.operators import parsing
-from learnflow.operators.intervals import disjoint_pieces
-from learnflow.operators.reuse import cached
 from learnflow.sources.topics import stream_table
-from learnflow.storage.store import Table, Transaction
-from learnflow.streaming.runner import JobSettings, StreamJob, catching_up
+from learnflow.storage.store import Table
+from learnflow.streaming.keyed_state import Items, condensed_per_key
+from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, upsert_changes
 
 _VIEWING = ("userid", "cwareid", "videoid")
 _VIEWING_COLUMNS = "userid bigint, cwareid bigint, videoid bigint"
@@ -21,40 +21,30 @@ PROGRESS = Table(
     f"{_VIEWING_COLUMNS}, covered_s bigint, n_stretches bigint, furthest_s bigint, last_te bigint",
     _VIEWING,
 )
-COVERED_PIECES = Table(
-    "covered_pieces",
-    f"{_VIEWING_COLUMNS}, start bigint, end bigint, reach bigint",
-    (*_VIEWING, "start"),
-)
 
 
 def start_video_progress(lines: DataFrame, settings: JobSettings, line: str = "line") -> StreamJob:
     """Start the job on a stream that has video log lines in the column ``line``."""
-    plays = parsing.parse_plays(lines, line)
-    return StreamJob(plays.select(*_VIEWING, "ps", "pe", "te"), _add_plays, settings)
 
+    def joined(plays: Items) -> Items:
+        """Plays that overlap or touch become one, which ends where and when the last one did."""
+        stretches: Items = []
+        for play in sorted(plays, key=itemgetter("ps")):
+            if stretches and play["ps"] <= stretches[-1]["pe"]:
+                stretches[-1] |= {end: max(play[end], stretches[-1][end]) for end in ("pe", "te")}
+            else:
+                stretches.append(play)
+        return stretches
 
-def _add_plays(change: Transaction, plays: DataFrame) -> None:
-    viewings = plays.select(*_VIEWING)
-    with cached(plays), cached(change.lookup(COVERED_PIECES, viewings)) as covered:
-        played = plays.select(*_VIEWING, F.col("ps").alias("start"), F.col("pe").alias("end"))
-        merged = disjoint_pieces(played.unionByName(covered.drop("reach")), _VIEWING)
-        change.upsert(COVERED_PIECES, merged, replacing=covered)
-
-        ends = plays.selectExpr(*_VIEWING, "pe AS furthest_s", "te AS last_te")
-        stored_ends = change.lookup(PROGRESS, viewings).select(*ends.columns)
-        progress = (
-            ends.unionByName(stored_ends)
-            .unionByName(change.last_written(COVERED_PIECES), allowMissingColumns=True)
-            .groupBy(*_VIEWING)
-            .agg(
-                or_zero(F.sum(F.col("end") - F.col("start"))).alias("covered_s"),
-                F.count_if(~F.col("start").eqNullSafe(F.col("reach"))).alias("n_stretches"),
-                F.max("furthest_s").alias("furthest_s"),
-                F.max("last_te").alias("last_te"),
-            )
-        )
-        change.upsert(PROGRESS, progress)
+    plays = parsing.parse_plays(lines, line)
+    progress = condensed_per_key(plays, _VIEWING, F.struct("ps", "pe", "te"), joined).selectExpr(
+        *_VIEWING,
+        "aggregate(items, 0L, (total, stretch) -> total + stretch.pe - stretch.ps) AS covered_s",
+        "size(filter(items, stretch -> stretch.ps < stretch.pe)) AS n_stretches",
+        "array_max(items.pe) AS furthest_s",
+        "array_max(items.te) AS last_te",
+    )
+    return upsert_changes(progress, PROGRESS, settings)
 
 
 def stream_video_progress(
