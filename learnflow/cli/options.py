@@ -9,7 +9,13 @@ from collections.abc import Callable
 from datetime import date
 
 from learnflow.sources.database import Database
-from learnflow.sources.topics import TOPIC_PARTITIONS, FolderTopic, KafkaTopic, Topic
+from learnflow.sources.topics import (
+    RECORDS_PER_FILE,
+    TOPIC_PARTITIONS,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from learnflow.streaming.runner import BATCH_SECONDS, RATE_CAP, JobSettings
 
 # Credentials come from the environment, which keeps them out of process lists and shell history.
@@ -40,7 +46,15 @@ def add_topic_options(parser: ArgumentParser, name: str | None) -> None:
     place.add_argument("--topic-path", metavar="PATH", help="Parquet records instead of a broker")
     group.add_argument("--topic", default=name, required=name is None, help=f"its name {DEFAULT}")
     group.add_argument(
-        "--partitions", type=int, default=TOPIC_PARTITIONS, help=f"how many it has {DEFAULT}"
+        "--partitions",
+        type=int,
+        help=f"how many it has (default: ask the brokers; {TOPIC_PARTITIONS} in a folder)",
+    )
+    group.add_argument(
+        "--records-per-file",
+        type=int,
+        default=RECORDS_PER_FILE,
+        help=f"in a folder, where a batch is made of whole files {DEFAULT}",
     )
     add_assignments(group, "--kafka-option", "passed on to the Kafka connector")
 
@@ -50,13 +64,14 @@ def topic_of(args: Namespace, name: str | None = None, path: str | None = None)
     name = name or args.topic
     if args.brokers:
         return KafkaTopic(name, args.brokers, args.partitions, dict(args.kafka_option))
-    return FolderTopic(name, path or args.topic_path, args.partitions)
+    partitions = args.partitions or TOPIC_PARTITIONS
+    return FolderTopic(name, path or args.topic_path, partitions, args.records_per_file)
 
 
-def add_job_options(parser: ArgumentParser, rate_cap: int = RATE_CAP) -> None:
+def add_job_options(parser: ArgumentParser, rate_cap: int = RATE_CAP, tables: bool = True) -> None:
     """Add the options that ``settings_of`` reads."""
     group = parser.add_argument_group("job")
-    group.add_argument("--tables", required=True, metavar="FOLDER", help="where its tables lie")
+    group.add_argument("--tables", required=tables, metavar="FOLDER", help="where its tables lie")
     group.add_argument("--checkpoint", metavar="FOLDER", help="default: inside --tables")
     group.add_argument(
         "--batch-seconds", type=float, default=BATCH_SECONDS, help=f"batch interval {DEFAULT}"
@@ -65,7 +80,8 @@ def add_job_options(parser: ArgumentParser, rate_cap: int = RATE_CAP) -> None:
         "--rate-cap",
         type=int,
         default=rate_cap,
-        help=f"most records per second and partition, 0 for no cap {DEFAULT}",
+        help="most records per second and partition, 0 for no cap; it is kept as a total for the "
+        f"topic, so a busy partition may use what others leave {DEFAULT}",
     )
     group.add_argument("--drain", action="store_true", help="stop at the topic's present end")
     group.add_argument(

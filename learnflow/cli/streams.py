@@ -21,6 +21,7 @@ from learnflow.state.mirror import import_tables
 from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.files import Files
 from learnflow.storage.store import Store, Table
+from learnflow.storage.workspace import job_folder
 from learnflow.streaming import (
     deduplicated_mastery,
     hourly_activity,
@@ -36,7 +37,7 @@ from learnflow.streaming import (
     video_progress,
     view_to_attempt,
 )
-from learnflow.streaming.runner import RATE_CAP, JobSettings, StreamJob
+from learnflow.streaming.runner import JobSettings, StreamJob
 
 _POLL_SECONDS = 0.5
 
@@ -44,10 +45,10 @@ _POLL_SECONDS = 0.5
 def add_commands(commands: options.Commands) -> None:
     """Add one command per streaming job."""
 
-    def add(name: str, run: Callable, topic: str | None, cap: int = RATE_CAP) -> ArgumentParser:
+    def add(name: str, run: Callable, topic: str | None, **job: int) -> ArgumentParser:
         parser = options.add_command(commands, name, run)
         options.add_topic_options(parser, topic)
-        options.add_job_options(parser, cap)
+        options.add_job_options(parser, **job)
         return parser
 
     parser = add("mastery", _mastery, schemas.EXERCISE_TOPIC)
@@ -58,17 +59,17 @@ def add_commands(commands: options.Commands) -> None:
     options.add_group_options(parser, schemas.PAGE_GROUP)
     _add_ip_ranges(parser)
 
-    parser = add("land", _land, None, landing.LANDING_RATE_CAP)
+    parser = add("land", _land, None, rate_cap=landing.LANDING_RATE_CAP)
     options.add_group_options(parser, schemas.LANDING_GROUP)
     options.add_archive_option(parser)
     parser.add_argument(
         "--by-clock", action="store_true", help="file lines by the day they land, not arrive"
     )
 
-    parser = add("tail", _tail, schemas.EXERCISE_TOPIC)
+    parser = add("tail", _tail, schemas.EXERCISE_TOPIC, tables=False)
     parser.set_defaults(kafka_option=[("startingOffsets", "latest")])
     parser.add_argument(
-        "--rows", type=int, default=tail.SHOWN_PER_SLOT, help=f"rows printed per batch {DEFAULT}"
+        "--rows", type=int, default=tail.SHOWN_PER_SLOT, help=f"rows printed per slot {DEFAULT}"
     )
 
     parser = add("deduplicated-mastery", _deduplicated_mastery, schemas.EXERCISE_TOPIC)
@@ -95,6 +96,7 @@ def add_commands(commands: options.Commands) -> None:
     parser = add("view-to-attempt", _view_to_attempt, schemas.PAGE_TOPIC)
     parser.add_argument("--exercise-topic", default=schemas.EXERCISE_TOPIC, help=DEFAULT)
     parser.add_argument("--exercise-topic-path", metavar="PATH", help="goes with --topic-path")
+    _add_max_lateness(parser)
 
 
 def run_until_stopped(job: StreamJob, stop_marker: str | None = None) -> None:
@@ -142,8 +144,9 @@ def _land(args: Namespace) -> None:
 
 
 def _tail(args: Namespace) -> None:
-    """Print the first values of each batch of a topic; no consumer group notices."""
-    _follow(args, tail.start_tail, console_rows=args.rows)
+    """Print the first values of every three seconds of a topic; no consumer group notices."""
+    args.tables = args.tables or job_folder(build_session("tail"), "tail")
+    _follow(args, tail.start_console_tail, per_slot=args.rows)
 
 
 def _deduplicated_mastery(args: Namespace) -> None:
@@ -196,7 +199,8 @@ def _view_to_attempt(args: Namespace) -> None:
         raise SystemExit("--topic-path needs --exercise-topic-path too")
     start = view_to_attempt.start_view_to_attempt
     exercises = options.topic_of(args, args.exercise_topic, args.exercise_topic_path)
-    _follow(args, start, exercises=_stream(build_session(start.__name__), exercises, args))
+    records = _stream(build_session(start.__name__), exercises, args)
+    _follow(args, start, exercises=records, max_lateness=args.max_lateness)
 
 
 def _follow(args: Namespace, start: Callable[..., StreamJob], **parameters: object) -> None:

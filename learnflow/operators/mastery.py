@@ -56,6 +56,11 @@ def listed_questions(questionids: Column) -> Column:
     return F.array_distinct(F.split(questionids, ","))
 
 
+def stored_questions() -> Column:
+    """The different ids of a row of the history table."""
+    return F.coalesce("exact_ids", listed_questions(F.col("questionids")))
+
+
 def with_history(totals: DataFrame, history: DataFrame) -> DataFrame:
     """Widen the ``questions`` of batch totals to all ever tried, sorted.
 
@@ -63,7 +68,7 @@ def with_history(totals: DataFrame, history: DataFrame) -> DataFrame:
     """
     stored = history.select(
         *LEARNER_POINT,
-        F.coalesce("exact_ids", listed_questions(F.col("questionids"))).alias("earlier"),
+        stored_questions().alias("earlier"),
         F.col("createtime").alias("known_since"),
     )
     questions = F.sort_array(F.array_union("questions", F.coalesce("earlier", F.array())))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.functions.lookups import lookup_in
@@ -44,7 +44,7 @@ def offsets_after(records: DataFrame, group: str, topic: str) -> DataFrame:
     return records.select(*reader, "partition_id", until)
 
 
-def advance(offsets: DataFrame, reached: DataFrame) -> DataFrame:
+def advance(offsets: DataFrame, reached: DataFrame, *aggregates: Column) -> DataFrame:
     """The furthest of the stored and newly reached offsets, so that none moves backwards."""
-    both = offsets.unionByName(reached)
-    return both.groupBy(*OFFSET_KEY).agg(F.max("until_offset").alias("until_offset"))
+    both = offsets.unionByName(reached, allowMissingColumns=True)
+    return both.groupBy(*OFFSET_KEY).agg(F.max("until_offset").alias("until_offset"), *aggregates)

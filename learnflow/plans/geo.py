@@ -11,7 +11,7 @@ from learnflow.functions.times import epoch_micros
 from learnflow.operators import geo, parsing
 from learnflow.operators.asof import asof_join
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC, POSITION
-from learnflow.sources.tables import read_attempts, read_located_views, read_log, read_range_index
+from learnflow.sources.tables import read_attempts, read_located_views, read_range_index, read_table
 from learnflow.state.offsets import backlog
 from learnflow.state.pages import update_provinces
 from learnflow.state.tables import OFFSETS, PROVINCES, TOP_PROVINCES, resume_from
@@ -127,7 +127,7 @@ def _catch_up_provinces(
     """The province tables before and after the unread views are added."""
     store = resume_from(spark, job_folder(spark, "provinces", output), data_dir, PROVINCES, OFFSETS)
     before = store.snapshot()
-    records = read_log(spark, data_dir, "page_log")
+    records = read_table(spark, data_dir, "page_log")
     with backlog(store, records, PAGE_GROUP, PAGE_TOPIC) as (change, unread):
         views = parsing.parse_views(unread, ["ip"])
         update_provinces(change, views, read_range_index(spark, data_dir))

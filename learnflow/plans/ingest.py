@@ -19,7 +19,7 @@ from learnflow.schemas import (
     PLAY_COLUMNS,
     POSITION,
 )
-from learnflow.sources.tables import read_attempts, read_log, read_views
+from learnflow.sources.tables import read_attempts, read_table, read_views
 from learnflow.state.tables import EXERCISE_QUARANTINE, PAGE_QUARANTINE
 from learnflow.storage.store import Store, Table
 from learnflow.storage.workspace import job_folder, materialised
@@ -148,15 +148,15 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_exercises(read_log(spark, data_dir, "qz_log"))
+    return parsing.check_exercises(read_table(spark, data_dir, "qz_log"))
 
 
 def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_pages(read_log(spark, data_dir, "page_log"))
+    return parsing.check_pages(read_table(spark, data_dir, "page_log"))
 
 
 def _checked_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_plays(read_log(spark, data_dir, "course_learn_log"))
+    return parsing.check_plays(read_table(spark, data_dir, "course_learn_log"))
 
 
 def _quarantine_video_lines(checked: DataFrame, output: str | None) -> DataFrame:

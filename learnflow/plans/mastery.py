@@ -18,7 +18,7 @@ from learnflow.operators.mastery import (
     rates,
 )
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
-from learnflow.sources.tables import read_attempts, read_log, read_table
+from learnflow.sources.tables import read_attempts, read_table
 from learnflow.state.mastery import update_history, update_mastery
 from learnflow.state.offsets import backlog
 from learnflow.state.tables import DETAIL, HISTORY, OFFSETS, resume_from
@@ -161,6 +161,6 @@ def mastery_daily_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _unread_attempts(store: Store, data_dir: str) -> Iterator[tuple[Transaction, DataFrame]]:
-    records = read_log(store.spark, data_dir, "qz_log")
+    records = read_table(store.spark, data_dir, "qz_log")
     with backlog(store, records, MASTERY_GROUP, EXERCISE_TOPIC) as (change, unread):
         yield change, parsing.parse_attempts(unread)

@@ -9,6 +9,7 @@ from learnflow.functions.rates import or_zero
 from learnflow.functions.times import slot_start
 from learnflow.operators.intervals import missing_runs
 from learnflow.operators.joins import broadcast_if_small, stacked
+from learnflow.operators.offsets import advance
 from learnflow.schemas import (
     EXERCISE_TOPIC,
     LANDING_GROUP,
@@ -19,7 +20,6 @@ from learnflow.schemas import (
     TOPIC_TABLES,
 )
 from learnflow.sources.tables import read_records, read_table
-from learnflow.state.offsets import store_offsets
 from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.workspace import job_folder
 from learnflow.streaming.runner import BATCH_SECONDS
@@ -48,7 +48,7 @@ def offset_commit(spark: SparkSession, data_dir: str, output: str | None = None)
     }
     store = resume_from(spark, job_folder(spark, "offsets", output), data_dir, OFFSETS)
     with store.transaction() as change:
-        store_offsets(change, stacked("topic", ends))
+        change.replace(OFFSETS, advance(change.read(OFFSETS), stacked("topic", ends)))
     return store.read(OFFSETS)
 
 

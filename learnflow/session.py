@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Parsing costs far more than opening a file, so even a small log is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -5,15 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learnflow.operators import geo, parsing
 from learnflow.operators.joins import stacked
 from learnflow.schemas import INPUT_TABLES, TOPIC_TABLES
-from learnflow.storage.files import Files
-
-_BYTES_WORTH_A_TASK = 192 * 1024
-_BYTES_TO_FILL_A_CORE = 2 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,43 +27,24 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("topic", tables)
 
 
-def spread_if_small(log: DataFrame, path: str) -> DataFrame:
-    """Deal a small log out to idle cores; a log that fills the cluster is never shuffled.
-
-    Spark sizes tasks by compressed bytes, which leaves seconds of parsing to a single core.
-    """
-    spark = log.sparkSession
-    size, cores = Files(spark, path).size(path), spark.sparkContext.defaultParallelism
-    if not 2 * _BYTES_WORTH_A_TASK <= size <= cores * _BYTES_TO_FILL_A_CORE:
-        return log
-    # Neighbouring records stay together, so that they still combine before the next shuffle.
-    runs = [F.shiftright("msg_offset", 7)] if "msg_offset" in log.columns else []
-    return log.repartition(min(cores, size // _BYTES_WORTH_A_TASK), *runs)
-
-
-def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A log table whose lines are about to be parsed."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable exercise answer."""
-    return parsing.parse_attempts(read_log(spark, data_dir, "qz_log"))
+    return parsing.parse_attempts(read_table(spark, data_dir, "qz_log"))
 
 
 def read_views(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     """Every page view, whatever its page ids, with the named fields of its line as text."""
-    return parsing.parse_views(read_log(spark, data_dir, "page_log"), fields)
+    return parsing.parse_views(read_table(spark, data_dir, "page_log"), fields)
 
 
 def read_jumps(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
     """Every page view whose three page ids are known, with those ids and the named fields."""
-    return parsing.parse_jumps(read_log(spark, data_dir, "page_log"), fields)
+    return parsing.parse_jumps(read_table(spark, data_dir, "page_log"), fields)
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid stretch of video played."""
-    return parsing.parse_plays(read_log(spark, data_dir, "course_learn_log"))
+    return parsing.parse_plays(read_table(spark, data_dir, "course_learn_log"))
 
 
 def read_range_index(

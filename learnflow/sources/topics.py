@@ -6,21 +6,31 @@ Both kinds deliver records in the layout ``schemas.RECORD``, so a job runs on ei
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import time
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnflow.functions.lookups import lookup_in
+from learnflow.functions.rates import or_zero
 from learnflow.functions.times import instant, wall_clock, without_zone
 from learnflow.operators.offsets import Positions, unread
 from learnflow.schemas import INPUT_TABLES, RECORD, TOPIC_TABLES
-from learnflow.sources.tables import spread_if_small, table_path
+from learnflow.sources.tables import table_path
 from learnflow.storage.files import Files, unique_name
+from learnflow.storage.workspace import materialised, release
 
 TOPIC_PARTITIONS = 10
+# What the slowest consumer may take of ten partitions in one batch by default.
+RECORDS_PER_FILE = 600
+BULK_RECORDS_PER_FILE = 1_000_000
 
 # Kafka's values for who must acknowledge a message, and how producers batch what they send.
 ALL_REPLICAS, LEADER_ONLY = "-1", "1"
@@ -29,21 +39,40 @@ PRODUCER_BATCHING = {"batch.size": "16384", "linger.ms": "10", "buffer.memory":
 _EARLIEST = -2
 _UNCAPPED_BYTES_PER_CORE = 256 * 1024 * 1024
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs the ``spark-sql-kafka`` package. ``options`` go to the connector."""
+    """A Kafka topic; needs the ``spark-sql-kafka`` package. ``options`` go to the connector.
+
+    Every partition is read, later ones too. Unless ``partitions`` is given, the brokers are asked
+    how many there are when a stream starts.
+    """
 
     name: str
     brokers: str
-    partitions: int = TOPIC_PARTITIONS
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    is_ordered: ClassVar[bool] = True
+
     def stream(
-        self, spark: SparkSession, start: Positions | None = None, batch_cap: int | None = None
+        self,
+        spark: SparkSession,
+        start: Positions | None = None,
+        batch_cap: int | None = None,
+        group: str | None = None,
     ) -> DataFrame:
-        """Records from ``start`` on, at most ``batch_cap`` per partition in a micro-batch."""
-        reader = spark.readStream.format("kafka").options(**self.consumer_options(start, batch_cap))
+        """Records from ``start`` on. A micro-batch has at most ``batch_cap`` times the partitions.
+
+        The connector shares that total out by backlog, so a busy partition may get more.
+        """
+        topic = self
+        if self.partitions is None and (start or batch_cap):
+            topic = replace(self, partitions=self._count_partitions(spark))
+        options = topic.consumer_options(start, batch_cap, group)
+        reader = spark.readStream.format("kafka").options(**options)
         # The connector heeds its starting offsets only as long as there is no checkpoint.
         return unread(kafka_records(reader.load()), start or {})
 
@@ -57,7 +86,7 @@ class KafkaTopic:
         messages.write.format("kafka").options(**self.producer_options(acks)).save()
 
     def consumer_options(
-        self, start: Positions | None = None, batch_cap: int | None = None
+        self, start: Positions | None = None, batch_cap: int | None = None, group: str | None = None
     ) -> dict[str, str]:
         """Connector options for reading. Spark commits nothing to the broker's own groups."""
         options = {"subscribe": self.name, "startingOffsets": "earliest"}
@@ -67,6 +96,8 @@ class KafkaTopic:
             options["startingOffsets"] = json.dumps({self.name: offsets})
         if batch_cap is not None:
             options["maxOffsetsPerTrigger"] = str(batch_cap * self.partitions)
+        if group is not None:
+            options["kafka.group.id"] = group
         return {"kafka.bootstrap.servers": self.brokers, **options, **self.options}
 
     def producer_options(self, acks: str) -> dict[str, str]:
@@ -75,49 +106,68 @@ class KafkaTopic:
         options = {f"kafka.{name}": value for name, value in client.items()}
         return {"topic": self.name, **options, **self.options}
 
+    def _count_partitions(self, spark: SparkSession) -> int:
+        settings = spark._jvm.java.util.Properties()
+        for name, value in self.consumer_options().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        with closing(spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            topics = admin.describeTopics([self.name]).allTopicNames().get()
+            return len(topics[self.name].partitions())
+
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A durable topic without a broker: Parquet files of records, with one publisher at a time.
 
     A micro-batch is made of whole files, so a rate cap is only as fine as ``records_per_file``.
-    ``spread`` is for a finished log that is going to be parsed; see ``spread_if_small``.
+    ``partitions`` is how many a publisher fills; a stream reads whichever there are.
     """
 
     name: str
     path: str
     partitions: int = TOPIC_PARTITIONS
-    records_per_file: int = 1_000_000
-    spread: bool = False
+    records_per_file: int = RECORDS_PER_FILE
+
+    is_ordered: ClassVar[bool] = False
 
     def stream(
-        self, spark: SparkSession, start: Positions | None = None, batch_cap: int | None = None
+        self,
+        spark: SparkSession,
+        start: Positions | None = None,
+        batch_cap: int | None = None,
+        group: str | None = None,
     ) -> DataFrame:
         """Records from ``start`` on, about ``batch_cap`` per partition in a micro-batch."""
-        files = batch_cap and max(1, batch_cap * self.partitions // self.records_per_file)
-        records = unread(stream_parquet(spark, self.path, RECORD, files), start or {})
-        return spread_if_small(records, self.path) if self.spread else records
+        files = batch_cap and self._files_within(spark, batch_cap * self.partitions)
+        return unread(stream_parquet(spark, self.path, RECORD, files), start or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
         return spark.read.schema(RECORD).option("recursiveFileLookup", True).parquet(self.path)
 
     def publish(self, lines: DataFrame, acks: str = ALL_REPLICAS) -> None:
-        """Add each ``line`` as a record without a key. A file is durable whatever ``acks`` says."""
-        spark = lines.sparkSession
-        first_offset = 0
+        """Add each ``line`` as a record without a key. A file is durable whatever ``acks`` says.
+
+        Lines go to the partitions in turn, so every file has an even share of each, and each
+        partition's offsets carry on without a gap.
+        """
+        spark, ends = lines.sparkSession, {}
         if Files(spark, self.path).names(self.path):
-            first_offset = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
-        partition = F.pmod(F.spark_partition_id(), F.lit(self.partitions))
-        self.append(
-            lines.select(
-                partition.cast("bigint").alias("partition_id"),
-                (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-                instant(wall_clock()).alias("arrived_at"),
-                F.lit(None).cast("string").alias("msg_key"),
-                F.col("line").alias("msg_value"),
+            by_partition = self.read(spark).groupBy("partition_id")
+            ends = dict(by_partition.agg(F.max("msg_offset") + 1).collect())
+        with _numbered(lines) as numbered:
+            partition = F.col("number") % self.partitions
+            offset = or_zero(lookup_in(ends, partition)) + F.expr(f"number div {self.partitions}")
+            self.append(
+                numbered.select(
+                    partition.alias("partition_id"),
+                    offset.alias("msg_offset"),
+                    instant(wall_clock()).alias("arrived_at"),
+                    F.lit(None).cast("string").alias("msg_key"),
+                    F.col("line").alias("msg_value"),
+                )
             )
-        )
 
     def append(self, records: DataFrame) -> None:
         """Add records under their own offsets, all at once; streams get them in row order."""
@@ -131,10 +181,33 @@ class FolderTopic:
             time.sleep(0.001)
         files.move(draft, f"{self.path}/{segment}")
 
+    def _files_within(self, spark: SparkSession, cap: int) -> int:
+        """How many files a batch may take, going by the largest that the topic has or will get."""
+        sizes = self.read(spark).groupBy(F.col("_metadata.file_path")).count()
+        largest = max(sizes.agg(F.max("count")).first()[0] or 0, self.records_per_file)
+        if largest > cap:
+            message = "%s has files of up to %d records, so batches will exceed their cap of %d"
+            _log.warning(message, self.path, largest, cap)
+        return max(1, cap // largest)
+
 
 Topic = KafkaTopic | FolderTopic
 
 
+@contextmanager
+def _numbered(lines: DataFrame) -> Iterator[DataFrame]:
+    """The lines in order of a gapless ``number`` from 0. Only one count per task is collected."""
+    ids = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("id")
+    stored = materialised(lines.select("line", *ids))
+    tasks = sorted(stored.groupBy("task").agg(F.min("id"), F.count("*")).collect())
+    firsts = accumulate((size for _, _, size in tasks), initial=0)
+    shifts = {task: first - first_id for (task, first_id, _), first in zip(tasks, firsts)}
+    number = (F.col("id") + lookup_in(shifts, F.col("task"))).alias("number")
+    in_order = stored.repartitionById(max(shifts, default=0) + 1, "task").sortWithinPartitions("id")
+    yield in_order.select("line", number)
+    release(stored)
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as records with text keys and values."""
     return messages.select(
@@ -146,15 +219,14 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def table_topic(data_dir: str, topic: str, spread: bool = True) -> FolderTopic:
+def table_topic(data_dir: str, topic: str) -> FolderTopic:
     """The input table that holds a topic's records, to be streamed where it lies."""
-    return FolderTopic(topic, table_path(data_dir, TOPIC_TABLES[topic]), spread=spread)
+    return FolderTopic(topic, table_path(data_dir, TOPIC_TABLES[topic]))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table as a stream."""
-    path = table_path(data_dir, name)
-    return spread_if_small(stream_parquet(spark, path, INPUT_TABLES[name]), path)
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_parquet(

@@ -19,12 +19,12 @@ _OFFSET_COLUMNS = {"partition_id": "partition", "until_offset": "untilOffset"}
 
 def import_tables(store: Store, database: Database, *tables: Table) -> None:
     """Start those ``tables`` that the store lacks as copies of the database's."""
-    with store.transaction() as change:
-        for table in tables:
-            if not change.has(table):
+    missing = [table for table in tables if not store.snapshot().has(table)]
+    if missing:
+        with store.transaction() as change:
+            for table in missing:
                 rows = _read(store.spark, database, table)
-                whole = change.read(table).unionByName(rows, allowMissingColumns=True)
-                change.upsert(table, whole)
+                change.upsert(table, change.read(table).unionByName(rows, allowMissingColumns=True))
 
 
 def mirror_batch(change: Transaction, database: Database, group: str, topic: str) -> None:

@@ -1,4 +1,9 @@
-"""Keeping a consumer group's offsets next to the tables that they account for."""
+"""Keeping a consumer group's offsets next to the tables that they account for.
+
+An offset claims that everything below it has been applied. A folder topic can deliver its files
+out of order, so the table also counts the records applied, and the claim is checked before anyone
+resumes from the offsets alone.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +11,53 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from learnflow.operators.offsets import Positions, advance, offsets_after, positions_of, unread
-from learnflow.state.tables import OFFSETS, START_OFFSETS
+from learnflow.functions.lookups import lookup_in
+from learnflow.operators.offsets import (
+    Positions,
+    advance,
+    offsets_after,
+    offsets_of,
+    positions_of,
+    unread,
+)
+from learnflow.state.tables import COUNTED_OFFSETS, OFFSETS, START_OFFSETS
 from learnflow.storage.store import Snapshot, Store, Transaction
 
 
+class UnappliedRecords(RuntimeError):
+    """Resuming from the stored offsets would skip records that no batch has applied."""
+
+
 def stored_positions(tables: Snapshot, group: str, topic: str) -> Positions:
     """The next offset that a group reads in each partition it has a row for."""
     return positions_of(tables.read(OFFSETS), group, topic)
 
 
-def start_positions(store: Store, stream: str, group: str, topic: str) -> Positions:
+def start_positions(
+    store: Store, stream: str, group: str, topic: str, unordered: DataFrame | None
+) -> Positions:
     """The positions below which a stream must leave records alone, because others applied them.
 
     They are the stored offsets as anyone else last left them: an import, a batch catch-up or a
     stream with another checkpoint. Above them, the stream's own checkpoint says what is new.
+    ``unordered`` holds the records of a topic that does not deliver them by offset.
     """
     if not store.was_last_written_by(stream):
         with store.transaction() as change:
+            if unordered is not None:
+                _checked_positions(change, unordered, group, topic)
             change.copy(OFFSETS, START_OFFSETS)
     return positions_of(store.read(START_OFFSETS), group, topic)
 
 
-def store_offsets(change: Transaction, reached: DataFrame) -> None:
-    """Upsert offset rows. The table has a row per group and partition, so it is rewritten."""
-    change.replace(OFFSETS, advance(change.read(OFFSETS), reached))
+def store_offsets(change: Transaction, applied: DataFrame, group: str, topic: str) -> None:
+    """Move a group past some records. The table has a row per partition, so it is rewritten."""
+    reached = offsets_after(applied, group, topic).withColumn("n_applied", F.lit(1))
+    counted_from = F.expr("max(if(n_applied IS NULL, until_offset, counted_from)) AS counted_from")
+    counts = counted_from, F.sum("n_applied").alias("n_applied")
+    change.replace(COUNTED_OFFSETS, advance(change.read(COUNTED_OFFSETS), reached, *counts))
 
 
 @contextmanager
@@ -44,6 +70,26 @@ def backlog(
     again finds nothing unread and changes nothing.
     """
     with store.transaction() as change:
-        batch = unread(records, stored_positions(change, group, topic))
+        batch = unread(records, _checked_positions(change, records, group, topic))
         yield change, batch
-        store_offsets(change, offsets_after(batch, group, topic))
+        store_offsets(change, batch, group, topic)
+
+
+def _checked_positions(tables: Snapshot, records: DataFrame, group: str, topic: str) -> Positions:
+    """The stored positions, unless more records lie below them than were ever applied."""
+    rows = offsets_of(tables.read(COUNTED_OFFSETS), group, topic).collect()
+    positions, floors, applied = (
+        {row.partition_id: row[name] for row in rows if row[name] is not None}
+        for name in ("until_offset", "counted_from", "n_applied")
+    )
+    if applied:
+        is_passed = F.col("msg_offset") < lookup_in(positions, F.col("partition_id"))
+        passed = unread(records, floors).where(is_passed).groupBy("partition_id").count()
+        for partition, n_passed in passed.collect():
+            if n_passed > applied.get(partition, n_passed):
+                raise UnappliedRecords(
+                    f"{n_passed - applied[partition]} records below offset {positions[partition]} "
+                    f"of {topic} partition {partition} were never applied; let the job that wrote "
+                    "these tables finish from its own checkpoint"
+                )
+    return positions

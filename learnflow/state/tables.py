@@ -20,6 +20,10 @@ PAGES = Table("page_jump_rate", INPUT_TABLES["page_jump_rate"], ("page_id",))
 PROVINCES = Table("tmp_city_num_detail", INPUT_TABLES["tmp_city_num_detail"], ("province",))
 TOP_PROVINCES = Table("top_city_num", "place int, province string, num bigint", ("place",))
 OFFSETS = Table("offset_manager", INPUT_TABLES["offset_manager"], OFFSET_KEY)
+# The same table, with how many records were applied from which offset on; null if taken over.
+COUNTED_OFFSETS = Table(
+    OFFSETS.name, f"{OFFSETS.ddl}, counted_from bigint, n_applied bigint", OFFSET_KEY
+)
 START_OFFSETS = Table("start_offsets", OFFSETS.ddl, OFFSET_KEY)
 EXERCISE_QUARANTINE = Table("qz_quarantine", _REJECT, POSITION)
 PAGE_QUARANTINE = Table("page_quarantine", f"{_REJECT}, counts_for_province boolean", POSITION)

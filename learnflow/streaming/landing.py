@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.functions.times import instant
-from learnflow.schemas import LANDING_GROUP, POSITION, TOPIC_TABLES
+from learnflow.schemas import LANDING_GROUP, TOPIC_TABLES
 from learnflow.sources.topics import Topic, table_topic
 from learnflow.state.tables import OFFSETS, resume_from
 from learnflow.storage.archive import Archive, archive_lines, read_archives
@@ -34,9 +34,6 @@ def start_landing(
     # A batch that landed just before a crash is delivered again, and must only store its offsets.
     landed = {BatchId(*note) for note in archive.finish_appends() if note}
 
-    def prepare(records: DataFrame) -> DataFrame:
-        return records.select(*POSITION, "arrived_at", "msg_value")
-
     def update(change: Transaction, records: DataFrame) -> None:
         if change.batch in landed:
             return
@@ -47,7 +44,7 @@ def start_landing(
             lines = lines.hint("rebalance", "dt")
         archive.append(lines, note=change.batch)
 
-    return consume(spark, topic, group, settings, prepare, update)
+    return consume(spark, topic, group, settings, update)
 
 
 def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def raw_landing_job(spark: SparkSession, data_dir: str, output: str | None = Non
     def start(topic: str) -> StreamJob:
         settings = catching_up(spark, topic, folder)
         resume_from(spark, settings.folder, data_dir, OFFSETS)
-        return start_landing(spark, table_topic(data_dir, topic, spread=False), base, settings)
+        return start_landing(spark, table_topic(data_dir, topic), base, settings)
 
     wait_for_all(map(start, TOPIC_TABLES))
     return read_archives(spark, base, TOPIC_TABLES)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnflow.operators import parsing
 from learnflow.operators.mastery import FIGURES, QUESTIONS_PER_POINT
 from learnflow.schemas import EXERCISE_TOPIC, LEARNER_POINT, MASTERY_GROUP
-from learnflow.session import concurrently
 from learnflow.sources.topics import Topic, table_topic
-from learnflow.state.mastery import update_mastery
-from learnflow.state.tables import DETAIL, EXERCISE_QUARANTINE, HISTORY, OFFSETS, resume_from
+from learnflow.state.live_mastery import running_totals, seed_rows, write_totals
+from learnflow.state.tables import DETAIL, HISTORY, OFFSETS, resume_from
 from learnflow.storage.store import Snapshot, Transaction
-from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, consume
+from learnflow.streaming.runner import JobSettings, StreamJob, catching_up, consume_with_state
 
 STORED_TABLES = (HISTORY, DETAIL, OFFSETS)
 
@@ -26,19 +24,10 @@ def start_mastery(
 ) -> StreamJob:
     """Start merging a topic's attempts into history and detail, quarantining unusable records."""
 
-    def prepare(records: DataFrame) -> DataFrame:
-        needed = (*LEARNER_POINT, "questionid", "is_correct", "createtime")
-        return parsing.slimmed(parsing.check_exercises(records), needed)
+    def update(change: Transaction, totals: DataFrame) -> None:
+        write_totals(change, totals, settings.clock(), questions_per_point)
 
-    def update(change: Transaction, checked: DataFrame) -> None:
-        attempts, now = parsing.accepted(checked), settings.clock()
-        concurrently(
-            spark,
-            lambda: change.upsert(EXERCISE_QUARANTINE, parsing.exercise_rejects(checked)),
-            lambda: update_mastery(change, attempts, now, questions_per_point),
-        )
-
-    return consume(spark, topic, group, settings, prepare, update)
+    return consume_with_state(spark, topic, group, settings, seed_rows, running_totals, update)
 
 
 def mastery_overview(tables: Snapshot) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnflow.operators import geo, parsing
 from learnflow.operators.joins import stacked
+from learnflow.operators.reuse import cached
 from learnflow.schemas import PAGE_GROUP, PAGE_TOPIC, ROUTE
 from learnflow.session import concurrently
 from learnflow.sources.tables import read_table
@@ -34,20 +35,21 @@ def start_pages(
     group: str = PAGE_GROUP,
 ) -> StreamJob:
     """Start feeding the page and province tables from one parse of a topic's records."""
-    range_index = geo.index_ranges(ip_ranges)
+    range_index = geo.index_ranges(ip_ranges, kept=True)
 
-    def prepare(records: DataFrame) -> DataFrame:
-        return parsing.slimmed(parsing.check_pages(records, ["ip"]), ("ip", *ROUTE))
+    def update(change: Transaction, records: DataFrame) -> None:
+        checked = parsing.slimmed(parsing.check_pages(records, ["ip"]), ("ip", *ROUTE))
+        with cached(checked):
+            # Counting fills the cache before the outputs, which run side by side, all ask for it.
+            checked.count()
+            concurrently(
+                spark,
+                lambda: change.upsert(PAGE_QUARANTINE, parsing.page_rejects(checked)),
+                lambda: update_pages(change, parsing.accepted(checked)),
+            )
+            update_provinces(change, parsing.views_of(checked), range_index)
 
-    def update(change: Transaction, checked: DataFrame) -> None:
-        concurrently(
-            spark,
-            lambda: change.upsert(PAGE_QUARANTINE, parsing.page_rejects(checked)),
-            lambda: update_pages(change, parsing.accepted(checked)),
-        )
-        update_provinces(change, parsing.views_of(checked), range_index)
-
-    return consume(spark, topic, group, settings, prepare, update)
+    return consume(spark, topic, group, settings, update)
 
 
 def page_overview(tables: Snapshot) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnflow.schemas import EXERCISE_TOPIC, PAGE_TOPIC, TOPIC_TABLES
 from learnflow.sources.tables import read_table
-from learnflow.sources.topics import FolderTopic
+from learnflow.sources.topics import BULK_RECORDS_PER_FILE, FolderTopic
 from learnflow.state.tables import DETAIL, PAGES
 from learnflow.storage.store import Snapshot, Table, WriteListener
 from learnflow.storage.workspace import job_folder
@@ -77,7 +77,7 @@ def _drill(
 ) -> Snapshot:
     folder = job_folder(spark, f"{topic_name}-drill")
     records = read_table(spark, data_dir, TOPIC_TABLES[topic_name])
-    topic = FolderTopic(topic_name, f"{folder}/topic")
+    topic = FolderTopic(topic_name, f"{folder}/topic", records_per_file=BULK_RECORDS_PER_FILE)
     files_per_batch = _files_for(records.count() / batches, topic, spark)
     in_offset_order = records.repartitionByRange(batches * files_per_batch, "msg_offset")
     topic.append(in_offset_order.sortWithinPartitions("msg_offset"))

@@ -11,21 +11,22 @@ import threading
 import time
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnflow.functions.times import wall_clock
-from learnflow.operators.offsets import offsets_after
 from learnflow.operators.reuse import cached
+from learnflow.schemas import POSITION
 from learnflow.session import session_defaults
 from learnflow.sources.database import Database
 from learnflow.sources.topics import Topic
 from learnflow.state.mirror import mirror_batch
 from learnflow.state.offsets import start_positions, store_offsets
 from learnflow.storage.files import Files, unique_name
-from learnflow.storage.store import BatchId, Store, Table, Transaction, WriteListener
+from learnflow.storage.store import BatchId, Snapshot, Store, Table, Transaction, WriteListener
 from learnflow.storage.workspace import job_folder, short_lived_intermediates
 
 BATCH_SECONDS = 3
@@ -180,34 +181,75 @@ def upsert_changes(aggregated: DataFrame, table: Table, settings: JobSettings) -
 
 
 def consume(
+    spark: SparkSession, topic: Topic, group: str, settings: JobSettings, update: BatchUpdate
+) -> StreamJob:
+    """Start a job that reads a topic as a consumer group and keeps that group's offsets.
+
+    It resumes from the stored offsets, and from the earliest record of a partition that has none.
+    The offsets are written last, after all that ``update`` writes.
+    """
+
+    def update_then_store_offsets(change: Transaction, records: DataFrame) -> None:
+        update(change, records)
+        _finish_batch(change, records, group, topic, settings)
+
+    return StreamJob(_unread(spark, topic, group, settings), update_then_store_offsets, settings)
+
+
+def consume_with_state(
     spark: SparkSession,
     topic: Topic,
     group: str,
     settings: JobSettings,
-    prepare: Callable[[DataFrame], DataFrame],
+    seed: Callable[[Snapshot], DataFrame],
+    aggregate: Callable[[DataFrame, DataFrame], DataFrame],
     update: BatchUpdate,
 ) -> StreamJob:
-    """Start a job that reads a topic as a consumer group and keeps that group's offsets.
+    """Like ``consume``, for a job whose totals live in Spark's state store.
 
-    It resumes from the stored offsets, and from the earliest record of a partition that has none.
-    ``prepare`` maps each record to one row and keeps its position; those rows are cached for the
-    outputs of ``update``. The offsets are written last, after all of them.
+    ``aggregate`` gets the stream of records and a stream that delivers the ``seed`` of the stored
+    tables once; ``update`` gets its changed rows. The state is valid only while this stream is the
+    last to have written the tables. Otherwise a new generation of the checkpoint is seeded.
     """
-
-    def update_then_store_offsets(change: Transaction, records: DataFrame) -> None:
-        with cached(prepare(records)) as rows:
+    store = Store(spark, settings.folder)
+    generations = f"{settings.checkpoint_folder}/generations"
+    latest = max(map(int, Files(spark, generations).names(generations)), default=0)
+    settings = replace(settings, checkpoint=f"{generations}/{latest}")
+    is_current = latest and store.was_last_written_by(_stream_id(spark, settings))
+    if not is_current:
+        settings = replace(settings, checkpoint=f"{generations}/{latest + 1}")
+    records = _unread(spark, topic, group, settings)
+    stored, seed_folder = seed(store.snapshot()), f"{settings.checkpoint}/seed"
+    if not is_current:
+        stored.write.parquet(seed_folder)
+    totals = aggregate(records, spark.readStream.schema(stored.schema).parquet(seed_folder))
+    positions = records.select(F.struct(*POSITION).alias("position"))
+
+    def update_then_store_offsets(change: Transaction, rows: DataFrame) -> None:
+        with cached(rows):
             # Counting fills the cache before the outputs, which run side by side, all ask for it.
-            n_records = rows.count()
-            _log.info("applying %d records of %s", n_records, topic.name)
-            update(change, rows)
-            store_offsets(change, offsets_after(rows, group, topic.name))
-        if settings.database:
-            mirror_batch(change, settings.database, group, topic.name)
+            rows.count()
+            update(change, rows.where("position IS NULL").drop("position"))
+            applied = rows.where("position IS NOT NULL").select("position.*")
+            _finish_batch(change, applied, group, topic, settings)
 
-    store = Store(spark, settings.folder)
-    start = start_positions(store, _stream_id(spark, settings), group, topic.name)
-    records = topic.stream(spark, start, settings.batch_cap)
-    return StreamJob(records, update_then_store_offsets, settings)
+    both = totals.unionByName(positions, allowMissingColumns=True)
+    return StreamJob(both, update_then_store_offsets, settings, output_mode="update")
+
+
+def _unread(spark: SparkSession, topic: Topic, group: str, settings: JobSettings) -> DataFrame:
+    store, stream = Store(spark, settings.folder), _stream_id(spark, settings)
+    unordered = None if topic.is_ordered else topic.read(spark)
+    start = start_positions(store, stream, group, topic.name, unordered)
+    return topic.stream(spark, start, settings.batch_cap, group)
+
+
+def _finish_batch(
+    change: Transaction, applied: DataFrame, group: str, topic: Topic, settings: JobSettings
+) -> None:
+    store_offsets(change, applied, group, topic.name)
+    if settings.database:
+        mirror_batch(change, settings.database, group, topic.name)
 
 
 def _stream_id(spark: SparkSession, settings: JobSettings) -> str:

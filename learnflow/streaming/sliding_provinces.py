@@ -36,7 +36,7 @@ def start_sliding_provinces(
     By default every view counts however late it is read. A ``max_lateness`` such as ``"1 hour"``
     lets Spark forget older windows and ignore their stragglers.
     """
-    views = geo.locate(parsing.parse_views(pages, ["ip"]), geo.index_ranges(ip_ranges))
+    views = geo.locate(parsing.parse_views(pages, ["ip"]), geo.index_ranges(ip_ranges, kept=True))
     views = views.select(with_zone(F.col("arrived_at")).alias("time"), "province")
     if max_lateness:
         views = views.withWatermark("time", max_lateness)

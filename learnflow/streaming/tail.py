@@ -26,24 +26,40 @@ TAIL = Table(
 )
 
 
-def start_tail(records: DataFrame, settings: JobSettings, console_rows: int = 0) -> StreamJob:
-    """Start keeping the first records of each slot of arrival time.
-
-    After each micro-batch, up to ``console_rows`` of its rows are printed, the newest slot first.
-    """
+def start_tail(records: DataFrame, settings: JobSettings) -> StreamJob:
+    """Start keeping the first records of each slot of arrival time in a table."""
 
     def update(change: Transaction, batch: DataFrame) -> None:
         with cached(batch):
             stored = change.lookup(TAIL, batch.select("batch_start")).drop("place")
-            candidates = batch.unionByName(stored)
-            first = top_per_group(candidates, ["batch_start"], POSITION, SHOWN_PER_SLOT)
-            change.upsert(TAIL, first)
-        if console_rows:
-            newest_first = change.last_written(TAIL).orderBy(F.desc("batch_start"), "place")
-            newest_first.show(console_rows, truncate=False)
+            change.upsert(TAIL, _first_of_each_slot(batch.unionByName(stored), SHOWN_PER_SLOT))
+
+    return StreamJob(_slotted(records), update, settings)
+
+
+def start_console_tail(
+    records: DataFrame, settings: JobSettings, per_slot: int = SHOWN_PER_SLOT
+) -> StreamJob:
+    """Start printing the first records that each micro-batch has of every slot, in time order.
+
+    No value is stored, and the rows are fetched a partition at a time.
+    """
+
+    def show(_: Transaction, batch: DataFrame) -> None:
+        first = _first_of_each_slot(batch, per_slot).select(*TAIL.schema.names)
+        for row in first.orderBy(*TAIL.key).toLocalIterator():
+            print(*row, sep="\t", flush=True)
+
+    return StreamJob(_slotted(records), show, settings)
 
+
+def _slotted(records: DataFrame) -> DataFrame:
     slot = slot_start(F.col("arrived_at"), BATCH_SECONDS).alias("batch_start")
-    return StreamJob(records.select(slot, *POSITION, "msg_value"), update, settings)
+    return records.select(slot, *POSITION, "msg_value")
+
+
+def _first_of_each_slot(records: DataFrame, per_slot: int) -> DataFrame:
+    return top_per_group(records, ["batch_start"], POSITION, per_slot)
 
 
 def topic_debug_tail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ view at once and corrects it when an earlier attempt is read.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.functions.times import epoch_micros, slot_number
@@ -40,18 +41,26 @@ ATTEMPT_TIMES = Table(
 
 
 def start_view_to_attempt(
-    pages: DataFrame, exercises: DataFrame, settings: JobSettings
+    pages: DataFrame, exercises: DataFrame, settings: JobSettings, max_lateness: str | None = None
 ) -> StreamJob:
-    """Start the job on a stream of page records and one of exercise records."""
+    """Start the job on a stream of page records and one of exercise records.
+
+    By default a view finds its attempt however late it is read. With a ``max_lateness`` such as
+    ``"1 hour"``, attempts are forgotten once they lie that far behind the newest view.
+    """
     jumps = parsing.signed_in(parsing.parse_jumps(pages, ["uid"]))
     views = jumps.where(F.col("page_id") == COURSE_PAGE).select("userid", "arrived_at", *POSITION)
     attempts = parsing.parse_attempts(exercises).select("userid", "arrived_at")
     events = stacked("kind", {"view": views, "attempt": attempts})
-    slot = slot_number(F.col("arrived_at"), int(REACH.total_seconds()))
-    return StreamJob(events.withColumn("slot", slot), _match_batch, settings)
+    slotted = events.withColumn("slot", _slot_of(F.col("arrived_at")))
+    return StreamJob(slotted, partial(_match_batch, max_lateness), settings)
+
+
+def _slot_of(time: Column) -> Column:
+    return slot_number(time, int(REACH.total_seconds()))
 
 
-def _match_batch(change: Transaction, events: DataFrame) -> None:
+def _match_batch(max_lateness: str | None, change: Transaction, events: DataFrame) -> None:
     with cached(events):
         attempts = events.where("kind = 'attempt'").select(*ATTEMPT_TIMES.key)
         views = events.where("kind = 'view'").withColumnRenamed("arrived_at", "viewed_at")
@@ -64,7 +73,12 @@ def _match_batch(change: Transaction, events: DataFrame) -> None:
         best = F.least("first_attempt_at", "next_attempt_at")
         changed = matched.where(F.isnotnull("kind") | ~best.eqNullSafe(F.col("first_attempt_at")))
         change.upsert(COURSE_VIEWS, changed.withColumn("first_attempt_at", best))
-        change.upsert(ATTEMPT_TIMES, attempts.distinct())
+        expired = None
+        if max_lateness:
+            horizon = F.max("viewed_at") - F.lit(max_lateness).cast("interval")
+            (first_slot,) = views.agg(_slot_of(horizon)).first()
+            expired = change.read(ATTEMPT_TIMES).where(F.col("slot") < first_slot)
+        change.upsert(ATTEMPT_TIMES, attempts.distinct(), replacing=expired)
 
 
 def _slots(events: DataFrame, neighbour: int) -> DataFrame:

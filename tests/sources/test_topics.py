@@ -1,6 +1,6 @@
 import json
 from datetime import UTC, datetime
-from unittest.mock import Mock
+from unittest.mock import MagicMock, Mock
 
 import pytest
 
@@ -29,6 +29,25 @@ def test_stored_offsets_are_given_for_exactly_the_partitions_that_exist():
     assert options["maxOffsetsPerTrigger"] == "900"
 
 
+def test_the_brokers_are_asked_for_the_partitions_and_told_the_group(monkeypatch):
+    monkeypatch.setattr("learnflow.sources.topics.kafka_records", lambda _: frame(RECORD, []))
+    session = MagicMock()
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create()
+    admin.describeTopics().allTopicNames().get()["log"].partitions.return_value = ["a", "b"]
+
+    KafkaTopic("log", "broker.example:9092").stream(session, {1: 7, 5: 9}, 300, "group")
+
+    options = session.readStream.format().options.call_args.kwargs
+    assert json.loads(options["startingOffsets"]) == {"log": {"0": -2, "1": 7}}
+    assert (options["maxOffsetsPerTrigger"], options["kafka.group.id"]) == ("600", "group")
+    admin.close.assert_called_once()
+
+
+def test_a_file_larger_than_the_cap_is_reported(spark, odd_dir, caplog):
+    FolderTopic("log", f"{odd_dir}/qz_log.parquet", 1, records_per_file=5).stream(spark, {}, 5)
+    assert "exceed their cap of 5" in caplog.text
+
+
 def test_a_producer_batches_and_waits_for_acknowledgements():
     topic = KafkaTopic("log", "broker.example:9092", options={"kafka.linger.ms": "0"})
     assert topic.producer_options(LEADER_ONLY) == {
@@ -52,7 +71,7 @@ def test_kafka_messages_become_records_and_those_below_the_start_are_left_out():
     assert rows_of(records) == [(2, 2**33, time, None, "é")]
 
 
-def test_a_folder_topic_keeps_every_line_under_offsets_that_rise(spark, tmp_path):
+def test_a_folder_topic_keeps_every_line_under_offsets_without_gaps(spark, tmp_path):
     topic = FolderTopic("log", str(tmp_path / "log"), partitions=3)
     topic.publish(frame("line string", LINES))
     first = set(topic.read(spark).collect())
@@ -61,7 +80,9 @@ def test_a_folder_topic_keeps_every_line_under_offsets_that_rise(spark, tmp_path
 
     assert sorted((record.msg_value,) for record in both) == sorted(LINES * 2)
     assert len({record[:2] for record in both}) == len(both)
-    assert max(old.msg_offset for old in first) < min(new.msg_offset for new in both - first)
+    for partition in range(3):
+        old, new = (sorted(r[1] for r in some if r[0] == partition) for some in (first, both - first))
+        assert old and old + new == list(range(len(old + new)))
 
 
 def test_streaming_a_missing_folder_fails_at_once(spark, tmp_path):

@@ -8,17 +8,21 @@ import pytest
 from pyspark import TaskContext
 
 from learnflow.plans.mastery import mastery_bootstrap
-from learnflow.schemas import EXERCISE_TOPIC, MASTERY_GROUP
+from learnflow.schemas import EXERCISE_TOPIC, INPUT_TABLES, MASTERY_GROUP
 from learnflow.sources.topics import FolderTopic
-from learnflow.state.offsets import stored_positions
-from learnflow.state.tables import DETAIL, EXERCISE_QUARANTINE, OFFSETS
-from learnflow.storage.store import Store
+from learnflow.state.mirror import import_tables
+from learnflow.state.offsets import UnappliedRecords, stored_positions
+from learnflow.state.tables import DETAIL, EXERCISE_QUARANTINE, HISTORY, OFFSETS
+from learnflow.storage.store import Snapshot, Store
 from learnflow.streaming.deduplicated_mastery import MASTERY, start_deduplicated_mastery
 from learnflow.streaming.ip_bursts import BURSTS, start_ip_bursts
+from learnflow.streaming.landing import start_landing
 from learnflow.streaming.mastery import mastery_stream_job, start_mastery
+from learnflow.streaming.pages import start_pages
 from learnflow.streaming.recovery import PlannedCrash, crash_after
 from learnflow.streaming.runner import JobSettings
-from tests.building import MORNING, exercise_line, page_line, record_frame
+from learnflow.streaming.view_to_attempt import ATTEMPT_TIMES, start_view_to_attempt
+from tests.building import MORNING, exercise_line, frame, page_line, record_frame
 from tests.comparing import rows_of
 
 
@@ -78,6 +82,55 @@ def test_without_its_checkpoint_a_job_resumes_from_the_stored_offsets(
     assert progress(start_mastery(spark, topic, afresh).wait()) == (3, {0: 11})
 
 
+@pytest.mark.parametrize("start", [start_mastery, start_pages, start_landing])
+def test_files_read_out_of_order_are_never_skipped_on_resume(spark, topic, settings, tmp_path, start):
+    send(topic, [exercise_line()] * 3, first_offset=3)
+    send(topic, [exercise_line()] * 3)
+    ranges, archive = frame(INPUT_TABLES["ip_range"], []), str(tmp_path / "archive")
+    inputs = {start_pages: [ranges], start_landing: [archive]}.get(start, [])
+
+    def run(**changes):
+        return start(spark, topic, *inputs, replace(settings, **changes)).wait()
+
+    with pytest.raises(PlannedCrash):
+        run(on_write=crash_after(OFFSETS, 2))
+    with pytest.raises(UnappliedRecords, match="3 records below offset 6"):
+        run(checkpoint=str(tmp_path / "new"))
+    import_tables(Store(spark, settings.folder), None, OFFSETS)
+    run()
+    tables = run(checkpoint=str(tmp_path / "newer")).snapshot()
+    assert tables.read(tables.tables[OFFSETS.name]).first().n_applied == 6
+
+
+def test_once_seeded_the_mastery_job_reads_no_stored_totals(spark, topic, settings, monkeypatch):
+    send(topic, [exercise_line(question="b", time="second")])
+    start_mastery(spark, topic, settings).wait()
+    send(topic, [exercise_line(question="a", time="first"), exercise_line(user=9)], first_offset=1)
+    scan = Snapshot._scan
+
+    def without_totals(tables, table, layers):
+        return scan(tables, table, [] if table in (HISTORY, DETAIL) else layers)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "_scan", without_totals)
+        store = start_mastery(spark, topic, settings).wait()
+    assert progress(store) == (3, {0: 3})
+    assert rows_of(store.read(HISTORY).select("questionids", "createtime", "updatetime")) == [
+        ("a,b", "second", "now"),
+        ("q", str(MORNING), str(MORNING)),
+    ]
+
+
+def test_attempts_beyond_the_lateness_bound_are_forgotten(spark, topic, settings, tmp_path):
+    pages, noon = replace(topic, path=str(tmp_path / "pages")), MORNING + timedelta(hours=3)
+    for number, start in enumerate([MORNING, noon]):
+        send(topic, [exercise_line()], first_offset=number, start=start)
+        send(pages, [page_line(page=2)], first_offset=number, start=start)
+    streams = [each.stream(spark, batch_cap=settings.batch_cap) for each in (pages, topic)]
+    store = start_view_to_attempt(*streams, settings, max_lateness="1 hour").wait()
+    assert rows_of(store.read(ATTEMPT_TIMES).select("arrived_at")) == [(noon,)]
+
+
 def test_batch_runs_and_the_stream_can_take_turns_on_the_same_tables(spark, tmp_path):
     log, output = tmp_path / "qz_log.parquet", str(tmp_path / "output")
     for number, job in enumerate([mastery_bootstrap, mastery_stream_job] * 2):

@@ -1,4 +1,7 @@
 import signal
+from collections import Counter
+from dataclasses import replace
+from datetime import timedelta
 from itertools import repeat
 from unittest.mock import Mock, PropertyMock
 
@@ -8,7 +11,8 @@ from learnflow.cli import build_parser, main, options
 from learnflow.cli.streams import run_until_stopped
 from learnflow.sources.topics import KafkaTopic
 from learnflow.storage.archive import Archive
-from tests.building import data_folder, exercise_line, page_line, records, video_line
+from learnflow.streaming.runner import StreamJob
+from tests.building import MORNING, data_folder, exercise_line, page_line, records, video_line
 from tests.comparing import rows_of, stated
 
 
@@ -32,7 +36,7 @@ def parsed(command):
 )
 def test_consumers_have_their_topic_group_and_pace(command, topic, group, batch_cap):
     args = parsed(f"{command} --brokers b:1 --kafka-option minPartitions=40 --tables t")
-    assert options.topic_of(args) == KafkaTopic(topic, "b:1", 10, {"minPartitions": "40"})
+    assert options.topic_of(args) == KafkaTopic(topic, "b:1", None, {"minPartitions": "40"})
     assert (args.group, options.settings_of(args).batch_cap) == (group, batch_cap)
 
 
@@ -75,9 +79,11 @@ def test_a_log_is_replayed_landed_compacted_audited_and_reprocessed(spark, tmp_p
         run(f"land {topic} {archive} --tables {tmp_path}/offsets --drain")
     run(f"compact {archive}")
     run(f"audit {topic} {archive} --save {tmp_path}/audit")
+    run(f"audit {topic} {archive} --last-day 2024-01-01 --save {tmp_path}/earlier")
     run(f"reprocess {archive} --first-day 2024-01-01 --tables {tmp_path}/t --save {tmp_path}/out")
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/audit").groupBy().sum()) == [(4, 4, 0, 0)]
+    assert spark.read.parquet(f"{tmp_path}/earlier").isEmpty()
     landed = Archive(spark, f"{tmp_path}/raw", "page_topic")
     assert {len(landed.files_of(day)) for day in landed.days()} == {1}
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").groupBy("page_id").sum("num")) == [(1, 2)]
@@ -119,15 +125,30 @@ def test_replayed_video_lines_reach_the_progress_table(tmp_path, capsys):
     run(f"replay-videos {tmp_path}/video.log --topic-path {tmp_path}/topic")
     run(f"video-progress --topic-path {tmp_path}/topic --tables {tmp_path}/t --drain")
     run(f"table {tmp_path}/t")
-    assert capsys.readouterr().out.split() == ["covered_pieces", "video_progress"]
+    assert capsys.readouterr().out.split() == ["video_progress"]
     run(f"table {tmp_path}/t video_progress")
     assert "4321" in capsys.readouterr().out
 
 
-def test_the_tail_prints_values(tmp_path, capsys):
-    data_folder(tmp_path, qz_log=records(["first line", "second line"]))
-    run(f"tail --topic-path {tmp_path}/qz_log.parquet --tables {tmp_path}/t --drain")
-    assert "second line" in capsys.readouterr().out
+def test_the_tail_prints_ten_values_of_every_slot_in_order_and_needs_no_tables(tmp_path, capsys):
+    slots = [MORNING + timedelta(seconds=3 * (n // 12)) for n in range(36)]
+    data_folder(tmp_path, qz_log=[(0, n, slots[n], None, f"v{n}") for n in reversed(range(36))])
+    run(f"tail --topic-path {tmp_path}/qz_log.parquet --drain")
+    shown = [f"{slots[n]}\t{n % 12 + 1}\t0\t{n}\tv{n}" for n in range(36) if n % 12 < 10]
+    assert capsys.readouterr().out.splitlines() == shown
+
+
+def test_a_log_replayed_and_landed_with_default_options_keeps_to_the_cap(spark, tmp_path):
+    (tmp_path / "page.log").write_text("".join(f"{n}\n" for n in range(6500)), encoding="utf-8")
+    run(f"replay-pages {tmp_path}/page.log --topic-path {tmp_path}/topic")
+    args = parsed(f"land --topic t --archive a --tables {tmp_path}/t --topic-path {tmp_path}/topic")
+    settings, sizes = replace(options.settings_of(args), drain=True), []
+
+    def measure(_, batch):
+        sizes.extend(Counter(record.partition_id for record in batch.collect()).values())
+
+    StreamJob(options.topic_of(args).stream(spark, {}, settings.batch_cap), measure, settings).wait()
+    assert (sum(sizes), max(sizes)) == (6500, 60)
 
 
 def test_a_job_is_listed_and_run_with_its_parameters(spark, tmp_path, capsys):
