@@ -10,7 +10,9 @@ from learnflow import schemas
 from learnflow.catalog import all_jobs, parameters_of
 from learnflow.cli import options
 from learnflow.cli.options import DEFAULT
+from learnflow.functions.times import wall_clock
 from learnflow.plans.archive import audit_archive, compact_archive, reprocess_pages
+from learnflow.plans.repair import repair_mastery
 from learnflow.session import build_session
 from learnflow.storage.archive import TARGET_FILE_BYTES, Archive
 from learnflow.storage.store import Store
@@ -49,6 +51,10 @@ def add_commands(commands: options.Commands) -> None:
     _add_day_range(parser)
     _add_result_options(parser)
 
+    parser = options.add_command(commands, "repair", _repair)
+    parser.add_argument("folder", help="where the stopped mastery job's tables lie")
+    _add_result_options(parser)
+
     options.add_command(commands, "jobs", _jobs)
 
     parser = options.add_command(commands, "run", _run)
@@ -93,6 +99,12 @@ def _audit(args: Namespace) -> None:
     _deliver(audit_archive(archived, options.topic_of(args).read(spark), *days), args)
 
 
+def _repair(args: Namespace) -> None:
+    """Mend the mastery rows that contradict their question history or the formulas."""
+    outcomes = repair_mastery(Store(build_session("repair"), args.folder), wall_clock())
+    _deliver(outcomes.where("outcome != 'kept'"), args)
+
+
 def _jobs(_: Namespace) -> None:
     """List the jobs that 'run' knows, with their parameters."""
     for name, job in all_jobs().items():

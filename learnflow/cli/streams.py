@@ -32,6 +32,7 @@ from learnflow.streaming import (
     milestones,
     page_sessions,
     pages,
+    registrations,
     sliding_provinces,
     tail,
     video_progress,
@@ -66,6 +67,9 @@ def add_commands(commands: options.Commands) -> None:
         "--by-clock", action="store_true", help="file lines by the day they land, not arrive"
     )
 
+    parser = add("registrations", _registrations, schemas.REGISTRATION_TOPIC)
+    parser.add_argument("--group", default=schemas.REGISTRATION_GROUP, help=DEFAULT)
+
     parser = add("tail", _tail, schemas.EXERCISE_TOPIC, tables=False)
     parser.set_defaults(kafka_option=[("startingOffsets", "latest")])
     parser.add_argument(
@@ -143,6 +147,14 @@ def _land(args: Namespace) -> None:
     run_until_stopped(job, args.stop_marker)
 
 
+def _registrations(args: Namespace) -> None:
+    """Keep daily and running counts of new accounts per app current."""
+    spark = build_session("registrations")
+    topic, settings = options.topic_of(args), options.settings_of(args)
+    job = registrations.start_registrations(spark, topic, settings, args.group)
+    run_until_stopped(job, args.stop_marker)
+
+
 def _tail(args: Namespace) -> None:
     """Print the first values of every three seconds of a topic; no consumer group notices."""
     args.tables = args.tables or job_folder(build_session("tail"), "tail")

@@ -15,6 +15,8 @@ from learnflow.schemas import LEARNER_POINT
 QUESTIONS_PER_POINT = 30
 FIGURES = ("qz_sum", "qz_count", "qz_istrue", "correct_rate", "mastery_rate")
 
+_RATE_TOLERANCE = 1e-9
+
 
 def rates(questions_per_point: int = QUESTIONS_PER_POINT) -> dict[str, Column]:
     """``correct_rate`` and ``mastery_rate`` from the three counts; mastery is not capped at 1."""
@@ -23,6 +25,12 @@ def rates(questions_per_point: int = QUESTIONS_PER_POINT) -> dict[str, Column]:
     return {"correct_rate": correct_rate, "mastery_rate": completion * correct_rate}
 
 
+def has_wrong_rates() -> Column:
+    """Whether a stored row has no attempts, or a rate that does not follow from its counts."""
+    errors = [F.abs(F.col(name) - expected) for name, expected in rates().items()]
+    return (F.col("qz_sum") <= 0) | (F.greatest(*errors) > _RATE_TOLERANCE)
+
+
 def mastery_figures(
     attempts: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT
 ) -> DataFrame:

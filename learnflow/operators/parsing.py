@@ -69,6 +69,11 @@ def check_plays(lines: DataFrame, line: str = "line") -> DataFrame:
     return _parsed(lines, _video_steps(line))
 
 
+def check_sign_ups(records: DataFrame, line: str = "msg_value") -> DataFrame:
+    """Parse a sign-up: four TAB-separated fields, of which app and channel may be empty."""
+    return _parsed(records, _sign_up_steps(line))
+
+
 def parse_attempts(records: DataFrame, line: str = "msg_value") -> DataFrame:
     """The usable exercise answers. Only an ``istrue`` of exactly ``1`` makes one ``is_correct``."""
     return accepted(check_exercises(records, line))
@@ -157,6 +162,22 @@ def _exercise_steps(line: str) -> _Steps:
     ]
 
 
+@cache
+def _sign_up_steps(line: str) -> _Steps:
+    fields = F.col("_fields")
+    userid, app_id, time, channel = (F.get(fields, place) for place in range(4))
+    reason = (
+        F.when(fields.isNull() | (F.size(fields) != 4), ARITY)
+        .when(F.isnull("userid"), BAD_INT)
+        .when(F.isnull("signed_up_at"), BAD_TIMES)
+    )
+    return [
+        [computed_once(_fields=F.split(line, "\t"))],
+        [computed_once(userid=strict_integer(userid), signed_up_at=device_time(time))],
+        [app_id.alias("app_id"), channel.alias("channel"), reason.alias("reason")],
+    ]
+
+
 @cache
 def _page_steps(line: str, texts: tuple[str, ...], integers: tuple[str, ...]) -> _Steps:
     fields = F.col("_fields")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions.times import day_of
@@ -13,6 +13,7 @@ from learnflow.operators import parsing
 from learnflow.operators.mastery import (
     FIGURES,
     QUESTIONS_PER_POINT,
+    has_wrong_rates,
     listed_questions,
     mastery_figures,
     rates,
@@ -28,8 +29,6 @@ from learnflow.storage.workspace import job_folder
 # A batch run stamps rows with its scheduled time, not the wall clock, so that it can be repeated.
 DEFAULT_RUN_TIME = "2024-04-01 00:00:00"
 
-_RATE_TOLERANCE = 1e-9
-
 
 def mastery_backfill(
     spark: SparkSession,
@@ -107,18 +106,13 @@ def mastery_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``count_mismatch`` if ``qz_count`` is not the length of the question list, and ``rate_mismatch``
     if a rate does not follow from the counts.
     """
-
-    def is_off(name: str, expected: Column) -> Column:
-        return F.abs(F.col(name) - expected) > _RATE_TOLERANCE
-
-    wrong_correct, wrong_mastery = (is_off(name, value) for name, value in rates().items())
     history = read_table(spark, data_dir, HISTORY.name).select(
         *LEARNER_POINT, F.size(listed_questions(F.col("questionids"))).alias("listed")
     )
     detail = read_table(spark, data_dir, DETAIL.name).select(
         *LEARNER_POINT,
         "qz_count",
-        ((F.col("qz_sum") <= 0) | wrong_correct | wrong_mastery).alias("wrong_rate"),
+        has_wrong_rates().alias("wrong_rate"),
     )
     problems = F.array(
         F.when(F.isnull("qz_count"), "no_detail"),

@@ -8,6 +8,7 @@ REGISTRATION_TOPIC = "register_topic"
 MASTERY_GROUP = "qz_point_group"
 PAGE_GROUP = "page_groupid"
 LANDING_GROUP = "raw_groupid"
+REGISTRATION_GROUP = "register_group"
 
 # Fields of an exercise line, in their TAB-separated order.
 EXERCISE_FIELDS = ("userid", "courseid", "pointid", "questionid", "istrue", "createtime")

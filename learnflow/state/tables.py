@@ -26,6 +26,7 @@ COUNTED_OFFSETS = Table(
 )
 START_OFFSETS = Table("start_offsets", OFFSETS.ddl, OFFSET_KEY)
 EXERCISE_QUARANTINE = Table("qz_quarantine", _REJECT, POSITION)
+REGISTRATION_QUARANTINE = Table("register_quarantine", _REJECT, POSITION)
 PAGE_QUARANTINE = Table("page_quarantine", f"{_REJECT}, counts_for_province boolean", POSITION)
 
 
