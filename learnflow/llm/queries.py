@@ -51,18 +51,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return layout_of(read_corpus(spark, data_dir))
-
+    """Where each piece of each document lies in the training sequences, and its checksum."""
+    pieces = sequence_pieces(read_corpus(spark, data_dir), id_bytes=4)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
-def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum of its ids.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+def sequence_pieces(docs: DataFrame, id_bytes: int, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` as pieces of ids; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS, by_word=True, id_bytes=id_bytes)
 
 
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,20 +20,24 @@ from learnflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ID_TYPE = np.dtype("<u4")
-
+_ID_TYPE = np.dtype(np.uint32)
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_tokens: int,
+    by_word: bool = False,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Each text's ids, followed by ``end_id``, cut into pieces of ``max_tokens`` and a remainder.
 
     A row has ``doc_id``, ``piece`` from 0, ``start`` among its document's ids, ``length``, and
-    ``ids`` as little-endian 32-bit numbers. A null or empty text is the end id alone. Every input
-    row gets its own pieces, whether its id is null or repeated.
+    ``ids`` as little-endian numbers of ``id_bytes``; an id that does not fit fails the job. A null
+    or empty text is the end id alone. Every row gets its own pieces, whatever its ``doc_id``.
 
     ``by_word`` encodes each distinct word once, which is several times faster. It is right only
     for tokenizers that split at white space and drop it. The file is read once and sent to the
@@ -51,7 +55,10 @@ def token_pieces(
                 ids, ends = encode(batch["text"][part])
                 lengths = np.diff(ends, prepend=0) + 1
                 ended = np.insert(ids, ends, end_id)
-                yield _pieces(batch["doc_id"][part], ended, lengths, max_tokens)
+                if ended.max() >= 256**id_bytes:
+                    raise OverflowError(f"id {ended.max()} needs more than {id_bytes} bytes")
+                stored = ended.astype(f"<u{id_bytes}", copy=False)
+                yield _pieces(batch["doc_id"][part], stored, lengths, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -89,7 +96,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         each = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID_TYPE)
             for text in texts.to_pylist()
         ]
         return np.concatenate(each), np.cumsum([len(ids) for ids in each])
@@ -97,8 +104,8 @@ class _Encoder:
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         encoded = pa.array(self._ids_of(as_bytes(words.vocabulary)), pa.binary()).take(words.ids)
-        ends = np.append(0, np.cumsum(pc.binary_length(encoded).to_numpy())) // ID_TYPE.itemsize
-        ids = np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1])
+        ends = np.append(0, np.cumsum(pc.binary_length(encoded).to_numpy())) // _ID_TYPE.itemsize
+        ids = np.frombuffer(encoded.buffers()[2] or b"", _ID_TYPE, ends[-1])
         return ids, ends[np.cumsum(words.counts)]
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
@@ -108,7 +115,7 @@ class _Encoder:
             new = [words[place].decode(errors="replace") for place in places]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            each = as_bytes(packed(np.array(encoding.ids, ID_TYPE), bounds))
+            each = as_bytes(packed(np.array(encoding.ids, _ID_TYPE), bounds))
             for place, ids in zip(places, each, strict=True):
                 found[place] = ids
             if len(self._known) < _REMEMBERED_WORDS:

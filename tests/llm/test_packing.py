@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from learnflow.llm.packing import assemble_sequences, pack_pieces
@@ -69,6 +70,16 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert rows_of(pieces) == in_order(brute_force(rows, name, 100))
 
 
+def test_ids_are_stored_narrow_only_if_they_fit(spark):
+    def ids(id_bytes):
+        docs = documents(spark, [(1, "hello world")])
+        return token_pieces(docs, tokenizer_file(), 1, 8, True, id_bytes).first().ids
+
+    assert np.frombuffer(ids(2), "<u2").tolist() == np.frombuffer(ids(4), "<u4").tolist()
+    with pytest.raises(PythonException, match="needs more than 1 bytes"):
+        ids(1)
+
+
 def test_sequences_give_back_every_piece(spark):
     pieces = token_pieces(documents(spark, awkward_rows()), tokenizer_file(), 1, 512, True)
     packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset", "1 AS row", "2 AS pieces"), 512)
