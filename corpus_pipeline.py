@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from learnflow.llm.jaccard import drop_near_copies
 from learnflow.llm.line_dedup import drop_repeated_lines
 from learnflow.llm.mixing import mix_documents
-from learnflow.llm.queries import MIX_SETTINGS, MIX_WEIGHTS, layout_of, read_corpus
+from learnflow.llm.packing import pack_pieces
+from learnflow.llm.queries import MIX_SETTINGS, MIX_WEIGHTS, read_corpus, sequence_pieces
 from learnflow.llm.repetition import drop_repetitive
 from learnflow.storage.workspace import materialised
 
@@ -38,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences, so a document taken twice is packed twice."""
-    return layout_of(docs)
+    """Place each row's 16-bit token ids in sequences; a document taken twice is packed twice."""
+    return pack_pieces(sequence_pieces(docs, id_bytes=2))
 
 
 STAGES = [
@@ -52,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` and return the layout of the sequences."""
+    """Apply the stages to the table ``documents`` and return the packed pieces."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialised(stage(spark, docs, sf_dir))
