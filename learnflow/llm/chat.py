@@ -148,7 +148,8 @@ def format_conversations(
         columns = (column.to_pylist() for column in (messages, before, total))
         return pa.array(list(map(template.render, *columns)), _RENDERED)
 
-    rendered = parts.join(positions, "place").withColumn("out", render("messages", "before", "total"))
+    out = render("messages", "before", "total")
+    rendered = parts.join(positions, "place").withColumn("out", out)
     return rendered.select("place.conv_id", "part", "n_parts", "out.*")
 
 
@@ -157,8 +158,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` of the roles and texts parsed from the output,
     each followed by a line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the
-    loss mask; and ``formatted_chars``. A digest cannot be split, so the parts of a long conversation
-    are brought together and streamed through it. All others stay where they are.
+    loss mask; and ``formatted_chars``. A digest cannot be split, so the parts of a long
+    conversation are brought together and streamed through it. All others stay where they are.
     """
     long = formatted.where("n_parts > 1").repartition("conv_id")
     in_order = formatted.where("n_parts = 1").union(long.sortWithinPartitions("conv_id", "part"))

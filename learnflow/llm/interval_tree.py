@@ -15,6 +15,9 @@ from learnflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The number of a segment, and an offset in it.
+Place = tuple[int, int]
+
 _DIVERSE = -1
 
 
@@ -27,10 +30,10 @@ class Segment(NamedTuple):
 
 
 class Repeat(NamedTuple):
-    """A repeated string and each place that has it, as a segment's number and an offset."""
+    """A repeated string and each place that has it."""
 
     data: bytes
-    places: list[tuple[int, int]]
+    places: list[Place]
 
 
 def maximal_repeats(segments: Sequence[Segment], min_bytes: int, nested: bool) -> Iterator[Repeat]:
@@ -70,7 +73,7 @@ def maximal_repeats(segments: Sequence[Segment], min_bytes: int, nested: bool) -
 class _Interval:
     """Suffixes from rank ``first`` on that share ``depth`` bytes, and the byte before them all."""
 
-    def __init__(self, depth: int, first: int, before: int, unlisted: list[tuple[int, int]]) -> None:
+    def __init__(self, depth: int, first: int, before: int, unlisted: list[Place]) -> None:
         self.depth, self.first, self.before, self.unlisted = depth, first, before, unlisted
 
     def absorb(self, child: _Interval) -> None:
@@ -79,7 +82,7 @@ class _Interval:
         self.unlisted += child.unlisted
 
 
-def _left_branches(segments: Sequence[Segment]) -> set[tuple[int, int]]:
+def _left_branches(segments: Sequence[Segment]) -> set[Place]:
     """The only places where a maximal repeat can start, and so the only suffixes worth sorting.
 
     These are where a segment, read backwards from the anchor, parts from some other segment.

@@ -59,7 +59,7 @@ def jaccard_join(
 def near_copy_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """Each ``doc_id``, its ``n_shingles``, and as ``component_id`` the least id that links reach."""
+    """Each ``doc_id``, its ``n_shingles``, and as ``component_id`` the least id in its group."""
     grouped = _Corpus(docs, similarity).grouped(tile_shingles)
     return grouped.select("doc_id", "n_shingles", _id_of("first").alias("component_id"))
 
@@ -105,7 +105,7 @@ class _Corpus:
         regions = neighbourhoods(self._texts, common, self._n_shingles, self._similarity)
         wanted = self.classes.join(regions, "owner").select("first.*", "node", "region")
         texts = self._texts.join(lookup_table(wanted), KEY).dropDuplicates(["node"])
-        sets = _with_shingles(texts.select("region", "node", "text"), self._similarity.shingle_words)
+        sets = _with_shingles(texts.drop(*KEY), self._similarity.shingle_words)
         return metric_links(sets, self._similarity, every_link, tile_shingles)
 
     def grouped(self, tile_shingles: int) -> DataFrame:

@@ -14,7 +14,7 @@ LEAF_SIZE = 256
 
 
 class KdTree:
-    """Splits at the median of the widest dimension; each node has the tightest box of its vectors."""
+    """Splits at the median of the widest dimension, and keeps a tight box around each node."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
         self.leaves_read = 0

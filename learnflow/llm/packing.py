@@ -47,8 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     table = np.array(list(_slots(plan_sequences(histogram, capacity))), np.int64)
     slots = pa.table(list(table.reshape(-1, len(_SLOT)).T), names=_SLOT)
-    chunk = F.shiftright("draw", _CHUNK_SHIFT)
-    ranked = sum_before(stored.withColumn("pieces", F.lit(1)), ["length"], ["draw"], chunk, "pieces")
+    counted, chunk = stored.withColumn("pieces", F.lit(1)), F.shiftright("draw", _CHUNK_SHIFT)
+    ranked = sum_before(counted, ["length"], ["draw"], chunk, "pieces")
     return (
         ranked.join(lookup_table(pieces.sparkSession.createDataFrame(slots)), "length")
         .where("pieces_before >= first_rank AND pieces_before < end_rank")

@@ -71,8 +71,8 @@ Renderer = Callable[[Scope, Rendering], None]
 
 def loop_state(index: int, length: int) -> dict[str, int]:
     """What the variable ``loop`` holds for the item at an index from 0."""
-    is_first, is_last = index == 0, index == length - 1
-    return {"index0": index, "index": index + 1, "first": is_first, "last": is_last, "length": length}
+    ends = {"first": index == 0, "last": index == length - 1}
+    return {"index0": index, "index": index + 1, "length": length, **ends}
 
 
 def fold(body: Body, constants: Scope) -> Body:

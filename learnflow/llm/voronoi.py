@@ -41,8 +41,8 @@ class SetSpace:
         is_shared = (on_left > 0) & (on_right > 0)
         column_of, n_columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1), is_shared.sum()
         entries = [
-            (len(members), np.repeat(np.arange(len(members)), self._sizes[members]), column_of[side])
-            for members, side in zip((left, right), sides, strict=True)
+            (len(sets), np.repeat(np.arange(len(sets)), self._sizes[sets]), column_of[side])
+            for sets, side in zip((left, right), sides, strict=True)
         ]
         common = np.zeros((len(left), len(right)), np.int64)
         step = _MATRIX_CELLS // (len(left) + len(right))
@@ -87,7 +87,9 @@ def links_within(
         yield homes[rows], members[columns]
 
 
-def _incidence(n_rows: int, rows: np.ndarray, columns: np.ndarray, first: int, width: int) -> np.ndarray:
+def _incidence(
+    n_rows: int, rows: np.ndarray, columns: np.ndarray, first: int, width: int
+) -> np.ndarray:
     """Some columns of a 0/1 matrix; so few that their products are exact in single precision."""
     matrix = np.zeros((n_rows, width), np.float32)
     inside = (columns >= first) & (columns < first + width)

@@ -107,7 +107,9 @@ def write_archives(
     return materialised(rows.join(originals, "digest", "left").mapInArrow(write, "archive string"))
 
 
-def normalise_archives(archives: DataFrame, folder: str, level: int = COMPRESSION_LEVEL) -> DataFrame:
+def normalise_archives(
+    archives: DataFrame, folder: str, level: int = COMPRESSION_LEVEL
+) -> DataFrame:
     """Rewrite each ``archive`` into ``folder`` with one gzip member per record, bytes unchanged.
 
     Returns each new ``archive`` with its ``index``, ``n_records`` and ``n_bytes``. The index has a

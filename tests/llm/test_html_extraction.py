@@ -21,14 +21,15 @@ LINKS = "<ul>" + '<li><a href="/x">somewhere else</a>' * 4 + "</ul>"
 @pytest.mark.parametrize(
     "html",
     [
-        f"<header><h1>Site</h1></header><nav>{NOISE}</nav><article>{STORY}</article><footer>{NOISE}",
-        f'<div id="cookieNotice">{NOISE}</div><div class=c7>{STORY}</div><div class=sidebar>{NOISE}',
+        f"<header><h1>Site</h1></header><nav>{NOISE}</nav>"
+        f"<article>{STORY}</article><footer>{NOISE}",
+        f'<div id=cookieNotice>{NOISE}</div><div class=c7>{STORY}</div><div class=sidebar>{NOISE}',
         f'<main><article>{STORY}<section id="comments"><article>{NOISE}</article></section></main>',
         f'<div class="has-sidebar"><div>{STORY}{LINKS}</div><aside>{NOISE}</aside></div>',
         f'<form><div class="sidebar-layout"><main>{STORY}</main></div></form>',
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>small print</table>",
         f"<article><header><h1>Title</h1><p>by someone</header><div><p>{ONE}</div><div>{TWO}</div>",
-        f'<div><h1>Title</h1><div class="entry">{ONE}<div class="ad-slot">buy</div>{TWO}</div></div>',
+        f'<div><h1>Title</h1><div class=entry>{ONE}<div class="ad-slot">buy</div>{TWO}</div></div>',
         f'<article>{STORY}<p hidden>x</p><div style="display: none"><div>y</div>z</div></article>',
         f'<script>"</p><article>{NOISE}"</script><!-- <p>{NOISE} --><DIV title="a>b">{STORY}</DIV>',
         f'<article>{STORY}<form>name<button>send</button></form><span class="share">tell</span>',
@@ -67,7 +68,7 @@ def test_the_host_overrules_a_page_whose_other_text_is_longer(spark):
 def test_awkward_and_absent_rows(spark):
     long = prose("long", 200_000)
     rows = [(1, None, None, ""), (2, "::", "", ""), (3, "u", "<nav>menu</nav>", "")]
-    rows += [(None, "u", f"<p>{long}", long), (4, None, "plain", "plain"), (4, None, "plain", "plain")]
+    rows += [(None, "u", f"<p>{long}", long), *[(4, None, "plain", "plain")] * 2]
     for some in (rows, []):
         pages = documents(spark, [(*row[:3], "old") for row in some], f"{PAGES}, text string")
         found = extract_main_text(pages, winning_paths(pages))

@@ -46,7 +46,7 @@ def brute_force(rows, similarity):
     rows = sorted(rows, key=lambda row: math.inf if row[0] is None else row[0])
     sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     firsts = roots(len(rows), all_links(sets, similarity.percent))
-    return in_order((row[0], len(own), rows[first][0]) for row, own, first in zip(rows, sets, firsts))
+    return in_order((rows[n][0], len(sets[n]), rows[first][0]) for n, first in enumerate(firsts))
 
 
 def families():

@@ -44,7 +44,8 @@ def test_hot_lines_long_documents_and_awkward_rows_match_brute_force(spark):
     def line():
         return chance.choice(["the same in a third", f"line no. {chance.randrange(9000)}", "short"])
 
-    rows = [(n, "\n".join(line() for _ in range(chance.choice([1, 64, 65, 300])))) for n in range(99)]
+    sizes = [1, 64, 65, 300] * 25
+    rows = [(n, "\n".join(line() for _ in range(size))) for n, size in enumerate(sizes)]
     sparse = ["the same in a third" if n in (63, 64, 700) else f"only here {n}" for n in range(999)]
     rows += [(500, "\n".join(sparse)), *awkward_rows()]
     assert rows_of(drop_repeated_lines(documents(spark, rows))) == in_order(brute_force(rows))

@@ -32,7 +32,8 @@ def test_an_excess_is_shared_again_until_no_cap_is_exceeded():
 def corpus(spark):
     sources = ["hot", "hot", "hot", "Z", "é", None]
     rows = [(n, " " + prose(n, 50 + n % 400), sources[n % 6]) for n in range(1000, 4000)]
-    return documents(spark, [*rows, *((*row, "odd") for row in awkward_rows()), (1, "", "")], SOURCED)
+    rows += [(*row, "odd") for row in awkward_rows()]
+    return documents(spark, [*rows, (1, "", "")], SOURCED)
 
 
 def test_the_mix_holds_the_planned_words_of_each_source(corpus):

@@ -14,7 +14,8 @@ from tests.llm.corpora import CLASHING, awkward_rows, documents, in_order, prose
 def covered(words, size):
     windows = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
     counts = Counter(windows)
-    return len({s + i for s, window in enumerate(windows) if counts[window] > 1 for i in range(size)})
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    return len({start + step for start in starts for step in range(size)})
 
 
 def brute_force(doc_id, text):
@@ -59,6 +60,7 @@ def test_each_limit_rejects_from_just_beyond_it(spark):
 
 def test_good_sample_documents_of_enough_words_are_kept(spark, samples):
     data_dir = str(samples / "sf0.01")
-    judged = repetition_report(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    labels = read_corpus(spark, data_dir, "labels")
+    judged = repetition_report(spark, data_dir).join(labels, "doc_id")
     verdicts = judged.where("n_words >= 50").select("quality", "kept").distinct()
     assert rows_of(verdicts) == [(0, False), (0, True), (1, True)]
