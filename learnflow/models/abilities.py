@@ -79,8 +79,8 @@ class _Blocks:
 
     def __init__(self, results: DataFrame, n_blocks: int) -> None:
         self._tasks = min(n_blocks, results.sparkSession.sparkContext.defaultParallelism)
-        spread = F.hash("learner.node", F.when(F.col("learner.is_searched"), F.col("question.node")))
-        dealt = results.withColumn("block", F.pmod(spread, F.lit(n_blocks)))
+        salt = F.when(F.col("learner.is_searched"), F.col("question.node"))
+        dealt = results.withColumn("block", F.pmod(F.hash("learner.node", salt), F.lit(n_blocks)))
         nodes = [F.col(f"{kind}.node").alias(kind) for kind in _KINDS]
         self.results = self._by_block(dealt.select("block", *nodes, *_COUNTS))
         members = dealt.select("block", F.inline(F.array(*_KINDS))).distinct()

@@ -88,8 +88,8 @@ def _short_cut(nodes: DataFrame, links: DataFrame, algebra: _Algebra) -> DataFra
     how far it reaches (cyclic reduction; Hockney and Jesshope, 1981). One that outgrows the limit
     drops out, so the terms stay proportional to the links.
     """
-    constants = nodes.selectExpr("bigint(node)", "bigint(NULL) AS source", "double(given) AS weight")
-    terms = constants.union(links.selectExpr("bigint(node)", "bigint(source)", "double(weight)"))
+    given = nodes.selectExpr("bigint(node)", "bigint(NULL) AS source", "double(given) AS weight")
+    terms = given.union(links.selectExpr("bigint(node)", "bigint(source)", "double(weight)"))
     is_thin = (F.count("source") <= _CHAIN_SOURCES).alias("is_thin")
     terms, (n_thin,) = materialised_with(
         skew_join(terms, terms.groupBy("node").agg(is_thin), ["node"], "inner"),

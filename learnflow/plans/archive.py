@@ -39,8 +39,8 @@ def compact_archive(
     saved = or_zero(lookup_in(archive.compact(target_bytes, first_day, last_day), F.col("dt")))
     lines = archive.read_with_files(first_day, last_day)
     files = F.count_distinct("file")
-    counts = lines.groupBy("dt").agg((files + saved).alias("files_before"), files.alias("files_after"))
-    return line_figures(lines, ["dt"]).join(counts, "dt")
+    counts = (files + saved).alias("files_before"), files.alias("files_after")
+    return line_figures(lines, ["dt"]).join(lines.groupBy("dt").agg(*counts), "dt")
 
 
 def reprocess_pages(

@@ -40,11 +40,12 @@ def registration_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     waited = epoch_seconds(F.col("at")) - F.col("since")
     after_sign_up = skew_join(practice, accounts, ["userid"], "inner").where(waited >= 0)
-    delays = shared(after_sign_up.select("userid", waited.alias("delay"))).groupBy("userid").min("delay")
+    waits = shared(after_sign_up.select("userid", waited.alias("delay")))
+    delays = waits.groupBy("userid").agg(F.min("delay").alias("delay"))
 
     delay = F.col("delay")
     counts = (
-        accounts.join(delays.toDF("userid", "delay"), "userid", "left")
+        accounts.join(delays, "userid", "left")
         .fillna({"delay": _NEVER})
         .groupBy(*_COHORT, delay)
         .agg(F.count("*").alias("accounts"), F.count_if(delay != _NEVER).alias("n"))

@@ -53,7 +53,7 @@ def repair_mastery(store: Store, now: str) -> DataFrame:
             .withColumns(rates())
             .withColumn("new", F.struct(*_MENDED))
         )
-        untouched = [F.col("row")[name].alias(name) for name in table.schema.names if name not in _MENDED]
+        untouched = [f"row.`{name}`" for name in table.schema.names if name not in _MENDED]
         unresolved = judged.where("outcome IN ('no_detail', 'unrepairable')")
         concurrently(
             store.spark,

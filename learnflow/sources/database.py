@@ -97,8 +97,8 @@ class Database:
 
 def _merge_statements(upsert: Upsert, staging: str, quote: str) -> list[str]:
     """The standard SQL that brings the rows of a staging table into their own."""
-    table = upsert.table
-    columns, key = ([f"{quote}{n}{quote}" for n in names] for names in (upsert.rows.columns, upsert.key))
+    table, columns = upsert.table, [f"{quote}{name}{quote}" for name in upsert.rows.columns]
+    key = [f"{quote}{name}{quote}" for name in upsert.key]
     staged = ", ".join(f"{staging}.{name}" for name in columns)
     insert = f"INSERT INTO {table} ({', '.join(columns)}) SELECT {staged} FROM {staging}"
     if not key:

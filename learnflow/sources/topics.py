@@ -111,7 +111,8 @@ class KafkaTopic:
         for name, value in self.consumer_options().items():
             if name.startswith("kafka."):
                 settings.setProperty(name.removeprefix("kafka."), value)
-        with closing(spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+        client = spark._jvm.org.apache.kafka.clients.admin.AdminClient
+        with closing(client.create(settings)) as admin:
             topics = admin.describeTopics([self.name]).allTopicNames().get()
             return len(topics[self.name].partitions())
 

@@ -184,7 +184,8 @@ def _regrouped(lines: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
 
 def _days_of(lines: DataFrame) -> dict[str, Row]:
     """Each day's ``files``, their ``bytes``, and as ``content`` its line count and checksum."""
-    files = lines.groupBy("dt", "file", "bytes").agg(F.count("*").alias("n"), checksum().alias("sum"))
+    content = F.count("*").alias("n"), checksum().alias("sum")
+    files = lines.groupBy("dt", "file", "bytes").agg(*content)
     days = files.groupBy("dt").agg(
         F.collect_list("file").alias("files"),
         F.sum("bytes").alias("bytes"),

@@ -70,12 +70,16 @@ def test_cohort_weeks_turn_on_monday_and_idle_weeks_have_no_row(report):
 def test_streaks_cross_a_leap_day_and_ties_go_to_the_earliest(report):
     days = ["02-28", "02-29", "02-29", "03-01", "02-30", "03-03", "03-04", "03-05", "03-09"]
     log = records(exercise_line(time=f"2024-{day} 23:59:59") for day in days)
-    assert report("study_streaks", qz_log=log) == [(1, 7, 3, 3, date(2024, 2, 28), date(2024, 3, 9))]
+    streaks = report("study_streaks", qz_log=log)
+    assert streaks == [(1, 7, 3, 3, date(2024, 2, 28), date(2024, 3, 9))]
 
 
 def test_first_tries_go_by_device_time_then_offset(report):
     answers = [(1, "a", 1, 5), (1, "a", 0, 0), (1, "b", 1, 0), (1, "b", 0, 0), (2, "a", 1, 0)]
-    lines = [exercise_line(u, question=q, istrue=r, time=MORNING + s * SECOND) for u, q, r, s in answers]
+    lines = [
+        exercise_line(user, question=question, istrue=istrue, time=MORNING + second * SECOND)
+        for user, question, istrue, second in answers
+    ]
     assert report("question_statistics", qz_log=records([*lines, exercise_line(time="never")])) == [
         (2, 3, "a", 3, 2, 2 / 3, 0.5, None, 1.0),
         (2, 3, "b", 2, 1, 0.5, 1.0, 0.0, None),
@@ -118,7 +122,7 @@ def test_the_busiest_interval_excludes_its_end_and_ties_go_to_the_earliest(repor
 
 def test_a_run_survives_three_seconds_and_needs_five_questions(report):
     answers = [*zip("abcdee", (0, 3, 6, 6, 9, 9)), *zip("afghh", (13, 14, 15, 16, 17))]
-    log = records(exercise_line(question=q, time=MORNING + second * SECOND) for q, second in answers)
+    log = records(exercise_line(question=q, time=MORNING + n * SECOND) for q, n in answers)
     run = (1, 2, 3, MORNING, MORNING + 9 * SECOND, 5, 5, 5, 4)
     assert report("rapid_guessing_runs", qz_log=log) == [run]
 

@@ -29,4 +29,5 @@ def test_a_repair_is_recorded_keeps_other_columns_and_is_not_repeated(spark, tmp
     ]
     repairs = tables.read(REPAIRS).select("userid", "repaired_at", "old.qz_count", "new.qz_count")
     assert rows_of(repairs) == [(1, "now", 6, 3), (2, "now", 6, 6)]
-    assert rows_of(tables.read(OPEN_PROBLEMS)) == [(3, 2, 3, "unrepairable"), (4, 2, 3, "no_detail")]
+    problems = rows_of(tables.read(OPEN_PROBLEMS))
+    assert problems == [(3, 2, 3, "unrepairable"), (4, 2, 3, "no_detail")]

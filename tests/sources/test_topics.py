@@ -80,8 +80,8 @@ def test_a_folder_topic_keeps_every_line_under_offsets_without_gaps(spark, tmp_p
 
     assert sorted((record.msg_value,) for record in both) == sorted(LINES * 2)
     assert len({record[:2] for record in both}) == len(both)
-    for partition in range(3):
-        old, new = (sorted(r[1] for r in some if r[0] == partition) for some in (first, both - first))
+    for number in range(3):
+        old, new = (sorted(r[1] for r in some if r[0] == number) for some in (first, both - first))
         assert old and old + new == list(range(len(old + new)))
 
 

@@ -83,7 +83,7 @@ def test_without_its_checkpoint_a_job_resumes_from_the_stored_offsets(
 
 
 @pytest.mark.parametrize("start", [start_mastery, start_pages, start_landing])
-def test_files_read_out_of_order_are_never_skipped_on_resume(spark, topic, settings, tmp_path, start):
+def test_no_resume_skips_files_that_were_read_out_of_order(spark, topic, settings, tmp_path, start):
     send(topic, [exercise_line()] * 3, first_offset=3)
     send(topic, [exercise_line()] * 3)
     ranges, archive = frame(INPUT_TABLES["ip_range"], []), str(tmp_path / "archive")

@@ -20,7 +20,7 @@ def sign_up(user, app, day):
 def test_a_late_sign_up_in_a_new_partition_moves_its_account_across_a_crash(spark, tmp_path):
     topic, store = FolderTopic("log", f"{tmp_path}/topic"), Store(spark, f"{tmp_path}/tables")
     command = f"registrations --topic-path {topic.path} --tables {store.folder} --drain".split()
-    lines = [sign_up(1, "a", 5), sign_up(2, "a", 7), sign_up(2, "a", 7), "junk", sign_up(3, "a", 32)]
+    lines = [sign_up(1, "a", 5), *[sign_up(2, "a", 7)] * 2, "junk", sign_up(3, "a", 32)]
     topic.append(record_frame(lines).coalesce(1))
     main(command)
     annotated = replace(DAILY_ACCOUNTS, ddl=f"{DAILY_ACCOUNTS.ddl}, remark string")

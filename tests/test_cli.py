@@ -147,7 +147,8 @@ def test_a_log_replayed_and_landed_with_default_options_keeps_to_the_cap(spark,
     def measure(_, batch):
         sizes.extend(Counter(record.partition_id for record in batch.collect()).values())
 
-    StreamJob(options.topic_of(args).stream(spark, {}, settings.batch_cap), measure, settings).wait()
+    capped = options.topic_of(args).stream(spark, {}, settings.batch_cap)
+    StreamJob(capped, measure, settings).wait()
     assert (sum(sizes), max(sizes)) == (6500, 60)
 
 
