@@ -105,7 +105,7 @@ class _Corpus:
         regions = neighbourhoods(self._texts, common, self._n_shingles, self._similarity)
         wanted = self.classes.join(regions, "owner").select("first.*", "node", "region")
         texts = self._texts.join(lookup_table(wanted), KEY).dropDuplicates(["node"])
-        sets = _with_shingles(texts.drop(*KEY), self._similarity.shingle_words)
+        sets = _with_shingles(texts, self._similarity.shingle_words)
         return metric_links(sets, self._similarity, every_link, tile_shingles)
 
     def grouped(self, tile_shingles: int) -> DataFrame:
@@ -149,7 +149,8 @@ def _with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
             shingles = packed(np.concatenate(sets), np.append(0, np.cumsum(sizes)))
             yield pa.record_batch(others | {"shingles": shingles, "size": sizes})
 
-    return texts.mapInArrow(build, "region long, node long, shingles binary, size long")
+    schema = "region long, node long, shingles binary, size long"
+    return texts.select("region", "node", "text").mapInArrow(build, schema)
 
 
 def _sliced_sets(
