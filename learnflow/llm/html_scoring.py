@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from learnflow.llm.html_tree import Element, parse_page
@@ -13,14 +13,15 @@ from learnflow.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The share of a container's text that also counts for the container around it.
-_SHARE_PASSED_UP = 0.75
+_SHARE_PASSED_UP = 0.6
 _ARTICLE_BONUS = 2.0
-_HEADLINE_BONUS = 2.0
+_HEADLINE_BONUS = 3.0
 _NAME_BONUS = 1.3
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_MENU_BLOCKS = 3
-_MENU_LINK_SHARE = 0.8
+_MENU_LINKS = 3
+# What a menu has per link beside the links themselves, such as a separator.
+_MENU_FILLER_CHARS = 5
 _PATH_STEPS = 6
 
 
@@ -56,14 +57,11 @@ class ScoredPage:
 
     def _furniture(self) -> set[Element]:
         """Elements that are marked as furniture or are lists of links, and all within them."""
-        chars = list(accumulate((len(block.text) for block in self._blocks), initial=0))
-        links = list(accumulate((block.link_chars for block in self._blocks), initial=0))
-        wrappers, dropped, in_article, headers = self._wrappers(chars), set(), set(), set()
+        wrappers, dropped, in_article, headers = self._wrappers(), set(), set(), set()
+        links = self._sums(block.links for block in self._blocks)
+        filler = self._sums(len(block.text) - block.link_chars for block in self._blocks)
         for each in self._elements[1:]:
-            is_menu = each.end - each.first >= _MENU_BLOCKS and (
-                links[each.end] - links[each.first]
-                > _MENU_LINK_SHARE * (chars[each.end] - chars[each.first])
-            )
+            is_menu = links(each) >= max(_MENU_LINKS, filler(each) / _MENU_FILLER_CHARS)
             is_marked = (each.is_furniture or is_menu) and each not in wrappers
             if each.parent in headers and each.tag in _HEADINGS:
                 continue
@@ -77,13 +75,20 @@ class ScoredPage:
                 in_article.add(each)
         return dropped
 
-    def _wrappers(self, chars: list[int]) -> set[Element]:
+    def _sums(self, per_block: Iterable[int]) -> Callable[[Element], int]:
+        """A function that adds up the numbers of an element's blocks in constant time."""
+        running = list(accumulate(per_block, initial=0))
+        return lambda element: running[element.end] - running[element.first]
+
+    def _wrappers(self) -> set[Element]:
         """What surrounds the main content, and so is no furniture whatever it is called."""
         wrappers: set[Element] = set()
+        chars = self._sums(len(block.text) for block in self._blocks)
+        half = chars(self._elements[0]) / 2
         for element in self._elements:
             around = element.parent
             is_headline = element.tag == "h1" and (
-                around.tag == "article" or 2 * (chars[around.end] - chars[element.end]) > chars[-1]
+                around.tag == "article" or chars(around) - chars(element) > half
             )
             if element.tag == "main" or (is_headline and around.is_container):
                 while element is not None and element not in wrappers:
@@ -94,21 +99,23 @@ class ScoredPage:
     def _containers_by_score(self) -> list[Element]:
         weights: dict[Element | None, float] = defaultdict(float)
         headline = None
-        for text, link_chars, element in self._blocks:
+        for text, _, link_chars, element in self._blocks:
             if element not in self._dropped:
                 weights[element] += max(0, len(text) - link_chars)
                 if headline is None and element.tag == "h1" and not link_chars:
                     headline = element
+        whole = weights.copy()
         for each in reversed(self._elements):
             weights[each.parent] += weights[each] * (_SHARE_PASSED_UP if each.is_container else 1)
+            whole[each.parent] += whole[each]
         while headline is not None and not headline.is_container:
             headline = headline.parent
 
         def score(container: Element) -> float:
-            is_article = container.tag == "article"
-            bonus = _ARTICLE_BONUS if is_article else _NAME_BONUS ** _is_named_article(container)
-            has_headline = container is headline and container.parent is not None
-            return weights[container] * bonus * _HEADLINE_BONUS**has_headline
+            bonus = _HEADLINE_BONUS if container is headline and container.parent else 1
+            if container.tag == "article":
+                return whole[container] * bonus * _ARTICLE_BONUS
+            return weights[container] * bonus * (_NAME_BONUS if _is_named_article(container) else 1)
 
         containers = (each for each in self._elements if each.is_container and weights[each])
         return sorted(containers, key=score, reverse=True)

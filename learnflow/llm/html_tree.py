@@ -74,6 +74,7 @@ class Block(NamedTuple):
     """A run of text between block-level tags, with its white space tidied."""
 
     text: str
+    links: int
     link_chars: int
     element: Element
 
@@ -109,7 +110,7 @@ class _Builder:
         self._page = Page([self._current], [])
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._links, self._link_chars, self._in_link = 0, 0, False
         self._hidden_tag, self._hidden_open = None, Counter()
 
     def text(self, raw: str) -> None:
@@ -133,6 +134,7 @@ class _Builder:
                 self._hidden_tag, self._hidden_open = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
+            self._links += self._in_link
         elif tag in _BLOCKS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
@@ -172,8 +174,8 @@ class _Builder:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._page.blocks.append(Block(text, self._link_chars, self._current))
-            self._pieces, self._link_chars = [], 0
+                self._page.blocks.append(Block(text, self._links, self._link_chars, self._current))
+            self._pieces, self._links, self._link_chars = [], 0, 0
 
 
 def _naming_words(attributes: dict[str, str]) -> set[str]:

@@ -33,6 +33,9 @@ LINKS = "<ul>" + '<li><a href="/x">somewhere else</a>' * 4 + "</ul>"
         f'<article>{STORY}<p hidden>x</p><div style="display: none"><div>y</div>z</div></article>',
         f'<script>"</p><article>{NOISE}"</script><!-- <p>{NOISE} --><DIV title="a>b">{STORY}</DIV>',
         f'<article>{STORY}<form>name<button>send</button></form><span class="share">tell</span>',
+        f"<div>{' | '.join(['<a href=/>Home</a>'] * 3)}</div>{STORY}",
+        f"<div><div>{STORY}</div><div><div>{NOISE}</div><div>{ONE}</div></div></div>",
+        f"<article><h2>Title</h2><div><div><div class=text><p>{ONE}</div></div></div><p>{TWO}",
         f"<nav>unclosed <article>{STORY}",
         f"<title>ignored</title>{STORY}<p class='cut",
     ],
