@@ -15,7 +15,8 @@ from learnflow.llm.mixing import mix_documents
 from learnflow.llm.packing import pack_pieces
 from learnflow.llm.queries import MIX_SETTINGS, MIX_WEIGHTS, read_corpus, sequence_pieces
 from learnflow.llm.repetition import drop_repetitive
-from learnflow.storage.workspace import materialised
+from learnflow.storage.files import Files, unique_name
+from learnflow.storage.workspace import job_folder, short_lived_intermediates
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +53,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` and return the packed pieces."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` and return the packed pieces.
+
+    With an ``output`` folder the stages' tables are kept there, and a second run carries on after
+    the last one that was finished.
+    """
+    docs, folder = read_corpus(spark, sf_dir), job_folder(spark, "corpus", output)
+    for name, stage in STAGES:
+        table = f"{folder}/{name}"
+        if not Files(spark, folder).exists(table):
+            draft = f"{folder}/_{name}-{unique_name()}"
+            with short_lived_intermediates():
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            Files(spark, folder).move(draft, table)
+        docs = spark.read.parquet(table)
     return docs
 
 
