@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 _ID_TYPE = np.dtype(np.uint32)
 _REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 512
 
 
@@ -116,8 +117,9 @@ class _Encoder:
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
             each = as_bytes(packed(np.array(encoding.ids, _ID_TYPE), bounds))
+            has_room = len(self._known) < _REMEMBERED_WORDS
             for place, ids in zip(places, each, strict=True):
                 found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((words[place], found[place]) for place in places)
+                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
+                    self._known[words[place]] = ids
         return found

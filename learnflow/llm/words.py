@@ -18,7 +18,7 @@ _SLICE_BYTES = 4 * 1024 * 1024
 
 
 class Words(NamedTuple):
-    """All words of some texts, in order."""
+    """Each word's place in the ``vocabulary`` and the number of its text, and each text's count."""
 
     vocabulary: pa.Array
     ids: np.ndarray
@@ -27,7 +27,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space: each word's id and text number, and each text's word count."""
+    """All words of some texts in order, split at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
     ids = encoded.indices.to_numpy()

@@ -111,6 +111,13 @@ def test_pairs_and_members_hold_every_link_from_exactly_the_threshold(spark):
     assert members == [(doc_id, classes[frozenset(shingles(text, 4))]) for doc_id, text in rows]
 
 
+def test_sets_larger_than_a_tile_are_joined_whole(spark):
+    long = prose("long", 9000)
+    rows = [(1, long), (2, edited(long, 0, 20)), (3, prose("other", 9000))]
+    groups = near_copy_groups(documents(spark, rows), STRICT, tile_shingles=4000)
+    assert rows_of(groups) == brute_force(rows, STRICT)
+
+
 def test_one_row_of_each_group_stays_and_so_does_every_wordless_one(spark):
     text, other = prose(1, 200), prose(2, 200)
     stay = [(1, text), (1, other), (4, ""), (4, ""), (None, None)]
