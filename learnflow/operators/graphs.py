@@ -1,9 +1,9 @@
 """Linear systems and shortest paths over a sparse graph with integer node ids.
 
 Each node has an equation, kept as one row per *term*: a ``weight`` on the value of a ``source``,
-or a constant where the source is null. A round of Spark joins the terms with the current values and
+or a constant where the source is null. A pass joins the terms with the current values and
 aggregates them, which carries values one link further. That is quick in a well-connected graph but
-not along a chain, so chains are first short-cut by doubling, in logarithmically many rounds.
+not along a chain, so chains are first short-cut by doubling, in logarithmically many passes.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def solve_linear(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFr
 def distances(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``depth`` of each ``node``: the fewest links from one that ``is_start``, else null.
 
-    ``links`` has one row for each ``source`` that leads to a ``node``. Each round follows only the
+    ``links`` has one row for each ``source`` that leads to a ``node``. Each pass follows only the
     links of the frontier, the nodes whose depth has just fallen.
     """
     starts = nodes.select("node", F.when(F.col("is_start"), 0).otherwise(math.inf).alias("given"))

@@ -35,7 +35,7 @@ def test_distances_take_the_shortest_way_and_follow_the_links_direction():
     assert [depth for _, depth in rows_of(depths)] == [0, 1, 2, 3, 2, 3, 4, None, None]
 
 
-def test_a_walk_to_and_fro_on_a_long_chain_needs_no_round_per_step(monkeypatch):
+def test_a_walk_to_and_fro_on_a_long_chain_needs_no_pass_per_step(monkeypatch):
     monkeypatch.setattr(fixed_point, "MAX_ITERATIONS", 3)
     nodes = frame("node int, given double", [(node, float(node == 3000)) for node in range(3001)])
     links = [(node, node + step, 0.5) for node in range(1, 3000) for step in (-1, 1)]

@@ -61,11 +61,11 @@ SITE = [
 
 @pytest.fixture
 def deep_site(tmp_path, monkeypatch):
-    """A data folder with ``SITE``; the test may take only a few dozen rounds over it."""
-    rounds = Mock(wraps=workspace.materialised)
-    monkeypatch.setattr(workspace, "materialised", rounds)
+    """A data folder with ``SITE``; the test may take only a few dozen passes over it."""
+    passes = Mock(wraps=workspace.materialised)
+    monkeypatch.setattr(workspace, "materialised", passes)
     yield data_folder(tmp_path, page_log=records(page_line(0, *move) for move in SITE))
-    assert rounds.call_count < 40
+    assert passes.call_count < 40
 
 
 def test_importance_with_a_chain_a_loop_and_a_hub(spark, deep_site):
