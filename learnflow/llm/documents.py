@@ -33,6 +33,11 @@ def or_empty(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
+def row_hash(row: Column) -> Column:
+    """A number for breaking ties between rows, whatever their types; maps have no hash."""
+    return F.xxhash64(row.cast("string"))
+
+
 def word_count(text: str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
@@ -44,5 +49,11 @@ def lookup_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
     If it is small enough it is broadcast, so the texts stay where they are; otherwise both sides
     are shuffled. ``extra_bytes`` is SQL for what a row holds beyond a few numbers.
     """
-    table, (size,) = materialised_with(rows, f"sum({_BYTES_PER_ROW}L + {extra_bytes})")
-    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table.hint("merge")
+    table, (n_rows, n_extra) = materialised_with(rows, "count(*)", f"sum({extra_bytes})")
+    return join_side(table, n_rows, n_extra or 0)
+
+
+def join_side(rows: DataFrame, n_rows: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark rows that have been measured for a broadcast, or for a shuffle if they are too many."""
+    is_small = n_rows * _BYTES_PER_ROW + extra_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows.hint("merge")

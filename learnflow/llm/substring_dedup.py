@@ -13,9 +13,9 @@ a repeated row repeats its text whatever its id.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.documents import KEY, NO_ID, keyed, lookup_table, or_empty
+from learnflow.llm.documents import KEY, NO_ID, join_side, keyed, lookup_table, or_empty
 from learnflow.llm.interval_tree import Segment, maximal_repeats
 from learnflow.llm.segments import SEGMENT, Segmenter
 from learnflow.operators.joins import skew_join
 from learnflow.operators.reuse import computed_once
 from learnflow.operators.running import earlier_rows
 from learnflow.session import ship_with_tasks
-from learnflow.storage.workspace import materialised, materialised_with
+from learnflow.storage.workspace import materialised, materialised_with, release
 
 ship_with_tasks(__name__)
 
@@ -51,8 +51,9 @@ def remove_repeats(
     order, and the bytes ``kept``. All occurrences go, overlapping ones too. A span may end inside a
     character.
     """
-    spans = _merged(_occurrences(_contents(docs), min_bytes, shard_segments, nested=False))
-    joined = keyed(docs).join(lookup_table(spans, "32 * size(removed)"), KEY, "left")
+    texts = keyed(docs)
+    search = _Search(_contents(texts), _contents(_placed(texts)), min_bytes, shard_segments, False)
+    joined = _placed(texts).join(_merged(search.occurrences()).hint("shuffle_hash"), KEY, "left")
     removed, data = F.col("removed"), F.col("data")
 
     def kept_before(span: Column) -> Column:
@@ -77,52 +78,67 @@ def repeat_groups(
     A repeat is maximal within the segments of its shard, which are under twice ``min_bytes`` long.
     A longer one comes as a chain of overlapping groups.
     """
-    found = _occurrences(_contents(docs), min_bytes, shard_segments, nested=True)
+    contents = _contents(keyed(docs))
+    found = materialised(_Search(contents, contents, min_bytes, shard_segments, True).occurrences())
     doc_id = F.nullif(F.col("doc_key"), F.lit(NO_ID)).alias("doc_id")
     return found.select("repeat_id", doc_id, "start", "length")
 
 
-def _contents(docs: DataFrame) -> DataFrame:
+def _placed(texts: DataFrame) -> DataFrame:
+    """Texts shuffled by key in a way that all joins of one query share, so they move only once."""
+    return texts.repartition(*KEY).select(*KEY, computed_once(row=F.col("row")))
+
+
+def _contents(texts: DataFrame) -> DataFrame:
     data = or_empty("row.text").cast("binary").alias("data")
-    return keyed(docs).select(*KEY, F.lit(1).cast("long").alias("copies"), data)
+    return texts.select(*KEY, F.lit(1).cast("long").alias("copies"), data)
 
 
-def _occurrences(
-    contents: DataFrame, window: int, shard_segments: int, nested: bool, anchor: int | None = None
-) -> DataFrame:
-    """The repeats in rows of a ``KEY``, some ``data``, and how many ``copies`` the row stands for."""
-    segments = materialised(_segments(contents, window, anchor or max(1, window // 4)))
-    is_mixed = (F.min("digest") != F.max("digest")).alias("is_mixed")
-    shards = segments.groupBy("anchor").agg(F.sum("copies").alias("total"), is_mixed)
-    repeated, (n_mixed,) = materialised_with(
-        skew_join(segments, shards.where("total > 1"), ["anchor"], "inner"), "count_if(is_mixed)"
-    )
-    found = [repeated.where("NOT is_mixed").withColumnRenamed("digest", "repeat_id")]
-    if n_mixed:
-        mixed = repeated.where("is_mixed")
-        inside = _repeats_in_variants(mixed, contents, window, shard_segments, nested)
-        placed = mixed.drop("length").join(inside, _VARIANT)
-        found.append(placed.withColumn("start", F.col("start") + F.col("offset")))
-    return reduce(DataFrame.union, (rows.select(_OCCURRENCE) for rows in found))
+class _Search(NamedTuple):
+    """A search in rows of a ``KEY``, some ``data``, and how many ``copies`` the row stands for.
 
+    ``contents`` and ``joinable`` are the same rows: as they lie, and as joins should read them.
+    """
 
-def _repeats_in_variants(
-    segments: DataFrame, contents: DataFrame, window: int, shard_segments: int, nested: bool
-) -> DataFrame:
-    """The ``repeat_id``, ``offset`` and ``length`` of the repeats in each distinct segment."""
-    one_copy = F.min(F.struct(*KEY, "start", "length", "lead")).alias("copy")
-    variants = materialised(segments.groupBy(_VARIANT).agg(F.sum("copies").alias("n"), one_copy))
-    hot, (n_hot,) = materialised_with(
-        variants.groupBy("anchor").count().where(F.col("count") > shard_segments), "count(*)"
-    )
-    fetched = _with_data(variants, contents)
-    if not n_hot:
-        return _scanned(fetched, window, nested)
-    crowd = fetched.join(hot, "anchor", "left_semi").dropDuplicates(_VARIANT)
-    as_texts = crowd.select(*_VARIANT, "copies", "data").toDF(*contents.columns)
-    finer = _occurrences(as_texts, window, shard_segments, nested, anchor=window)
-    scanned = _scanned(fetched.join(hot, "anchor", "left_anti"), window, nested)
-    return scanned.union(finer)
+    contents: DataFrame
+    joinable: DataFrame
+    window: int
+    shard_segments: int
+    nested: bool
+
+    def occurrences(self, anchor: int | None = None) -> DataFrame:
+        anchor = anchor or max(1, self.window // 4)
+        segments = materialised(_segments(self.contents, self.window, anchor))
+        is_mixed = (F.min("digest") != F.max("digest")).alias("is_mixed")
+        shards = segments.groupBy("anchor").agg(F.sum("copies").alias("total"), is_mixed)
+        repeated, (n_mixed,) = materialised_with(
+            skew_join(segments, shards.where("total > 1"), ["anchor"], "inner"),
+            "count_if(is_mixed)",
+        )
+        release(segments)
+        whole = repeated.where("NOT is_mixed").withColumnRenamed("digest", "repeat_id")
+        if not n_mixed:
+            return whole.select(_OCCURRENCE)
+        mixed = repeated.where("is_mixed")
+        inside = mixed.drop("length").join(self._repeats_in_variants(mixed), _VARIANT)
+        shifted = inside.withColumn("start", F.col("start") + F.col("offset"))
+        return whole.select(_OCCURRENCE).union(shifted.select(_OCCURRENCE))
+
+    def _repeats_in_variants(self, segments: DataFrame) -> DataFrame:
+        """The ``repeat_id``, ``offset`` and ``length`` of the repeats in each distinct segment."""
+        copy = F.min(F.struct(*KEY, "start", "length", "lead")).alias("copy")
+        variants = materialised(segments.groupBy(_VARIANT).agg(F.sum("copies").alias("n"), copy))
+        sizes = variants.groupBy("anchor").count()
+        hot, (n_hot,) = materialised_with(sizes.where(f"count > {self.shard_segments}"), "count(*)")
+        hot = join_side(hot, n_hot)
+        requests = _requests(variants.join(hot, "anchor", "left_anti")).hint("shuffle_hash")
+        scanned = _scanned(_fetched(requests, self.joinable), self.window, self.nested)
+        if not n_hot:
+            return scanned
+        requests = _requests(variants.join(hot, "anchor", "left_semi"))
+        crowd = _fetched(lookup_table(requests, "64 * size(all)"), self.contents)
+        texts = crowd.select(*_VARIANT, "copies", "data").distinct().toDF(*self.contents.columns)
+        return scanned.union(self._replace(contents=texts, joinable=texts).occurrences(self.window))
 
 
 def _segments(contents: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -143,11 +159,14 @@ def _segments(contents: DataFrame, window: int, anchor: int) -> DataFrame:
     return contents.mapInArrow(cut, _longs([*carried, *SEGMENT]))
 
 
-def _with_data(variants: DataFrame, contents: DataFrame) -> DataFrame:
-    """Each variant with its bytes. Requests are bundled by document, so no text is replicated."""
+def _requests(variants: DataFrame) -> DataFrame:
+    """Where to find each variant, bundled by document so that no text is replicated."""
     request = F.struct(*_VARIANT, "n", "copy.start", "copy.length", "copy.lead")
     by_document = variants.groupBy([f"copy.{name}" for name in KEY])
-    requests = lookup_table(by_document.agg(F.collect_list(request).alias("all")), "64 * size(all)")
+    return by_document.agg(F.collect_list(request).alias("all"))
+
+
+def _fetched(requests: DataFrame, contents: DataFrame) -> DataFrame:
     cut = F.transform(
         "all", lambda one: one.withField("data", _slice(F.col("data"), one["start"], one["length"]))
     )
@@ -184,20 +203,22 @@ def _scan_shards(rows: Iterable[tuple], window: int, nested: bool) -> Iterator[t
 
 def _merged(occurrences: DataFrame) -> DataFrame:
     """The union of each document's spans, as an array of those that neither touch nor overlap."""
-    spans = occurrences.select(*KEY, "start", (F.col("start") + F.col("length")).alias("end"))
-    earlier = earlier_rows(KEY, "start", "end")
-    opens = F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True))
-    run_start = F.max(F.when(F.col("opens"), F.col("start"))).over(earlier)
-    runs = (
-        spans.withColumn("opens", opens)
-        .withColumn("start", F.when(F.col("opens"), F.col("start")).otherwise(run_start))
-        .groupBy(*KEY, "start")
-        .agg(F.max("end").alias("end"))
-    )
-    removed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    runs = _in_runs(occurrences, KEY).groupBy(*KEY, F.col("run").alias("start")).max("end")
+    removed = F.sort_array(F.collect_list(F.struct("start", F.col("max(end)").alias("end"))))
     return runs.groupBy(KEY).agg(removed.alias("removed"))
 
 
+def _in_runs(spans: DataFrame, key: list[str]) -> DataFrame:
+    """Add each span's ``end``, and as ``run`` the start of the spans that it is connected with."""
+    earlier, start = earlier_rows(key, "start", "end"), F.col("start")
+    opening = F.when(F.coalesce(start > F.max("end").over(earlier), F.lit(True)), start)
+    return (
+        spans.withColumn("end", start + F.col("length"))
+        .withColumn("run", opening)
+        .withColumn("run", F.coalesce("run", F.max("run").over(earlier)))
+    )
+
+
 def _column_batches(rows: Iterator[tuple[int, ...]]) -> Iterator[np.ndarray]:
     """Rows of unsigned 64-bit numbers as bounded batches of signed columns."""
     while some := list(islice(rows, _ROWS_PER_BATCH)):

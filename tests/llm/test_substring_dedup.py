@@ -8,7 +8,7 @@ import pytest
 from learnflow.llm.interval_tree import Segment, maximal_repeats
 from learnflow.llm.queries import read_corpus, repeated_passage_report
 from learnflow.llm.substring_dedup import remove_repeats, repeat_groups
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import awkward_rows, documents, edited, in_order, prose
 
 
@@ -81,6 +81,12 @@ def test_a_group_holds_every_occurrence_and_not_only_neighbours(spark):
     assert sorted(row[1:] for row in groups) == [(n, text.index(passage), 400) for n, text in rows]
 
 
+def test_the_texts_are_shuffled_once_for_both_of_their_joins(spark, samples):
+    result = repeated_passage_report(spark, str(samples / "sf0.001"))
+    result.collect()
+    assert plan_of(result).count("FileScan parquet [doc_id") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removed(spark, []) == []
 
@@ -91,5 +97,6 @@ def test_the_report_matches_brute_force(spark, samples):
     expected = []
     for doc_id, spans, kept in brute_force(rows, 400):
         gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert rows_of(repeated_passage_report(spark, data_dir)) == in_order(expected)
