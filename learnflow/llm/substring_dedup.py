@@ -75,13 +75,15 @@ def repeat_groups(
 ) -> DataFrame:
     """The occurrences of each maximal repeat: ``repeat_id``, ``doc_id``, ``start`` and ``length``.
 
-    A repeat is maximal within the segments of its shard, which are under twice ``min_bytes`` long.
-    A longer one comes as a chain of overlapping groups.
+    A shard sees less than twice ``min_bytes`` of a repeat, so overlapping groups with the same
+    occurrences are joined into one. A repeat with a stretch that further places share comes as
+    several overlapping groups, each with all the occurrences of its stretch.
     """
     contents = _contents(keyed(docs))
     found = materialised(_Search(contents, contents, min_bytes, shard_segments, True).occurrences())
     doc_id = F.nullif(F.col("doc_key"), F.lit(NO_ID)).alias("doc_id")
-    return found.select("repeat_id", doc_id, "start", "length")
+    whole = found.drop("length").join(_chains(found), "repeat_id")
+    return whole.select("repeat_id", doc_id, "start", "length")
 
 
 def _placed(texts: DataFrame) -> DataFrame:
@@ -208,6 +210,22 @@ def _merged(occurrences: DataFrame) -> DataFrame:
     return runs.groupBy(KEY).agg(removed.alias("removed"))
 
 
+def _chains(occurrences: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and whole ``length`` of each chain of groups in the same places."""
+    first = F.min(F.struct(*KEY, "start", "length")).alias("first")
+    firsts = occurrences.groupBy("repeat_id").agg(first)
+    place = F.xxhash64(*KEY, F.col("start") - F.col("first.start")).cast("decimal(20,0)")
+    groups = (
+        skew_join(occurrences, firsts, ["repeat_id"], "inner")
+        .groupBy("repeat_id", "first")
+        .agg(F.sum(place).alias("places"))
+        .select("repeat_id", "places", "first.*")
+    )
+    runs = _in_runs(groups, [*KEY, "places"]).groupBy(*KEY, "places", "run")
+    length = (F.max("end") - F.col("run")).alias("length")
+    return runs.agg(F.min_by("repeat_id", "start").alias("repeat_id"), length).drop(*KEY)
+
+
 def _in_runs(spans: DataFrame, key: list[str]) -> DataFrame:
     """Add each span's ``end``, and as ``run`` the start of the spans that it is connected with."""
     earlier, start = earlier_rows(key, "start", "end"), F.col("start")

@@ -73,12 +73,12 @@ def test_the_threshold_is_exact_and_awkward_rows_match_brute_force(spark):
     assert removed(spark, rows) == in_order(brute_force(rows, 400))
 
 
-def test_a_group_holds_every_occurrence_and_not_only_neighbours(spark):
-    passage = prose("passage", 99)[:400]
+def test_a_group_holds_its_whole_string_and_every_occurrence(spark):
+    passage = prose("passage", 999)[:3000]
     rows = [(n, f"{prose(n, n)}{mark}{passage}{mark}") for n, mark in enumerate("ABCDE")]
     groups = repeat_groups(documents(spark, rows)).collect()
     assert len({row.repeat_id for row in groups}) == 1
-    assert sorted(row[1:] for row in groups) == [(n, text.index(passage), 400) for n, text in rows]
+    assert sorted(row[1:] for row in groups) == [(n, text.index(passage), 3000) for n, text in rows]
 
 
 def test_the_texts_are_shuffled_once_for_both_of_their_joins(spark, samples):
