@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from learnflow.functions.rates import or_zero
 from learnflow.llm.apportionment import capped_shares, sainte_lague
-from learnflow.llm.documents import WHITE_SPACE, word_count
+from learnflow.llm.documents import WHITE_SPACE, row_hash, word_count
 from learnflow.operators.running import earlier_rows
 from learnflow.storage.workspace import materialised
 
@@ -106,7 +106,7 @@ def plan_mix(docs: DataFrame, size: Column, weights: Weights, settings: MixSetti
         list(_quotas(shares, shard_sizes, settings)),
         dict.fromkeys([*shard, "ring", "run_start", "run_end"], pa.int64()),
     )
-    position = or_zero(F.sum("size").over(earlier_rows(shard, "draw", F.xxhash64("row"))))
+    position = or_zero(F.sum("size").over(earlier_rows(shard, "draw", row_hash(F.col("row")))))
     placed = sharded(rows).withColumn("position", position).join(quotas, shard)
     taken = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda a, b: a + b)
     return placed.withColumn("spans", _spans_in_run(settings.max_repeats)).select(

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tests.llm.corpora import awkward_rows, documents, edited, prose
 
 def table(spark, rows):
     source = F.when(F.col("doc_id") % 3 > 0, F.concat(F.lit("s"), F.col("doc_id") % 3))
+    notes = F.create_map(F.lit("lang"), F.lit("en"))
     return documents(spark, rows).withColumns(
-        {"lang": F.lit("en"), "source": source, "n_chars": F.length("text").cast("long")}
+        {"odd.notes": notes, "source": source, "n_chars": F.length("text").cast("long")}
     )
 
 
@@ -40,3 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_a_corpus_with_nothing_to_keep_packs_nothing(spark, tmp_path, rows):
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_second_run_carries_on_after_the_finished_stages(spark, tmp_path, monkeypatch):
+    table(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    first = Mock(side_effect=lambda spark, docs, sf_dir: docs)
+    second = Mock(side_effect=[OSError("made-up outage"), spark.range(3)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(OSError, match="outage"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 3
+    first.assert_called_once()
