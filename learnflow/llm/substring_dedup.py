@@ -37,6 +37,8 @@ ship_with_tasks(__name__)
 MIN_REPEAT_BYTES = 400
 SHARD_SEGMENTS = 4096
 
+# Each new cut leaves an anchor this many times fewer places in its window.
+_REFINEMENT = 20
 _ROWS_PER_BATCH = 65_536
 _VARIANT = ["anchor", "digest"]
 _OCCURRENCE = ["repeat_id", *KEY, "start", "length"]
@@ -122,11 +124,11 @@ class _Search(NamedTuple):
         if not n_mixed:
             return whole.select(_OCCURRENCE)
         mixed = repeated.where("is_mixed")
-        inside = mixed.drop("length").join(self._repeats_in_variants(mixed), _VARIANT)
+        inside = mixed.drop("length").join(self._repeats_in_variants(mixed, anchor), _VARIANT)
         shifted = inside.withColumn("start", F.col("start") + F.col("offset"))
         return whole.select(_OCCURRENCE).union(shifted.select(_OCCURRENCE))
 
-    def _repeats_in_variants(self, segments: DataFrame) -> DataFrame:
+    def _repeats_in_variants(self, segments: DataFrame, anchor: int) -> DataFrame:
         """The ``repeat_id``, ``offset`` and ``length`` of the repeats in each distinct segment."""
         copy = F.min(F.struct(*KEY, "start", "length", "lead")).alias("copy")
         variants = materialised(segments.groupBy(_VARIANT).agg(F.sum("copies").alias("n"), copy))
@@ -140,7 +142,8 @@ class _Search(NamedTuple):
         requests = _requests(variants.join(hot, "anchor", "left_semi"))
         crowd = _fetched(lookup_table(requests, "64 * size(all)"), self.contents)
         texts = crowd.select(*_VARIANT, "copies", "data").distinct().toDF(*self.contents.columns)
-        return scanned.union(self._replace(contents=texts, joinable=texts).occurrences(self.window))
+        longer = self.window - (self.window - anchor) // _REFINEMENT
+        return scanned.union(self._replace(contents=texts, joinable=texts).occurrences(longer))
 
 
 def _segments(contents: DataFrame, window: int, anchor: int) -> DataFrame:

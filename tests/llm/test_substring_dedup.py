@@ -73,6 +73,12 @@ def test_the_threshold_is_exact_and_awkward_rows_match_brute_force(spark):
     assert removed(spark, rows) == in_order(brute_force(rows, 400))
 
 
+def test_a_passage_in_too_many_settings_for_one_shard_is_still_removed_exactly(spark):
+    passage = prose("passage", 90)
+    rows = [(n, f"{prose(n, 60, 2)} {passage} {prose(-n, 60, 2)}") for n in range(1, 80)]
+    assert removed(spark, rows, 400, 4) == in_order(brute_force(rows, 400))
+
+
 def test_a_group_holds_its_whole_string_and_every_occurrence(spark):
     passage = prose("passage", 999)[:3000]
     rows = [(n, f"{prose(n, n)}{mark}{passage}{mark}") for n, mark in enumerate("ABCDE")]
