@@ -18,6 +18,10 @@ _ARTICLE_BONUS = 2.0
 _HEADLINE_BONUS = 3.0
 _NAME_BONUS = 1.3
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Classes that unrelated parts of a page have in common.
+_LAYOUT_WORDS = frozenset("block box card col column container panel row wrap wrapper".split())
+# Words for furniture that some site builders also put on the frame around a whole page.
+_FRAME_WORDS = frozenset("sidebar widget".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MENU_LINKS = 3
 # What a menu has per link beside the links themselves, such as a separator.
@@ -30,8 +34,11 @@ class ScoredPage:
 
     def __init__(self, html: str) -> None:
         self._elements, self._blocks = parse_page(html)
-        self._dropped = self._furniture()
-        self._ranked = self._containers_by_score()
+        for wrappers in (self._wrappers, self._frames):
+            self._dropped = self._furniture(wrappers())
+            self._ranked = self._containers_by_score()
+            if self._ranked:
+                break
 
     def best_path(self) -> str | None:
         """The generalised path of the best container, or None if the page has no article."""
@@ -46,23 +53,24 @@ class ScoredPage:
             return ""
         agreed = (each for each in self._ranked if winning_paths and _path(each) in winning_paths)
         chosen = next(agreed, self._ranked[0])
-        parts = [
-            each
-            for each in self._elements
-            if each is chosen
-            or (chosen.classes and (each.parent, each.classes) == (chosen.parent, chosen.classes))
-        ]
+        parts = [chosen]
+        if chosen.classes and chosen.words.isdisjoint(_LAYOUT_WORDS):
+            kind = chosen.parent, chosen.classes
+            parts = [each for each in self._elements if (each.parent, each.classes) == kind]
         blocks = (block for part in parts for block in self._blocks[part.first : part.end])
         return "\n".join(block.text for block in blocks if block.element not in self._dropped)
 
-    def _furniture(self) -> set[Element]:
-        """Elements that are marked as furniture or are lists of links, and all within them."""
-        wrappers, dropped, in_article, headers = self._wrappers(), set(), set(), set()
+    def _furniture(self, wrappers: set[Element]) -> set[Element]:
+        """Marked elements, lists of links, articles on another article, and all within them."""
+        dropped, in_article, headers, articles = set(), set(), set(), set()
         links = self._sums(block.links for block in self._blocks)
         filler = self._sums(len(block.text) - block.link_chars for block in self._blocks)
         for each in self._elements[1:]:
             is_menu = links(each) >= max(_MENU_LINKS, filler(each) / _MENU_FILLER_CHARS)
-            is_marked = (each.is_furniture or is_menu) and each not in wrappers
+            is_comment = each.tag == "article" and each.parent in articles
+            is_marked = (each.is_furniture or is_menu or is_comment) and each not in wrappers
+            if each.tag == "article" or each.parent in articles:
+                articles.add(each)
             if each.parent in headers and each.tag in _HEADINGS:
                 continue
             if each.parent in dropped or is_marked:
@@ -96,6 +104,14 @@ class ScoredPage:
                     element = element.parent
         return wrappers
 
+    def _frames(self) -> set[Element]:
+        """For a page that seems all furniture: the forms and widgets around an article."""
+        around: set[Element | None] = set()
+        for each in reversed(self._elements):
+            if each in around or (_is_named_article(each) and not each.is_furniture):
+                around |= {each, each.parent}
+        return {each for each in around if each and _may_be_frame(each)}
+
     def _containers_by_score(self) -> list[Element]:
         weights: dict[Element | None, float] = defaultdict(float)
         headline = None
@@ -125,6 +141,12 @@ def _is_named_article(element: Element) -> bool:
     return element.tag in ("article", "main") or not element.words.isdisjoint(_ARTICLE_WORDS)
 
 
+def _may_be_frame(element: Element) -> bool:
+    if element.tag == "div":
+        return len(element.words) > 1 and not element.words.isdisjoint(_FRAME_WORDS)
+    return element.tag == "form" or not element.is_furniture
+
+
 def _path(element: Element) -> str:
     """Tags and classes from the top down, without the numbers that vary from page to page."""
     steps = []

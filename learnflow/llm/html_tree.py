@@ -37,13 +37,14 @@ _ADVERT_WORDS = frozenset(
     "sponsor sponsored".split()
 )
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
-    "replies reply respond search sidebar signup social subscribe toolbar topbar widget".split()
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer discussion feedback foot footer gdpr "
+    "header legal masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popular popup rail reactions recommended related replies reply respond responses search side "
+    "sidebar signup social subscribe toolbar topbar trending widget".split()
 )
 # Words that make a class describe a state or topic, as in "has-sidebar" or "tag-cookies".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset("category closed enabled has no open tag with without".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"

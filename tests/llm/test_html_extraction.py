@@ -36,6 +36,10 @@ LINKS = "<ul>" + '<li><a href="/x">somewhere else</a>' * 4 + "</ul>"
         f"<div>{' | '.join(['<a href=/>Home</a>'] * 3)}</div>{STORY}",
         f"<div><div>{STORY}</div><div><div>{NOISE}</div><div>{ONE}</div></div></div>",
         f"<article><h2>Title</h2><div><div><div class=text><p>{ONE}</div></div></div><p>{TWO}",
+        f"<div class=part><h2>Title</h2>{ONE}</div><div>offer</div><div class=part>{TWO}</div>",
+        f"<div class=row>welcome</div><div class=row>{STORY}</div><div class=row>small print</div>",
+        f"<article>{STORY}<section><article>{NOISE}</article></section></article>",
+        f'<form><div class="widget Blog"><div class=post><h3>Title</h3>{ONE}<br>{TWO}</div></div>',
         f"<nav>unclosed <article>{STORY}",
         f"<title>ignored</title>{STORY}<p class='cut",
     ],
