@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 
 _TOKENS_PER_BUCKET = 2**21
 _MIN_BUCKET_BITS = 5
+_MAX_TASKS = 2**17
 _TOKEN_BITS = 32
 # Shingles this often in one slice of texts would crowd their bucket.
 _COMMON_IN_SLICE = 4
@@ -73,7 +74,10 @@ def neighbourhoods(
                 yield from _messages(sets, similarity, bucket_bits, *known.value)
 
     messages = texts.select("text").mapInArrow(send, _MESSAGES)
-    shared = messages.groupBy("bucket").applyInArrow(_shared_tokens, _SHARED)
+    # Hashing would pile several buckets on some tasks and none on others.
+    dealt = messages.withColumn("bucket", F.col("bucket").cast("int"))
+    buckets = dealt.repartitionById(min(2**bucket_bits, _MAX_TASKS), "bucket").groupBy("bucket")
+    shared = buckets.applyInArrow(_shared_tokens, _SHARED)
     # ``spare`` is minus the number of tokens that a set must share to have a link.
     rarest = F.expr("slice(ranks, 1, int(greatest(size(ranks) + spare, 0)))")
     signatures = materialised(
