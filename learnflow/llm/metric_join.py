@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.llm.documents import join_side
 from learnflow.llm.shingles import Similarity
 from learnflow.llm.voronoi import PIVOTS, SetSpace, links_within, regions_of
 from learnflow.llm.words import as_bytes
@@ -46,19 +47,19 @@ def metric_links(
     links = sets.sparkSession.range(0).selectExpr("id AS a", "id AS b")
     for depth in count():
         regions, (to_split, to_join) = materialised_with(
-            _survey(members, tile_shingles), "count_if(is_split)", "count_if(NOT is_split)"
+            _measured(members, tile_shingles), "count_if(is_split)", "count_if(NOT is_split)"
         )
         if to_join:
-            leaves = members.join(regions.where("NOT is_split"), "region")
+            leaves = members.join(join_side(regions.where("NOT is_split"), to_join), "region")
             links = links.union(_join_tiles(leaves, similarity, every_link))
         if not to_split:
             return links
-        large = members.join(regions.where("is_split"), "region")
+        large = members.join(join_side(regions.where("is_split"), to_split), "region")
         members = materialised(_split(large, similarity, every_link, depth))
         links = links.union(members.where("linked").select("node", "pivot"))
 
 
-def _survey(members: DataFrame, tile_shingles: int) -> DataFrame:
+def _measured(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Each region that can hold an unknown link: whether to split it, and into how many chunks.
 
     Of its visitors and its sets known to be linked, the heavier kind is *passive*: those are not
