@@ -24,21 +24,31 @@ from learnflow.storage.workspace import materialised, materialised_with, release
 
 ship_with_tasks(__name__)
 
+_EDGES_PER_TASK = 1_000_000
+_MAX_BROADCAST_NODES = 500_000
+_OFFER = "node long, name long, rank long"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that an edge of ``a`` and ``b`` links to another."""
     a, b = F.col("a"), F.col("b")
-    stored, mergers = edges.select(a, b), []
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    stored, mergers, tasks = edges.select(a, b), [], None
     for seed in count():
         ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges, (n_edges,) = materialised_with(ordered.distinct(), "count(*)")
+        distinct = ordered.distinct().coalesce(tasks) if tasks else ordered.distinct()
+        edges, (n_edges,) = materialised_with(distinct, "count(*)")
         release(stored)
-        stored = edges
         if n_edges == 0:
             break
-        offers = edges.mapInArrow(partial(_names_offered, seed), "node long, name long, rank long")
-        names = materialised(offers.groupBy("node").agg(F.min_by("name", "rank").alias("name")))
+        # The graph soon shrinks far below what the session's shuffle partitions are sized for.
+        stored, tasks = edges, max(cores, n_edges // _EDGES_PER_TASK)
+        offers = edges.coalesce(tasks).mapInArrow(partial(_names_offered, seed), _OFFER)
+        names = offers.groupBy("node").agg(F.min_by("name", "rank").alias("name"))
+        names, (n_nodes,) = materialised_with(names.coalesce(tasks), "count(*)")
         mergers.append(names)
+        if n_nodes <= _MAX_BROADCAST_NODES:
+            names = F.broadcast(names)
         for end in ("a", "b"):
             renamed = edges.join(names.withColumnRenamed("node", end), end)
             edges = renamed.drop(end).withColumnRenamed("name", end)
@@ -64,7 +74,7 @@ def _names_offered(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest that the edges ``a`` to ``b`` connect each to.
 
-    This is union-find on arrays: hook the higher root of each edge to the lower, then shorten paths.
+    Union-find on arrays: hook the higher root of each edge to the lower, then shorten paths.
     """
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
