@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from learnflow.schemas import POSITION
 
 
-def thinned(stream: DataFrame) -> DataFrame:
-    """Drop rows that repeat within an Arrow batch; call it ahead of ``dropDuplicates``.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the micro-batch that first holds it.
 
     In a stream ``dropDuplicates`` shuffles every row, so all copies of a hot row would meet in
-    one task. This is its missing step before the shuffle.
+    one task. Those within one Arrow batch are therefore dropped first.
     """
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,12 +28,7 @@ def thinned(stream: DataFrame) -> DataFrame:
             distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema)
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the micro-batch that first holds it."""
-    return thinned(stream).dropDuplicates()
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
 
 
 def tallied(stream: DataFrame, key: Sequence[str], member: str, **counts: Column) -> DataFrame:
