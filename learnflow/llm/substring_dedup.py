@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.llm.documents import KEY, NO_ID, join_side, keyed, lookup_table, or_empty
@@ -54,8 +54,9 @@ def remove_repeats(
     character.
     """
     texts = keyed(docs)
-    search = _Search(_contents(texts), _contents(_placed(texts)), min_bytes, shard_segments, False)
-    joined = _placed(texts).join(_merged(search.occurrences()).hint("shuffle_hash"), KEY, "left")
+    placed = _placed(texts)
+    search = _Search(_contents(texts), _contents(placed), min_bytes, shard_segments, nested=False)
+    joined = placed.join(_merged(search.occurrences()).hint("shuffle_hash"), KEY, "left")
     removed, data = F.col("removed"), F.col("data")
 
     def kept_before(span: Column) -> Column:
@@ -82,7 +83,8 @@ def repeat_groups(
     several overlapping groups, each with all the occurrences of its stretch.
     """
     contents = _contents(keyed(docs))
-    found = materialised(_Search(contents, contents, min_bytes, shard_segments, True).occurrences())
+    search = _Search(contents, contents, min_bytes, shard_segments, nested=True)
+    found = materialised(search.occurrences())
     doc_id = F.nullif(F.col("doc_key"), F.lit(NO_ID)).alias("doc_id")
     whole = found.drop("length").join(_chains(found), "repeat_id")
     return whole.select("repeat_id", doc_id, "start", "length")
@@ -236,7 +238,7 @@ def _in_runs(spans: DataFrame, key: list[str]) -> DataFrame:
     return (
         spans.withColumn("end", start + F.col("length"))
         .withColumn("run", opening)
-        .withColumn("run", F.coalesce("run", F.max("run").over(earlier)))
+        .withColumn("run", F.max("run").over(Window.partitionBy(key).orderBy("start")))
     )
 
 
