@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from learnflow.functions.rates import or_zero
 from learnflow.operators.fixed_point import fixed_point
 from learnflow.operators.joins import skew_join
+from learnflow.operators.reuse import cached
+from learnflow.session import session_defaults
 from learnflow.storage.workspace import materialised, materialised_with, release
 
 # A node with this few sources may lie on a chain, also one that runs both ways or past a hub.
 _CHAIN_SOURCES = 3
+_STEPS_PER_PASS = 8
+_TERMS_PER_TASK = 2_000_000
 
 
 class _Algebra(NamedTuple):
@@ -46,13 +50,21 @@ def solve_linear(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFr
     """
     terms = _short_cut(nodes, links, _SUMS)
     given = terms.where("source IS NULL").selectExpr("node", "weight AS value")
-
-    def step(values: DataFrame) -> DataFrame:
-        flows = terms.join(values.toDF("source", "value"), "source")
-        inflow = given.union(flows.selectExpr("node", "weight * value"))
-        return inflow.groupBy("node").agg(F.sum("value").alias("value"))
-
-    return fixed_point(given, step, tolerance)
+    # Terms stay with their sources and constants with their nodes, so a step shuffles only sums.
+    placed = terms.selectExpr("*", "coalesce(source, node) AS home").repartition("home")
+    inflow = F.expr("sum(if(source IS NULL, weight, weight * value)) AS value")
+
+    def steps(values: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_PASS):
+            known = values.toDF("home", "value").hint("shuffle_hash")
+            values = placed.join(known, "home").groupBy("node").agg(inflow)
+        return values
+
+    spark = nodes.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, terms.count() // _TERMS_PER_TASK)
+    fixed_plan = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with session_defaults(spark, fixed_plan), cached(placed):
+        return fixed_point(given, steps, tolerance)
 
 
 def distances(nodes: DataFrame, links: DataFrame) -> DataFrame:

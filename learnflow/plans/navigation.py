@@ -13,7 +13,7 @@ from learnflow.storage.workspace import materialised
 
 DAMPING = 0.85
 
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-11
 _WITHIN_SITE = "source > 0 AND node > 0"
 
 
