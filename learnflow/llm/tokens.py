@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +20,9 @@ from learnflow.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ID_TYPE = np.dtype(np.uint32)
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 40
+_WORD_SLOTS = 3_000_000
+_REMEMBERED_IDS = 6_000_000
+_SLOT = np.dtype([("digest", np.uint64), ("start", np.int32), ("size", np.int32)])
 _WORDS_PER_CALL = 512
 
 
@@ -82,11 +82,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, most: int)
 
 
 class _Encoder:
-    """Encodes texts as one array of ids, along with where each text's ids end."""
+    """Encodes texts as one array of ids, along with where each text's ids end.
+
+    Words are remembered in about 70 MB: a word's digest picks a slot, which the last word to come
+    keeps, and the slot points into one array of ids that starts afresh when it is full.
+    """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -104,22 +108,33 @@ class _Encoder:
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        encoded = pa.array(self._ids_of(as_bytes(words.vocabulary)), pa.binary()).take(words.ids)
-        ends = np.append(0, np.cumsum(pc.binary_length(encoded).to_numpy())) // _ID_TYPE.itemsize
-        ids = np.frombuffer(encoded.buffers()[2] or b"", _ID_TYPE, ends[-1])
+        entries = self._entries(as_bytes(words.vocabulary))
+        starts, sizes = entries["start"][words.ids], entries["size"][words.ids]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, ends[np.cumsum(words.counts)]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = iter([place for place, ids in enumerate(found) if ids is None])
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            new = [words[place].decode(errors="replace") for place in places]
+    def _entries(self, words: list[bytes]) -> np.ndarray:
+        """Where each word's ids lie, once those that are not remembered have been encoded."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64)
+        slots, digests = halves[::2] % _WORD_SLOTS, halves[1::2]
+        entries = self._slots[slots]
+        missing = np.flatnonzero(entries["digest"] != digests)
+        parts, end = [self._ids], len(self._ids)
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[first : first + _WORDS_PER_CALL]
+            new = [words[place].decode(errors="replace") for place in places.tolist()]
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            each = as_bytes(packed(np.array(encoding.ids, _ID_TYPE), bounds))
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, ids in zip(places, each, strict=True):
-                found[place] = ids
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        return found
+            bounds = end + np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
+            entries["start"][places], entries["size"][places] = bounds[:-1], np.diff(bounds)
+            parts.append(np.array(encoding.ids, _ID_TYPE))
+            end = bounds[-1]
+        entries["digest"] = digests
+        self._ids = np.concatenate(parts)
+        self._slots[slots[missing]] = entries[missing]
+        return entries
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros(_WORD_SLOTS, _SLOT), np.empty(0, _ID_TYPE)

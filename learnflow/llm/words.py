@@ -14,7 +14,7 @@ from learnflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 
 
 class Words(NamedTuple):
@@ -38,7 +38,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of a few megabytes, which bound the working memory of a task."""
+    """Runs of whole texts of about a megabyte, which bound the working memory of a task."""
     parts = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
     return (slice(*ends) for ends in pairwise(run_bounds(parts).tolist()))
 

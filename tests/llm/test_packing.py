@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from learnflow.llm import tokens, words
 from learnflow.llm.packing import assemble_sequences, pack_pieces
 from learnflow.llm.packing_plan import best_fit, plan_sequences
 from learnflow.llm.queries import TOKENIZER, read_corpus, sequence_layout
 from learnflow.llm.tokens import token_pieces
 from tests.comparing import as_pandas, rows_of
-from tests.llm.corpora import awkward_rows, documents, in_order
+from tests.llm.corpora import awkward_rows, documents, in_order, prose
 
 
 def tokenizer_file(name=TOKENIZER):
@@ -70,6 +71,15 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert rows_of(pieces) == in_order(brute_force(rows, name, 100))
 
 
+def test_words_that_displace_each_other_or_are_forgotten_keep_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORD_SLOTS", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 900)
+    monkeypatch.setattr(words, "_SLICE_BYTES", 300)
+    rows = [(n, prose(n, n % 60, vocabulary=120)) for n in range(200)]
+    pieces = token_pieces(documents(spark, rows).coalesce(1), tokenizer_file(), 1, 100, True)
+    assert rows_of(pieces) == in_order(brute_force(rows, TOKENIZER, 100))
+
+
 def test_ids_are_stored_narrow_only_if_they_fit(spark):
     def ids(id_bytes):
         docs = documents(spark, [(1, "hello world")])
