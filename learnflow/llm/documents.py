@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.session import session_defaults
 from learnflow.storage.workspace import materialised_with
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -43,6 +46,11 @@ def word_count(text: str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """Hand texts to Python a few megabytes at a time; a task holds several copies of each."""
+    return session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def lookup_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
     """Store the small side of a join with texts, and measure it while it is written.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.documents import KEY, NO_ID, keyed, lookup_table, or_empty
+from learnflow.llm.documents import KEY, NO_ID, keyed, lookup_table, or_empty, small_batches
 from learnflow.llm.metric_join import TILE_SHINGLES, metric_links
 from learnflow.llm.neighbourhoods import common_in_slice, neighbourhoods
 from learnflow.llm.shingles import Similarity, set_digests, shingle_sets
@@ -91,9 +91,9 @@ class _Corpus:
             raise ValueError(f"{similarity} needs a word and a percentage from 1 to 100")
         self._similarity = similarity
         self._texts = keyed(docs).select(*KEY, or_empty("row.text").alias("text"))
-        self._sets, (n_shingles,) = materialised_with(
-            _digested(self._texts, similarity.shingle_words), "sum(n_shingles)"
-        )
+        digests = _digested(self._texts, similarity.shingle_words)
+        with small_batches(docs):
+            self._sets, (n_shingles,) = materialised_with(digests, "sum(n_shingles)")
         self._n_shingles = n_shingles or 0
         classes = self._sets.where("n_shingles > 0").groupBy(*_DIGEST)
         firsts = classes.agg(F.min(F.struct(*KEY)).alias("first"))
@@ -102,7 +102,8 @@ class _Corpus:
     def links(self, every_link: bool, tile_shingles: int) -> DataFrame:
         """Links between nodes. Only classes in a neighbourhood have their sets built again."""
         common = self._sets.select(F.explode("common").alias("shingle"))
-        regions = neighbourhoods(self._texts, common, self._n_shingles, self._similarity)
+        with small_batches(common):
+            regions = neighbourhoods(self._texts, common, self._n_shingles, self._similarity)
         wanted = self.classes.join(regions, "owner").select("first.*", "node", "region")
         texts = self._texts.join(lookup_table(wanted), KEY).dropDuplicates(["node"])
         sets = _with_shingles(texts, self._similarity.shingle_words)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.documents import lookup_table, row_hash
+from learnflow.llm.documents import lookup_table, row_hash, small_batches
 from learnflow.llm.packing_plan import Pattern, plan_sequences
 from learnflow.operators.running import sum_before
 from learnflow.storage.workspace import materialised
@@ -38,7 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     rows = pieces.drop("sequence_id", "offset")
     row = F.struct("*")
-    stored = materialised(rows.select("length", row_hash(row).alias("draw"), row.alias("row")))
+    with small_batches(rows):
+        stored = materialised(rows.select("length", row_hash(row).alias("draw"), row.alias("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:
