@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.session import session_defaults
-from learnflow.storage.workspace import materialised_with
+from learnflow.storage.workspace import materialised, materialised_with
 
 WHITE_SPACE = " \t\n\v\f\r"
 KEY = ["doc_key", "text_key"]
 NO_ID = 2**63 - 1
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_LANE = 5000
+
 _BYTES_PER_ROW = 64
+_MAX_CROWDED_KEYS = 100_000
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -63,5 +66,36 @@ def lookup_table(rows: DataFrame, extra_bytes: str = "0") -> DataFrame:
 
 def join_side(rows: DataFrame, n_rows: int, extra_bytes: int = 0) -> DataFrame:
     """Mark rows that have been measured for a broadcast, or for a shuffle if they are too many."""
-    is_small = n_rows * _BYTES_PER_ROW + extra_bytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(n_rows, extra_bytes) else rows.hint("merge")
+
+
+def crowded_lookup(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, salt: Column, extra_bytes: str = "0"
+) -> DataFrame:
+    """Left-join ``rows`` that may crowd on a key with a ``table`` that has each key at most once.
+
+    ``counts`` has the key and its ``count`` among the rows, and is read only if the table is too
+    large to broadcast. Then the rows of the busiest keys are dealt over lanes by ``salt``, and each
+    lane gets a copy of the table's row. Every other key has one lane, so no row is lost.
+    """
+    key, _ = counts.columns
+    table, (n_rows, n_extra) = materialised_with(table, "count(*)", f"sum({extra_bytes})")
+    if _is_small(n_rows, n_extra or 0):
+        return rows.join(F.broadcast(table), key, "left")
+
+    needed = F.ceil(F.max("count") / ROWS_PER_LANE).alias("lanes")
+    crowded = counts.where(F.col("count") > ROWS_PER_LANE).groupBy(F.xxhash64(key).alias("crowd"))
+    busiest = materialised(crowded.agg(needed).orderBy(F.desc("lanes")).limit(_MAX_CROWDED_KEYS))
+
+    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
+        joined = side.join(F.broadcast(busiest), F.xxhash64(key) == F.col("crowd"), "left")
+        return joined.select(*side.columns, lane.alias("lane"))
+
+    lanes = F.coalesce("lanes", F.lit(1))
+    dealt = in_lane(rows, F.pmod(salt, lanes))
+    copied = in_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied.hint("merge"), [key, "lane"], "left").drop("lane")
+
+
+def _is_small(n_rows: int, extra_bytes: int) -> bool:
+    return n_rows * _BYTES_PER_ROW + extra_bytes <= MAX_BROADCAST_BYTES

@@ -3,7 +3,8 @@
 One page can mislead, as when a long comment outweighs a short article. But the pages of a host
 share a few layouts. So each page votes for the path of its best container, Spark counts the votes
 per host, and every page is read again with the winning paths. Votes are summed before they are
-shuffled and pages are never grouped, so a huge host crowds no task.
+shuffled. Pages move only if the paths are too many to broadcast, and then a huge host is dealt
+over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.documents import lookup_table, or_empty
+from learnflow.llm.documents import crowded_lookup, or_empty, row_hash
 from learnflow.llm.html_scoring import ScoredPage
 from learnflow.session import ship_with_tasks
 from learnflow.storage.workspace import materialised
@@ -64,10 +65,16 @@ def extract_main_text(pages: DataFrame, paths: DataFrame) -> DataFrame:
         texts = [ScoredPage(page.as_py()).text(paths or ()) for page, paths in pairs]
         return pa.array(texts, pa.string())
 
-    winners = lookup_table(paths, "octet_length(concat_ws('', host, paths))")
     hosted = pages.select(_host().alias("host"), F.struct("*").alias("row"))
+    guided = crowded_lookup(
+        hosted,
+        paths,
+        counts=pages.groupBy(_host().alias("host")).count(),
+        salt=row_hash(F.col("row")),
+        extra_bytes="octet_length(concat_ws('', host, paths))",
+    )
     with_text = F.col("row").withField("text", main_text(or_empty("row.html"), "paths"))
-    return hosted.join(winners, "host", "left").select(with_text.alias("row")).select("row.*")
+    return guided.select(with_text.alias("row")).select("row.*")
 
 
 def _host() -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from learnflow.llm.documents import lookup_table, or_empty
+from learnflow.llm.documents import crowded_lookup, or_empty
 from learnflow.llm.warc_format import (
     BLANK_LINE,
     header,
@@ -85,15 +85,6 @@ def write_archives(
         payload.alias("payload"),
         computed_once(digest=F.sha2(payload, 256)),
     )
-    page = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "url")
-    originals = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min(page).alias("first"), F.max(page).alias("last"))
-        .where("NOT first.page_id <=> last.page_id")
-        .selectExpr("digest", "first.page_id AS first_id", "first.url AS first_url")
-    )
-    originals = lookup_table(originals, "length(concat_ws('', digest, first_url))")
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +95,8 @@ def write_archives(
                 write_member(target, chain([first], records), COMPRESSION_LEVEL)
             yield pa.record_batch({"archive": [archive]})
 
-    return materialised(rows.join(originals, "digest", "left").mapInArrow(write, "archive string"))
+    referring = _with_originals(rows, min_revisit_bytes)
+    return materialised(referring.mapInArrow(write, "archive string"))
 
 
 def normalise_archives(
@@ -148,6 +140,26 @@ def read_archives(normalised: DataFrame) -> DataFrame:
     )
 
 
+def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Add ``first_id`` and ``first_url`` to the rows that share a payload of ``min_bytes``."""
+    page = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "url")
+    repeated = materialised(
+        rows.groupBy("digest", F.length("payload").alias("n_bytes"))
+        .agg(F.min(page).alias("first"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
+    originals = repeated.where(F.col("n_bytes") >= min_bytes).selectExpr(
+        "digest", "first.page_id AS first_id", "first.url AS first_url"
+    )
+    return crowded_lookup(
+        rows,
+        originals,
+        counts=repeated.select("digest", "count"),
+        salt=F.xxhash64("page_id", "url"),
+        extra_bytes="octet_length(concat_ws('', digest, first_url))",
+    )
+
+
 def _record(page: dict, date: str) -> bytes:
     is_revisit = page["first_id"] not in (None, page["page_id"])
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
