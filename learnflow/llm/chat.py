@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from learnflow.functions.rates import or_zero
-from learnflow.llm.documents import or_empty
+from learnflow.llm.documents import join_side, or_empty
 from learnflow.llm.template_compiler import (
     Rendering,
     compile_body,
@@ -32,6 +32,7 @@ from learnflow.llm.template_compiler import (
 from learnflow.llm.template_syntax import For, TemplateError, Variable, parse_template
 from learnflow.operators.running import earlier_rows
 from learnflow.session import ship_with_tasks
+from learnflow.storage.workspace import materialised, materialised_with, release
 
 ship_with_tasks(__name__)
 
@@ -120,25 +121,28 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part`` from 0, ``n_parts``, ``text``, and the ``loss_spans`` (``start``,
-    ``end``) within that text in code points. A part holds ``turns_per_part`` turn numbers, so an
-    ordinary conversation is one row.
+    ``end``) within that text in code points. A part holds at most ``turns_per_part`` turn numbers
+    and as many rows, so an ordinary conversation is one part.
 
     A null role or text is empty. Rows go by turn with null last, then by role and text; repeated
     rows are all rendered. The rows without a ``conv_id`` form one conversation.
     """
     turn = F.col("turn")
+    stretch, cut = F.floor(turn / turns_per_part).alias("stretch"), F.expr("0L AS cut")
     # Structs compare equal when the same fields are null, which plain join keys do not.
-    place = F.struct("conv_id", F.floor(turn / turns_per_part).alias("stretch")).alias("place")
+    place = F.struct("conv_id", stretch, cut).alias("place")
     role, content = or_empty("role").alias("role"), or_empty("text").alias("content")
     message = F.struct(F.isnull(turn), turn, F.struct(role, content).alias("message"))
-    rows = turns.select(place, message.alias("entry")).groupBy("place")
+    entries = turns.select(place, message.alias("entry"))
+    rows = _cut_where_crowded(entries, turns_per_part).groupBy("place")
 
-    whole, order = Window.partitionBy("place.conv_id"), F.asc_nulls_last("place.stretch")
+    whole = Window.partitionBy("place.conv_id")
+    order = [F.asc_nulls_last("place.stretch"), F.asc("place.cut")]
     positions = rows.count().select(
         "place",
-        (F.row_number().over(whole.orderBy(order)) - 1).alias("part"),
+        (F.row_number().over(whole.orderBy(*order)) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
-        or_zero(F.sum("count").over(earlier_rows(["place.conv_id"], order))).alias("before"),
+        or_zero(F.sum("count").over(earlier_rows(["place.conv_id"], *order))).alias("before"),
         F.sum("count").over(whole).alias("total"),
     )
     parts = rows.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
@@ -167,6 +171,26 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return typed.mapInArrow(_digest_batches, from_arrow_schema(_DIGESTS))
 
 
+def _cut_where_crowded(entries: DataFrame, most: int) -> DataFrame:
+    """Give a rising ``cut`` to every ``most`` rows of a place that has more.
+
+    Repeated or missing turn numbers can put any number of rows in one place. Those rows are sorted
+    across all tasks; each is numbered and stored first, so that equal ones spread too and a retried
+    task sees the same order.
+    """
+    counts = entries.groupBy("place").count().where(F.col("count") > most)
+    places, (n_places,) = materialised_with(counts, "count(*)")
+    if not n_places:
+        return entries
+    crowded, number = join_side(places, n_places), F.monotonically_increasing_id()
+    crowd = materialised(entries.join(crowded, "place", "left_semi").withColumn("tie", number))
+    ranked = crowd.orderBy("place", "entry", "tie").withColumn("rank", number)
+    place = F.col("place").withField("cut", F.expr(f"rank div {most}")).alias("place")
+    cut = materialised(ranked.select(place, "entry"))
+    release(crowd)
+    return entries.join(crowded, "place", "left_anti").union(cut)
+
+
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = chain.from_iterable(batch.to_pylist() for batch in batches)
     digests = (_digests(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))

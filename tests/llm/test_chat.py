@@ -106,6 +106,19 @@ def test_hostile_awkward_and_endless_conversations_read_back_exactly(spark):
     )
 
 
+def test_rows_that_share_their_turn_numbers_are_cut_into_bounded_parts(spark):
+    rows = [(None, n % 3, ("user", "assistant")[n % 2], f"text {n}") for n in range(300)]
+    rows += [(1, 0, "user", "first"), *[(1, 20, "assistant", "again")] * 100, (1, 40, "user", "z")]
+    rows += [*[(1, None, "assistant", f"late {n}") for n in range(17)], (2, 0, "user", "alone")]
+    formatted = format_conversations(documents(spark, rows, TURNS), tagged_turns(), 16)
+    assert max(text.count("<turn>") for (text,) in formatted.select("text").collect()) <= 16
+    ordered = sorted(rows, key=lambda row: (row[0] or 0, row[1] is None, row[1] or 0, *row[2:]))
+    assert rows_of(read_back(formatted).drop("formatted_chars")) == in_order(
+        digests(conv_id, [row[2:] for row in turns])
+        for conv_id, turns in groupby(ordered, lambda row: row[0])
+    )
+
+
 def test_a_generation_prompt_opens_the_next_turn():
     text = tagged_turns(add_generation_prompt=True).render(CHAT[:1], 0, 1)["text"]
     assert text == "<turn><role>user</role>\n hi </turn>\n<turn><role>assistant</role>\n"
