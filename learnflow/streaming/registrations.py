@@ -1,4 +1,8 @@
-"""The registration job: keeps daily and running counts of new accounts per app current."""
+"""The registration job: keeps daily and running counts of new accounts per app current.
+
+Each account's earliest sign-up lives in Spark's state store, which tells a new account from a known
+one. The stored accounts are read only in a batch where a late sign-up moves one of them.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,12 @@ from pyspark.sql import functions as F
 from learnflow.functions.rates import or_zero
 from learnflow.functions.times import day_of
 from learnflow.operators import parsing
-from learnflow.operators.registrations import SIGN_UP, accounts_of
-from learnflow.operators.reuse import cached
-from learnflow.schemas import REGISTRATION_GROUP
+from learnflow.operators.registrations import SIGN_UP
+from learnflow.schemas import POSITION, REGISTRATION_GROUP
 from learnflow.sources.topics import Topic
 from learnflow.state.tables import REGISTRATION_QUARANTINE
-from learnflow.storage.store import Table, Transaction
-from learnflow.streaming.runner import JobSettings, StreamJob, consume
+from learnflow.storage.store import Snapshot, Table, Transaction
+from learnflow.streaming.runner import JobSettings, StreamJob, consume_with_state
 
 ACCOUNTS = Table(
     "accounts",
@@ -33,23 +36,51 @@ def start_registrations(
 
     No sign-up is too late: one that is earlier than the known one moves its account.
     """
-    return consume(spark, topic, group, settings, _add_sign_ups)
+    return consume_with_state(spark, topic, group, settings, _seed, _changed_accounts, _write)
+
+
+def _seed(tables: Snapshot) -> DataFrame:
+    return tables.read(ACCOUNTS).selectExpr("*", "0L AS stamp")
+
+
+def _changed_accounts(records: DataFrame, seed: DataFrame) -> DataFrame:
+    """In update mode, each account that is new or ``has_moved``, and each new ``reject``.
+
+    A sign-up carries the time of its batch as a ``stamp``, so an account has changed if its
+    earliest sign-up has the current one.
+    """
+    stamp = F.unix_micros(F.current_timestamp())
+    reject = F.when(F.isnotnull("reason"), F.struct(*POSITION, "reason", "msg_value"))
+    return (
+        parsing.check_sign_ups(records)
+        .select("userid", *SIGN_UP, stamp.alias("stamp"), reject.alias("reject"))
+        .unionByName(seed, allowMissingColumns=True)
+        .groupBy("userid", "reject")
+        .agg(
+            F.min(F.struct(*SIGN_UP, "stamp")).alias("earliest"),
+            (F.min("stamp") != F.max("stamp")).alias("has_moved"),
+        )
+        .where(F.col("earliest.stamp") == stamp)
+        .select("userid", "earliest.*", "has_moved", "reject")
+    )
 
 
-def _add_sign_ups(change: Transaction, records: DataFrame) -> None:
-    with cached(parsing.slimmed(parsing.check_sign_ups(records), ("userid", *SIGN_UP))) as checked:
-        change.upsert(REGISTRATION_QUARANTINE, parsing.rejected(checked))
-        sign_ups = parsing.accepted(checked).select("userid", *SIGN_UP)
-        with cached(change.lookup(ACCOUNTS, sign_ups.select("userid"))) as known:
-            change.upsert(ACCOUNTS, accounts_of(sign_ups.unionByName(known)))
-            _recount(change, added=change.last_written(ACCOUNTS), removed=known)
+def _write(change: Transaction, rows: DataFrame) -> None:
+    accounts = rows.where("reject IS NULL")
+    steps = accounts.selectExpr("app_id", "signed_up_at", "1 AS step")
+    moved = accounts.where("has_moved").select("userid")
+    if not moved.isEmpty():
+        left = change.lookup(ACCOUNTS, moved).selectExpr("app_id", "signed_up_at", "-1 AS step")
+        steps = steps.union(left)
+    _recount(change, steps)
+    change.upsert(ACCOUNTS, accounts)
+    change.upsert(REGISTRATION_QUARANTINE, rows.where("reject IS NOT NULL").select("reject.*"))
 
 
-def _recount(change: Transaction, added: DataFrame, removed: DataFrame) -> None:
+def _recount(change: Transaction, steps: DataFrame) -> None:
     """Update the counts in place. They have a row per app and day, so the table is rewritten."""
     table, key = change.tables.get(DAILY_ACCOUNTS.name, DAILY_ACCOUNTS), list(DAILY_ACCOUNTS.key)
-    moves = added.withColumn("step", F.lit(1)).union(removed.withColumn("step", F.lit(-1)))
-    days = moves.groupBy("app_id", day_of("signed_up_at").alias("dt"))
+    days = steps.groupBy("app_id", day_of("signed_up_at").alias("dt"))
     gains = days.agg(F.sum("step").alias("_gain"))
     counts = (
         change.read(table)

@@ -1,13 +1,15 @@
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
 from learnflow.cli import main
 from learnflow.sources.topics import FolderTopic
 from learnflow.state.tables import REGISTRATION_QUARANTINE
-from learnflow.storage.store import Store
-from learnflow.streaming.registrations import DAILY_ACCOUNTS
+from learnflow.storage.store import Store, Transaction
+from learnflow.streaming.registrations import ACCOUNTS, DAILY_ACCOUNTS, start_registrations
+from learnflow.streaming.runner import JobSettings
 from tests.building import record_frame
 from tests.comparing import rows_of
 from tests.faults import COMMIT, failing_at
@@ -38,3 +40,21 @@ def test_a_late_sign_up_in_a_new_partition_moves_its_account_across_a_crash(spar
     ]
     reasons = store.read(REGISTRATION_QUARANTINE).select("reason")
     assert rows_of(reasons) == [("arity",), ("bad_times",)]
+
+
+def test_stored_accounts_are_read_only_when_one_moves(spark, tmp_path):
+    topic = FolderTopic("log", f"{tmp_path}/topic")
+    settings = JobSettings(f"{tmp_path}/tables", rate_cap=None, drain=True)
+
+    def after(partition, *lines):
+        topic.append(record_frame(lines, partition=partition).coalesce(1))
+        spy = patch.object(Transaction, "lookup", autospec=True, side_effect=Transaction.lookup)
+        with spy as lookup:
+            store = start_registrations(spark, topic, settings).wait()
+        counts = {dt.day: n_new for _, dt, n_new, _ in store.read(DAILY_ACCOUNTS).collect()}
+        return counts, any(call.args[1] == ACCOUNTS for call in lookup.call_args_list)
+
+    first = sign_up(1, "a", 5)
+    assert after(0, first) == ({5: 1}, False)
+    assert after(1, first, sign_up(1, "a", 9), sign_up(2, "a", 6)) == ({5: 1, 6: 1}, False)
+    assert after(2, sign_up(2, "a", 5)) == ({5: 2}, True)
