@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
-from learnflow.llm.html_tree import Element, parse_page
+from learnflow.llm.html_tree import HEADINGS, Element, parse_page
 from learnflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +22,14 @@ _ARTICLE_WORDS = frozenset("article body content entry main post story text".spl
 _LAYOUT_WORDS = frozenset("block box card col column container panel row wrap wrapper".split())
 # Words for furniture that some site builders also put on the frame around a whole page.
 _FRAME_WORDS = frozenset("sidebar widget".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A frame is opened if that leaves this many times the text, since all else is then a stray line.
+_FRAME_GAIN = 5
+# Headings over reader comments and further reading, in English, German, Spanish and French.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|kommentare?|comentarios?|commentaires?|replies"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 _MENU_LINKS = 3
 # What a menu has per link beside the links themselves, such as a separator.
 _MENU_FILLER_CHARS = 5
@@ -34,11 +41,13 @@ class ScoredPage:
 
     def __init__(self, html: str) -> None:
         self._elements, self._blocks = parse_page(html)
-        for wrappers in (self._wrappers, self._frames):
-            self._dropped = self._furniture(wrappers())
-            self._ranked = self._containers_by_score()
-            if self._ranked:
-                break
+        self._dropped = self._furniture(self._wrappers())
+        self._ranked = self._containers_by_score()
+        if not self._shows_article():
+            unframed = self._furniture(self._frames())
+            if self._chars_outside(unframed) > _FRAME_GAIN * self._chars_outside(self._dropped):
+                self._dropped = unframed
+                self._ranked = self._containers_by_score()
 
     def best_path(self) -> str | None:
         """The generalised path of the best container, or None if the page has no article."""
@@ -60,18 +69,40 @@ class ScoredPage:
         blocks = (block for part in parts for block in self._blocks[part.first : part.end])
         return "\n".join(block.text for block in blocks if block.element not in self._dropped)
 
+    def _shows_article(self) -> bool:
+        """Whether the best container is named as an article or has a heading."""
+        if not self._ranked:
+            return False
+        best = self._ranked[0]
+        kept = {block.element for block in self._blocks[best.first : best.end]} - self._dropped
+        return _is_named_article(best) or any(each.tag in HEADINGS for each in kept)
+
+    def _chars_outside(self, dropped: set[Element]) -> int:
+        kept = (block for block in self._blocks if block.element not in dropped)
+        return sum(max(0, len(block.text) - block.link_chars) for block in kept)
+
+    def _announced(self) -> set[Element]:
+        """Headings such as "3 comments", and the elements that they open."""
+        announced = set()
+        for number, (text, _, _, element) in enumerate(self._blocks):
+            if element.tag in HEADINGS and element.tag != "h1":
+                if _FURNITURE_HEADING.fullmatch(text):
+                    announced.add(element.parent if element.parent.first == number else element)
+        return announced
+
     def _furniture(self, wrappers: set[Element]) -> set[Element]:
         """Marked elements, lists of links, articles on another article, and all within them."""
         dropped, in_article, headers, articles = set(), set(), set(), set()
+        announced = self._announced()
         links = self._sums(block.links for block in self._blocks)
         filler = self._sums(len(block.text) - block.link_chars for block in self._blocks)
         for each in self._elements[1:]:
             is_menu = links(each) >= max(_MENU_LINKS, filler(each) / _MENU_FILLER_CHARS)
-            is_comment = each.tag == "article" and each.parent in articles
+            is_comment = each in announced or (each.tag == "article" and each.parent in articles)
             is_marked = (each.is_furniture or is_menu or is_comment) and each not in wrappers
             if each.tag == "article" or each.parent in articles:
                 articles.add(each)
-            if each.parent in headers and each.tag in _HEADINGS:
+            if each.parent in headers and each.tag in HEADINGS:
                 continue
             if each.parent in dropped or is_marked:
                 dropped.add(each)
@@ -105,7 +136,7 @@ class ScoredPage:
         return wrappers
 
     def _frames(self) -> set[Element]:
-        """For a page that seems all furniture: the forms and widgets around an article."""
+        """For a page that shows no article: the forms and widgets that may be around one."""
         around: set[Element | None] = set()
         for each in reversed(self._elements):
             if each in around or (_is_named_article(each) and not each.is_furniture):

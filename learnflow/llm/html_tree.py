@@ -12,15 +12,16 @@ from learnflow.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # HTML elements by the part that they play in a page's layout.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article center div form main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _UNSEEN = frozenset("audio button canvas object select svg template video".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
+    "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr li ol p "
+    "pre summary table tbody tfoot th thead tr ul".split()
 )
-_BLOCKS = _CONTAINERS | _FURNITURE | _TEXT_BLOCKS
+_BLOCKS = HEADINGS | _CONTAINERS | _FURNITURE | _TEXT_BLOCKS
 # The open elements whose end tag may be left out before each start tag, beside a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -33,27 +34,31 @@ _ENDED_BY = {
 # Words by which a class, id or role marks what is not the article. Only the first kind counts
 # within a line, where "comment" is more likely a piece of quoted code.
 _ADVERT_WORDS = frozenset(
-    "ad ads adsbygoogle adsense advert adverts advertisement advertising promo share sharing "
-    "sponsor sponsored".split()
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising consent cookie gdpr "
+    "newsletter promo share sharing sponsor sponsored".split()
 )
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion feedback foot footer gdpr "
-    "header legal masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popular popup rail reactions recommended related replies reply respond responses search side "
-    "sidebar signup social subscribe toolbar topbar trending widget".split()
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "contentinfo cookies copyright dialog disclaimer discussion feedback foot footer header legal "
+    "masthead menu modal nav navbar navigation notice pager pagination popular popup rail "
+    "reactions recommended related replies reply respond responses search side sidebar signup "
+    "social subscribe toolbar topbar trending widget".split()
 )
 # Words that make a class describe a state or topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category closed enabled has no open tag with without".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|noscript|(?:title|iframe)(?![^>]*+(?<=/)))(?=[\s/>])"
+    r".*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -67,7 +72,8 @@ class Element:
         self.is_container = tag in _CONTAINERS or parent is None
         self.classes = attributes.get("class", "").split()
         self.id = attributes.get("id", "")
-        self.words = _naming_words(attributes) if attributes else set()
+        self.words = _naming_words(tag, attributes) if attributes else set()
+        self.is_hidden = parent is not None and (parent.is_hidden or _is_hidden(attributes))
         self.is_furniture = tag in _FURNITURE or not self.words.isdisjoint(_FURNITURE_WORDS)
 
 
@@ -116,7 +122,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if self._hidden_tag is None:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             if self._in_link:
                 self._link_chars += len(text.strip())
 
@@ -131,7 +137,7 @@ class _Builder:
             if tag in _BLOCKS:
                 self._end_block()
         elif tag in _UNSEEN or (attributes and _is_skipped(tag, attributes)):
-            if not raw_attributes.endswith("/"):
+            if not _SELF_CLOSING.search(raw_attributes):
                 self._hidden_tag, self._hidden_open = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -174,26 +180,31 @@ class _Builder:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            if not self._current.is_hidden and (text := " ".join("".join(self._pieces).split())):
                 self._page.blocks.append(Block(text, self._links, self._link_chars, self._current))
             self._pieces, self._links, self._link_chars = [], 0, 0
 
 
-def _naming_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """What an element is called. A heading's id only repeats its text, and so says nothing."""
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
+    names = " ".join(attributes.get(name, "") for name in naming).split()
     each = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return set().union(*(words for words in each if words.isdisjoint(_QUALIFIERS)))
+    found = set().union(*(words for words in each if words.isdisjoint(_QUALIFIERS)))
+    return found - {"header"} if tag in HEADINGS or tag in ("th", "thead") else found
 
 
-def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden, or is an advert within a line."""
-    return tag not in ("html", "body") and (
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (
-            tag not in _BLOCKS
-            and "class" in attributes
-            and not _naming_words(attributes).isdisjoint(_ADVERT_WORDS)
-        )
     )
+
+
+def _is_skipped(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element within a line is hidden or an advert."""
+    if tag in _BLOCKS or tag in ("html", "body"):
+        return False
+    words = _naming_words(tag, attributes) if "class" in attributes else set()
+    return _is_hidden(attributes) or not words.isdisjoint(_ADVERT_WORDS)

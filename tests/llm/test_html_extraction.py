@@ -40,6 +40,16 @@ LINKS = "<ul>" + '<li><a href="/x">somewhere else</a>' * 4 + "</ul>"
         f"<div class=row>welcome</div><div class=row>{STORY}</div><div class=row>small print</div>",
         f"<article>{STORY}<section><article>{NOISE}</article></section></article>",
         f'<form><div class="widget Blog"><div class=post><h3>Title</h3>{ONE}<br>{TWO}</div></div>',
+        f"<div>Skip to content</div><form><div class=content><h2>Title</h2>{ONE}<br>{TWO}</form>",
+        f"<div class=layout-sidebar><div class=post><h2>Title</h2>{ONE}<br>{TWO}</div>"
+        f"<div class=sidebar>{NOISE}</div></div><div>small print</div>",
+        f"<div>{STORY}</div><div class=right-sidebar><div class=text>{NOISE * 9}</div></div>",
+        f"<article><h1>Title</h1><p hidden>x<p>{ONE}<ul><li hidden><ul><li>y</ul><li>{TWO}</ul>",
+        f"<article><h2 id=side-effects>Title</h2>{ONE}<h3 class=section-header>{TWO}</h3>",
+        f"<article><svg><title/></svg><iframe src=x /><a class=ad href=/x/>buy</a>{STORY}",
+        f"<div><div>{STORY}</div><div><h3>Comments (9)</h3>{f'<div>{NOISE}</div>' * 9}</div></div>",
+        f"<article>{STORY}<section><h3>3 Kommentare</h3><p>{NOISE}</section></article>",
+        f"<article>{STORY}<div itemprop=comment>{NOISE}</div><span class=cookie-notice>ok?</span>",
         f"<nav>unclosed <article>{STORY}",
         f"<title>ignored</title>{STORY}<p class='cut",
     ],
@@ -53,7 +63,13 @@ def test_blocks_are_decoded_once_tidied_and_otherwise_left_alone():
     assert ScoredPage(html).text(()) == "a&lt; bc é 1 < 2\nx\nlink\nx"
 
 
-@pytest.mark.parametrize("filler", ["<div>", "<", "<a ", "<a b='", "<!--", "</i>", "<script>"])
+def test_character_references_of_any_length_are_decoded():
+    assert ScoredPage(f"<p>&#{'0' * 5000}233;&#{'9' * 5000};").text(()) == "é\ufffd"
+
+
+@pytest.mark.parametrize(
+    "filler", ["<div>", "<", "<a ", "<a b='", "<!--", "</i>", "<script>", "<title /", "<titles "]
+)
 def test_hostile_markup_takes_linear_time(filler):
     assert ScoredPage("<article>kept</article><nav>" + filler * 50_000).text(()) == "kept"
 
