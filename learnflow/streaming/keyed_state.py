@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -12,8 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType
 
+from learnflow.operators.reuse import computed_once
+
 Items = list[dict]
 
+# Handing one row of state to Python costs as much as condensing hundreds of items, so keys share
+# this many rows. A checkpoint is valid only for the number that it was written with.
+STATE_BUCKETS = 2**16
+
 
 def condensed_per_key(
     stream: DataFrame, key: Sequence[str], item: Column, condense: Callable[[Items], Items]
@@ -22,12 +31,12 @@ def condensed_per_key(
 
     Every row gives one ``item``, a struct of numbers and texts. ``condense`` reduces items to those
     worth remembering, and must give the same however they are grouped or ordered. It first runs
-    within each task, so a hot key sends little through the shuffle. A batch touches only the state
-    of its own keys.
+    within each task, so a hot key sends little through the shuffle. The state is kept in buckets by
+    a hash of the key, and a batch touches only the buckets of its own keys.
     """
+    key_type = stream.select(*key).schema
     item_type = ArrayType(stream.select(item).schema[0].dataType)
     rows = stream.select(*key, F.to_json(item).alias("items"))
-    names = rows.columns
 
     def condensed(parts: Sequence[str]) -> str:
         return json.dumps(condense(json.loads(f"[{','.join(parts)}]")))[1:-1]
@@ -39,19 +48,41 @@ def condensed_per_key(
             items = pa.array(map(condensed, groups["items_list"].to_pylist()), pa.string())
             yield from groups.select(key).append_column("items", items).to_batches()
 
+    def packed(bucket: dict[str, str]) -> bytes:
+        """Keys and their items on alternate lines; both are JSON, which escapes line breaks."""
+        return zlib.compress("\n".join(chain(*bucket.items())).encode(), zlib.Z_BEST_SPEED)
+
+    def unpacked(bucket: bytes) -> dict[str, str]:
+        lines = zlib.decompress(bucket).decode().split("\n")
+        return dict(zip(lines[::2], lines[1::2], strict=True))
+
     def with_state(
-        values: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        known = before = state.getOption or ()
+        before = unpacked(*state.get) if state.exists else {}
+        known = dict(before)
         for part in parts:
-            known = (condensed([*known, *part["items"]]),)
-        if known != tuple(before):
-            state.update(known)
-            yield pd.DataFrame([(*values, *known)], columns=names)
+            arrived = defaultdict(list)
+            for name, items in zip(part["key"].tolist(), part["items"].tolist(), strict=True):
+                arrived[name].append(items)
+            for name, new in arrived.items():
+                known[name] = condensed([known[name], *new] if name in known else new)
+        if changes := [(name, items) for name, items in known.items() if items != before.get(name)]:
+            state.update((packed(known),))
+            yield pd.DataFrame(changes, columns=["key", "items"])
 
+    bucket = F.pmod(F.xxhash64(*key), F.lit(STATE_BUCKETS)).alias("bucket")
     changed = (
         rows.mapInArrow(within_tasks, rows.schema)
-        .groupBy(*key)
-        .applyInPandasWithState(with_state, rows.schema, "items string", "update", "NoTimeout")
+        .select(bucket, F.to_json(F.struct(*key)).alias("key"), "items")
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            with_state, "key string, items string", "packed binary", "update", "NoTimeout"
+        )
     )
-    return changed.withColumn("items", F.from_json(F.format_string("[%s]", "items"), item_type))
+    return changed.select(
+        computed_once(
+            key=F.from_json("key", key_type),
+            items=F.from_json(F.format_string("[%s]", "items"), item_type),
+        )
+    ).select("key.*", "items")
