@@ -93,6 +93,28 @@ def test_the_texts_are_shuffled_once_for_both_of_their_joins(spark, samples):
     assert plan_of(result).count("FileScan parquet [doc_id") == 1
 
 
+def test_long_texts_reach_python_whole_and_a_few_megabytes_at_a_time(spark, monkeypatch):
+    size, passage = 2**20, prose("passage", 99)[:400]
+    own = {n: chr(n) + random.Random(n).randbytes(size // 2).hex() for n in range(65, 77)}
+    docs = documents(spark, [(n, passage + text) for n, text in own.items()]).coalesce(1)
+    n_bytes, n_oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(docs).mapInArrow
+
+    def weighed(batch):
+        n_bytes.add(batch.nbytes)
+        n_oversized.add(int(batch.nbytes > 6 * size))
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    result = rows_of(remove_repeats(docs).select("row.doc_id", "removed", "kept"))
+    assert result == [(n, [(0, 400)], text.encode()) for n, text in own.items()]
+    assert n_bytes.value > len(own) * size
+    assert n_oversized.value == 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removed(spark, []) == []
 
