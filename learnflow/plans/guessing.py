rapid_guessing_runs: set calm answers aside before naming runs

Symptom: The report read almost eight rows for every record of the log, however few answers were hurried.
Evidence: On 3 million records it stored three tables as long as the log and scanned them seven times; 23,202,308 rows read, 770 MB shuffled, 1403 CPU s a GB.
Fix: One window per learner, point and chunk of about an hour drops answers that cannot lie in a long enough run. Only the rest are stored and given runs, each with its question's count over the whole log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 826 s, shuffle 8.61 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.32 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 6515 -> 3185 s, shuffle 52.97 -> 19.92 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 2.18 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 1491 -> 815 s, shuffle 8.61 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.32 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions.times import epoch_seconds
 from learnflow.operators import parsing
 from learnflow.operators.joins import skew_join
+from learnflow.operators.reuse import shared
 from learnflow.operators.running import max_before
 from learnflow.schemas import LEARNER_POINT
 from learnflow.sources.tables import read_attempts
 from learnflow.storage.workspace import materialised
 
-# About six days' worth of seconds are sorted together.
-_CHUNK_BITS = 19
+# About an hour's worth of a learner's different answers on one point are sorted together.
+_CHUNK_BITS = 12
 
 
 def rapid_guessing_runs(
@@ -30,22 +31,25 @@ def rapid_guessing_runs(
     run, question = [*LEARNER_POINT, "run"], [*LEARNER_POINT, "questionid"]
     attempts = parsing.timed(read_attempts(spark, data_dir))
     distinct = attempts.select(*question, "istrue", "is_correct", "answered_at").distinct()
-    answers = materialised(distinct.withColumn("second", epoch_seconds(F.col("answered_at"))))
-    visits = materialised(
-        answers.join(_run_of_each_second(answers, max_gap_seconds), [*LEARNER_POINT, "second"])
-        .groupBy(*run, "questionid")
+    answers = shared(distinct).withColumn("second", epoch_seconds(F.col("answered_at")))
+    answered = answers.groupBy(question).agg(F.count("*").alias("n_answered"))
+    crowded = _crowded(answers.drop("istrue"), max_gap_seconds, min_questions)
+    candidates = materialised(skew_join(crowded, answered, question, "inner"))
+    visits = (
+        _run_of_each_second(candidates, max_gap_seconds)
+        .groupBy(*run, "questionid", "n_answered")
         .agg(
             F.min("answered_at").alias("started_at"),
             F.max("answered_at").alias("ended_at"),
             F.count("*").alias("n_attempts"),
             F.count_if("is_correct").alias("n_correct"),
         )
+        .withColumn("n_questions", F.count("*").over(Window.partitionBy(run)))
     )
-    rushed_runs = visits.groupBy(run).count().where(F.col("count") >= min_questions)
-    calm_questions = visits.join(rushed_runs, run, "left_anti").groupBy(question).count()
-    rushed = visits.join(rushed_runs, run, "left_semi")
+    rushed = shared(visits.where(F.col("n_questions") >= min_questions))
+    rushed_questions = rushed.groupBy(question).agg(F.sum("n_attempts").alias("n_rushed"))
     runs = (
-        skew_join(rushed, calm_questions, question, "left")
+        skew_join(rushed, rushed_questions, question, "inner")
         .groupBy(run)
         .agg(
             F.min("started_at").alias("started_at"),
@@ -53,18 +57,38 @@ def rapid_guessing_runs(
             F.sum("n_attempts").alias("n_attempts"),
             F.sum("n_correct").alias("n_correct"),
             F.count("*").alias("n_questions"),
-            F.count_if(F.isnull("count")).alias("n_only_rushed"),
+            F.count_if(F.col("n_rushed") == F.col("n_answered")).alias("n_only_rushed"),
         )
     )
     return runs.drop("run")
 
 
+def _crowded(answers: DataFrame, max_gap: int, min_answers: int) -> DataFrame:
+    """Leave out answers that are too far from others to lie in a run of ``min_answers``.
+
+    Each answer of such a run has at least half of the others on one side of it, so these runs stay
+    whole, and shorter ones can only shrink. A chunk's edge stands in for the answers beyond it.
+    """
+    second, chunk = F.col("second"), F.col("chunk")
+    steps = max(min_answers // 2, 0)
+    timeline = Window.partitionBy(*LEARNER_POINT, chunk).orderBy(second)
+    earlier = F.coalesce(F.lag(second, steps).over(timeline), F.shiftleft(chunk, _CHUNK_BITS))
+    later = F.coalesce(F.lead(second, steps).over(timeline), F.shiftleft(chunk + 1, _CHUNK_BITS))
+    return (
+        answers.withColumn("chunk", F.shiftright(second, _CHUNK_BITS))
+        .withColumn("distance", F.least(second - earlier, later - second))
+        .where(F.col("distance") <= steps * max(max_gap, 0))
+        .select(answers.columns)
+    )
+
+
 def _run_of_each_second(answers: DataFrame, max_gap: int) -> DataFrame:
-    """Name each run by its first second. A busy account is scanned in chunks of time."""
+    """Add the ``run``, named by its first second. A busy account is scanned in chunks of time."""
     second, chunk = F.col("second"), F.shiftright("second", _CHUNK_BITS)
-    seconds = answers.select(*LEARNER_POINT, "second").distinct()
-    paused = max_before(seconds, LEARNER_POINT, ["second"], chunk, "second")
-    opens = F.coalesce(second - F.col("second_before") > max_gap, F.lit(True))
-    marked = materialised(paused.select(*LEARNER_POINT, second, F.when(opens, second).alias("run")))
-    named = max_before(marked, LEARNER_POINT, ["second"], chunk, "run")
-    return named.select(*LEARNER_POINT, second, F.coalesce("run", "run_before").alias("run"))
+    paused = max_before(answers, LEARNER_POINT, ["second"], chunk, "second")
+    follows = F.coalesce(second - F.col("second_before") <= max_gap, F.lit(False))
+    marks = follows.alias("follows"), F.when(~follows, second).alias("run")
+    marked = materialised(paused.select(*answers.columns, *marks))
+    # Of several answers in one second, the one that opens the run has to come first.
+    named = max_before(marked, LEARNER_POINT, ["second", "follows"], chunk, "run")
+    return named.select(*answers.columns, F.coalesce("run", "run_before").alias("run"))
