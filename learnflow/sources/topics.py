mastery_cold_start_job: do not count the drill's own topic at each start

Symptom: The drill scanned its whole topic before the first batch, and again after the crash.
Evidence: A capped stream counts every file's records in case one is oversized. That was 6 of 23.6 million rows read on a log of 3 million, though the drill has just written those files under a limit.
Fix: A folder topic can be marked only_own_files, which takes that limit as the largest file. Both drills do so and get the same batches; other topics are still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2448 -> 876 s, shuffle 1.63 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 15.37 -> 15.31 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 182 -> 147 MB; at 6 GB of input CPU 5599 -> 2721 s, shuffle 9.48 -> 9.33 GB, spill 0.51 -> 0.52 GB, read 90.54 -> 90.42 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1841 -> 1694 s, shuffle 1.66 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 15.34 -> 15.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 182 -> 147 MB.

@@ -123,12 +123,16 @@ class FolderTopic:
 
     A micro-batch is made of whole files, so a rate cap is only as fine as ``records_per_file``.
     ``partitions`` is how many a publisher fills; a stream reads whichever there are.
+
+    A capped stream first counts the records of every file, since others may have written larger
+    ones. A caller that has written all of them through this topic says so with ``only_own_files``.
     """
 
     name: str
     path: str
     partitions: int = TOPIC_PARTITIONS
     records_per_file: int = RECORDS_PER_FILE
+    only_own_files: bool = False
 
     is_ordered: ClassVar[bool] = False
 
@@ -184,8 +188,10 @@ class FolderTopic:
 
     def _files_within(self, spark: SparkSession, cap: int) -> int:
         """How many files a batch may take, going by the largest that the topic has or will get."""
-        sizes = self.read(spark).groupBy(F.col("_metadata.file_path")).count()
-        largest = max(sizes.agg(F.max("count")).first()[0] or 0, self.records_per_file)
+        largest = self.records_per_file
+        if not self.only_own_files:
+            sizes = self.read(spark).groupBy(F.col("_metadata.file_path")).count()
+            largest = max(sizes.agg(F.max("count")).first()[0] or 0, largest)
         if largest > cap:
             message = "%s has files of up to %d records, so batches will exceed their cap of %d"
             _log.warning(message, self.path, largest, cap)

@@ -82,6 +82,7 @@ def _drill(
     in_offset_order = records.repartitionByRange(batches * files_per_batch, "msg_offset")
     topic.append(in_offset_order.sortWithinPartitions("msg_offset"))
 
+    topic = replace(topic, only_own_files=True)
     rate_cap = math.ceil(files_per_batch * topic.records_per_file / topic.partitions)
     settings = JobSettings(f"{folder}/tables", batch_seconds=1, rate_cap=rate_cap, drain=True)
     crash = crash_after(crash_table, writes=math.ceil(batches / 2))
