mastery_cold_start_job: merge table layers in the overview's own shuffle

Symptom: Joining detail and history at the end scanned and shuffled every batch's rows twice, except the first batch's.
Evidence: Each table's changes fed both an anti join and a window. On 3 million records the overview took six shuffles, and its last stage held 139 MB in a task, the most of the job.
Fix: A table can be read by_key. Several layers of changes are then laid over the first by a window on the partitioning that the join reuses. Other reads keep the anti join, which spares a large table its shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2448 -> 876 s, shuffle 1.63 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 15.37 -> 15.31 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 182 -> 147 MB; at 6 GB of input CPU 5599 -> 2721 s, shuffle 9.48 -> 9.33 GB, spill 0.51 -> 0.52 GB, read 90.54 -> 90.42 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1841 -> 1694 s, shuffle 1.66 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 15.34 -> 15.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 182 -> 147 MB.

@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -99,9 +99,13 @@ class Snapshot:
         """Whether the table was ever written or adopted."""
         return table.name in self.layers
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table; none if it was never written."""
-        return self._merged(table, self.layers.get(table.name, []))
+    def read(self, table: Table, by_key: bool = False) -> DataFrame:
+        """The rows of a table; none if it was never written.
+
+        ``by_key`` is for a reader that joins the whole table on its key. Several layers of changes
+        are then applied in the shuffle that the join needs anyway.
+        """
+        return self._merged(table, self.layers.get(table.name, []), by_key)
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted`` on its columns, which must be key columns.
@@ -123,11 +127,16 @@ class Snapshot:
     def _is_small(self, table: Table) -> bool:
         return sum(layer.size for layer in self.layers.get(table.name, [])) <= SMALL_TABLE_BYTES
 
-    def _merged(self, table: Table, layers: list[Layer]) -> DataFrame:
-        """Apply the later layers to the first, usually by far the largest, with one anti join."""
+    def _merged(self, table: Table, layers: list[Layer], by_key: bool = False) -> DataFrame:
+        """Apply the later layers to the first, usually by far the largest.
+
+        An anti join spares that one a shuffle, at the price of scanning the changes twice.
+        """
         rows = self._scan(table, layers[:1])
         if len(layers) > 1:
             changes = self._scan(table, layers[1:])
+            if by_key and len(layers) > 2:
+                return _live(_overlaid(rows, _newest(changes, table), table), table)
             unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
             rows = unchanged.unionByName(_newest(changes, table) if len(layers) > 2 else changes)
         return _live(rows, table)
@@ -335,6 +344,14 @@ def _newest(rows: DataFrame, table: Table) -> DataFrame:
     return first_per_group(rows, table.key, order)
 
 
+def _overlaid(rows: DataFrame, newest: DataFrame, table: Table) -> DataFrame:
+    """The ``newest`` changes and the ``rows`` that they leave alone, still partitioned by key."""
+    both = rows.repartition(*table.key).withColumn("_layer", F.lit(-1)).unionByName(newest)
+    top = F.max("_layer").over(Window.partitionBy(*table.key))
+    is_keyless = " OR ".join(f"`{name}` IS NULL" for name in table.key)
+    return both.withColumn("_top", top).where(f"_layer = _top OR {is_keyless}")
+
+
 def _may_match(wanted: DataFrame, column: str) -> Column:
     """A test that lets Parquet skip pages: the ids themselves if they are few, else their range."""
     kind = wanted.schema[column].dataType

@@ -32,8 +32,8 @@ def start_mastery(
 
 def mastery_overview(tables: Snapshot) -> DataFrame:
     """Every detail row with the questions in its history, null if it has none."""
-    history = tables.read(HISTORY).select(*LEARNER_POINT, "questionids")
-    joined = tables.read(DETAIL).join(history, list(LEARNER_POINT), "left")
+    history = tables.read(HISTORY, by_key=True).select(*LEARNER_POINT, "questionids")
+    joined = tables.read(DETAIL, by_key=True).join(history, list(LEARNER_POINT), "left")
     return joined.select(*LEARNER_POINT, *FIGURES, "questionids", "createtime")
 
 

@@ -55,6 +55,20 @@ def test_changes_that_outweigh_a_table_are_folded_into_one_layer(store, monkeypa
     assert rows_of(store.read(SCORES)) == [(2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize(
+    "first", [[], [(key, "old") for key in range(9)] * 2 + [(None, "old"), (None, None), (9, None)]]
+)
+def test_a_read_by_key_gives_the_same_rows(store, first):
+    upsert(store, first)
+    for rows, deleting in [
+        ([(1, "a"), (2, "a"), (20, "a"), (None, "a")], [3, 4]),
+        ([(2, None), (3, "b"), (5, "b")], [5, 6, 20]),
+        ([], None),
+    ]:
+        upsert(store, rows, deleting)
+        assert rows_of(store.snapshot().read(SCORES, by_key=True)) == rows_of(store.read(SCORES))
+
+
 def test_a_table_of_rankings_keeps_its_own_place_column(store):
     ranking = Table("ranking", "place int, name string", ("place",))
     for name in "abc":

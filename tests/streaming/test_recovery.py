@@ -2,11 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from learnflow.session import session_defaults
 from learnflow.sources.topics import FolderTopic
 from learnflow.streaming.recovery import mastery_cold_start_job
 from learnflow.streaming.runner import StreamJob
 from tests.building import data_folder, exercise_line, records
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_a_drill_keeps_its_batches_and_its_crash_without_counting_its_own_topic(
@@ -27,3 +28,13 @@ def test_a_drill_keeps_its_batches_and_its_crash_without_counting_its_own_topic(
     result = mastery_cold_start_job(spark, data_folder(tmp_path, qz_log=records(lines)))
     assert rows_of(result) == [(1, 2, 3, 6, 2, 3, 0.5, 2 / 30 * 0.5, ",a,b")]
     assert batches == [0, 1, 1, 2]
+
+
+def test_the_overview_scans_and_shuffles_what_each_batch_wrote_once(spark, tmp_path):
+    lines = [exercise_line(user) for user in (1, 2, 3, 1, 2, 4, 1, 4, 5)]
+    result = mastery_cold_start_job(spark, data_folder(tmp_path, qz_log=records(lines)))
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        attempts = {row.userid: row.qz_sum for row in result.collect()}
+    assert attempts == {1: 3, 2: 2, 3: 1, 4: 2, 5: 1}
+    assert plan_of(result).count("FileScan") == 6
+    assert plan_of(result).count("Exchange") == 4
