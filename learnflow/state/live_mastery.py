@@ -20,10 +20,13 @@ _STAMP_DIGITS = 20
 
 
 def seed_rows(tables: Snapshot) -> DataFrame:
-    """What the stored history and detail contribute to the running totals."""
+    """What the stored history and detail contribute to the running totals.
+
+    The seed is written and read back, so ``questionid`` stays a list until ``running_totals``.
+    """
     history = tables.read(HISTORY).select(
         *LEARNER_POINT,
-        F.explode_outer(mastery.stored_questions()).alias("questionid"),
+        mastery.stored_questions().alias("questionid"),
         F.col("createtime").alias("known_since"),
     )
     detail = tables.read(DETAIL).select(
@@ -45,8 +48,9 @@ def running_totals(records: DataFrame, seed: DataFrame) -> DataFrame:
         stamp.alias("stamp"),
         "createtime",
     )
+    stored = seed.withColumn("questionid", F.explode_outer("questionid"))
     totals = (
-        changes.unionByName(seed, allowMissingColumns=True)
+        changes.unionByName(stored, allowMissingColumns=True)
         .groupBy(*LEARNER_POINT, "reject")
         .agg(
             *[F.sum(name).alias(name) for name in ("qz_sum", "qz_istrue")],
